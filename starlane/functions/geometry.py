@@ -1,4 +1,4 @@
-"""Euclidean distances between points whose coordinates are columns or numbers."""
+"""Distances between points whose coordinates are columns or numbers."""
 
 import operator
 from collections.abc import Sequence
@@ -9,14 +9,18 @@ from pyspark.sql import functions as F
 
 Coordinates = Sequence[Column | float]
 
+EARTH_RADIUS_KM = 6371.0
+
 
 def squared_distance(point: Sequence[Column], other: Coordinates) -> Column:
-    """The squared distance; null if any coordinate is."""
+    """The squared Euclidean distance; null if any coordinate is."""
     gaps = [a - b for a, b in zip(point, other, strict=True)]
     return reduce(operator.add, [gap * gap for gap in gaps])
 
 
-def nearest_centre(point: Sequence[Column], centres: Sequence[Coordinates]) -> tuple[Column, Column]:
+def nearest_centre(
+    point: Sequence[Column], centres: Sequence[Coordinates]
+) -> tuple[Column, Column]:
     """The position of the nearest centre, the lower one on ties, and the squared distance to it.
 
     Centres with null coordinates are passed over. Both results are null if none is left.
@@ -25,3 +29,11 @@ def nearest_centre(point: Sequence[Column], centres: Sequence[Coordinates]) -> t
     distances = distances.cast("array<double>")
     shortest = F.array_min(distances)
     return (F.array_position(distances, shortest) - 1).cast("int"), shortest
+
+
+def great_circle_km(a: Column, b: Column) -> Column:
+    """The haversine distance between two structs of `latitude` and `longitude` in degrees."""
+    lat_a, lat_b = F.radians(a["latitude"]), F.radians(b["latitude"])
+    across = F.radians(b["longitude"] - a["longitude"])
+    h = F.sin((lat_b - lat_a) / 2) ** 2 + F.cos(lat_a) * F.cos(lat_b) * F.sin(across / 2) ** 2
+    return 2 * EARTH_RADIUS_KM * F.atan2(F.sqrt(h), F.sqrt(F.abs(1 - h)))

@@ -50,7 +50,7 @@ def export_wide_sales(
     dim_seller: DataFrame,
     extract_dir: str,
 ) -> DataFrame:
-    """Write `wide_sales`, every sale with its product, customer and seller; returns it as stored."""
+    """Write `wide_sales`, every sale with its product, customer and seller; returns it."""
     orders = with_customer_place(sold, dim_customer)
     wide = sale_lines(order_items, orders, product_id=dim_product, seller_id=dim_seller).select(
         "order_id",

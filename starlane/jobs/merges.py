@@ -93,7 +93,7 @@ class CurrentCustomers:
 
 @dataclass(frozen=True)
 class CurrentFact:
-    """The sales fact of the newest order versions, in `store_dir`; lines and payments are at rest."""
+    """The fact of the newest order versions, in `store_dir`. Lines and payments are at rest."""
 
     order_items: DataFrame
     payments: DataFrame

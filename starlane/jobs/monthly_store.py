@@ -62,7 +62,7 @@ class MonthlyFactStore:
         rows = _by_month(sales_fact(order_items, in_month, payments))
         writer = rows.observe(written, F.count("*").alias("rows")).write.partitionBy(MONTH)
         writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, mode="overwrite")
-        # A dynamic overwrite passes over a month that has no rows left, and would keep the old ones.
+        # A dynamic overwrite passes over a month without rows, and would keep its old ones.
         if not written.get["rows"] and month in self.months():
             write_table(small_frame(self.spark, [], FACT_SCHEMA), self.path, f"{MONTH}={month}")
 

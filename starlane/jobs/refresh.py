@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starlane.jobs.mining import mine, read_extracts
-from starlane.jobs.source_audit import REPORT_SCHEMA, audit_sources
+from starlane.jobs.source_audit import audit_sources
 from starlane.jobs.star_build import build_stored_star, read_star, star_is_complete
-from starlane.operators.audit import table_inventory
+from starlane.operators.audit import REPORT_SCHEMA, table_inventory
 from starlane.sources import files
 from starlane.sources.csv_files import DEFAULT_MANIFEST
 from starlane.sources.frames import stack

@@ -12,7 +12,9 @@ class MalformedValueError(ValueError):
     """A strict load met a value that does not parse."""
 
 
-def load_files(records: DataFrame, rules: FileRules, out_dir: str, strict: bool = False) -> Screened:
+def load_files(
+    records: DataFrame, rules: FileRules, out_dir: str, strict: bool = False
+) -> Screened:
     """Load the raw records of one source into a typed table and a quarantine.
 
     With `strict`, a malformed value in a checked column, such as the purchase time of an order,
@@ -21,7 +23,9 @@ def load_files(records: DataFrame, rules: FileRules, out_dir: str, strict: bool
     parsed = parse_records(records, rules)
     if strict and (bad := parsed.where(F.col("outcome").isin(*rules.checked.values())).first()):
         raise MalformedValueError(f"{bad.outcome} in record {bad.record_no} of {bad.file_name}")
-    return store_screened(parsed, is_loaded(), out_dir, rules.source, rules.schema, QUARANTINE_SCHEMA)
+    return store_screened(
+        parsed, is_loaded(), out_dir, rules.source, rules.schema, QUARANTINE_SCHEMA
+    )
 
 
 def validate_orders(

@@ -6,9 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starlane.operators.audit import source_report
 from starlane.sources.csv_files import DEFAULT_MANIFEST, load_sources
-from starlane.sources.schemas import LONG, TEXT, schema_of
-
-REPORT_SCHEMA = schema_of(section=TEXT, item=TEXT, total=LONG)
 
 
 def audit_sources(

@@ -10,9 +10,11 @@ from pyspark.sql.types import BooleanType, DoubleType, FloatType, StructField
 from starlane.functions.money import ratio
 from starlane.plans.ordered import OrderedGroups, group_sum, sum_before
 from starlane.sources.frames import small_frame, stack
-from starlane.sources.schemas import TEXT, schema_of
+from starlane.sources.schemas import LONG, TEXT, schema_of
 
 Tables = Mapping[str, DataFrame]
+
+REPORT_SCHEMA = schema_of(section=TEXT, item=TEXT, total=LONG)
 _COLUMN = ["table_name", "column_name"]
 
 
@@ -88,7 +90,9 @@ def source_report(sources: Tables) -> DataFrame:
         _figure("nulls", F.lit(name), F.count_if(F.isnull(name))) for name in orders.columns
     ]
     per_status = orders.groupBy("order_status").agg(F.array(*figures).alias("figures"))
-    quality = per_status.select(F.inline("figures")).groupBy("section", "item")
+    no_nulls = [("nulls", name, 0) for name in orders.columns]
+    zeros = small_frame(orders.sparkSession, no_nulls, REPORT_SCHEMA)
+    quality = per_status.select(F.inline("figures")).union(zeros).groupBy("section", "item")
     return stack([quality.agg(F.sum("total").alias("total")), sizes])
 
 

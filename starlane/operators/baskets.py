@@ -43,8 +43,11 @@ def products_bought_together(lines: DataFrame) -> DataFrame:
     shared = lookup_join(shared, products, "product_id", "inner", sample_from=members)
     proposed = _count_meetings(shared.where(F.col("order_id") != F.col("largest.order_id")))
 
-    # Of the two baskets that a pair set aside, only the smaller can hold both products.
-    a_first = F.col("a.largest") <= F.col("b.largest")
+    # Of the two baskets that a pair set aside, only the smaller can hold both products. If they
+    # are the same, the rarer product is looked up, so that a best seller makes no hot key.
+    a_first = F.when(
+        F.col("a.largest") == F.col("b.largest"), F.col("a.baskets") >= F.col("b.baskets")
+    ).otherwise(F.col("a.largest") < F.col("b.largest"))
     probes = proposed.withColumns(
         {
             "order_id": F.least("a.largest", "b.largest")["order_id"],

@@ -4,10 +4,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starlane.functions.dates import date_of
+from starlane.functions.geometry import great_circle_km
+from starlane.functions.labels import first_that_applies
 from starlane.functions.money import per_unit, ratio, total
 from starlane.operators.geography import with_customer_place
 from starlane.operators.measures import per_order
-from starlane.operators.star import SOLD_STATUSES, with_payments
+from starlane.operators.star import SOLD_STATUSES, sale_lines, with_payments
+from starlane.plans.joins import lookup_join
 from starlane.plans.ordered import mark_middle
 from starlane.plans.picks import greatest_row
 
@@ -32,6 +35,33 @@ def freight_by_weight(lines: DataFrame) -> DataFrame:
     )
 
 
+def freight_by_distance(
+    order_items: DataFrame,
+    sold: DataFrame,
+    dim_customer: DataFrame,
+    dim_seller: DataFrame,
+    postal_areas: DataFrame,
+    band_km: int = 250,
+) -> DataFrame:
+    """Freight by the distance from the seller's postal area to the customer's; null if unknown."""
+
+    def located(dimension: DataFrame, key: str, postal_code: str, name: str) -> DataFrame:
+        addresses = dimension.select(key, F.col(postal_code).alias("postal_code"))
+        placed = lookup_join(addresses, postal_areas, "postal_code", "inner")
+        return placed.select(key, F.struct("latitude", "longitude").alias(name))
+
+    customers = located(dim_customer, "customer_id", "postal_code", "destination")
+    sellers = located(dim_seller, "seller_id", "seller_postal_code", "origin")
+    lines = sale_lines(order_items, lookup_join(sold, customers, "customer_id"), seller_id=sellers)
+    distance = great_circle_km(F.col("origin"), F.col("destination"))
+    freight = total("freight")
+    return lines.groupBy((F.floor(distance / band_km) * band_km).cast("int").alias("from_km")).agg(
+        F.count("*").alias("item_count"),
+        per_unit(freight, F.count("freight")).alias("avg_freight"),
+        ratio(freight, total("unit_price")).alias("freight_ratio"),
+    )
+
+
 def installment_mix(sales: DataFrame, payments: DataFrame) -> DataFrame:
     """Orders and money paid per instalment count. A payment counts once, not once per line."""
     orders = with_payments(per_order(sales), payments)
@@ -83,8 +113,23 @@ def order_scores(reviews: DataFrame) -> DataFrame:
 
 def review_scores_by_category(order_categories: DataFrame, reviews: DataFrame) -> DataFrame:
     """Review coverage and satisfaction per category, from `order_category_sales`."""
-    scored = order_categories.join(order_scores(reviews), "order_id", "left")
-    return scored.groupBy("category").agg(
+    return _satisfaction(order_categories, reviews, "category")
+
+
+def review_scores_by_delay(orders: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Review coverage and satisfaction of delivered orders, by how far they missed the promise."""
+    delay = F.datediff(
+        date_of("order_delivered_customer_date"), date_of("order_estimated_delivery_date")
+    )
+    bands = {"on_time": delay <= 0, "within_a_week": delay <= 7, "over_a_week": delay > 7}
+    delivered = orders.where(F.col("order_status").isin(*SOLD_STATUSES))
+    banded = delivered.withColumn("delay", first_that_applies(bands.items(), "unknown"))
+    return _satisfaction(banded, reviews, "delay")
+
+
+def _satisfaction(orders: DataFrame, reviews: DataFrame, key: str) -> DataFrame:
+    scored = orders.join(order_scores(reviews), "order_id", "left")
+    return scored.groupBy(key).agg(
         F.count("*").alias("order_count"),
         F.count("review_score").alias("reviewed_count"),
         F.count_if(F.col("review_score") <= 2).alias("poor_count"),

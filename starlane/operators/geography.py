@@ -8,14 +8,17 @@ from starlane.functions.money import ratio, total
 from starlane.operators.measures import (
     REPORTED_MEASURES,
     category_sales,
+    dated,
     measures,
     roll_up,
+    sales_by,
     with_average,
 )
 from starlane.operators.sales import rank_categories
 from starlane.plans.joins import lookup_join
-from starlane.plans.ordered import mark_middle
+from starlane.plans.ordered import OrderedGroups, last_known, mark_middle
 from starlane.plans.scratch import materialize
+from starlane.sources.frames import stack
 
 
 def postal_area_dimension(geolocation: DataFrame) -> DataFrame:
@@ -84,6 +87,23 @@ def geography_drilldown(sales: DataFrame, dim_customer: DataFrame) -> DataFrame:
     )
 
 
+def sales_by_state_at_purchase(sales: DataFrame, history: DataFrame) -> DataFrame:
+    """Yearly sales by the state that the buyer lived in then, according to `customer_history`.
+
+    Versions and purchases are merged into one timeline per account. A join on the validity period
+    would compare every purchase of an account with every version of it.
+    """
+    address = F.struct("state").alias("address")
+    versions = history.select("customer_id", F.col("valid_from").alias("moment"), address)
+    purchases = roll_up(dated(sales), ["customer_id", F.col("purchased_at").alias("moment")])
+    timeline = OrderedGroups.of(
+        stack([versions, purchases]), ["customer_id"], ["moment", F.isnull("address")]
+    )
+    rows = timeline.with_columns(home=last_known(F.col("address"))).rows
+    keys = [F.col("home.state").alias("state"), F.year("moment").alias("year")]
+    return sales_by(rows.where(F.isnull("address")), keys)
+
+
 def top_categories_by_state(sales: DataFrame, dim_product: DataFrame, n: int = 3) -> DataFrame:
     """Each state's `n` best-earning categories, from sales with a `customer_state`.
 

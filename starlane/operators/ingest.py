@@ -56,6 +56,7 @@ ITEM_FILES = FileRules(
 )
 REVIEW_FILES = FileRules("order_reviews", checked={"review_score": "bad_score"})
 CUSTOMER_FILES = FileRules("shop_customers", {"customer_id": "missing_id"})
+FILE_RULES = {r.source: r for r in (ORDER_FILES, ITEM_FILES, REVIEW_FILES, CUSTOMER_FILES)}
 
 
 def is_header() -> Column:

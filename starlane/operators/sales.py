@@ -69,11 +69,11 @@ def sales_cube(order_categories: DataFrame) -> DataFrame:
         F.count("*").alias("orders"),
         F.count_if("leads").alias("leading_orders"),
     )
-    by_category = F.grouping("category") == 0
+    orders = F.when(F.grouping("category") == 0, F.sum("orders")).otherwise(F.sum("leading_orders"))
     cube = cells.cube("purchase_month", "category").agg(
         grain_name({0: "month_category", 1: "month", 2: "category", 3: "total"}),
         *measures(cells),
-        F.when(by_category, F.sum("orders")).otherwise(F.sum("leading_orders")).alias("order_count"),
+        orders.alias("order_count"),
     )
     return with_average(cube).select(
         "grain",

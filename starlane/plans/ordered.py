@@ -66,6 +66,17 @@ def following(value: Column) -> WindowValue:
     )
 
 
+def last_known(value: Column) -> WindowValue:
+    """The latest `value` that is not null, up to and including this row: an as-of lookup."""
+
+    def latest(candidate: Column, window: WindowSpec, end: int = -1) -> Column:
+        frame = window.rowsBetween(Window.unboundedPreceding, end)
+        return F.last(candidate, ignorenulls=True).over(frame)
+
+    last = F.max_by(value, F.when(value.isNotNull(), F.col(_POSITION)))
+    return WindowValue(lambda window: latest(value, window, 0), last, latest, F.coalesce)
+
+
 def _add(within: Column, across: Column) -> Column:
     return F.coalesce(within, F.lit(0)) + F.coalesce(across, F.lit(0))
 

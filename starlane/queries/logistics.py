@@ -3,9 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from starlane.operators import fulfilment, geography
+from starlane.operators.changes import customer_history
 from starlane.operators.star import sale_lines
+from starlane.plans.scratch import materialize
 from starlane.queries import sql
+from starlane.queries.changes import DIM_CUSTOMER_HISTORY_SQL
 from starlane.queries.shop import Shop, report
+from starlane.queries.star import DIM_POSTAL_AREA_SQL
 
 
 def _lines_with_place(shop: Shop) -> DataFrame:
@@ -29,6 +33,24 @@ def geography_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
     return geography.geography_drilldown(shop.order_sales, shop.dim_customer)
 
 
+SALES_BY_STATE_AT_PURCHASE_SQL = f"""
+WITH {sql.SALES}
+SELECT state, year(ts)::INT AS year, {sql.MEASURES}
+FROM sales LEFT JOIN ({DIM_CUSTOMER_HISTORY_SQL}) history
+    ON sales.customer_id = history.customer_id
+    AND ts >= coalesce(valid_from, '-infinity') AND ts < coalesce(valid_to, 'infinity')
+WHERE ts IS NOT NULL GROUP BY 1, 2
+"""
+
+
+@report
+def sales_by_state_at_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly sales by the buyer's state at the time, which a later move does not rewrite."""
+    shop = Shop(spark, data_dir)
+    history = materialize(customer_history(shop["shop_customers"], shop["customer_updates"]))
+    return geography.sales_by_state_at_purchase(shop.order_sales, history)
+
+
 TOP_CATEGORIES_BY_STATE_SQL = f"""
 WITH {sql.CATEGORIZED}, {sql.ACCOUNTS}
 SELECT state,
@@ -61,7 +83,7 @@ FROM sales LEFT JOIN accounts USING (customer_id) LEFT JOIN sellers USING (selle
 
 @report
 def state_trade_flows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How goods flow from seller states to customer states, and what freight costs on each route."""
+    """How goods flow from seller states to customer states, and the freight on each route."""
     shop = Shop(spark, data_dir)
     return geography.state_trade_flows(_lines_with_place(shop), shop.dim_seller)
 
@@ -82,6 +104,35 @@ def freight_by_weight(spark: SparkSession, data_dir: str) -> DataFrame:
     return fulfilment.freight_by_weight(shop.lines(product_id=shop.dim_product))
 
 
+FREIGHT_BY_DISTANCE_SQL = f"""
+WITH {sql.SALES}, {sql.ACCOUNTS}, areas AS (
+    SELECT postal_code, radians(latitude) AS lat, radians(longitude) AS lng,
+           cos(lat) * cos(lng) AS x, cos(lat) * sin(lng) AS y, sin(lat) AS z
+    FROM ({DIM_POSTAL_AREA_SQL})
+), shipments AS (
+    SELECT price, freight_value,
+           sqrt((a.x - b.x) ** 2 + (a.y - b.y) ** 2 + (a.z - b.z) ** 2) AS chord
+    FROM sales LEFT JOIN accounts USING (customer_id) LEFT JOIN sellers USING (seller_id)
+    LEFT JOIN areas a ON a.postal_code = accounts.postal_code
+    LEFT JOIN areas b ON b.postal_code = seller_zip_code_prefix
+)
+SELECT (floor(2 * 6371 * asin(chord / 2) / 250) * 250)::INT AS from_km, count(*) AS item_count,
+       {sql.per_unit("sum(freight_value)", "count(freight_value)")}::DOUBLE AS avg_freight,
+       {sql.ratio("sum(freight_value)", "sum(price)")} AS freight_ratio
+FROM shipments GROUP BY 1
+"""
+
+
+@report
+def freight_by_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Freight charges against the distance from seller to customer, in bands of 250 km."""
+    shop = Shop(spark, data_dir)
+    areas = materialize(geography.postal_area_dimension(shop["geolocation"]))
+    return fulfilment.freight_by_distance(
+        shop["order_items"], shop.sold, shop.dim_customer, shop.dim_seller, areas
+    )
+
+
 INSTALLMENT_MIX_SQL = f"""
 WITH {sql.SALES}, {sql.PAID}
 SELECT max_installments, count(*) AS order_count, sum(lines)::BIGINT AS item_count,
@@ -120,14 +171,17 @@ def delivery_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     return fulfilment.delivery_performance(shop["shop_orders"], shop.dim_customer)
 
 
-REVIEW_SCORES_BY_CATEGORY_SQL = f"""
-WITH {sql.CATEGORIZED}, scores AS (
+_SCORES = """scores AS (
     SELECT order_id, first(
         review_score ORDER BY review_answer_timestamp DESC NULLS LAST, review_score DESC) AS score
     FROM order_reviews WHERE review_score BETWEEN 1 AND 5 GROUP BY order_id
-)
-SELECT category, count(*) AS order_count, count(score) AS reviewed_count,
-       count(*) FILTER (score <= 2) AS poor_count, avg(score) AS avg_score
+)"""
+_SATISFACTION = """count(*) AS order_count, count(score) AS reviewed_count,
+       count(*) FILTER (score <= 2) AS poor_count, avg(score) AS avg_score"""
+
+REVIEW_SCORES_BY_CATEGORY_SQL = f"""
+WITH {sql.CATEGORIZED}, {_SCORES}
+SELECT category, {_SATISFACTION}
 FROM (SELECT DISTINCT order_id, category FROM categorized) LEFT JOIN scores USING (order_id)
 GROUP BY category
 """
@@ -137,3 +191,19 @@ def review_scores_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Review coverage, mean score and poor reviews per category."""
     shop = Shop(spark, data_dir)
     return fulfilment.review_scores_by_category(shop.order_categories, shop["order_reviews"])
+
+
+REVIEW_SCORES_BY_DELAY_SQL = f"""
+WITH {_SCORES}
+SELECT CASE WHEN days IS NULL THEN 'unknown' WHEN days > 7 THEN 'over_a_week'
+            WHEN days > 0 THEN 'within_a_week' ELSE 'on_time' END AS delay, {_SATISFACTION}
+FROM (SELECT *, order_delivered_customer_date::DATE - order_estimated_delivery_date::DATE AS days
+      FROM shop_orders WHERE order_status = 'delivered')
+LEFT JOIN scores USING (order_id) GROUP BY 1
+"""
+
+
+def review_scores_by_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a broken delivery promise costs in review scores."""
+    shop = Shop(spark, data_dir)
+    return fulfilment.review_scores_by_delay(shop["shop_orders"], shop["order_reviews"])

@@ -61,7 +61,8 @@ WITH {_SEGMENTED}, sums AS (
     FROM segmented GROUP BY segment
 ), distances AS (
     SELECT customer_id, segment = s.target AS own, s.n,
-           s.n * (x * x + y * y + z * z) - 2 * (x * s.sx + y * s.sy + z * s.sz) + s.squares AS summed
+           s.n * (x * x + y * y + z * z) - 2 * (x * s.sx + y * s.sy + z * s.sz) + s.squares
+               AS summed
     FROM (SELECT *, unnest((SELECT list(sums) FROM sums)) AS s FROM segmented)
 ), means AS (
     SELECT max(summed / nullif(n - 1, 0)) FILTER (own) AS a, min(summed / n) FILTER (NOT own) AS b

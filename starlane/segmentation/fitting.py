@@ -46,7 +46,10 @@ class TrainingSet:
         if not self.scaler.sample_size:
             return SegmentModel(self.scaler, ())
         # One bulk buyer can shrink all other distances, so a small absolute move proves nothing.
-        solver = KMeans(k=k, seed=seed, maxIter=MAX_ITERATIONS, tol=1e-9, weightCol="weight")
+        # The block solver fails when the start yields fewer than k centres.
+        solver = KMeans(
+            k=k, seed=seed, maxIter=MAX_ITERATIONS, tol=1e-9, weightCol="weight", solver="row"
+        )
         fitted = solver.fit(assemble_features(self.points, z_names(self.scaler.features)))
         sized = zip(fitted.clusterCenters(), fitted.summary.clusterSizes, strict=False)
         centres = [centre for centre, size in sized if size]

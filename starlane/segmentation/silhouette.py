@@ -137,7 +137,7 @@ def _grid_cells(segmented: DataFrame, coordinates: Sequence[str]) -> DataFrame:
 
     shell = F.ceil(F.log2(F.greatest(ratio("reach", "radius"), F.lit(1.0))))
     width = F.col("radius") * F.pow(2.0, shell) / GRID_RESOLUTION
-    cell = [F.floor(ratio(value - middle, width)) for value, middle in zip(point, mean, strict=True)]
+    cell = [F.floor(ratio(x - middle, width)) for x, middle in zip(point, mean, strict=True)]
     cells = centred.join(F.broadcast(radii), "segment").groupBy("segment", shell, *cell)
     return cells.agg(
         F.count("*").alias("size"),

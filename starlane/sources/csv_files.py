@@ -15,7 +15,8 @@ DEFAULT_MANIFEST = {name: f"{name}.csv" for name in SOURCES}
 # A file whose fields may hold line breaks is read by one task, so files are kept moderate.
 RECORDS_PER_FILE = 1_000_000
 
-_DIALECT = {"header": True, "encoding": "UTF-8", "escape": '"'}
+# Quotes are escaped by doubling alone. Left unset, the last option would swallow NUL characters.
+_DIALECT = {"header": True, "encoding": "UTF-8", "escape": '"', "charToEscapeQuoteEscaping": '"'}
 
 # Spark reads a quoted empty field as null unless it is told that null is spelt some other way.
 _KEEP_EMPTY_TEXT = {"nullValue": "\0null\0"}
@@ -82,4 +83,4 @@ def read_export(
 
 def export_sources(spark: SparkSession, tables: Mapping[str, DataFrame], source_dir: str) -> None:
     """Lay typed sources out as CSV, where `DEFAULT_MANIFEST` expects them."""
-    for_each(spark, lambda name: export_csv(tables[name], source_dir, DEFAULT_MANIFEST[name]), tables)
+    for_each(spark, lambda n: export_csv(tables[n], source_dir, DEFAULT_MANIFEST[n]), tables)

@@ -49,8 +49,11 @@ class OrderStatusTracker:
 
     def start(self, updates: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume on a stream of order updates."""
-        write_batch = sinks.upsert_into(self.table)
-        return sinks.start(order_statuses(updates), write_batch, self.store_dir, every)
+        # Streaming deduplication has no map-side step. A first pass per input task keeps a flood
+        # of copies of one update from reaching a single task.
+        salted = updates.withColumn("salt", F.spark_partition_id())
+        statuses = order_statuses(salted.dropDuplicates(["update_id", "salt"]))
+        return sinks.start(statuses, sinks.upsert_into(self.table), self.store_dir, every)
 
 
 @dataclass(frozen=True)
@@ -70,4 +73,5 @@ class PaymentMatcher:
     ) -> StreamingQuery:
         """Start or resume on a stream of lines and a stream of payments."""
         write_batch = sinks.upsert_into(self.table, remove_when=F.col("difference") == 0)
-        return sinks.start(order_balances(order_items, payments), write_batch, self.store_dir, every)
+        balances = order_balances(order_items, payments)
+        return sinks.start(balances, write_batch, self.store_dir, every)
