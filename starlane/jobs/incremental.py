@@ -14,7 +14,8 @@ from starlane.operators.star import (
     sales_fact,
     time_dimension,
 )
-from starlane.plans.joins import lookup_join, narrow_to_keys
+from starlane.plans.joins import lookup_join
+from starlane.plans.narrowing import narrow_to_keys
 from starlane.plans.parallel import run_together
 from starlane.plans.picks import greatest_row, least_row
 from starlane.plans.scratch import materialize
@@ -77,18 +78,16 @@ class IncrementalStar:
         before = self.tables()
         new = lookup_join(records, self._loaded_files.read(), "file_name", "anti")
         parsed = materialize(stack(ingest.parse_records(new, rules) for rules in _RULES))
-        files = parsed.select("file_name").distinct()
-        earlier = lookup_join(self._ledger.read(), files, "file_name", "anti")
-        ledger = stack([earlier, parsed])
+        self._ledger.upsert(parsed.where(ingest.is_loaded()))
+        ledger = self._ledger.read()
         run_together(
             self.spark,
-            lambda: self._ledger.upsert(parsed.where(ingest.is_loaded())),
             lambda: self.quarantine.upsert(parsed.where(~ingest.is_loaded())),
             lambda: self._merge_customers(parsed),
             lambda: self._merge_times(parsed, ledger),
             lambda: self._merge_fact(parsed, ledger),
         )
-        self._loaded_files.upsert(files)
+        self._loaded_files.upsert(parsed.select("file_name").distinct())
         return _comparison(before, self.tables())
 
     def _merge_customers(self, parsed: DataFrame) -> None:
@@ -98,30 +97,31 @@ class IncrementalStar:
 
     def _merge_times(self, parsed: DataFrame, ledger: DataFrame) -> None:
         """Revisit every moment that a delivered order has or had; it stays if any order has it."""
-        moment = F.col("order_purchase_timestamp").alias("ts")
+        versions = self._order_versions(ledger).withColumnRenamed("order_purchase_timestamp", "ts")
         delivered = _accepted(parsed, ingest.ORDER_FILES).select("order_id").distinct()
-        versions = stack([self.sources["shop_orders"], _accepted(ledger, ingest.ORDER_FILES)])
-        touched = lookup_join(versions, delivered, "order_id", "semi").select(moment)
-        touched = materialize(touched.dropna().distinct())
-        held = narrow_to_keys(self._current_orders(ledger).select(moment), touched)
-        self.dim_time.replace_keys(touched, time_dimension(held, "ts").join(touched, "ts", "semi"))
+        touched = lookup_join(narrow_to_keys(versions, delivered), delivered, "order_id", "semi")
+        touched = materialize(touched.select("ts").dropna().distinct())
+        holders = _winners(versions, narrow_to_keys(versions, touched).select("order_id"))
+        held = time_dimension(holders, "ts").join(touched, "ts", "semi")
+        self.dim_time.replace_keys(touched, held)
 
     def _merge_fact(self, parsed: DataFrame, ledger: DataFrame) -> None:
         """Rebuild the lines of every order that was delivered or got new lines."""
         touched = parsed.select("order_id").dropna().distinct()
-        orders = self._current_orders(ledger).join(touched, "order_id", "semi")
+        orders = _winners(self._order_versions(ledger), touched).join(touched, "order_id", "semi")
         lines = stack([self.sources["order_items"], _accepted(ledger, ingest.ITEM_FILES)])
         lines = narrow_to_keys(lines, touched)
         payments = narrow_to_keys(self.sources["order_payments"], touched)
         self.fact_sales.replace_keys(touched, sales_fact(lines, orders, payments))
 
-    def _current_orders(self, ledger: DataFrame) -> DataFrame:
-        """One version per order: that of the greatest file and record, else the typed source's."""
-        delivered = _accepted(ledger, ingest.ORDER_FILES)
-        delivered = delivered.select(*ORDER_VERSION.names, *ingest.RECORD_KEY.names)
-        winners = greatest_row(delivered, ["order_id"], ingest.RECORD_KEY.names)
-        unchanged = self.sources["shop_orders"].join(winners, "order_id", "anti")
-        return stack([unchanged, winners]).select(*ORDER_VERSION.names)
+    def _order_versions(self, ledger: DataFrame) -> DataFrame:
+        versions = stack([self.sources["shop_orders"], _accepted(ledger, ingest.ORDER_FILES)])
+        return versions.select(*ORDER_VERSION.names, *ingest.RECORD_KEY.names)
+
+
+def _winners(versions: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The version from the greatest file and record, for the `wanted` orders and a few more."""
+    return greatest_row(narrow_to_keys(versions, wanted), ["order_id"], ingest.RECORD_KEY.names)
 
 
 def _accepted(records: DataFrame, rules: ingest.FileRules) -> DataFrame:

@@ -24,7 +24,7 @@ from starlane.operators.star import (
     customer_dimension,
     sales_fact,
 )
-from starlane.plans.joins import narrow_to_keys
+from starlane.plans.narrowing import narrow_to_keys
 from starlane.plans.parallel import run_together
 from starlane.plans.scratch import materialize
 from starlane.sources.frames import stack

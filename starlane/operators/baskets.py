@@ -105,7 +105,7 @@ def category_basket_rules(
     if needed > count:
         return small_frame(baskets.sparkSession, [], RULE_SCHEMA)
 
-    # FP-growth rounds its threshold up; half a basket of slack keeps float error out of that.
+    # FP-growth takes the ceiling of its threshold; half a basket of slack absorbs float error.
     miner = FPGrowth(minSupport=(needed - 0.5) / count, minConfidence=min_confidence)
     return miner.fit(baskets).associationRules.select(
         F.array_join(F.sort_array("antecedent"), "|").alias("antecedent"),

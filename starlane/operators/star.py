@@ -162,13 +162,6 @@ def with_payments(sold: DataFrame, payments: DataFrame) -> DataFrame:
     return sold.join(payments_by_order(payments), "order_id", "left")
 
 
-def fact_rows(order_items: DataFrame, paid_orders: DataFrame) -> DataFrame:
-    """Fact rows for some lines, given the sold orders with their payment roll-up."""
-    line_total = (F.col("unit_price") + F.col("freight")).cast(MONEY_TOTAL)
-    sales = sale_lines(order_items, paid_orders).withColumn("line_total", line_total)
-    return sales.select(*FACT_SCHEMA.names)
-
-
 def sales_fact(
     order_items: DataFrame,
     orders: DataFrame,
@@ -180,4 +173,7 @@ def sales_fact(
 
     `order_paid_total` repeats on each line of an order; sum `payments_by_order` instead.
     """
-    return fact_rows(order_items, with_payments(sold_orders(orders, statuses, lenient), payments))
+    paid_orders = with_payments(sold_orders(orders, statuses, lenient), payments)
+    line_total = (F.col("unit_price") + F.col("freight")).cast(MONEY_TOTAL)
+    sales = sale_lines(order_items, paid_orders).withColumn("line_total", line_total)
+    return sales.select(*FACT_SCHEMA.names)

@@ -3,7 +3,7 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A key is hot from this many rows on, as estimated from a sample of this fraction.
@@ -58,33 +58,28 @@ def lookup_join(
     keys = _names(keys)
     if fits_broadcast(lookup):
         return key_join(rows, F.broadcast(lookup), keys, how, nulls_match)
-    hot = _hot_keys(rows if sample_from is None else sample_from, keys)
+    sampled = rows if sample_from is None else sample_from
+    hot = _hot_keys(sampled, keys)
     if not hot:
         return key_join(rows, lookup, keys, how, nulls_match)
 
     spread = min(MAX_SALTS, 2 * math.ceil(max(hot.values()) / HOT_KEY_ROWS))
-    salts = F.when(F.xxhash64(*keys).isin(*hot), spread).otherwise(1)
+    salts = F.when(key_hash(sampled, keys).isin(*hot), spread).otherwise(1)
     # The partition number also separates identical rows, and a retried task repeats it.
     salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return key_join(salted, copies, [*keys, "_salt"], how, nulls_match).drop("_salt")
 
 
-def narrow_to_keys(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Discard the rows that match no `wanted` row, if that takes no shuffle; else keep them all.
-
-    Use it ahead of a join that decides the result anyway. A small change then scans a large table
-    without shuffling it.
-    """
-    if fits_broadcast(wanted):
-        return key_join(rows, F.broadcast(wanted), wanted.columns, "semi")
-    return rows
+def key_hash(like: DataFrame, keys: Sequence[str]) -> Column:
+    """A hash of the keys in the types that they have in `like`, so both sides of a join agree."""
+    return F.xxhash64(*[F.col(key).try_cast(like.schema[key].dataType) for key in keys])
 
 
 def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, float]:
     """The estimated row count of each hot key, by the hash of the key."""
     sample = rows.select(*keys).sample(SAMPLE_FRACTION, seed=0)
-    counts = sample.groupBy(F.xxhash64(*keys)).count()
+    counts = sample.groupBy(key_hash(rows, keys)).count()
     hot = counts.where(F.col("count") >= HOT_KEY_ROWS * SAMPLE_FRACTION)
     hottest = hot.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect()
     return {key: count / SAMPLE_FRACTION for key, count in hottest}

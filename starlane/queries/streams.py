@@ -70,7 +70,7 @@ def stream_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the daily trend current while orders arrive; returns the stored days."""
     shop, tracker = Shop(spark, data_dir), DailySalesTracker(spark, session_folder(spark))
     tracker.start(replay(spark, data_dir, "shop_orders"), shop["order_items"]).awaitTermination()
-    return tracker.table.read()
+    return tracker.read()
 
 
 STREAM_TOP_CATEGORIES_SQL = f"""

@@ -25,7 +25,7 @@ class _Trial(NamedTuple):
     centres: Centres
     sizes: list[int]
     cost: float
-    silhouette: float
+    silhouette: float | None
 
 
 def _try_count(training: TrainingSet, k: int, seed: int) -> _Trial:
@@ -50,7 +50,8 @@ def sweep_segment_counts(
     with training_set(profiles, features) as training:
         possible = [k for k in sorted(counts) if k <= training.size]
         trials = for_each(spark, lambda k: _try_count(training, k, seed), possible)
-    best = max(trials, key=lambda trial: trial.silhouette, default=None)
+    scored = [trial for trial in trials if trial.silhouette is not None]
+    best = max(scored, key=lambda trial: trial.silhouette, default=None)
     rows = [
         (trial.k, segment, *centre, size, trial.cost, trial.silhouette, trial is best)
         for trial in trials

@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType
 
-from starlane.plans.joins import key_join, lookup_join
+from starlane.plans.joins import fits_broadcast, key_join, lookup_join
+from starlane.plans.narrowing import narrow_to_keys, split_by_keys
 from starlane.sources import files
 from starlane.sources.frames import stack
 from starlane.sources.parquet_files import is_committed, read_parquet, write_table
@@ -49,15 +50,20 @@ class KeyedTable:
 
         `keys`, with one row per key, narrows the read before anything is shuffled.
         """
-        join = key_join if self.unique else lookup_join
         live = self._live_folders(as_of)
         rows = self._scan(live)
         if keys is not None:
-            rows = join(rows, keys.select(*self.keys), self.keys, "semi", nulls_match=True)
-        if changes := [name for name in live if name.endswith("changes")]:
-            newest = self._scan(changes).groupBy(*self.keys).agg(F.max("_version").alias("_newest"))
-            rows = join(rows, newest, self.keys, "left", nulls_match=True)
-            rows = rows.where("_version <=> _newest AND _removed IS NOT TRUE")
+            keys = keys.select(*self.keys)
+            rows = self._join(narrow_to_keys(rows, keys), keys, "semi")
+        if change_sets := [name for name in live if name.endswith("changes")]:
+            changes = self._scan(change_sets)
+            if keys is not None:
+                rows = self._survivors(rows, narrow_to_keys(changes, keys))
+            elif fits_broadcast(changes):
+                rows = self._survivors(rows, changes)
+            else:
+                touched, untouched = split_by_keys(rows, changes.select(*self.keys))
+                rows = stack([self._survivors(touched, changes), untouched])
         return rows.select(*self.schema.names)
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
@@ -89,6 +95,16 @@ class KeyedTable:
     def _stored_schema(self) -> StructType:
         return schema_of(self.schema, _version=LONG, _removed=BooleanType())
 
+    def _join(self, rows: DataFrame, lookup: DataFrame, how: str) -> DataFrame:
+        join = key_join if self.unique else lookup_join
+        return join(rows, lookup, self.keys, how, nulls_match=True)
+
+    def _survivors(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
+        """The rows that no later change replaces. Those of a snapshot have a null version."""
+        newest = changes.groupBy(*self.keys).agg(F.max("_version").alias("_newest"))
+        dated = self._join(rows, newest, "left")
+        return dated.where("_version <=> _newest AND _removed IS NOT TRUE")
+
     def _next(self, version: int | None) -> int:
         current = self.version
         if version is not None and version <= current:

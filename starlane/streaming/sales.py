@@ -1,7 +1,9 @@
 """Live sales: the fact, the daily trend, the category ranking and the customers' segments.
 
-Jobs on a stream of lines join each micro-batch as a plain DataFrame. A stream-static join could
-neither roll up first nor spread a huge order or a best seller over several tasks.
+Each micro-batch is joined as a plain DataFrame. A stream-static join would shuffle the whole table
+at rest for every batch and send a huge order to one task; here that table is narrowed to the
+batch's orders first, and hot keys are spread. The stored totals are the only state, so there is no
+watermark and a row counts however late it is.
 """
 
 from dataclasses import dataclass
@@ -15,17 +17,15 @@ from starlane.functions.money import per_unit
 from starlane.operators.customers import PROFILE_FEATURES
 from starlane.operators.measures import (
     MEASURES,
-    REPORTED_MEASURES,
     category_sales,
     order_sales,
-    order_totals,
     roll_up,
-    sales_by,
     with_average,
 )
 from starlane.operators.sales import rank_categories
-from starlane.operators.star import FACT_SCHEMA, fact_rows, sale_lines, sold_orders, with_payments
-from starlane.plans.scratch import materialize, staged
+from starlane.operators.star import FACT_SCHEMA, sale_lines, sales_fact, sold_orders
+from starlane.plans.narrowing import narrow_to_keys
+from starlane.plans.scratch import staged
 from starlane.segmentation.model import SegmentModel
 from starlane.sources.frames import stack
 from starlane.sources.keyed_table import KeyedTable
@@ -34,6 +34,10 @@ from starlane.sources.schemas import DATE, INT, LONG, TEXT, TOTAL, schema_of
 from starlane.streaming import sinks
 
 
+def _for_batch(at_rest: DataFrame, batch: DataFrame) -> DataFrame:
+    return narrow_to_keys(at_rest, batch.select("order_id"))
+
+
 @dataclass(frozen=True)
 class FactLoader:
     """Appends arriving lines to the stored fact, each exactly once."""
@@ -48,39 +52,48 @@ class FactLoader:
     def start(
         self, lines: DataFrame, orders: DataFrame, payments: DataFrame, every: str | None = None
     ) -> StreamingQuery:
-        """Start or resume on a stream of lines. Orders and payments are taken as they are now."""
-        paid_orders = materialize(with_payments(sold_orders(orders), payments))
+        """Start or resume on a stream of lines."""
 
         def write_batch(batch: DataFrame, batch_id: int) -> None:
-            append_batch(fact_rows(batch, paid_orders), f"{self.store_dir}/fact_sales", batch_id)
+            fact = sales_fact(batch, _for_batch(orders, batch), _for_batch(payments, batch))
+            append_batch(fact, f"{self.store_dir}/fact_sales", batch_id)
 
         return sinks.start(lines, write_batch, self.store_dir, every)
 
 
 @dataclass(frozen=True)
 class DailySalesTracker:
-    """Keeps the sales of each purchase day while orders arrive.
-
-    The state is one row per day, so it needs no watermark and an order counts however late it is.
-    """
+    """Keeps the sales of each purchase day while orders arrive."""
 
     spark: SparkSession
     store_dir: str
 
     @property
     def table(self) -> KeyedTable:
-        """The stored days."""
-        schema = schema_of(schema_of(purchase_date=DATE, order_count=LONG), REPORTED_MEASURES)
+        """The running totals of each day."""
+        schema = schema_of(schema_of(purchase_date=DATE, order_count=LONG), MEASURES)
         return KeyedTable(self.spark, f"{self.store_dir}/daily_sales", schema, ["purchase_date"])
 
+    def read(self) -> DataFrame:
+        """The stored days."""
+        return with_average(self.table.read())
+
     def start(
         self, orders: DataFrame, order_items: DataFrame, every: str | None = None
     ) -> StreamingQuery:
-        """Start or resume on a stream of orders. Their lines are taken as they are now."""
-        sales = sold_orders(orders).join(materialize(order_totals(order_items)), "order_id")
-        day = date_of("purchased_at").alias("purchase_date")
-        days = sales_by(sales, [day], F.count("*").alias("order_count"))
-        return sinks.start(days, sinks.upsert_into(self.table), self.store_dir, every)
+        """Start or resume on a stream of orders. A batch writes only the days it touches."""
+        table, day = self.table, date_of("purchased_at").alias("purchase_date")
+        tallies = F.sum("order_count").alias("order_count"), F.bool_or("moved").alias("moved")
+
+        def write_batch(batch: DataFrame, batch_id: int) -> None:
+            if table.version < batch_id:
+                added = order_sales(_for_batch(order_items, batch), sold_orders(batch)).select(
+                    day, *MEASURES.names, F.lit(1).alias("order_count"), F.lit(True).alias("moved")
+                )
+                days = roll_up(stack([added, table.read()]), table.keys, *tallies)
+                table.upsert(days.where("moved"), version=batch_id)
+
+        return sinks.start(orders, write_batch, self.store_dir, every)
 
 
 @dataclass(frozen=True)
@@ -110,7 +123,8 @@ class CategoryRanking:
 
         def write_batch(batch: DataFrame, batch_id: int) -> None:
             if table.version < batch_id:
-                added = category_sales(sale_lines(batch, sold), dim_product, "year")
+                products = narrow_to_keys(dim_product, batch.select("product_id"))
+                added = category_sales(sale_lines(batch, _for_batch(sold, batch)), products, "year")
                 totals = roll_up(stack([added, table.read()]), table.keys)
                 table.replace(rank_categories(totals, ["year"]), version=batch_id)
 
@@ -126,10 +140,8 @@ class SegmentScorer:
 
     @property
     def table(self) -> KeyedTable:
-        """The stored customers. Their running totals are the job's only state."""
-        schema = schema_of(
-            schema_of(customer_id=TEXT), MEASURES, avg_item_price=TOTAL, segment=INT
-        )
+        """The running totals and segment of each customer."""
+        schema = schema_of(schema_of(customer_id=TEXT), MEASURES, avg_item_price=TOTAL, segment=INT)
         path = f"{self.store_dir}/customer_segments"
         return KeyedTable(self.spark, path, schema, ["customer_id"])
 
@@ -151,7 +163,8 @@ class SegmentScorer:
 
         def write_batch(batch: DataFrame, batch_id: int) -> None:
             if table.version < batch_id:
-                with staged(roll_up(order_sales(batch, sold), table.keys)) as added:
+                sales = order_sales(batch, _for_batch(sold, batch))
+                with staged(roll_up(sales, table.keys)) as added:
                     totals = roll_up(stack([added, table.read(keys=added)]), table.keys)
                     table.upsert(model.assign(totals.withColumns(features)), version=batch_id)
 

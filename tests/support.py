@@ -47,7 +47,7 @@ def rows_of(result):
     table = result if isinstance(result, pa.Table) else result.toArrow()
 
     def order(row):
-        exact = [repr(value) for value in row if not isinstance(value, float)]
+        exact = ["" if isinstance(value, float) else repr(value) for value in row]
         return exact, [round(value, 6) for value in row if isinstance(value, float)]
 
     return sorted((tuple(row.values()) for row in table.to_pylist()), key=order)

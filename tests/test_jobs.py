@@ -2,6 +2,7 @@
 
 import csv
 import json
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from starlane.operators.star import build_star, sales_fact
 from starlane.queries.refresh import FULL_REFRESH_JOB_SQL
 from starlane.queries.shop import Shop
 from starlane.sources.csv_files import export_sources
-from tests.support import assert_same_rows, data_files, rows_of, run_sql
+from tests.support import assert_same_rows, data_files, rows_of, run_sql, settings
 
 
 @pytest.fixture(scope="module")
@@ -98,6 +99,15 @@ def test_one_month_is_rewritten_and_read_alone(spark, tiny_shop, tmp_path):
     assert rows_of(store.read("2017-01").select("order_id")) == [("o2",)]
 
 
+def test_a_peak_month_is_written_by_several_tasks(spark, tmp_path):
+    moment = "make_timestamp_ntz(2024, int(if(id % 99 = 0, id % 10 + 1, 11)), 1, 0, 0, 0)"
+    fact = spark.range(80_000, numPartitions=8).selectExpr("id", f"{moment} AS purchased_at")
+    with settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "30k"}):
+        MonthlyFactStore(spark, str(tmp_path)).write(fact)
+    files_per_month = Counter(path.parent for path in data_files(tmp_path)).values()
+    assert min(files_per_month) == 1 < max(files_per_month)
+
+
 def test_each_order_is_either_clean_or_quarantined_once(spark, sample_shop, tmp_path):
     shop = Shop(spark, sample_shop)
     orders = shop["shop_orders"]

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from starlane.plans import joins, ordered, scratch
+from starlane.plans import joins, narrowing, ordered, scratch
 from starlane.plans.joins import key_join, lookup_join
 from starlane.plans.parallel import run_together
 from starlane.queries import catalogue, customers, sales, star
@@ -51,6 +51,23 @@ def test_only_a_lookup_of_known_small_size_is_broadcast(spark, lookup):
     assert not joins.fits_broadcast(spark.createDataFrame(lookup.rdd, lookup.schema))
 
 
+@pytest.mark.parametrize(("words", "most"), [(2**22, 1100), (1, 3000)])
+def test_narrowing_loses_no_row_even_with_a_full_filter(
+    spark, skewed, as_at_scale, monkeypatch, words, most
+):
+    monkeypatch.setattr(narrowing, "FILTER_WORDS", words)
+    wanted = spark.range(10, 50).selectExpr("int(nullif(id, 10)) AS key")
+    maybe, certainly_not = narrowing.split_by_keys(skewed, wanted)
+    assert key_join(certainly_not, wanted, "key", "semi", nulls_match=True).isEmpty()
+    assert_same_rows(maybe.union(certainly_not), skewed)
+    assert maybe.count() <= most
+
+
+def test_salting_copes_with_keys_of_different_types(skewed, lookup, as_at_scale):
+    narrow = lookup.withColumn("key", F.col("key").cast("int"))
+    assert_same_rows(lookup_join(skewed, narrow, "key"), key_join(skewed, narrow, "key", "left"))
+
+
 @pytest.mark.parametrize("keys", [["key"], []])
 def test_sliced_windows_equal_plain_windows(spark, skewed, as_at_scale, keys):
     value, rare = F.col("value"), F.when(F.col("id") % 601 == 0, F.col("id"))

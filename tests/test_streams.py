@@ -38,6 +38,7 @@ CASES = [
         ["shop_orders"],
         streams.STREAM_DAILY_SALES_SQL,
         lambda shop: [shop["order_items"]],
+        DailySalesTracker.read,
     ),
     Case(
         FactLoader,
