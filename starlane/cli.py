@@ -8,19 +8,41 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import SparkSession
 
 from starlane.jobs import mining
+from starlane.jobs.dashboard import export_wide_sales, publish_sales_feed, publish_segment_feed
+from starlane.jobs.incremental import IncrementalStar
+from starlane.jobs.merges import CurrentCustomers, CurrentFact, CurrentOrders, MonthlyTrend
 from starlane.jobs.refresh import PHASES, Refresh
 from starlane.jobs.screening import load_files
 from starlane.jobs.source_audit import audit_sources
 from starlane.jobs.star_build import build_stored_star, star_summary
 from starlane.operators.ingest import FILE_RULES
 from starlane.queries.directory import all_reports
+from starlane.queries.shop import Shop
+from starlane.segmentation.model import FROZEN_MODEL, SegmentModel
 from starlane.session import get_session
 from starlane.sources import files
 from starlane.sources.csv_files import DEFAULT_MANIFEST, export_csv
-from starlane.sources.parquet_files import read_source, write_table
+from starlane.sources.parquet_files import write_table
+from starlane.streaming.feeds import read_landing
+from starlane.streaming.item_files import ItemFileLoader
+from starlane.streaming.orders import OrderStatusTracker, PaymentMatcher
+from starlane.streaming.sales import CategoryRanking, DailySalesTracker, FactLoader, SegmentScorer
 
 PRINTED_ROWS = 100
 
+MERGE_TARGETS = ("orders", "customers", "fact", "trend", "star")
+
+# Each streaming job, the sources that it streams and the sources that it reads at rest.
+STREAMS = {
+    "item-files": (ItemFileLoader, ["csv_records"], []),
+    "order-status": (OrderStatusTracker, ["order_updates"], []),
+    "payments": (PaymentMatcher, ["order_items", "order_payments"], []),
+    "fact": (FactLoader, ["order_items"], ["shop_orders", "order_payments"]),
+    "daily-sales": (DailySalesTracker, ["shop_orders"], ["order_items"]),
+    "top-categories": (CategoryRanking, ["order_items"], ["shop_orders"]),
+    "segments": (SegmentScorer, ["order_items"], ["shop_orders"]),
+}
+
 Arguments = argparse.Namespace
 
 
@@ -57,11 +79,62 @@ def refresh(spark: SparkSession, args: Arguments) -> None:
 
 def ingest(spark: SparkSession, args: Arguments) -> None:
     """Load the raw records of one source into a typed table and a quarantine."""
-    records = read_source(spark, args.data_dir, "csv_records")
+    records = Shop(spark, args.data_dir)["csv_records"]
     stored = load_files(records, FILE_RULES[args.source], args.out_dir, args.strict)
     print(f"{stored.accepted.count()} records loaded, {stored.quarantine.count()} quarantined")
 
 
+def dashboard(spark: SparkSession, args: Arguments) -> None:
+    """Write the CSV feeds of the dashboard's sales and segment pages."""
+    shop = Shop(spark, args.data_dir)
+    publish_sales_feed(shop.order_categories, args.extract_dir)
+    publish_segment_feed(shop.profiles, args.extract_dir).show(truncate=False)
+    if args.wide:
+        dimensions = shop.dim_customer, shop.dim_product, shop.dim_seller
+        export_wide_sales(shop["order_items"], shop.sold, *dimensions, args.extract_dir)
+
+
+def merge(spark: SparkSession, args: Arguments) -> None:
+    """Merge a delivery of changes or raw files into stored tables, which the first run creates."""
+    shop, delivery = Shop(spark, args.data_dir), Shop(spark, args.delivery_dir)
+    match args.target:
+        case "orders":
+            orders = CurrentOrders(spark, args.store_dir)
+            orders.initialize(shop["shop_orders"])
+            orders.merge(delivery["order_updates"])
+        case "customers":
+            customers = CurrentCustomers(spark, args.store_dir)
+            customers.initialize(shop["shop_customers"])
+            customers.merge(delivery["customer_updates"])
+        case "fact":
+            fact = CurrentFact(shop["order_items"], shop["order_payments"], args.store_dir)
+            fact.initialize(shop["shop_orders"])
+            fact.merge(delivery["order_updates"])
+        case "trend":
+            trend = MonthlyTrend(spark, args.store_dir)
+            trend.publish(shop.order_sales)
+            updates = delivery["order_updates"]
+            months = trend.restate(shop["shop_orders"], updates, shop["order_items"])
+            months.orderBy("purchase_month").show(PRINTED_ROWS, truncate=False)
+        case "star":
+            star = IncrementalStar(spark, shop.tables(), f"{args.store_dir}/star")
+            star.initialize()
+            star.load(delivery["csv_records"]).show(truncate=False)
+
+
+def stream(spark: SparkSession, args: Arguments) -> None:
+    """Start or resume a streaming job on the Parquet files in `<landing folder>/<source>`."""
+    job, streamed, at_rest = STREAMS[args.job]
+    shop = Shop(spark, args.data_dir)
+    inputs = [read_landing(spark, f"{args.landing_dir}/{name}", name) for name in streamed]
+    inputs += [shop[name] for name in at_rest]
+    if job is CategoryRanking:
+        inputs.append(shop.dim_product)
+    if job is SegmentScorer:
+        inputs.append(SegmentModel.load(spark, args.model) if args.model else FROZEN_MODEL)
+    job(spark, f"{args.store_dir}/{args.job}").start(*inputs, every=args.every).awaitTermination()
+
+
 def report(spark: SparkSession, args: Arguments) -> None:
     """Run a named report on typed Parquet sources; print its first rows or store all of them."""
     result = all_reports()[args.name](spark, args.data_dir)
@@ -98,6 +171,16 @@ def _parser() -> argparse.ArgumentParser:
     options = command(ingest, "data", "out")
     options.add_argument("source", choices=FILE_RULES)
     options.add_argument("--strict", action="store_true", help="fail on a malformed value")
+    options = command(dashboard, "data", "extract")
+    options.add_argument("--wide", action="store_true", help="also export every single sale")
+    options = command(merge, "data", "delivery", "store")
+    options.add_argument(
+        "target", choices=MERGE_TARGETS, help="trend takes all changes since it was published"
+    )
+    options = command(stream, "data", "landing", "store")
+    options.add_argument("job", choices=STREAMS)
+    options.add_argument("--every", help='keep running at an interval such as "1 minute"')
+    options.add_argument("--model", help="stored segment model to score with")
     options = command(report, "data")
     options.add_argument("name", choices=all_reports(), metavar="name")
     options.add_argument("--out-dir")

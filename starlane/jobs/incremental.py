@@ -63,14 +63,14 @@ class IncrementalStar:
         }
 
     def initialize(self) -> None:
-        """Store the three tables as built from the typed sources."""
+        """Store the three tables as built from the typed sources, unless they exist."""
         orders = self.sources["shop_orders"]
         fact = sales_fact(self.sources["order_items"], orders, self.sources["order_payments"])
         run_together(
             self.spark,
-            lambda: self.dim_customer.replace(customer_dimension(self.sources["shop_customers"])),
-            lambda: self.dim_time.replace(time_dimension(orders)),
-            lambda: self.fact_sales.replace(fact),
+            lambda: self.dim_customer.create(customer_dimension(self.sources["shop_customers"])),
+            lambda: self.dim_time.create(time_dimension(orders)),
+            lambda: self.fact_sales.create(fact),
         )
 
     def load(self, records: DataFrame) -> DataFrame:

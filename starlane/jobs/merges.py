@@ -1,7 +1,8 @@
 """Keeping stored tables current from change feeds.
 
 A merge writes only updates that are newer than what is stored. Late rows therefore never undo
-newer ones, and replaying a batch changes nothing.
+newer ones, and replaying a batch changes nothing. Nor does initialising a table a second time, so
+a job that stopped can simply be run again.
 """
 
 from dataclasses import dataclass
@@ -61,7 +62,7 @@ class CurrentOrders:
 
     def initialize(self, orders: DataFrame) -> None:
         """Store the orders as first exported."""
-        self.table.replace(_as_first_stored(orders))
+        self.table.create(_as_first_stored(orders))
 
     def merge(self, updates: DataFrame) -> None:
         """Merge one batch of the order feed."""
@@ -83,7 +84,7 @@ class CurrentCustomers:
 
     def initialize(self, customers: DataFrame) -> None:
         """Store the dimension as built from the first export."""
-        self.table.replace(_as_first_stored(customer_dimension(customers)))
+        self.table.create(_as_first_stored(customer_dimension(customers)))
 
     def merge(self, updates: DataFrame) -> None:
         """Merge one batch of the account feed."""
@@ -115,7 +116,7 @@ class CurrentFact:
         fact = sales_fact(self.order_items, orders, self.payments)
         run_together(
             orders.sparkSession,
-            lambda: self.table.replace(fact),
+            lambda: self.table.create(fact),
             lambda: self.orders.initialize(orders),
         )
 
@@ -148,7 +149,7 @@ class MonthlyTrend:
     def publish(self, sales: DataFrame) -> None:
         """Store the trend for the first time."""
         months = roll_up(sales, [month_label("purchased_at").alias("purchase_month")])
-        self.table.replace(months.fillna(0, "revenue"), version=0)
+        self.table.create(months.fillna(0, "revenue"))
 
     def restate(self, orders: DataFrame, updates: DataFrame, order_items: DataFrame) -> DataFrame:
         """Apply all `updates` since publication; returns each month before and after.

@@ -49,9 +49,11 @@ class MonthlyFactStore:
         return [name.partition("=")[2] for name in names if name.startswith(f"{MONTH}=")]
 
     def read(self, month: str | None = None) -> DataFrame:
-        """The stored fact, or one month of it without opening the others' files."""
-        fact = read_parquet(self.spark, schema_of(FACT_SCHEMA, purchase_month=TEXT), self.path)
-        return fact if month is None else fact.where(F.col(MONTH) == month)
+        """The stored fact, or one month of it without even listing the others' files."""
+        if month is None:
+            return read_parquet(self.spark, schema_of(FACT_SCHEMA, purchase_month=TEXT), self.path)
+        folders = [f"{self.path}/{MONTH}={month}"] if month in self.months() else []
+        return read_parquet(self.spark, FACT_SCHEMA, *folders).withColumn(MONTH, F.lit(month))
 
     def rewrite_month(
         self, month: str, order_items: DataFrame, orders: DataFrame, payments: DataFrame

@@ -87,6 +87,7 @@ class OrderedGroups:
 
     sliced: DataFrame
     keys: Sequence[str]
+    edge_groups: DataFrame | None
 
     @classmethod
     def of(
@@ -96,7 +97,8 @@ class OrderedGroups:
         ranged = df.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
         places = {_SLICE: F.spark_partition_id(), _POSITION: F.monotonically_increasing_id()}
         # Range bounds come from a sample. Storing the slices makes every reader see the same ones.
-        return cls(materialize(ranged.withColumns(places)), keys)
+        sliced = materialize(ranged.withColumns(places))
+        return cls(sliced, keys, _edge_groups(sliced, keys) if keys else None)
 
     @property
     def rows(self) -> DataFrame:
@@ -114,7 +116,11 @@ class OrderedGroups:
         over_slices = Window.partitionBy(*self.keys).orderBy(_SLICE)
         carry = {name: f"_carry_{name}" for name in values}
 
-        summaries = self.sliced.groupBy(*part).agg(
+        at_edges = self.sliced
+        if self.edge_groups is not None:
+            edges = F.broadcast(self.edge_groups)
+            at_edges = key_join(at_edges, edges, part, "semi", nulls_match=True)
+        summaries = at_edges.groupBy(*part).agg(
             *[value.summary.alias(name) for name, value in values.items()]
         )
         across = {carry[n]: value.across(F.col(n), over_slices) for n, value in values.items()}
@@ -129,6 +135,13 @@ class OrderedGroups:
         return replace(self, sliced=joined.withColumns(results).drop(*across))
 
 
+def _edge_groups(sliced: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The first and the last group of each slice."""
+    group = F.struct(*keys)
+    ends = F.array(F.min_by(group, _POSITION), F.max_by(group, _POSITION))
+    return sliced.groupBy(_SLICE).agg(ends.alias("ends")).select(_SLICE, F.inline("ends"))
+
+
 def mark_middle(
     df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], weight: Column
 ) -> DataFrame:

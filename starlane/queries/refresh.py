@@ -11,7 +11,7 @@ from starlane.operators.customers import customer_profiles
 from starlane.operators.star import build_star
 from starlane.plans.scratch import session_folder, temporary_folder
 from starlane.queries import sql
-from starlane.queries.audit import NULL_PROFILE_SQL, SOURCE_INVENTORY_SQL, STATUS_DISTRIBUTION_SQL
+from starlane.queries.audit import SOURCE_INVENTORY_SQL
 from starlane.queries.customers import CUSTOMER_PROFILES_SQL
 from starlane.queries.shop import Shop, report
 from starlane.queries.star import STAR_INVENTORY_SQL
@@ -19,11 +19,14 @@ from starlane.sources.csv_files import export_csv, export_sources, read_export
 from starlane.sources.schemas import STAR_SOURCES
 
 SOURCE_AUDIT_JOB_SQL = f"""
-WITH inventory AS ({SOURCE_INVENTORY_SQL})
+WITH inventory AS ({SOURCE_INVENTORY_SQL}), loaded AS (
+    SELECT nullif(COLUMNS(*)::TEXT, '') FROM shop_orders
+)
 SELECT 'rows' AS section, table_name AS item, row_count AS total FROM inventory
 UNION ALL SELECT 'columns', table_name, column_count FROM inventory
-UNION ALL SELECT 'status', * FROM ({STATUS_DISTRIBUTION_SQL})
-UNION ALL SELECT 'nulls', * FROM (UNPIVOT ({NULL_PROFILE_SQL}) ON COLUMNS(*))
+UNION ALL SELECT 'status', order_status, count(*) FROM loaded GROUP BY order_status
+UNION ALL SELECT 'nulls', *
+          FROM (UNPIVOT (SELECT count(*) - count(COLUMNS(*)) FROM loaded) ON COLUMNS(*))
 """
 
 

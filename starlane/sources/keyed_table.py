@@ -66,6 +66,11 @@ class KeyedTable:
                 rows = stack([self._survivors(touched, changes), untouched])
         return rows.select(*self.schema.names)
 
+    def create(self, rows: DataFrame) -> None:
+        """Store `rows` as version 0, unless the table already exists."""
+        if self.version < 0:
+            self.replace(rows)
+
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make `rows` the whole table."""
         self._commit(rows.to(self.schema), self._next(version), "snapshot")

@@ -76,9 +76,11 @@ def store_screened(
 
 
 def append_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Add a numbered batch to an append-only table, unless it is already there."""
-    name = f"batch={batch_id}"
-    if not is_committed(df.sparkSession, f"{path}/{name}"):
+    """Add a numbered batch to an append-only table, unless it is the last one there."""
+    spark, name = df.sparkSession, f"batch={batch_id}"
+    if is_committed(spark, f"{path}/batch={batch_id + 1}"):
+        raise RuntimeError(f"{path} is ahead of batch {batch_id}")
+    if not is_committed(spark, f"{path}/{name}"):
         write_table(df, path, name)
 
 

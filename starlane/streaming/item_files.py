@@ -75,10 +75,10 @@ class ItemFileLoader:
 
         with staged(parse_records(stack([batch, known_headers, waiting]), ITEM_FILES)) as parsed:
             writes = [lambda: append_batch(_lines(parsed), self._lines_path, batch_id)]
-            if self.quarantine.version < batch_id:
+            if sinks.is_due(self.quarantine, batch_id):
                 rejected = parsed.where(~is_loaded())
                 writes.append(lambda: self.quarantine.replace_keys(waiting, rejected, batch_id))
-            if self._files.version < batch_id:
+            if sinks.is_due(self._files, batch_id):
                 files = _file_totals(known, arrived, waiting, parsed)
                 writes.append(lambda: self._files.upsert(files, version=batch_id))
             run_together(self.spark, *writes)

@@ -86,7 +86,7 @@ class DailySalesTracker:
         tallies = F.sum("order_count").alias("order_count"), F.bool_or("moved").alias("moved")
 
         def write_batch(batch: DataFrame, batch_id: int) -> None:
-            if table.version < batch_id:
+            if sinks.is_due(table, batch_id):
                 added = order_sales(_for_batch(order_items, batch), sold_orders(batch)).select(
                     day, *MEASURES.names, F.lit(1).alias("order_count"), F.lit(True).alias("moved")
                 )
@@ -122,7 +122,7 @@ class CategoryRanking:
         sold, table = sold_orders(orders).withColumn("year", F.year("purchased_at")), self.table
 
         def write_batch(batch: DataFrame, batch_id: int) -> None:
-            if table.version < batch_id:
+            if sinks.is_due(table, batch_id):
                 products = narrow_to_keys(dim_product, batch.select("product_id"))
                 added = category_sales(sale_lines(batch, _for_batch(sold, batch)), products, "year")
                 totals = roll_up(stack([added, table.read()]), table.keys)
@@ -162,7 +162,7 @@ class SegmentScorer:
         }
 
         def write_batch(batch: DataFrame, batch_id: int) -> None:
-            if table.version < batch_id:
+            if sinks.is_due(table, batch_id):
                 sales = order_sales(batch, _for_batch(sold, batch))
                 with staged(roll_up(sales, table.keys)) as added:
                     totals = roll_up(stack([added, table.read(keys=added)]), table.keys)

@@ -25,11 +25,19 @@ def start(
     return writer.option("checkpointLocation", f"{store_dir}/checkpoint").start()
 
 
+def is_due(table: KeyedTable, batch_id: int) -> bool:
+    """Whether a batch has yet to be stored. A table further ahead has lost its checkpoint."""
+    version = table.version
+    if version > batch_id:
+        raise RuntimeError(f"{table.path} is at version {version}, ahead of batch {batch_id}")
+    return version < batch_id
+
+
 def upsert_into(table: KeyedTable, remove_when: Column | None = None) -> BatchWriter:
     """A writer that keeps `table` in step with the updated rows of a streaming aggregation."""
 
     def write_batch(rows: DataFrame, batch_id: int) -> None:
-        if table.version < batch_id:
+        if is_due(table, batch_id):
             table.upsert(rows, remove_when, version=batch_id)
         else:
             # The rows are stored, but the aggregation's state advances only if the batch runs.

@@ -3,7 +3,9 @@ import os
 import pytest
 
 from starlane.plans import joins
+from starlane.queries.shop import Shop
 from starlane.session import get_session
+from starlane.sources.csv_files import export_sources
 from tests import shops
 from tests.support import settings, write_shop
 
@@ -44,6 +46,14 @@ def empty_shop(tmp_path_factory):
     return write_shop(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(scope="session")
+def source_dir(spark, sample_shop, tmp_path_factory):
+    """The sample tables laid out as CSV."""
+    folder = str(tmp_path_factory.mktemp("sources"))
+    export_sources(spark, Shop(spark, sample_shop).tables(), folder)
+    return folder
+
+
 @pytest.fixture
 def as_at_scale(spark, monkeypatch):
     """Make small tables take the paths of large ones: no broadcasts, salted keys, many slices.

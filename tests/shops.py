@@ -92,7 +92,7 @@ _TIMES = [
     "2027-02-01 10:00:00",
 ]
 _AMOUNTS = ["0.00", "0.01", "-0.02", "-15.50", "9.99", "10.00", "20.01", "149.90", "2500.00"]
-_STATUSES = ["delivered"] * 12 + ["Delivered", "delivered ", "canceled", "returned", "shipped"]
+_STATUSES = ["delivered"] * 12 + ["Delivered", "delivered ", "canceled", "returned", ""]
 _RAW_VALUES = {
     "order_purchase_timestamp": [
         *[time for time in _TIMES if "." not in time] * 3,

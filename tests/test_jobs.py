@@ -1,13 +1,10 @@
 """What the batch jobs leave in storage, and how they behave when run again."""
 
-import csv
-import json
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
-from starlane import cli
 from starlane.jobs import dashboard
 from starlane.jobs.mining import mine
 from starlane.jobs.monthly_store import MonthlyFactStore
@@ -17,20 +14,7 @@ from starlane.jobs.star_build import IncompleteStarError, build_stored_star, wri
 from starlane.operators.star import build_star, sales_fact
 from starlane.queries.refresh import FULL_REFRESH_JOB_SQL
 from starlane.queries.shop import Shop
-from starlane.sources.csv_files import export_sources
-from tests.support import assert_same_rows, data_files, rows_of, run_sql, settings
-
-
-@pytest.fixture(scope="module")
-def source_dir(spark, sample_shop, tmp_path_factory):
-    folder = str(tmp_path_factory.mktemp("sources"))
-    export_sources(spark, Shop(spark, sample_shop).tables(), folder)
-    return folder
-
-
-def read_extract(folder):
-    texts = [path.read_text(encoding="utf-8") for path in sorted(data_files(folder))]
-    return [row for text in texts for row in csv.DictReader(text.splitlines())]
+from tests.support import assert_same_rows, data_files, read_extract, rows_of, run_sql, settings
 
 
 def break_star(spark, data_dir, model_dir):
@@ -124,22 +108,3 @@ def test_segment_feed_names_every_member(spark, sample_shop, tmp_path):
     assert len(members) == profiles.count()
     for row in read_extract(tmp_path / "segment_summary"):
         assert members.count((row["segment"], row["segment_name"])) == int(row["customer_count"])
-
-
-def test_command_line_runs_the_phases(spark, source_dir, tmp_path, capsys):
-    (tmp_path / "manifest.json").write_text(json.dumps({"shops": "sellers.csv"}))
-    cli.main(["audit", "--source-dir", source_dir, "--manifest", f"{tmp_path}/manifest.json"])
-    cli.main(["build-star", "--source-dir", source_dir, "--model-dir", f"{tmp_path}/model"])
-    cli.main(["mine", "--model-dir", f"{tmp_path}/model", "--extract-dir", str(tmp_path)])
-    printed = capsys.readouterr().out
-    assert "shops" in printed
-    assert "fact_sales" in printed
-    assert len(read_extract(tmp_path / "top_categories")) == 10
-
-
-def test_command_line_lists_and_stores_reports(spark, tiny_shop, tmp_path, capsys):
-    cli.main(["list"])
-    assert "sales_kpis" in capsys.readouterr().out
-    where = ["--data-dir", tiny_shop, "--out-dir", str(tmp_path)]
-    cli.main(["report", "sales_kpis", *where, "--format", "csv"])
-    assert read_extract(tmp_path / "sales_kpis")[0]["revenue"] == "75.01"

@@ -14,6 +14,8 @@ from starlane.operators.ingest import ITEM_FILES, QUARANTINE_SCHEMA, is_loaded,
 from starlane.queries import streams
 from starlane.queries.shop import Shop
 from starlane.segmentation.model import FROZEN_MODEL
+from starlane.sources.keyed_table import KeyedTable
+from starlane.sources.parquet_files import append_batch
 from starlane.streaming import sinks
 from starlane.streaming.feeds import read_landing, replay
 from starlane.streaming.item_files import ItemFileLoader
@@ -126,6 +128,16 @@ def test_file_load_completes_a_half_stored_batch(spark, odd_shop, tmp_path, dies
     assert_same_rows(decimals_as_doubles(loader.report()), expected)
 
 
+def test_a_stream_that_lost_its_checkpoint_fails_and_skips_nothing(spark, tmp_path):
+    rows = spark.range(1)
+    upsert = sinks.upsert_into(KeyedTable(spark, f"{tmp_path}/keyed", rows.schema, ["id"]))
+    for write_batch in (upsert, lambda batch, n: append_batch(batch, f"{tmp_path}/appended", n)):
+        for batch_id in (0, 1, 1):
+            write_batch(rows, batch_id)
+        with pytest.raises(RuntimeError, match="ahead of batch 0"):
+            write_batch(rows, 0)
+
+
 def test_a_running_job_is_current_after_each_delivery(spark, odd_shop, tmp_path):
     tracker, landing = OrderStatusTracker(spark, f"{tmp_path}/store"), tmp_path / "order_updates"
     landing.mkdir()
