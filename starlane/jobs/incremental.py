@@ -21,9 +21,12 @@ from starlane.plans.picks import greatest_row, least_row
 from starlane.plans.scratch import materialize
 from starlane.sources.frames import stack
 from starlane.sources.keyed_table import KeyedTable
+from starlane.sources.parquet_files import Screened, read_screened, store_screened
 from starlane.sources.schemas import ORDER_VERSION, TEXT, schema_of
 
 _RULES = (ingest.ORDER_FILES, ingest.ITEM_FILES, ingest.CUSTOMER_FILES)
+_COLUMNS = {field.name: field.dataType for rules in _RULES for field in rules.schema}
+_LEDGER_SCHEMAS = schema_of(source_name=TEXT, **_COLUMNS), ingest.QUARANTINE_SCHEMA
 
 
 class IncrementalStar:
@@ -39,17 +42,10 @@ class IncrementalStar:
         def star_table(name: str, key: str, unique: bool = True) -> KeyedTable:
             return KeyedTable(spark, f"{store_dir}/{name}", STAR_SCHEMAS[name], [key], unique)
 
-        self.spark, self.sources = spark, sources
+        self.spark, self.sources, self._ledger_dir = spark, sources, f"{store_dir}/ledger"
         self.dim_customer = star_table("dim_customer", "customer_id")
         self.dim_time = star_table("dim_time", "ts")
         self.fact_sales = star_table("fact_sales", "order_id", unique=False)
-
-        schemas = [ingest.QUARANTINE_SCHEMA, *[rules.schema for rules in _RULES]]
-        record = schema_of(**{field.name: field.dataType for s in schemas for field in s})
-        self._ledger = KeyedTable(spark, f"{store_dir}/ledger", record, ["file_name"], unique=False)
-        self.quarantine = KeyedTable(
-            spark, f"{store_dir}/quarantine", ingest.QUARANTINE_SCHEMA, ["file_name"], unique=False
-        )
         self._loaded_files = KeyedTable(
             spark, f"{store_dir}/loaded_files", schema_of(file_name=TEXT), ["file_name"]
         )
@@ -75,39 +71,49 @@ class IncrementalStar:
 
     def load(self, records: DataFrame) -> DataFrame:
         """Add the files that were not loaded before; returns each table's size before and after."""
-        before = self.tables()
+        before, number = self.tables(), self._loaded_files.version + 1
         new = lookup_join(records, self._loaded_files.read(), "file_name", "anti")
-        parsed = materialize(stack(ingest.parse_records(new, rules) for rules in _RULES))
-        self._ledger.upsert(parsed.where(ingest.is_loaded()))
-        ledger = self._ledger.read()
-        run_together(
-            self.spark,
-            lambda: self.quarantine.upsert(parsed.where(~ingest.is_loaded())),
-            lambda: self._merge_customers(parsed),
-            lambda: self._merge_times(parsed, ledger),
-            lambda: self._merge_fact(parsed, ledger),
+        parsed = stack(ingest.parse_records(new, rules) for rules in _RULES)
+        delivery = store_screened(
+            parsed, ingest.is_loaded(), self._ledger_dir, f"load={number}", *_LEDGER_SCHEMAS
         )
-        self._loaded_files.upsert(parsed.select("file_name").distinct())
+        if delivery.accepted.inputFiles():
+            ledger = self._ledger(number).accepted
+            run_together(
+                self.spark,
+                lambda: self._merge_customers(delivery.accepted),
+                lambda: self._merge_times(delivery.accepted, ledger),
+                lambda: self._merge_fact(delivery.accepted, ledger),
+            )
+        self._loaded_files.upsert(stack(delivery).select("file_name").distinct(), version=number)
         return _comparison(before, self.tables())
 
-    def _merge_customers(self, parsed: DataFrame) -> None:
-        accounts = customer_attributes(_accepted(parsed, ingest.CUSTOMER_FILES))
+    def quarantine(self) -> DataFrame:
+        """The rejected records of all finished loads, with their raw text and the reason."""
+        return self._ledger(self._loaded_files.version).quarantine
+
+    def _ledger(self, last_load: int) -> Screened:
+        loads = [f"{self._ledger_dir}/load={number}" for number in range(last_load + 1)]
+        return read_screened(self.spark, loads, *_LEDGER_SCHEMAS)
+
+    def _merge_customers(self, delivery: DataFrame) -> None:
+        accounts = customer_attributes(_accepted(delivery, ingest.CUSTOMER_FILES))
         stored = self.dim_customer.read(keys=accounts.select("customer_id").distinct())
         self.dim_customer.upsert(least_row(stack([stored, accounts]), "customer_id"))
 
-    def _merge_times(self, parsed: DataFrame, ledger: DataFrame) -> None:
-        """Revisit every moment that a delivered order has or had; it stays if any order has it."""
+    def _merge_times(self, delivery: DataFrame, ledger: DataFrame) -> None:
+        """Revisit each moment that an incoming order has or had; it stays if any order has it."""
         versions = self._order_versions(ledger).withColumnRenamed("order_purchase_timestamp", "ts")
-        delivered = _accepted(parsed, ingest.ORDER_FILES).select("order_id").distinct()
-        touched = lookup_join(narrow_to_keys(versions, delivered), delivered, "order_id", "semi")
+        incoming = _accepted(delivery, ingest.ORDER_FILES).select("order_id").distinct()
+        touched = lookup_join(narrow_to_keys(versions, incoming), incoming, "order_id", "semi")
         touched = materialize(touched.select("ts").dropna().distinct())
         holders = _winners(versions, narrow_to_keys(versions, touched).select("order_id"))
         held = time_dimension(holders, "ts").join(touched, "ts", "semi")
         self.dim_time.replace_keys(touched, held)
 
-    def _merge_fact(self, parsed: DataFrame, ledger: DataFrame) -> None:
-        """Rebuild the lines of every order that was delivered or got new lines."""
-        touched = parsed.select("order_id").dropna().distinct()
+    def _merge_fact(self, delivery: DataFrame, ledger: DataFrame) -> None:
+        """Rebuild the lines of every order that the delivery names."""
+        touched = delivery.select("order_id").dropna().distinct()
         orders = _winners(self._order_versions(ledger), touched).join(touched, "order_id", "semi")
         lines = stack([self.sources["order_items"], _accepted(ledger, ingest.ITEM_FILES)])
         lines = narrow_to_keys(lines, touched)
@@ -125,8 +131,7 @@ def _winners(versions: DataFrame, wanted: DataFrame) -> DataFrame:
 
 
 def _accepted(records: DataFrame, rules: ingest.FileRules) -> DataFrame:
-    of_source = F.col("source_name") == rules.source
-    return records.where(of_source & ingest.is_loaded()).select(*rules.schema.names)
+    return records.where(F.col("source_name") == rules.source).select(*rules.schema.names)
 
 
 def _comparison(before: Mapping[str, DataFrame], after: Mapping[str, DataFrame]) -> DataFrame:

@@ -7,8 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A key is hot from this many rows on, as estimated from a sample of this fraction.
-HOT_KEY_ROWS = 50_000
-SAMPLE_FRACTION = 0.002
+HOT_KEY_ROWS = 10_000
+SAMPLE_FRACTION = 0.005
 
 # Keys beyond the hottest thousand hold under 0.1% of the rows each; they are joined unsalted.
 MAX_HOT_KEYS = 1_000
@@ -59,12 +59,13 @@ def lookup_join(
     if fits_broadcast(lookup):
         return key_join(rows, F.broadcast(lookup), keys, how, nulls_match)
     sampled = rows if sample_from is None else sample_from
-    hot = _hot_keys(sampled, keys)
+    hot = _salts_of_hot_keys(sampled, keys)
     if not hot:
         return key_join(rows, lookup, keys, how, nulls_match)
 
-    spread = min(MAX_SALTS, 2 * math.ceil(max(hot.values()) / HOT_KEY_ROWS))
-    salts = F.when(key_hash(sampled, keys).isin(*hot), spread).otherwise(1)
+    key = key_hash(sampled, keys)
+    salts_by_key = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))
+    salts = F.when(key.isin(*hot), salts_by_key[key]).otherwise(1)
     # The partition number also separates identical rows, and a retried task repeats it.
     salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
@@ -76,13 +77,14 @@ def key_hash(like: DataFrame, keys: Sequence[str]) -> Column:
     return F.xxhash64(*[F.col(key).try_cast(like.schema[key].dataType) for key in keys])
 
 
-def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, float]:
-    """The estimated row count of each hot key, by the hash of the key."""
+def _salts_of_hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
+    """Into how many parts to split each hot key, by the hash of the key."""
+    hot_count = HOT_KEY_ROWS * SAMPLE_FRACTION
     sample = rows.select(*keys).sample(SAMPLE_FRACTION, seed=0)
     counts = sample.groupBy(key_hash(rows, keys)).count()
-    hot = counts.where(F.col("count") >= HOT_KEY_ROWS * SAMPLE_FRACTION)
+    hot = counts.where(F.col("count") >= hot_count)
     hottest = hot.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect()
-    return {key: count / SAMPLE_FRACTION for key, count in hottest}
+    return {key: min(MAX_SALTS, 2 * math.ceil(count / hot_count)) for key, count in hottest}
 
 
 def _names(keys: Keys) -> list[str]:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from starlane.plans.parallel import for_each
+from starlane.sources import files
 from starlane.sources.schemas import SOURCE_SCHEMAS, SOURCES, TEXT, TIME
 
 # Source name to file or folder, relative to the source folder.
@@ -69,7 +70,7 @@ def export_csv(
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
         maxRecordsPerFile=RECORDS_PER_FILE,
-    ).csv(f"{folder}/{name}", mode="overwrite")
+    ).csv(files.output_path(df.sparkSession, folder, name), mode="overwrite")
 
 
 def read_export(

@@ -1,7 +1,14 @@
 """Markers and folder listings, on any file system that Spark itself can reach."""
 
+import re
+from itertools import islice
+
 from pyspark.sql import SparkSession
 
+# What Spark puts into an output folder: data files, markers and partition folders.
+_OUTPUT_ENTRY = re.compile(r"part-.*|_.*|\.spark-staging.*|\w+=.*")
+_ENTRIES_CHECKED = 100
+
 
 def resolve(spark: SparkSession, path: str):
     """The Hadoop file system that serves `path`, and the path in Hadoop's form."""
@@ -15,12 +22,26 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
+def list_names(spark: SparkSession, folder: str, at_most: int | None = None) -> list[str]:
     """The sorted names of what lies in a folder; none if the folder is absent."""
     system, location = resolve(spark, folder)
     if not system.exists(location):
         return []
-    return sorted(entry.getPath().getName() for entry in system.listStatus(location))
+    entries = islice(system.listStatus(location), at_most)
+    return sorted(entry.getPath().getName() for entry in entries)
+
+
+def output_path(spark: SparkSession, folder: str, name: str) -> str:
+    """Where the output `name` goes in `folder`, if nothing but an earlier output lies there.
+
+    This keeps a mistyped folder from costing anyone their files.
+    """
+    if not re.fullmatch(r"\w[^/]*", name):
+        raise ValueError(f"{name!r} is not a plain name for an output")
+    path = f"{folder}/{name}"
+    if not all(map(_OUTPUT_ENTRY.fullmatch, list_names(spark, path, _ENTRIES_CHECKED))):
+        raise FileExistsError(f"{path} holds something other than an earlier output")
+    return path
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:

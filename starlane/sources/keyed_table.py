@@ -1,4 +1,4 @@
-"""Upserts on plain Parquet, at a cost that follows the change and not the table.
+"""Upserts on plain Parquet that write only what changed.
 
 A table is a folder of numbered versions: `000000000-snapshot` holds all rows, and each later
 `000000001-changes` only the rows of the keys that changed. A version counts once its write has

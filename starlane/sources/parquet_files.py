@@ -1,5 +1,6 @@
 """Parquet tables: the typed sources, whole tables, screened tables and appended batches."""
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,7 +29,7 @@ def read_parquet(spark: SparkSession, schema: StructType, *paths: str) -> DataFr
 
 def write_table(df: DataFrame, folder: str, name: str, partition_by: str | None = None) -> str:
     """Write `df` as the table `name` in `folder`, in place of an earlier one. Returns its path."""
-    path = f"{folder}/{name}"
+    path = files.output_path(df.sparkSession, folder, name)
     writer = df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
     writer = writer.option("partitionOverwriteMode", "static")
     writer.parquet(path, mode="overwrite", partitionBy=partition_by)
@@ -64,13 +65,22 @@ def store_screened(
 
     One job writes both, so the input is read once and the two cannot disagree after a failure.
     """
-    spark = df.sparkSession
     routed = df.withColumn("table", F.when(passes, "accepted").otherwise("quarantine"))
     path = write_table(routed, folder, name, partition_by="table")
+    return read_screened(df.sparkSession, [path], accepted_schema, quarantine_schema)
+
+
+def read_screened(
+    spark: SparkSession,
+    paths: Sequence[str],
+    accepted_schema: StructType,
+    quarantine_schema: StructType,
+) -> Screened:
+    """What one or more runs of `store_screened` wrote."""
 
     def read(table: str, schema: StructType) -> DataFrame:
-        part = f"{path}/table={table}"
-        return read_parquet(spark, schema, *([part] if files.exists(spark, part) else []))
+        parts = [f"{path}/table={table}" for path in paths]
+        return read_parquet(spark, schema, *[part for part in parts if files.exists(spark, part)])
 
     return Screened(read("accepted", accepted_schema), read("quarantine", quarantine_schema))
 

@@ -23,8 +23,9 @@ def replay(spark: SparkSession, data_dir: str, name: str, batches: int = 3) -> D
     Its own files serve as the landing folder. Only a table of too few files is copied into more.
     """
     table, landing = read_source(spark, data_dir, name), source_path(data_dir, name)
-    if len(table.inputFiles()) < batches:
+    file_count = len(table.inputFiles())
+    if file_count < batches:
         landing = f"{session_folder(spark)}/{name}"
         table.write.option("maxRecordsPerFile", math.ceil(table.count() / batches)).parquet(landing)
-        table = read_parquet(spark, table.schema, landing)
-    return read_landing(spark, landing, name, math.ceil(len(table.inputFiles()) / batches))
+        file_count = len(read_parquet(spark, table.schema, landing).inputFiles())
+    return read_landing(spark, landing, name, math.ceil(file_count / batches))

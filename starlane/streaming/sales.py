@@ -87,13 +87,13 @@ class DailySalesTracker:
 
         def write_batch(batch: DataFrame, batch_id: int) -> None:
             if sinks.is_due(table, batch_id):
-                added = order_sales(_for_batch(order_items, batch), sold_orders(batch)).select(
+                added = order_sales(_for_batch(order_items, batch), batch).select(
                     day, *MEASURES.names, F.lit(1).alias("order_count"), F.lit(True).alias("moved")
                 )
                 days = roll_up(stack([added, table.read()]), table.keys, *tallies)
                 table.upsert(days.where("moved"), version=batch_id)
 
-        return sinks.start(orders, write_batch, self.store_dir, every)
+        return sinks.start(sold_orders(orders), write_batch, self.store_dir, every)
 
 
 @dataclass(frozen=True)
@@ -128,7 +128,8 @@ class CategoryRanking:
                 totals = roll_up(stack([added, table.read()]), table.keys)
                 table.replace(rank_categories(totals, ["year"]), version=batch_id)
 
-        return sinks.start(lines, write_batch, self.store_dir, every)
+        needed = lines.select("order_id", "product_id", "price")
+        return sinks.start(needed, write_batch, self.store_dir, every)
 
 
 @dataclass(frozen=True)
@@ -168,4 +169,4 @@ class SegmentScorer:
                     totals = roll_up(stack([added, table.read(keys=added)]), table.keys)
                     table.upsert(model.assign(totals.withColumns(features)), version=batch_id)
 
-        return sinks.start(lines, write_batch, self.store_dir, every)
+        return sinks.start(lines.select("order_id", "price"), write_batch, self.store_dir, every)

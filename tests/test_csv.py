@@ -69,6 +69,17 @@ def test_amounts_and_times_are_written_plainly_and_exactly(spark, tmp_path):
     assert rows_of(read_export(spark, str(tmp_path), "lines", rows.schema)) == rows_of(rows)
 
 
+@pytest.mark.parametrize("name", ["sellers.csv", "photos", "", "..", "photos/.."])
+def test_an_export_replaces_nothing_but_an_earlier_export(spark, tmp_path, name):
+    theirs = [tmp_path / "raw" / "sellers.csv", tmp_path / "raw" / "photos" / "cat.jpg"]
+    for path in theirs:
+        path.parent.mkdir(exist_ok=True)
+        path.write_text("not ours")
+    with pytest.raises((FileExistsError, ValueError)):
+        export_csv(spark.range(1), f"{tmp_path}/raw", name)
+    assert all(path.is_file() for path in theirs)
+
+
 def test_declared_types_bind_by_header_name(spark, tmp_path):
     (tmp_path / "lines.csv").write_text("\N{BYTE ORDER MARK}price,note,order_id\n1.50,007,0042\n")
     lines = load_sources(spark, str(tmp_path), {"order_items": "lines.csv"})["order_items"]

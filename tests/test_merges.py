@@ -93,12 +93,12 @@ def test_deliveries_may_be_split_interrupted_and_repeated(spark, odd_shop, tmp_p
         star.load(records)
     star.load(records)
     stored = {name: rows_of(rows) for name, rows in star.tables().items()}
-    rejected = rows_of(star.quarantine.read())
+    rejected = rows_of(star.quarantine())
 
     again = decimals_as_doubles(star.load(records))
     expected = rows_of(run_sql(odd_shop, changes.STAR_INCREMENTAL_LOAD_SQL))
     assert rows_of(again) == [(name, after, after, total) for name, _, after, total in expected]
     assert {name: rows_of(rows) for name, rows in star.tables().items()} == stored
-    assert rows_of(star.quarantine.read()) == rejected
+    assert rows_of(star.quarantine()) == rejected
     assert len({row[:2] for row in rejected}) == len(rejected) > 0
     assert {row[:4] for row in rejected} <= set(rows_of(records))
