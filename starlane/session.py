@@ -1,11 +1,19 @@
-"""A Spark session with the settings that suit these jobs."""
+"""A Spark session with the settings that suit these jobs. No result depends on them."""
 
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# Results never depend on these; they only help with skew and with large streaming state.
-RECOMMENDED_SETTINGS = {
+# These jobs are many short actions with similar plans, and they ship no code to the executors.
+# So keep compiled plans longer, and skip per-session class loaders and Python call-site records.
+STARTUP_SETTINGS = {
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# For skew and for large streaming state; applied only where the cluster has made no choice.
+FALLBACK_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -15,12 +23,10 @@ RECOMMENDED_SETTINGS = {
 
 
 def get_session(name: str = "starlane", settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or join a session. Whatever the cluster or `settings` name wins over our advice."""
+    """Start or join a session. `settings` override the ones above."""
     builder = SparkSession.builder.appName(name)
-    # Recording a Python call site for every Column costs more than planning the smaller reports.
-    builder = builder.config("spark.python.sql.dataFrameDebugging.enabled", "false")
-    spark = builder.config(map=dict(settings or {})).getOrCreate()
-    for key, value in RECOMMENDED_SETTINGS.items():
+    spark = builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    for key, value in FALLBACK_SETTINGS.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark
