@@ -17,15 +17,19 @@ MAX_SALTS = 16_384
 Keys = str | Sequence[str]
 
 
+def input_bytes(df: DataFrame) -> int:
+    """The size of all that `df` is derived from. An input of unknown size counts as huge."""
+    inputs = df._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(inputs.apply(i).stats().sizeInBytes()) for i in range(inputs.size()))
+
+
 def fits_broadcast(lookup: DataFrame) -> bool:
-    """Whether all that `lookup` is derived from is within the session's broadcast threshold.
+    """Whether the inputs of `lookup` are within the session's broadcast threshold.
 
     This bounds any lookup that has no more rows than its inputs, and unlike the optimizer's
-    estimate it stays meaningful after a join. Inputs of unknown size count as too large.
+    estimate it stays meaningful after a join.
     """
-    inputs = lookup._jdf.queryExecution().analyzed().collectLeaves()
-    size = sum(int(inputs.apply(i).stats().sizeInBytes()) for i in range(inputs.size()))
-    return size <= lookup.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return input_bytes(lookup) <= lookup.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def key_join(

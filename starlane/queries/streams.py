@@ -7,7 +7,7 @@ from starlane.queries import sql
 from starlane.queries.shop import Shop, report
 from starlane.queries.star import FACT_SALES_SQL
 from starlane.segmentation.model import FROZEN_MODEL
-from starlane.streaming.feeds import replay
+from starlane.streaming.feeds import replay, state_partitions_for
 from starlane.streaming.item_files import ItemFileLoader
 from starlane.streaming.orders import OrderStatusTracker, PaymentMatcher
 from starlane.streaming.sales import CategoryRanking, DailySalesTracker, FactLoader, SegmentScorer
@@ -41,7 +41,8 @@ FROM order_updates GROUP BY order_id
 
 def stream_order_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track every order's status from the change feed; returns the stored statuses."""
-    tracker = OrderStatusTracker(spark, session_folder(spark))
+    partitions = state_partitions_for(Shop(spark, data_dir)["order_updates"])
+    tracker = OrderStatusTracker(spark, session_folder(spark), partitions)
     tracker.start(replay(spark, data_dir, "order_updates")).awaitTermination()
     return tracker.table.read()
 
@@ -132,7 +133,9 @@ FROM due FULL JOIN paid USING (order_id) WHERE coalesce(paid, 0) <> coalesce(due
 @report
 def stream_payment_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match the stream of payments against that of lines; returns the orders that don't balance."""
-    matcher = PaymentMatcher(spark, session_folder(spark))
+    shop = Shop(spark, data_dir)
+    partitions = state_partitions_for(shop["order_items"], shop["order_payments"])
+    matcher = PaymentMatcher(spark, session_folder(spark), partitions)
     lines = replay(spark, data_dir, "order_items")
     matcher.start(lines, replay(spark, data_dir, "order_payments")).awaitTermination()
     return matcher.table.read()

@@ -4,10 +4,13 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starlane.plans.joins import input_bytes
 from starlane.plans.scratch import session_folder
 from starlane.sources.parquet_files import read_parquet, read_source, source_path
 from starlane.sources.schemas import SCHEMAS
 
+INPUT_BYTES_PER_STATE_PARTITION = 512 * 2**20
+
 
 def read_landing(
     spark: SparkSession, landing_dir: str, name: str, files_per_batch: int = 1_000
@@ -29,3 +32,9 @@ def replay(spark: SparkSession, data_dir: str, name: str, batches: int = 3) -> D
         table.write.option("maxRecordsPerFile", math.ceil(table.count() / batches)).parquet(landing)
         file_count = len(read_parquet(spark, table.schema, landing).inputFiles())
     return read_landing(spark, landing, name, math.ceil(file_count / batches))
+
+
+def state_partitions_for(*tables: DataFrame) -> int:
+    """Over how many partitions to keep the state of a stream that will carry these tables."""
+    by_size = math.ceil(sum(map(input_bytes, tables)) / INPUT_BYTES_PER_STATE_PARTITION)
+    return max(by_size, tables[0].sparkSession.sparkContext.defaultParallelism)

@@ -2,7 +2,7 @@
 
 Neither job has a watermark: any order may change again, however long after, and no row may be
 dropped. Their state grows with the orders, so run them on the RocksDB state store, as
-`starlane.session.get_session` does.
+`starlane.session.get_session` does, and choose `state_partitions` for the size that it will reach.
 """
 
 from dataclasses import dataclass
@@ -41,6 +41,7 @@ class OrderStatusTracker:
 
     spark: SparkSession
     store_dir: str
+    state_partitions: int | None = None
 
     @property
     def table(self) -> KeyedTable:
@@ -53,7 +54,8 @@ class OrderStatusTracker:
         # of copies of one update from reaching a single task.
         salted = updates.withColumn("salt", F.spark_partition_id())
         statuses = order_statuses(salted.dropDuplicates(["update_id", "salt"]))
-        return sinks.start(statuses, sinks.upsert_into(self.table), self.store_dir, every)
+        write_batch = sinks.upsert_into(self.table)
+        return sinks.start(statuses, write_batch, self.store_dir, every, self.state_partitions)
 
 
 @dataclass(frozen=True)
@@ -62,6 +64,7 @@ class PaymentMatcher:
 
     spark: SparkSession
     store_dir: str
+    state_partitions: int | None = None
 
     @property
     def table(self) -> KeyedTable:
@@ -74,4 +77,4 @@ class PaymentMatcher:
         """Start or resume on a stream of lines and a stream of payments."""
         write_batch = sinks.upsert_into(self.table, remove_when=F.col("difference") == 0)
         balances = order_balances(order_items, payments)
-        return sinks.start(balances, write_batch, self.store_dir, every)
+        return sinks.start(balances, write_batch, self.store_dir, every, self.state_partitions)

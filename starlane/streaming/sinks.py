@@ -11,18 +11,29 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from starlane.session import using_settings
 from starlane.sources.keyed_table import KeyedTable
 
 BatchWriter = Callable[[DataFrame, int], None]
 
 
 def start(
-    stream: DataFrame, write_batch: BatchWriter, store_dir: str, every: str | None
+    stream: DataFrame,
+    write_batch: BatchWriter,
+    store_dir: str,
+    every: str | None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
-    """Run a stream at an interval such as "1 minute", or with None until its input is drained."""
+    """Run a stream at an interval such as "1 minute", or with None until its input is drained.
+
+    The first start fixes the number of state partitions for good. By default it is the session's
+    number of shuffle partitions.
+    """
+    sizing = {"spark.sql.shuffle.partitions": str(state_partitions)} if state_partitions else {}
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").trigger(**trigger).foreachBatch(write_batch)
-    return writer.option("checkpointLocation", f"{store_dir}/checkpoint").start()
+    with using_settings(stream.sparkSession, sizing):
+        return writer.option("checkpointLocation", f"{store_dir}/checkpoint").start()
 
 
 def is_due(table: KeyedTable, batch_id: int) -> bool:

@@ -4,10 +4,10 @@ import pytest
 
 from starlane.plans import joins
 from starlane.queries.shop import Shop
-from starlane.session import get_session
+from starlane.session import get_session, using_settings
 from starlane.sources.csv_files import export_sources
 from tests import shops
-from tests.support import settings, write_shop
+from tests.support import write_shop
 
 # On tables this small, the optimising compiler costs more time than it saves.
 QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
@@ -71,5 +71,5 @@ def as_at_scale(spark, monkeypatch):
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.session.timeZone": "America/Santiago",
     }
-    with settings(spark, at_scale):
+    with using_settings(spark, at_scale):
         yield

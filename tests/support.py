@@ -81,18 +81,6 @@ def plan_of(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-@contextmanager
-def settings(spark, values):
-    before = {key: spark.conf.get(key) for key in values}
-    try:
-        for key, value in values.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in before.items():
-            spark.conf.set(key, value)
-
-
 @contextmanager
 def failing_commit(table_name, skip=0):
     """Expect the block to die at a commit to one keyed table, after `skip` commits to it."""

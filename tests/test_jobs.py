@@ -14,7 +14,8 @@ from starlane.jobs.star_build import IncompleteStarError, build_stored_star, wri
 from starlane.operators.star import build_star, sales_fact
 from starlane.queries.refresh import FULL_REFRESH_JOB_SQL
 from starlane.queries.shop import Shop
-from tests.support import assert_same_rows, data_files, read_extract, rows_of, run_sql, settings
+from starlane.session import using_settings
+from tests.support import assert_same_rows, data_files, read_extract, rows_of, run_sql
 
 
 def break_star(spark, data_dir, model_dir):
@@ -86,7 +87,7 @@ def test_one_month_is_rewritten_and_read_alone(spark, tiny_shop, tmp_path):
 def test_a_peak_month_is_written_by_several_tasks(spark, tmp_path):
     moment = "make_timestamp_ntz(2024, int(if(id % 99 = 0, id % 10 + 1, 11)), 1, 0, 0, 0)"
     fact = spark.range(80_000, numPartitions=8).selectExpr("id", f"{moment} AS purchased_at")
-    with settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "30k"}):
+    with using_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "30k"}):
         MonthlyFactStore(spark, str(tmp_path)).write(fact)
     files_per_month = Counter(path.parent for path in data_files(tmp_path)).values()
     assert min(files_per_month) == 1 < max(files_per_month)

@@ -11,8 +11,9 @@ from starlane.plans import joins, narrowing, ordered, scratch
 from starlane.plans.joins import key_join, lookup_join
 from starlane.plans.parallel import run_together
 from starlane.queries import catalogue, customers, sales, star
+from starlane.session import using_settings
 from starlane.sources import files
-from tests.support import assert_same_rows, plan_of, rows_of, settings
+from tests.support import assert_same_rows, plan_of, rows_of
 
 
 @pytest.fixture
@@ -71,7 +72,7 @@ def test_salting_copes_with_keys_of_different_types(skewed, lookup, as_at_scale)
 @pytest.mark.parametrize("keys", [["key"], []])
 def test_sliced_windows_equal_plain_windows(spark, skewed, as_at_scale, keys):
     value, rare = F.col("value"), F.when(F.col("id") % 601 == 0, F.col("id"))
-    with settings(spark, {"spark.sql.shuffle.partitions": "13"}):
+    with using_settings(spark, {"spark.sql.shuffle.partitions": "13"}):
         groups = ordered.OrderedGroups.of(skewed, keys, [value.desc(), "id"])
     assert groups.sliced.groupBy("_slice").count().agg(F.max("count")).first()[0] < 500
     found = groups.where(F.col("id") % 7 > 0).with_columns(
@@ -103,7 +104,7 @@ def test_marked_middle_rows_give_the_exact_median(skewed, as_at_scale):
 
 
 def test_status_filter_and_column_choice_reach_the_scans(spark, odd_shop, as_at_scale):
-    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+    with using_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         plan = plan_of(sales.top_categories(spark, odd_shop))
     assert "EqualTo(order_status,delivered)" in plan
     assert "struct<order_id:string,product_id:string,price:decimal(18,2)>" in plan
@@ -118,7 +119,7 @@ def test_top_rows_are_limited_before_the_shuffle(spark, odd_shop, as_at_scale):
 
 @pytest.mark.parametrize("query", [star.fact_sales, customers.customer_profiles])
 def test_partitioning_by_order_is_reused(spark, sample_shop, query):
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with using_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         assert plan_of(query(spark, sample_shop)).count("Exchange") == 3
 
 

@@ -139,7 +139,8 @@ def test_a_stream_that_lost_its_checkpoint_fails_and_skips_nothing(spark, tmp_pa
 
 
 def test_a_running_job_is_current_after_each_delivery(spark, odd_shop, tmp_path):
-    tracker, landing = OrderStatusTracker(spark, f"{tmp_path}/store"), tmp_path / "order_updates"
+    tracker = OrderStatusTracker(spark, f"{tmp_path}/store", state_partitions=2)
+    landing = tmp_path / "order_updates"
     landing.mkdir()
     query = tracker.start(read_landing(spark, str(landing), "order_updates"), "100 milliseconds")
     try:
@@ -150,6 +151,8 @@ def test_a_running_job_is_current_after_each_delivery(spark, odd_shop, tmp_path)
             assert {row.order_id for row in tracker.table.read().collect()} == landed
     finally:
         query.stop()
+    assert {state.numShufflePartitions for state in query.lastProgress.stateOperators} == {2}
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "4"
 
 
 @pytest.mark.parametrize("files", [1, 6])
