@@ -74,9 +74,14 @@ def value_counts(df: DataFrame, column: str) -> DataFrame:
     return counts.orderBy(F.desc("row_count"), F.asc_nulls_last(column))
 
 
+def _nulls_in(name: str) -> Column:
+    """The name is quoted, since it may come from any CSV header."""
+    return F.count_if(F.isnull("`" + name.replace("`", "``") + "`"))
+
+
 def null_counts(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """One wide row with the nulls of each column. NaN and empty text are not null."""
-    return df.agg(*[F.count_if(F.isnull(name)).alias(name) for name in columns or df.columns])
+    return df.agg(*[_nulls_in(name).alias(name) for name in columns or df.columns])
 
 
 def source_report(sources: Tables) -> DataFrame:
@@ -87,7 +92,7 @@ def source_report(sources: Tables) -> DataFrame:
     # Nulls are counted per status, so that one aggregation over the orders serves both sections.
     orders = sources["shop_orders"]
     figures = [_figure("status", F.col("order_status"), F.count("*"))] + [
-        _figure("nulls", F.lit(name), F.count_if(F.isnull(name))) for name in orders.columns
+        _figure("nulls", F.lit(name), _nulls_in(name)) for name in orders.columns
     ]
     per_status = orders.groupBy("order_status").agg(F.array(*figures).alias("figures"))
     no_nulls = [("nulls", name, 0) for name in orders.columns]

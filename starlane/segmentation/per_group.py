@@ -19,7 +19,7 @@ from starlane.plans.scratch import materialize
 from starlane.segmentation.scaling import deviation_of, mean_of, z_names, z_score
 
 # A group has settled once moving its centres would lower its cost by less than this share.
-SETTLED_GAIN = 1e-3
+SETTLED_GAIN = 1e-4
 
 # A squared distance below this is rounding error: the point lies on its centre.
 _NEGLIGIBLE = 1e-24

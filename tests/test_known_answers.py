@@ -103,5 +103,5 @@ def test_a_malformed_time_fails_unless_lenient(spark):
 
 
 def test_nan_and_empty_text_are_not_null(spark):
-    rows = spark.createDataFrame([(float("nan"), ""), (None, "x")], "number double, text string")
+    rows = spark.createDataFrame([(float("nan"), ""), (None, "x")], "`no.` double, text string")
     assert rows_of(audit.null_counts(rows)) == [(1, 0)]
