@@ -7,11 +7,14 @@ can always be broadcast. Too many keys only make it let more rows through, never
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starlane.plans.joins import fits_broadcast, key_hash
+from starlane.plans.joins import fits_broadcast, input_bytes, key_hash
 
 # At most 32 MB of bits. Of unwanted rows, 1% pass at ten million keys and 30% at a hundred million.
 FILTER_WORDS = 2**22
 
+# A batch beyond this share of a table's size, as in a backfill, touches too many of its keys.
+SELECTIVE_BATCH_SHARE = 0.1
+
 
 def split_by_keys(rows: DataFrame, wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The rows that may equal a `wanted` row in its columns, and those that certainly do not.
@@ -34,6 +37,13 @@ def narrow_to_keys(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     return split_by_keys(rows, wanted)[0]
 
 
+def narrow_to_batch(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """Narrow a table at rest to the keys of a micro-batch, if that can pay for the filter."""
+    if input_bytes(batch) > SELECTIVE_BATCH_SHARE * input_bytes(table):
+        return table
+    return narrow_to_keys(table, batch.select(key))
+
+
 def _bit(fingerprint: Column, offset: int) -> Column:
     position = F.shiftright(fingerprint, offset).bitwiseAND(63).cast("int")
     return F.call_function("shiftleft", F.lit(1).cast("long"), position)

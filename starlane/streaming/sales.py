@@ -24,7 +24,7 @@ from starlane.operators.measures import (
 )
 from starlane.operators.sales import rank_categories
 from starlane.operators.star import FACT_SCHEMA, sale_lines, sales_fact, sold_orders
-from starlane.plans.narrowing import narrow_to_keys
+from starlane.plans.narrowing import narrow_to_batch
 from starlane.plans.scratch import staged
 from starlane.segmentation.model import SegmentModel
 from starlane.sources.frames import stack
@@ -34,10 +34,6 @@ from starlane.sources.schemas import DATE, INT, LONG, TEXT, TOTAL, schema_of
 from starlane.streaming import sinks
 
 
-def _for_batch(at_rest: DataFrame, batch: DataFrame) -> DataFrame:
-    return narrow_to_keys(at_rest, batch.select("order_id"))
-
-
 @dataclass(frozen=True)
 class FactLoader:
     """Appends arriving lines to the stored fact, each exactly once."""
@@ -55,8 +51,8 @@ class FactLoader:
         """Start or resume on a stream of lines."""
 
         def write_batch(batch: DataFrame, batch_id: int) -> None:
-            fact = sales_fact(batch, _for_batch(orders, batch), _for_batch(payments, batch))
-            append_batch(fact, f"{self.store_dir}/fact_sales", batch_id)
+            at_rest = [narrow_to_batch(table, batch, "order_id") for table in (orders, payments)]
+            append_batch(sales_fact(batch, *at_rest), f"{self.store_dir}/fact_sales", batch_id)
 
         return sinks.start(lines, write_batch, self.store_dir, every)
 
@@ -87,7 +83,7 @@ class DailySalesTracker:
 
         def write_batch(batch: DataFrame, batch_id: int) -> None:
             if sinks.is_due(table, batch_id):
-                added = order_sales(_for_batch(order_items, batch), batch).select(
+                added = order_sales(narrow_to_batch(order_items, batch, "order_id"), batch).select(
                     day, *MEASURES.names, F.lit(1).alias("order_count"), F.lit(True).alias("moved")
                 )
                 days = roll_up(stack([added, table.read()]), table.keys, *tallies)
@@ -123,8 +119,9 @@ class CategoryRanking:
 
         def write_batch(batch: DataFrame, batch_id: int) -> None:
             if sinks.is_due(table, batch_id):
-                products = narrow_to_keys(dim_product, batch.select("product_id"))
-                added = category_sales(sale_lines(batch, _for_batch(sold, batch)), products, "year")
+                products = narrow_to_batch(dim_product, batch, "product_id")
+                sales = sale_lines(batch, narrow_to_batch(sold, batch, "order_id"))
+                added = category_sales(sales, products, "year")
                 totals = roll_up(stack([added, table.read()]), table.keys)
                 table.replace(rank_categories(totals, ["year"]), version=batch_id)
 
@@ -164,7 +161,7 @@ class SegmentScorer:
 
         def write_batch(batch: DataFrame, batch_id: int) -> None:
             if sinks.is_due(table, batch_id):
-                sales = order_sales(batch, _for_batch(sold, batch))
+                sales = order_sales(batch, narrow_to_batch(sold, batch, "order_id"))
                 with staged(roll_up(sales, table.keys)) as added:
                     totals = roll_up(stack([added, table.read(keys=added)]), table.keys)
                     table.upsert(model.assign(totals.withColumns(features)), version=batch_id)

@@ -2,7 +2,7 @@ import os
 
 import pytest
 
-from starlane.plans import joins
+from starlane.plans import joins, narrowing
 from starlane.queries.shop import Shop
 from starlane.session import get_session, using_settings
 from starlane.sources.csv_files import export_sources
@@ -66,6 +66,7 @@ def as_at_scale(spark, monkeypatch):
     """
     monkeypatch.setattr(joins, "HOT_KEY_ROWS", 10)
     monkeypatch.setattr(joins, "SAMPLE_FRACTION", 1.0)
+    monkeypatch.setattr(narrowing, "SELECTIVE_BATCH_SHARE", 100)
     at_scale = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",

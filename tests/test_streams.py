@@ -11,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 
 from starlane.functions.money import decimals_as_doubles
 from starlane.operators.ingest import ITEM_FILES, QUARANTINE_SCHEMA, is_loaded, parse_records
+from starlane.plans.narrowing import narrow_to_batch
 from starlane.queries import streams
 from starlane.queries.shop import Shop
 from starlane.segmentation.model import FROZEN_MODEL
@@ -164,3 +165,14 @@ def test_a_replay_brings_every_row_in_three_batches(spark, odd_shop, tmp_path, f
     query = sinks.start(stream, lambda batch, _: sizes.append(batch.count()), str(tmp_path), None)
     query.awaitTermination()
     assert (len(sizes), sum(sizes)) == (3, lines.count())
+
+
+def test_a_small_batch_narrows_the_table_at_rest(spark, odd_shop, tmp_path, as_at_scale):
+    orders, kept = Shop(spark, odd_shop)["shop_orders"], []
+
+    def write_batch(batch, _):
+        kept.append(narrow_to_batch(orders, batch, "order_id").count())
+
+    lines = replay(spark, odd_shop, "order_items")
+    sinks.start(lines, write_batch, str(tmp_path), None).awaitTermination()
+    assert 0 < max(kept) < orders.count()
