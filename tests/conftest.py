@@ -9,9 +9,6 @@ from starlane.sources.csv_files import export_sources
 from tests import shops
 from tests.support import write_shop
 
-# On tables this small, the optimising compiler costs more time than it saves.
-QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
-
 
 @pytest.fixture(scope="session")
 def spark():
@@ -20,7 +17,6 @@ def spark():
         {
             "spark.master": "local[4]",
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": QUICK_JVM,
             "spark.sql.shuffle.partitions": "4",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
