@@ -1,13 +1,11 @@
 """Markers and folder listings, on any file system that Spark itself can reach."""
 
 import re
-from itertools import islice
 
 from pyspark.sql import SparkSession
 
 # What Spark puts into an output folder: data files, markers and partition folders.
 _OUTPUT_ENTRY = re.compile(r"part-.*|_.*|\.spark-staging.*|\w+=.*")
-_ENTRIES_CHECKED = 100
 
 
 def resolve(spark: SparkSession, path: str):
@@ -22,13 +20,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def list_names(spark: SparkSession, folder: str, at_most: int | None = None) -> list[str]:
+def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of what lies in a folder; none if the folder is absent."""
     system, location = resolve(spark, folder)
     if not system.exists(location):
         return []
-    entries = islice(system.listStatus(location), at_most)
-    return sorted(entry.getPath().getName() for entry in entries)
+    return sorted(entry.getPath().getName() for entry in system.listStatus(location))
 
 
 def output_path(spark: SparkSession, folder: str, name: str) -> str:
@@ -39,21 +36,26 @@ def output_path(spark: SparkSession, folder: str, name: str) -> str:
     if not re.fullmatch(r"\w[^/]*", name):
         raise ValueError(f"{name!r} is not a plain name for an output")
     path = f"{folder}/{name}"
-    if not all(map(_OUTPUT_ENTRY.fullmatch, list_names(spark, path, _ENTRIES_CHECKED))):
+    if not all(map(_OUTPUT_ENTRY.fullmatch, list_names(spark, path))):
         raise FileExistsError(f"{path} holds something other than an earlier output")
     return path
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small UTF-8 file."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file."""
     system, location = resolve(spark, path)
     stream = system.create(location)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small UTF-8 file."""
+    write_bytes(spark, path, text.encode())
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """Read a small UTF-8 file."""
     system, location = resolve(spark, path)
