@@ -1,18 +1,18 @@
 """Many-to-one joins that do not send a hot key to a single task."""
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A key is hot from this many rows on, as estimated from a sample of this fraction.
+# A key is hot if it alone would fill this many tasks, and holds this many rows at least, as
+# estimated from a sample of this fraction.
+HOT_TASK_SHARES = 1.0
 HOT_KEY_ROWS = 10_000
 SAMPLE_FRACTION = 0.005
 
-# Keys beyond the hottest thousand hold under 0.1% of the rows each; they are joined unsalted.
+# Keys beyond the hottest thousand hold under 0.1% of the rows each; they take the plain join.
 MAX_HOT_KEYS = 1_000
-MAX_SALTS = 16_384
 
 Keys = str | Sequence[str]
 
@@ -54,26 +54,23 @@ def lookup_join(
 ) -> DataFrame:
     """Join `rows` to a `lookup` with one row per key, however the rows are spread over the keys.
 
-    A lookup of checked small size is broadcast. Otherwise a job samples the keys; the rows of hot
-    ones, null included, are spread over many tasks, and their lookup rows are copied to each. The
-    sample decides only where rows go, never what is joined. If `rows` is costly to compute, pass
-    the table that its keys come from as `sample_from`.
+    A lookup of checked small size is broadcast. Otherwise a job samples the keys. The rows of hot
+    ones, null included, stay where they were read and meet their few lookup rows by broadcast;
+    the others take the plain join. The sample decides only where rows go, never what is joined.
+    If `rows` is costly to compute, pass the table that its keys come from as `sample_from`.
     """
     keys = _names(keys)
     if fits_broadcast(lookup):
         return key_join(rows, F.broadcast(lookup), keys, how, nulls_match)
     sampled = rows if sample_from is None else sample_from
-    hot = _salts_of_hot_keys(sampled, keys)
-    if not hot:
+    hashes = _hashes_of_hot_keys(sampled, keys)
+    if not hashes:
         return key_join(rows, lookup, keys, how, nulls_match)
 
-    key = key_hash(sampled, keys)
-    salts_by_key = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))
-    salts = F.when(key.isin(*hot), salts_by_key[key]).otherwise(1)
-    # The partition number also separates identical rows, and a retried task repeats it.
-    salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
-    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return key_join(salted, copies, [*keys, "_salt"], how, nulls_match).drop("_salt")
+    hot = key_hash(sampled, keys).isin(hashes)
+    shuffled = key_join(rows.where(~hot), lookup, keys, how, nulls_match)
+    in_place = key_join(rows.where(hot), F.broadcast(lookup.where(hot)), keys, how, nulls_match)
+    return shuffled.union(in_place)
 
 
 def key_hash(like: DataFrame, keys: Sequence[str]) -> Column:
@@ -81,14 +78,13 @@ def key_hash(like: DataFrame, keys: Sequence[str]) -> Column:
     return F.xxhash64(*[F.col(key).try_cast(like.schema[key].dataType) for key in keys])
 
 
-def _salts_of_hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
-    """Into how many parts to split each hot key, by the hash of the key."""
-    hot_count = HOT_KEY_ROWS * SAMPLE_FRACTION
+def _hashes_of_hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     sample = rows.select(*keys).sample(SAMPLE_FRACTION, seed=0)
-    counts = sample.groupBy(key_hash(rows, keys)).count()
-    hot = counts.where(F.col("count") >= hot_count)
-    hottest = hot.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect()
-    return {key: min(MAX_SALTS, 2 * math.ceil(count / hot_count)) for key, count in hottest}
+    counts = sample.select(key_hash(rows, keys).alias("key")).rollup("key").count()
+    hottest = dict(counts.orderBy(F.desc("count"), "key").limit(MAX_HOT_KEYS + 1).collect())
+    task_share = hottest.pop(None, 0) / rows.sparkSession._jconf.numShufflePartitions()
+    least = max(HOT_TASK_SHARES * task_share, HOT_KEY_ROWS * SAMPLE_FRACTION)
+    return [key for key, count in hottest.items() if count >= least]
 
 
 def _names(keys: Keys) -> list[str]:

@@ -56,10 +56,11 @@ def source_dir(spark, sample_shop, tmp_path_factory):
 
 @pytest.fixture
 def as_at_scale(spark, monkeypatch):
-    """Make small tables take the paths of large ones: no broadcasts, salted keys, many slices.
+    """Make small tables take the paths of large ones: no broadcasts, hot keys, many slices.
 
     The time zone has daylight saving gaps at midnight, which no result may feel.
     """
+    monkeypatch.setattr(joins, "HOT_TASK_SHARES", 0)
     monkeypatch.setattr(joins, "HOT_KEY_ROWS", 10)
     monkeypatch.setattr(joins, "SAMPLE_FRACTION", 1.0)
     monkeypatch.setattr(narrowing, "SELECTIVE_BATCH_SHARE", 100)

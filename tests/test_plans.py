@@ -29,10 +29,10 @@ def lookup(spark):
 
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
 @pytest.mark.parametrize("nulls_match", [False, True])
-def test_salted_lookup_equals_a_plain_join(skewed, lookup, as_at_scale, how, nulls_match):
-    salted = lookup_join(skewed, lookup, "key", how, nulls_match)
-    assert "_salt" in plan_of(salted)
-    assert_same_rows(salted, key_join(skewed, lookup, "key", how, nulls_match))
+def test_split_lookup_equals_a_plain_join(skewed, lookup, as_at_scale, how, nulls_match):
+    split = lookup_join(skewed, lookup, "key", how, nulls_match)
+    assert "BroadcastHashJoin" in plan_of(split) and "SortMergeJoin" in plan_of(split)
+    assert_same_rows(split, key_join(skewed, lookup, "key", how, nulls_match))
 
 
 def test_hot_keys_beyond_the_limit_are_still_joined(skewed, lookup, as_at_scale, monkeypatch):
@@ -64,7 +64,7 @@ def test_narrowing_loses_no_row_even_with_a_full_filter(
     assert maybe.count() <= most
 
 
-def test_salting_copes_with_keys_of_different_types(skewed, lookup, as_at_scale):
+def test_hot_keys_may_differ_in_type(skewed, lookup, as_at_scale):
     narrow = lookup.withColumn("key", F.col("key").cast("int"))
     assert_same_rows(lookup_join(skewed, narrow, "key"), key_join(skewed, narrow, "key", "left"))
 
