@@ -1,24 +1,27 @@
 """Intermediate results in the cluster's shared checkpoint folder, safe from executor loss."""
 
+import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starlane.sources import files
-from starlane.sources.parquet_files import store_table
+from starlane.sources.parquet_files import read_parquet
+
+# Computes a DataFrame once, cuts its lineage and returns it as stored.
+Store = Callable[[DataFrame], DataFrame]
 
 
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     if root := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
         return root
-    if not context.master.startswith("local"):
+    if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="starlane-"))
-    return context.getCheckpointDir()
+    return tempfile.gettempdir()
 
 
 def session_folder(spark: SparkSession) -> str:
@@ -43,16 +46,29 @@ def temporary_folder(spark: SparkSession) -> Iterator[str]:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute `df` once and cut its lineage.
+    """Compute `df` once and cut its lineage, for a result that outlives the call.
 
     A Parquet table is far smaller than an RDD checkpoint, lets each reader prune columns, and
     gives later joins a true size to decide on.
     """
-    return store_table(df, session_folder(df.sparkSession), "rows")
+    return _store(df, session_folder(df.sparkSession))
+
+
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[Store]:
+    """A function like `materialize` whose tables last only until the block ends."""
+    with temporary_folder(spark) as folder:
+        yield lambda df: _store(df, folder)
 
 
 @contextmanager
 def staged(df: DataFrame) -> Iterator[DataFrame]:
-    """Like `materialize`, but only until the block ends; for jobs that run without end."""
-    with temporary_folder(df.sparkSession) as folder:
-        yield store_table(df, folder, "rows")
+    """One table that lasts only until the block ends."""
+    with workspace(df.sparkSession) as store:
+        yield store(df)
+
+
+def _store(df: DataFrame, folder: str) -> DataFrame:
+    path = f"{folder}/{uuid.uuid4().hex}"
+    df.write.parquet(path, compression="zstd")
+    return read_parquet(df.sparkSession, df.schema, path)
