@@ -7,7 +7,7 @@ from starlane.llm.tfidf import SparseRows
 
 BLOCK_ROWS = 32
 
-# A hit is one integer: its cosine to 36 binary places, then its row. Later rows win ties.
+# A hit is one integer: its cosine to 36 binary places, then its row.
 _ROW_BITS = 26
 _COSINE_SCALE = 2**36
 _BOUND_CELLS = 2**21
@@ -48,9 +48,9 @@ class BlockMaxIndex:
         ceilings = queries.weights[:, None] * self._maxima[queries.columns]
         bounds = np.add.reduceat(ceilings, queries.offsets[:-1]) * _COSINE_SCALE
         best, searching = np.zeros((len(bounds), k), np.int64), np.arange(len(bounds))
-        for blocks in np.argsort(-bounds, axis=1).T:
+        for blocks in np.argsort(-bounds, kind="stable").T:
             bound = bounds[searching, blocks[searching]]
-            searching = searching[(bound > 0) & (bound + 1 >= best[searching, 0] >> _ROW_BITS)]
+            searching = searching[np.rint(bound) > best[searching, 0] >> _ROW_BITS]
             if not len(searching):
                 break
             hits = self._score(queries.take(searching), blocks[searching])

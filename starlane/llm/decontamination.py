@@ -60,7 +60,7 @@ def decontaminate(
     results = {
         "n_words": found["n_words"],
         "n_hit": found["n_hit"],
-        "item_ids": F.sort_array(found["items"]),
+        "item_ids": F.sort_array(F.array_compact(found["items"])),
         "spans": found["spans"],
         "clean_text": F.coalesce(found["rest"].cast("string"), whole_text()),
         "kept": found["n_hit"] <= max_doc_coverage * found["n_words"],

@@ -20,7 +20,7 @@ from starlane.llm.columns import WHITE_SPACE, attach, spare_name, text_bytes, te
 from starlane.llm.components import component_roots
 from starlane.llm.tasks import lean_workspace, text_portions
 from starlane.llm.voronoi import VoronoiJoin
-from starlane.llm.words import shingle_sets
+from starlane.llm.words import NON_SPACE, split_words
 from starlane.plans.joins import key_join, lookup_join
 from starlane.plans.picks import top_rows
 from starlane.plans.scratch import Store, materialize
@@ -139,7 +139,8 @@ class _ShingleSets:
         grouped = numbered.group_by("digest", use_threads=False)
         self._texts = grouped.aggregate([("doc_id", "min"), ("row", "min")])
         texts = rows["text"].take(self._texts["row_min"])
-        sets = [each for part in text_portions(texts) for each in shingle_sets(texts[part], width)]
+        portions = (split_words(texts[part], NON_SPACE) for part in text_portions(texts))
+        sets = [each for words in portions for each in words.shingle_sets(width)]
         self._sizes, self._similarity = np.array(list(map(len, sets))), similarity
         self.hashes = np.concatenate(sets)
 

@@ -17,6 +17,11 @@ from starlane.plans.scratch import staged
 # Matrix products are taken in blocks of about this many cells.
 BLOCK_CELLS = 2**19
 
+# A neighbour weighs its cosine to this power, so a kind of text with few examples is not outvoted.
+SHARPNESS = 8
+
+PHRASE_WORDS = 4
+
 # The shape of a byte: letters and digits by their kind, and other ASCII signs as they are.
 _SHAPES = np.frombuffer(
     bytes.maketrans(
@@ -27,8 +32,8 @@ _SHAPES = np.frombuffer(
     np.uint8,
 ).astype(np.int64)
 
-# Terms other than words are small numbers: shapes, then one for repetition, then lengths.
-_REPEAT_TERM = 2**24
+# Terms other than words are small numbers: the shapes, and then these.
+_ECHO_TERM, _REPEAT_TERM, _LENGTH_TERMS = range(2**24, 2**24 + 3)
 _TIE = 1e-9
 
 
@@ -66,7 +71,8 @@ class QualityModel:
     def _vote(self, cosines: np.ndarray) -> np.ndarray:
         last = np.partition(cosines, -self._neighbours)[:, -self._neighbours]
         cells = np.flatnonzero(cosines >= np.maximum(last - _TIE, _TIE)[:, None])
-        (rows, voters), weights = np.divmod(cells, cosines.shape[1]), cosines.ravel()[cells]
+        rows, voters = np.divmod(cells, cosines.shape[1])
+        weights = cosines[rows, voters] ** SHARPNESS
         good = np.bincount(rows, weights * self._labels[voters], len(cosines))
         return good / np.maximum(np.bincount(rows, weights, len(cosines)), _TIE)
 
@@ -91,13 +97,13 @@ def fit_quality(
     """Fit on at most `max_examples` of the documents that have `labels` (`doc_id`, `label`).
 
     The terms of a text are its words, their shapes (such as capitals before `!`), a term for each
-    repeated pair of words, and one for its length. The `max_terms` most widespread are kept. The
+    repeated word or phrase, and one for its length. The `max_terms` most used are kept. The
     limits bound the model that is broadcast. See `sample_examples` for odd labels.
     """
     with staged(sample_examples(docs, labels, max_examples)) as examples:
         statistics = term_statistics(examples, _terms)
-        widespread = statistics.orderBy(F.desc("n_docs"), "term").limit(max_terms)
-        tfidf = TfIdf(_terms, widespread.toArrow(), examples.count())
+        most_used = statistics.orderBy(F.desc("uses"), "term").limit(max_terms)
+        tfidf = TfIdf(_terms, most_used.toArrow(), examples.count())
         return QualityModel(tfidf, tfidf.collect(examples), dimensions, neighbours)
 
 
@@ -107,19 +113,22 @@ def _blocks(n_rows: int, width: int):
 
 def _terms(texts: pa.Array) -> Terms:
     words = split_words(texts, NON_SPACE)
-    lengths = np.diff(words.offsets)
+    lengths, hashes = np.diff(words.offsets), words.hashes
     owners = arrays.owners_of(lengths)
-    repeaters = _owners_of_repeated_pairs(words, owners)
+    echoes = owners[1:][(words.codes[1:] == words.codes[:-1]) & (owners[1:] == owners[:-1])]
+    distinct_phrases = np.array([len(found) for found in words.shingle_sets(PHRASE_WORDS)])
+    repeats = arrays.owners_of(np.maximum(lengths - PHRASE_WORDS + 1 - distinct_phrases, 0))
     numbers = [
         _shapes(words, arrays.unpack_bytes(texts)[0]),
-        np.full(len(repeaters), _REPEAT_TERM),
-        _REPEAT_TERM + 1 + np.frexp(lengths)[1],
+        np.full(len(echoes), _ECHO_TERM),
+        np.full(len(repeats), _REPEAT_TERM),
+        _LENGTH_TERMS + np.frexp(lengths)[1],
     ]
     others = pa.array(np.concatenate(numbers)).dictionary_encode()
     return Terms(
-        np.append(words.vocabulary_hashes(), others.dictionary.to_numpy().view(np.uint64)),
-        np.concatenate([owners, owners, repeaters, np.arange(len(texts))]),
-        np.append(words.codes, len(words.vocabulary) + others.indices.to_numpy()),
+        np.append(hashes, others.dictionary.to_numpy().view(np.uint64)),
+        np.concatenate([owners, owners, echoes, repeats, np.arange(len(texts))]),
+        np.append(words.codes, len(hashes) + others.indices.to_numpy()),
     )
 
 
@@ -128,11 +137,3 @@ def _shapes(words: Words, data: np.ndarray) -> np.ndarray:
     first, last = words.byte_starts, words.byte_ends - 1
     second = np.minimum(first + 1, last)
     return _SHAPES[data[first]] << 16 | _SHAPES[data[second]] << 8 | _SHAPES[data[last]]
-
-
-def _owners_of_repeated_pairs(words: Words, owners: np.ndarray) -> np.ndarray:
-    """The text of each pair of neighbouring words that it has held before."""
-    n_words = max(len(words.vocabulary), 1)
-    pairs = (owners[1:] * n_words + words.codes[:-1]) * n_words + words.codes[1:]
-    pairs = np.sort(pairs[owners[1:] == owners[:-1]])
-    return pairs[1:][pairs[1:] == pairs[:-1]] // n_words**2

@@ -5,6 +5,7 @@ state a result, it stands beside the report, in DuckDB's dialect.
 """
 
 import hashlib
+import string
 from itertools import pairwise
 
 import pyarrow as pa
@@ -40,6 +41,9 @@ URL_RULES = (
     ("com", "/de/", "block"),
 )
 
+_LOWER = f"'{string.ascii_uppercase}', '{string.ascii_lowercase}'"
+_WORD = r"'[^ \t-\r]+'"
+
 
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size of each document in bytes and tokens, and whether it overflows the context."""
@@ -65,6 +69,36 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+BENCHMARK_CONTAMINATION_SQL = rf"""
+WITH texts AS (
+    SELECT doc_id, NULL AS item, text FROM documents
+    UNION ALL SELECT NULL, CAST(item_id AS VARCHAR), text FROM benchmark
+), split AS (
+    SELECT doc_id, item,
+           regexp_extract_all(translate(coalesce(text, ''), {_LOWER}),
+                              '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
+    FROM texts
+), sizes AS (
+    SELECT DISTINCT least(len(words), 10) AS size FROM split WHERE item IS NOT NULL AND words != []
+), runs AS (
+    SELECT doc_id, item, size, unnest(range(1, len(words) - size + 2)) AS start,
+           unnest([array_to_string(words[i:i + size - 1], ' ')
+                   FOR i IN range(1, len(words) - size + 2)]) AS phrase
+    FROM split JOIN sizes ON item IS NULL OR size = least(len(words), 10)
+), hit_words AS (
+    SELECT d.doc_id, i.item, unnest(range(d.start, d.start + d.size)) AS word
+    FROM runs d JOIN runs i USING (phrase) WHERE d.item IS NULL AND i.item IS NOT NULL
+), hits AS (
+    SELECT doc_id, count(DISTINCT word) AS n_hit, count(DISTINCT item) AS n_items,
+           string_agg(DISTINCT item, ',' ORDER BY item) AS items
+    FROM hit_words GROUP BY doc_id
+)
+SELECT doc_id, len(words) AS n_words, coalesce(n_hit, 0) AS n_hit, coalesce(n_items, 0) AS n_items,
+       sha256(coalesce(items, '')) AS items_sha256, items IS NOT NULL AS contaminated
+FROM split LEFT JOIN hits USING (doc_id) WHERE item IS NULL
+"""
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page is allowed or blocked, and by which of the `URL_RULES`."""
     schema = StructType.fromDDL("host string, path string, verdict string")
@@ -72,6 +106,21 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("page_id", "host", "path", "rule", "verdict")
 
 
+URL_VERDICTS_SQL = f"""
+WITH rules(host, path, verdict) AS (VALUES {", ".join(map(str, URL_RULES))}),
+urls AS (
+    SELECT page_id,
+           translate(regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1), {_LOWER}) AS host,
+           regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path
+    FROM pages
+)
+SELECT page_id, u.host, u.path, r.host || r.path AS rule, coalesce(verdict, 'allow') AS verdict
+FROM urls u LEFT JOIN rules r
+  ON ends_with('.' || u.host, '.' || r.host) AND starts_with(u.path, r.path)
+QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(rule) DESC) = 1
+"""
+
+
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The component of each document under 85% similarity of its four-word shingles."""
     docs = _documents(spark, data_dir)
@@ -79,6 +128,29 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return classes.select("doc_id", "n_shingles", "component_id")
 
 
+NEAR_DUPLICATES_SQL = rf"""
+WITH RECURSIVE split AS (
+    SELECT doc_id, regexp_extract_all(translate(coalesce(text, ''), {_LOWER}), {_WORD}) AS words
+    FROM documents
+), sets AS (
+    SELECT doc_id, list_distinct([array_to_string(words[i:i + 3], ' ')
+                                  FOR i IN range(1, greatest(len(words) - 2, 2))
+                                  IF words != []]) AS shingles
+    FROM split
+), postings AS (
+    SELECT doc_id, len(shingles) AS size, unnest(shingles) AS shingle FROM sets
+), links AS (
+    SELECT a.doc_id AS a, b.doc_id AS b FROM postings a JOIN postings b USING (shingle)
+    GROUP BY a.doc_id, b.doc_id, a.size, b.size
+    HAVING 100 * count(*) >= 85 * (a.size + b.size - count(*))
+), reached(doc_id, other) AS (
+    SELECT doc_id, doc_id FROM sets UNION SELECT doc_id, b FROM reached JOIN links ON other = a
+)
+SELECT doc_id, len(shingles) AS n_shingles, min(other) AS component_id
+FROM sets JOIN reached USING (doc_id) GROUP BY ALL
+"""
+
+
 def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document loses when every repeat of 100 bytes is removed from the corpus."""
     n_bytes = F.length(text_bytes()).cast("long")
@@ -117,6 +189,27 @@ def common_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+COMMON_LINES_SQL = rf"""
+WITH split AS (
+    SELECT doc_id, string_split(coalesce(text, ''), chr(10)) AS parts FROM documents
+), lines AS (
+    SELECT doc_id, unnest(parts) AS line, unnest(range(len(parts))) AS line_no FROM split
+), keyed AS (
+    SELECT *, translate(regexp_replace(line, '^[ \t-\r]+|[ \t-\r]+$', '', 'g'), {_LOWER}) AS key
+    FROM lines
+), common AS (
+    SELECT key, max(doc_id) AS keeper FROM keyed WHERE length(key) >= 40
+    GROUP BY key HAVING count(DISTINCT doc_id) >= 5
+), judged AS (
+    SELECT *, coalesce(keeper, doc_id) = doc_id AS stays FROM keyed LEFT JOIN common USING (key)
+)
+SELECT doc_id, count(*) AS n_lines, count(*) FILTER (NOT stays) AS n_dropped,
+       sha256(coalesce(string_agg(line, chr(10) ORDER BY line_no) FILTER (stays), ''))
+           AS kept_sha256
+FROM judged GROUP BY doc_id
+"""
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is good, by a model that has not seen the held-out labels."""
     docs = _documents(spark, data_dir)

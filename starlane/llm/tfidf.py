@@ -14,6 +14,9 @@ from starlane.llm.columns import text_bytes
 from starlane.llm.tasks import text_function
 from starlane.plans.picks import top_rows
 
+# An example vouches for a term at most this often, so that one stuttering text proves nothing.
+USES_PER_EXAMPLE = 8
+
 
 class Terms(NamedTuple):
     """Each occurrence of a term in a batch: the text that `owns` it, and a code for its hash."""
@@ -68,17 +71,24 @@ def sample_examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> Da
 
 
 def term_statistics(examples: DataFrame, terms_of: Callable[[pa.Array], Terms]) -> DataFrame:
-    """For each `term`, in how many examples it occurs (`n_docs`) and how many are `n_positive`."""
+    """For each `term`: the `n_docs` that hold it, its `uses`, and those in `positive` examples."""
 
-    def distinct_terms(texts: pa.Array) -> pa.Array:
+    def count_terms(texts: pa.Array) -> pa.Array:
         terms = terms_of(texts)
-        counted = _count(terms.owners, terms.codes, len(texts))
-        return arrays.pack_lists(terms.hashes.view(np.int64)[counted.columns], counted.offsets)
-
-    listed = text_function(examples.sparkSession, distinct_terms, "array<long>")
-    postings = examples.select("label", F.explode(listed("text")).alias("term"))
-    return postings.groupBy("term").agg(
-        F.count("*").alias("n_docs"), F.sum("label").alias("n_positive")
+        offsets, codes, counts = _count(terms.owners, terms.codes, len(texts))
+        entries = arrays.pack_struct(term=terms.hashes.view(np.int64)[codes], uses=counts)
+        return arrays.pack_lists(entries, offsets)
+
+    counted = text_function(examples.sparkSession, count_terms, "array<struct<term: long, uses: long>>")
+    uses = F.least("uses", F.lit(USES_PER_EXAMPLE))
+    return (
+        examples.select("label", F.inline(counted("text")))
+        .groupBy("term")
+        .agg(
+            F.count("*").alias("n_docs"),
+            F.sum(uses).alias("uses"),
+            F.sum(uses * F.col("label")).alias("positive"),
+        )
     )
 
 

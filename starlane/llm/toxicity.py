@@ -12,11 +12,19 @@ from starlane.llm.block_max import BlockMaxIndex
 from starlane.llm.columns import text_bytes, with_fields
 from starlane.llm.tasks import text_function
 from starlane.llm.tfidf import Examples, Terms, TfIdf, sample_examples, term_statistics
-from starlane.llm.words import ALPHANUMERIC, shingle_sets, split_words
+from starlane.llm.words import ALPHANUMERIC, split_words
 from starlane.plans.scratch import workspace
 
-# The weight of an imagined harmless neighbour, which keeps a few remote examples from deciding.
-DOUBT = 1.0
+# A neighbour at cosine distance d weighs 1 / (d + NEAREST_DISTANCE).
+NEAREST_DISTANCE = 0.02
+
+# A telling term is used at least this many times as often in toxic texts as in others.
+TELLING_RATIO = 8
+
+STEM_BYTES = np.array([4, 5, 6, 7], np.uint64)
+
+# The term that every word counts for. No stem is this small.
+_ANY_WORD = 1
 
 _SCORED = "score double, evidence array<struct<doc_id: long, label: int, cosine: double>>"
 
@@ -38,8 +46,8 @@ class ToxicityModel:
         """Add `score`, the probability that the text is toxic, and the `evidence` for it.
 
         The evidence lists the nearest examples with their `doc_id`, `label` and `cosine`. A score
-        depends on the text alone. A text without telling words, such as a null or empty one, has
-        no evidence and the score of examples like it. The texts are not shuffled.
+        depends on the text alone. A text without words, such as a null or empty one, has no
+        evidence and scores like one whose neighbours are all harmless. The texts are not shuffled.
         """
         model = docs.sparkSession.sparkContext.broadcast(self)
         judge = text_function(docs.sparkSession, lambda texts: model.value._judge(texts), _SCORED)
@@ -57,37 +65,44 @@ class ToxicityModel:
         )
 
     def _vote(self, rows: np.ndarray, cosines: np.ndarray) -> np.ndarray:
-        """The toxic share of the neighbours; one at cosine distance d weighs (1 - d) cubed."""
-        weights = cosines**3
-        return (weights * self._labels[rows]).sum(axis=1) / (weights.sum(axis=1) + DOUBT)
+        """The toxic share of the neighbours by weight; zero without any."""
+        weights = (rows >= 0) / (1 - cosines + NEAREST_DISTANCE)
+        return (weights * self._labels[rows]).sum(axis=1) / np.maximum(weights.sum(axis=1), 1e-9)
 
 
 def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
-    neighbours: int = 15,
-    max_examples: int = 20_000,
+    neighbours: int = 7,
+    max_examples: int = 10_000,
     max_terms: int = 1_024,
 ) -> ToxicityModel:
     """Fit on at most `max_examples` of the documents that have `labels` (`doc_id`, `label`).
 
     A few words make a text toxic, and over all words its nearest neighbours would merely share its
-    topic. So the vectors span only words that are more frequent in toxic examples than chance
-    explains, at most `max_terms` of them. The two limits bound the model that is broadcast.
-    Without a toxic example, every score is 0. See `sample_examples` for odd labels.
+    topic. So the vectors span only the words and stems that tell toxic examples from the others, at
+    most `max_terms` of them, and one term for all words, which puts those in proportion to the
+    length of the text. The two limits bound the model that is broadcast. Without a toxic example,
+    every score is 0. See `sample_examples` for odd labels.
     """
     with workspace(docs.sparkSession) as store:
         examples = store(_without_near_copies(store(sample_examples(docs, labels, max_examples))))
-        n_examples, n_toxic = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
-        statistics = store(term_statistics(examples, _words))
-        telling = _telling_terms(statistics, n_examples, n_toxic).limit(max_terms)
-        tfidf = TfIdf(_words, telling.toArrow(), n_examples)
+        telling = _telling_terms(store(term_statistics(examples, _terms))).limit(max_terms)
+        tfidf = TfIdf(_terms, telling.toArrow(), examples.count())
         return ToxicityModel(tfidf, tfidf.collect(examples), neighbours)
 
 
-def _words(texts: pa.Array) -> Terms:
+def _terms(texts: pa.Array) -> Terms:
+    """Each word, its first few bytes as stems that its inflected forms share, and `_ANY_WORD`."""
     words = split_words(texts, ALPHANUMERIC)
-    return Terms(words.vocabulary_hashes(), arrays.owners_of(np.diff(words.offsets)), words.codes)
+    data, offsets = arrays.unpack_bytes(words.vocabulary)
+    heads = data.take(offsets[:-1, None] + np.arange(8), mode="clip").view("<u8")
+    stems = (heads % 256**STEM_BYTES) * (np.diff(offsets)[:, None] >= STEM_BYTES)
+    of_words = np.column_stack([words.hashes, stems, np.full_like(words.hashes, _ANY_WORD)])
+    terms, counts = pa.array(of_words[of_words > 0]).dictionary_encode(), (of_words > 0).sum(axis=1)
+    entries = arrays.ranges(arrays.offsets_of(counts)[words.codes], counts[words.codes])
+    owners = arrays.owners_of(arrays.sums_between(counts[words.codes], words.offsets))
+    return Terms(terms.dictionary.to_numpy(), owners, terms.indices.to_numpy()[entries])
 
 
 def _without_near_copies(examples: DataFrame) -> DataFrame:
@@ -97,7 +112,8 @@ def _without_near_copies(examples: DataFrame) -> DataFrame:
     """
 
     def signatures(texts: pa.Array) -> pa.Array:
-        least = [found[:6].view(np.int64) for found in shingle_sets(texts, 3)]
+        sets = split_words(texts, ALPHANUMERIC).shingle_sets(3)
+        least = [found[:6].view(np.int64) for found in sets]
         return pa.array([found + np.roll(found, 1) for found in least], pa.list_(pa.int64()))
 
     signed = text_function(examples.sparkSession, signatures, "array<long>")
@@ -108,22 +124,20 @@ def _without_near_copies(examples: DataFrame) -> DataFrame:
     return examples.join(F.broadcast(copies.select("doc_id")), "doc_id", "anti")
 
 
-def _telling_terms(statistics: DataFrame, n_examples: int, n_toxic: int) -> DataFrame:
+def _telling_terms(statistics: DataFrame) -> DataFrame:
     """The terms that pass a likelihood-ratio test corrected for their number, strongest first."""
-
-    def log_likelihood(toxic: Column, total: Column) -> Column:
-        parts = [F.when(n > 0, n * F.log(n / total)).otherwise(0.0) for n in (toxic, total - toxic)]
-        return parts[0] + parts[1]
-
-    toxic, total = F.col("n_positive"), F.col("n_docs")
-    gain = (
-        log_likelihood(toxic, total)
-        + log_likelihood(n_toxic - toxic, n_examples - total)
-        - log_likelihood(F.lit(n_toxic), F.lit(n_examples))
-    )
-    tested = statistics.where(total > 1)
-    leaning = tested.where(toxic * n_examples > total * n_toxic).withColumn("gain", gain)
-    return leaning.where(F.col("gain") > math.log(1 + tested.count())).orderBy(F.desc("gain"), "term")
+    tested, toxic, uses = F.col("n_docs") > 1, F.col("positive"), F.col("uses")
+    n_tested, all_toxic, all_uses = statistics.agg(F.count_if(tested), F.sum(toxic), F.sum(uses)).first()
+    toxic_share = ((all_toxic or 0) + 1) / ((all_uses or 0) + 2)
+
+    def surprise(count: Column, share: float) -> Column:
+        return F.when(count > 0, count * F.log(count / (uses * share))).otherwise(0.0)
+
+    gain = surprise(toxic, toxic_share) + surprise(uses - toxic, 1 - toxic_share)
+    leans = toxic / toxic_share >= TELLING_RATIO * (uses - toxic) / (1 - toxic_share)
+    any_word = F.col("term") == _ANY_WORD
+    chosen = statistics.where(any_word | (tested & leans & (gain > math.log(1 + n_tested))))
+    return chosen.orderBy(any_word.desc(), gain.desc(), "term")
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:

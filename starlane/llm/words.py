@@ -1,6 +1,7 @@
 """Splitting a batch of texts into words, and hashing runs of them."""
 
-from typing import NamedTuple
+from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,8 @@ ALPHANUMERIC = bytes(value >= 128 or chr(value).isalnum() for value in range(256
 MIXER = np.uint64(0x9E3779B97F4A7C15)
 
 
-class Words(NamedTuple):
+@dataclass
+class Words:
     """The words of several texts, in order; text `i` has those from `offsets[i]` on."""
 
     vocabulary: pa.Array
@@ -26,46 +28,38 @@ class Words(NamedTuple):
     byte_starts: np.ndarray
     byte_ends: np.ndarray
 
-    def vocabulary_hashes(self) -> np.ndarray:
-        """A 64-bit hash of each distinct word, the same in every batch."""
-        return hash_terms(self.vocabulary.to_numpy(zero_copy_only=False))
-
-
-def split_words(texts: pa.Array, word_bytes: bytes, lower: bool = True) -> Words:
-    """The maximal runs of `word_bytes`, with A-Z in lower case unless told otherwise."""
+    @cached_property
+    def hashes(self) -> np.ndarray:
+        """A 64-bit hash of each word of the vocabulary, the same in every batch."""
+        spellings = self.vocabulary.to_numpy(zero_copy_only=False)
+        return np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))
+
+    def shingle_sets(self, width: int) -> list[np.ndarray]:
+        """For each text, the sorted distinct 64-bit hashes of its runs of `width` words.
+
+        A text of fewer words has one shingle, made of them all, and a text without words has none.
+        """
+        lengths = np.diff(self.offsets)
+        starts = self.offsets[:-1] + width * np.arange(len(lengths))
+        padded = np.zeros(len(self.codes) + width * len(self.offsets), np.uint64)
+        padded[arrays.ranges(starts, lengths)] = self.hashes[self.codes]
+        runs = np.zeros(len(padded) - width, np.uint64)
+        for step in range(width):
+            runs += padded[step : step + len(runs)]
+            runs *= MIXER
+            runs ^= runs >> 32
+        ends = starts + np.maximum(lengths - width + 1, np.minimum(lengths, 1))
+        sets = (np.sort(runs[start:end]) for start, end in zip(starts, ends, strict=True))
+        return [np.concatenate([found[:1], found[1:][found[1:] != found[:-1]]]) for found in sets]
+
+
+def split_words(texts: pa.Array, word_bytes: bytes) -> Words:
+    """The maximal runs of `word_bytes`, with A-Z in lower case."""
     data, offsets = arrays.unpack_bytes(texts)
-    content = data.tobytes().lower() if lower else data.tobytes()
-    in_word = np.frombuffer(content.translate(word_bytes), bool)
-    starts, ends = arrays.flagged_runs(in_word, offsets)
-    letters = np.frombuffer(content.translate(None, _others(word_bytes)), np.uint8)
+    content = data.tobytes().lower()
+    starts, ends = arrays.flagged_runs(np.frombuffer(content.translate(word_bytes), bool), offsets)
+    separators = bytes(value for value in range(256) if not word_bytes[value])
+    letters = np.frombuffer(content.translate(None, separators), np.uint8)
     words = arrays.pack_bytes(letters, arrays.offsets_of(ends - starts)).dictionary_encode()
-    return Words(words.dictionary, words.indices.to_numpy(), starts.searchsorted(offsets), starts, ends)
-
-
-def hash_terms(terms) -> np.ndarray:
-    """A 64-bit hash of each byte string."""
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, terms), np.uint64, len(terms))
-
-
-def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
-    """For each text, the sorted distinct 64-bit hashes of its runs of `width` words.
-
-    A text of fewer words has one shingle, made of them all, and a text without words has none.
-    """
-    words = split_words(texts, NON_SPACE)
-    lengths = np.diff(words.offsets)
-    starts = words.offsets[:-1] + width * np.arange(len(texts))
-    padded = np.zeros(words.offsets[-1] + width * (len(texts) + 1), np.uint64)
-    padded[arrays.ranges(starts, lengths)] = words.vocabulary_hashes()[words.codes]
-    hashes = np.zeros(len(padded) - width, np.uint64)
-    for step in range(width):
-        hashes += padded[step : step + len(hashes)]
-        hashes *= MIXER
-        hashes ^= hashes >> np.uint64(32)
-    counts = np.maximum(lengths - width + 1, np.minimum(lengths, 1))
-    sets = [np.sort(hashes[start : start + n]) for start, n in zip(starts, counts, strict=True)]
-    return [np.concatenate([found[:1], found[1:][found[1:] != found[:-1]]]) for found in sets]
-
-
-def _others(word_bytes: bytes) -> bytes:
-    return bytes(value for value in range(256) if not word_bytes[value])
+    codes = words.indices.to_numpy()
+    return Words(words.dictionary, codes, starts.searchsorted(offsets), starts, ends)
