@@ -151,9 +151,9 @@ class _ShingleSets:
         has no link, and its set is not kept either.
         """
         sizes, offsets = self._sizes, arrays.offsets_of(self._sizes)
-        may_lack = 1 - self._similarity
+        must_share = -(-sizes * self._similarity.numerator // self._similarity.denominator)
         n_unique = arrays.sums_between(counts == 1, offsets)
-        n_prefix = np.maximum(sizes * may_lack.numerator // may_lack.denominator + 1 - n_unique, 0)
+        n_prefix = (sizes - must_share + 1 - n_unique).clip(0, sizes)
         n_kept = np.where(n_prefix > 0, sizes, 0)
         kept, kept_offsets = arrays.ranges(offsets[:-1], n_kept), arrays.offsets_of(n_kept)
         rarest_first = np.argsort(arrays.owners_of(n_kept) << 32 | counts[kept], kind="stable")

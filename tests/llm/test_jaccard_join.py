@@ -75,7 +75,15 @@ def test_no_link_is_lost_in_recursive_regions(spark, rows, tiny_tasks, monkeypat
     rows = [*rows, *enumerate([*fan, *tails], start=1000)]
     links = all_links({text for _, text in rows}, 2, "0.9")
     expected = [(*sorted(least_id(rows, {t}) for t in pair), float(share)) for *pair, share in links]
+    regions, join_leaves = set(), voronoi.map_groups
+
+    def note_regions(leaves, *args):
+        regions.update(row.region for row in leaves.select("region").collect())
+        return join_leaves(leaves, *args)
+
+    monkeypatch.setattr(voronoi, "map_groups", note_regions)
     same_rows(similar_pairs(frame(spark, rows), 2, 0.9), expected)
+    assert any("/" in name for name in regions) and any(":" in name for name in regions)
 
 
 def test_one_row_of_each_component_stays(spark):
