@@ -40,9 +40,7 @@ def temporary_folder(spark: SparkSession) -> Iterator[str]:
     try:
         yield path
     finally:
-        system, location = files.resolve(spark, path)
-        system.delete(location, True)
-        system.cancelDeleteOnExit(location)
+        files.remove(spark, path)
 
 
 def materialize(df: DataFrame) -> DataFrame:

@@ -20,6 +20,19 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of all files at or below `path`."""
+    system, location = resolve(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
+def remove(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that the running application made itself."""
+    system, location = resolve(spark, folder)
+    system.delete(location, True)
+    system.cancelDeleteOnExit(location)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of what lies in a folder; none if the folder is absent."""
     system, location = resolve(spark, folder)
@@ -56,6 +69,14 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
     write_bytes(spark, path, text.encode())
 
 
+def publish_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a new small file that readers see either whole or not at all."""
+    write_text(spark, f"{path}.draft", text)
+    system, location = resolve(spark, path)
+    if not system.rename(location.suffix(".draft"), location):
+        raise OSError(f"Could not publish {path}")
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """Read a small UTF-8 file."""
     system, location = resolve(spark, path)

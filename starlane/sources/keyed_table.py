@@ -1,11 +1,11 @@
-"""Upserts on plain Parquet that write only what changed.
+"""Upserts on plain Parquet whose cost follows the change and not the table.
 
-A table is a folder of numbered versions: `000000000-snapshot` holds all rows, and each later
-`000000001-changes` only the rows of the keys that changed. A version counts once its write has
-committed, so a job that dies half-way leaves the table as it was. One writer at a time is assumed.
+A table is a snapshot such as `000000000-snapshot`, which holds all rows, and later change sets such
+as `000000001-changes`, which hold only the rows of the keys that changed. A version counts once it
+is in the log, so a job that dies half-way leaves the table as it was. One writer at a time is assumed.
 """
 
-import re
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -13,23 +13,32 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType
 
-from starlane.plans.joins import fits_broadcast, key_join, lookup_join
+from starlane.plans.joins import fits_broadcast, input_bytes, key_join, lookup_join
 from starlane.plans.narrowing import narrow_to_keys, split_by_keys
 from starlane.sources import files
 from starlane.sources.frames import stack
-from starlane.sources.parquet_files import is_committed, read_parquet, write_table
+from starlane.sources.parquet_files import read_parquet, write_table
 from starlane.sources.schemas import LONG, schema_of
+from starlane.sources.versions import Version, VersionLog
 
-_VERSION_FOLDER = re.compile(r"(\d{9})-(snapshot|changes)")
+# A snapshot is cut by key into folders of about this size, so that a read of few keys skips most.
+BUCKET_BYTES = 256 * 2**20
+MAX_BUCKETS = 4096
+
+# Set this to true in a session to have folders removed once only reads of the past need them.
+# It applies only to folders that the running application wrote itself.
+EXPIRY_SETTING = "spark.starlane.expireOwnVersions"
+
+_own_folders: set[str] = set()
 
 
 @dataclass(frozen=True)
 class KeyedTable:
     """A stored table whose rows are replaced key by key. Null is a key like any other.
 
-    Set `unique` to false if a key may have many rows. After `max_changes` change sets the table
-    is folded into a new snapshot, which bounds the work of a read. Versions older than the newest
-    snapshot serve only reads of the past and are left to the storage's retention rules.
+    Set `unique` to false if a key may have many rows. Beyond `max_changes` folders the newest are
+    folded into one, which bounds the work of a read. The snapshot is rewritten only once the
+    changes have grown to half its size.
     """
 
     spark: SparkSession
@@ -42,29 +51,15 @@ class KeyedTable:
     @property
     def version(self) -> int:
         """The number of the newest committed version, or -1 before the first."""
-        live = self._live_folders()
-        return int(live[0][:9]) if live else -1
+        return self._log.read().number
 
     def read(self, keys: DataFrame | None = None, as_of: int | None = None) -> DataFrame:
         """The current rows, or those of version `as_of`.
 
         `keys`, with one row per key, narrows the read before anything is shuffled.
         """
-        live = self._live_folders(as_of)
-        rows = self._scan(live)
-        if keys is not None:
-            keys = keys.select(*self.keys)
-            rows = self._join(narrow_to_keys(rows, keys), keys, "semi")
-        if change_sets := [name for name in live if name.endswith("changes")]:
-            changes = self._scan(change_sets)
-            if keys is not None:
-                rows = self._survivors(rows, narrow_to_keys(changes, keys))
-            elif fits_broadcast(changes):
-                rows = self._survivors(rows, changes)
-            else:
-                touched, untouched = split_by_keys(rows, changes.select(*self.keys))
-                rows = stack([self._survivors(touched, changes), untouched])
-        return rows.select(*self.schema.names)
+        rows = self._newest_rows(self._log.read(as_of), keys)
+        return rows.where("_removed IS NOT TRUE").select(*self.schema.names)
 
     def create(self, rows: DataFrame) -> None:
         """Store `rows` as version 0, unless the table already exists."""
@@ -73,18 +68,18 @@ class KeyedTable:
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make `rows` the whole table."""
-        self._commit(rows.to(self.schema), self._next(version), "snapshot")
+        self._commit(self._write_snapshot(rows, self._next(version).number))
 
     def upsert(
         self, rows: DataFrame, remove_when: Column | None = None, version: int | None = None
     ) -> None:
         """Put `rows` in place of the stored rows with their keys, or remove those keys."""
-        version = self._next(version)
+        new = self._next(version)
         removed = F.lit(False) if remove_when is None else remove_when
-        changes = rows.withColumns({"_version": F.lit(version), "_removed": removed})
-        self._commit(changes.to(self._stored_schema), version, "changes")
-        if len(self._live_folders()) > self.max_changes:
-            self._commit(self.read(), version, "snapshot")
+        changes = rows.withColumns({"_version": F.lit(new.number), "_removed": removed})
+        folder = self._write(changes.to(self._stored_schema), f"{new.number:09d}-changes")
+        new = new._replace(folders=(folder, *new.folders))
+        self._commit(self._fold(new) if len(new.folders) > self.max_changes else new)
 
     def replace_keys(self, keys: DataFrame, rows: DataFrame, version: int | None = None) -> None:
         """Remove all rows of `keys` and upsert `rows`, in one commit."""
@@ -96,41 +91,91 @@ class KeyedTable:
         wanted, stored = rows.to(self.schema), self.read()
         self.replace_keys(stored.exceptAll(wanted), wanted.exceptAll(stored))
 
+    @property
+    def _log(self) -> VersionLog:
+        return VersionLog(self.spark, f"{self.path}/_versions")
+
     @property
     def _stored_schema(self) -> StructType:
         return schema_of(self.schema, _version=LONG, _removed=BooleanType())
 
+    def _newest_rows(self, version: Version, keys: DataFrame | None = None) -> DataFrame:
+        """The rows and removal marks that no later change replaces."""
+        rows = self._scan(version, keys)
+        if keys is not None:
+            keys = keys.select(*self.keys)
+            rows = self._join(narrow_to_keys(rows, keys), keys, "semi")
+        if len(version.folders) < 2:
+            return rows
+        change_sets = [name for name in version.folders if not name.endswith("snapshot")]
+        changes = self._scan(version._replace(folders=change_sets))
+        if keys is not None:
+            return self._survivors(rows, narrow_to_keys(changes, keys))
+        if fits_broadcast(changes):
+            return self._survivors(rows, changes)
+        touched, untouched = split_by_keys(rows, changes.select(*self.keys))
+        return stack([self._survivors(touched, changes), untouched])
+
     def _join(self, rows: DataFrame, lookup: DataFrame, how: str) -> DataFrame:
         join = key_join if self.unique else lookup_join
         return join(rows, lookup, self.keys, how, nulls_match=True)
 
     def _survivors(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
-        """The rows that no later change replaces. Those of a snapshot have a null version."""
+        """The rows of a snapshot have a null version."""
         newest = changes.groupBy(*self.keys).agg(F.max("_version").alias("_newest"))
-        dated = self._join(rows, newest, "left")
-        return dated.where("_version <=> _newest AND _removed IS NOT TRUE")
-
-    def _next(self, version: int | None) -> int:
-        current = self.version
-        if version is not None and version <= current:
-            raise ValueError(f"{self.path} is at version {current}; cannot write {version}")
-        return current + 1 if version is None else version
+        return self._join(rows, newest, "left").where("_version <=> _newest").drop("_newest")
 
-    def _commit(self, rows: DataFrame, version: int, kind: str) -> None:
-        write_table(rows, self.path, f"{version:09d}-{kind}")
-
-    def _scan(self, names: Sequence[str]) -> DataFrame:
-        paths = [f"{self.path}/{name}" for name in names]
+    def _scan(self, version: Version, keys: DataFrame | None = None) -> DataFrame:
+        paths = [f"{self.path}/{name}" for name in version.folders]
+        if version.buckets > 1 and paths[-1].endswith("snapshot"):
+            buckets = set(files.list_names(self.spark, snapshot := paths.pop())) - {"_SUCCESS"}
+            if keys is not None:
+                wanted = keys.select(self._bucket(version.buckets)).distinct().collect()
+                buckets &= {f"bucket={number}" for (number,) in wanted}
+            paths += [f"{snapshot}/{bucket}" for bucket in sorted(buckets)]
         return read_parquet(self.spark, self._stored_schema, *paths)
 
-    def _live_folders(self, as_of: int | None = None) -> list[str]:
-        """The committed versions from the newest back to the snapshot that they build on."""
-        live = []
-        for name in reversed(files.list_names(self.spark, self.path)):
-            parts = _VERSION_FOLDER.fullmatch(name)
-            wanted = parts and (as_of is None or int(parts[1]) <= as_of)
-            if wanted and is_committed(self.spark, f"{self.path}/{name}"):
-                live.append(name)
-                if parts[2] == "snapshot":
-                    break
-        return live
+    def _bucket(self, buckets: int) -> Column:
+        typed = [F.col(key).try_cast(self.schema[key].dataType) for key in self.keys]
+        return F.pmod(F.xxhash64(*typed), buckets)
+
+    def _next(self, number: int | None) -> Version:
+        current = self._log.read()
+        if number is not None and number <= current.number:
+            raise ValueError(f"{self.path} is at version {current.number}; cannot write {number}")
+        return current._replace(number=current.number + 1 if number is None else number)
+
+    def _fold(self, version: Version) -> Version:
+        """Merge the newer half of the folders, and each older one of at most twice their size."""
+        sizes = [files.size(self.spark, f"{self.path}/{name}") for name in version.folders]
+        count = len(sizes) // 2 + 1
+        while count < len(sizes) and sizes[count] <= 2 * sum(sizes[:count]):
+            count += 1
+        rows = self._newest_rows(version._replace(folders=version.folders[:count]))
+        if count == len(sizes):
+            return self._write_snapshot(rows.where("_removed IS NOT TRUE"), version.number)
+        folder = self._write(rows.hint("rebalance"), f"{version.number:09d}-folded")
+        return version._replace(folders=(folder, *version.folders[count:]))
+
+    def _write_snapshot(self, rows: DataFrame, number: int) -> Version:
+        rows, name = rows.to(self.schema), f"{number:09d}-snapshot"
+        buckets = min(math.ceil(input_bytes(rows) / BUCKET_BYTES), MAX_BUCKETS)
+        if buckets <= 1:
+            return Version(number, (self._write(rows, name),))
+        by_bucket = rows.withColumn("bucket", self._bucket(buckets)).hint("rebalance", "bucket")
+        in_order = by_bucket.sortWithinPartitions("bucket", *self.keys)
+        return Version(number, (self._write(in_order, name, partition_by="bucket"),), buckets)
+
+    def _write(self, rows: DataFrame, name: str, partition_by: str | None = None) -> str:
+        _own_folders.add(write_table(rows, self.path, name, partition_by))
+        return name
+
+    def _commit(self, version: Version) -> None:
+        """Expiry spares the previous version too, from which a repeated micro-batch starts."""
+        self._log.append(version)
+        if self.spark.conf.get(EXPIRY_SETTING, "false") == "true":
+            previous = self._log.read(version.number - 1)
+            superseded = set(self._log.read(previous.number - 1).folders) - set(previous.folders)
+            for path in _own_folders & {f"{self.path}/{name}" for name in superseded}:
+                files.remove(self.spark, path)
+                _own_folders.remove(path)

@@ -3,6 +3,8 @@
 import pytest
 from pyspark.sql import functions as F
 
+from starlane.session import using_settings
+from starlane.sources import files, keyed_table
 from starlane.sources.frames import small_frame
 from starlane.sources.keyed_table import KeyedTable
 from starlane.sources.schemas import INT, TEXT, schema_of
@@ -68,3 +70,51 @@ def test_update_to_writes_only_what_differs(spark, table, rows):
     assert rows_of(table.read()) == [("changed", 2), ("new", 1), ("same", 1)]
     written = spark.read.parquet(f"{table.path}/000000001-changes")
     assert {row.key for row in written.collect()} == {"changed", "gone", "new"}
+
+
+def large_snapshot(spark):
+    return spark.range(200_000).selectExpr("md5(string(id)) AS key", "int(id) AS value")
+
+
+def test_many_tiny_batches_never_rewrite_a_large_snapshot(spark, tmp_path, rows):
+    table, stored = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"]), large_snapshot(spark)
+    table.replace(stored)
+    table.replace_keys(stored.where("value = 7"), rows())
+    for value in range(40):
+        table.upsert(rows(("same", -value), (f"k{value}", -1)))
+    assert [path.name for path in tmp_path.glob("*-snapshot")] == ["000000000-snapshot"]
+    assert len({path.split("/")[-2] for path in table.read().inputFiles()}) <= table.max_changes
+    assert rows_of(table.read().where("key = 'same' OR value = 7")) == [("same", -39)]
+    assert table.read().count() == 200_000 - 1 + 41
+
+
+def test_a_read_of_few_keys_skips_most_files(spark, table, rows, monkeypatch):
+    monkeypatch.setattr(keyed_table, "BUCKET_BYTES", 100_000)
+    table.replace(large_snapshot(spark).union(rows((None, -1))))
+    table.upsert(rows(("new", -2)))
+    found = table.read(keys=large_snapshot(spark).where("value = 5").union(rows((None, 0), ("new", 0))))
+    assert sorted(row.value for row in found.collect()) == [-2, -1, 5]
+    assert sum("snapshot" in path for path in found.inputFiles()) <= 3
+    assert len(table.read().inputFiles()) > 16
+    assert table.read().count() == 200_002
+
+
+def test_history_is_listed_only_if_the_pointer_is_torn(spark, table, rows, monkeypatch):
+    table.replace(rows(("a", 1)))
+    table.upsert(rows(("a", 2)))
+    files.write_text(spark, f"{table.path}/_versions/latest", "")
+    table.upsert(rows(("b", 3)))
+    monkeypatch.delattr(files, "list_names")
+    assert (table.version, rows_of(table.read())) == (2, [("a", 2), ("b", 3)])
+
+
+def test_expiry_removes_only_superseded_folders_of_this_application(
+    spark, tmp_path, table, rows, monkeypatch
+):
+    table.replace(rows(("a", 0)))
+    monkeypatch.setattr(keyed_table, "_own_folders", set())
+    with using_settings(spark, {keyed_table.EXPIRY_SETTING: "true"}):
+        for value in range(1, 5):
+            table.replace(rows(("a", value)))
+    assert sorted(int(path.name[:9]) for path in tmp_path.glob("*-snapshot")) == [0, 3, 4]
+    assert rows_of(table.read(as_of=3)) == [("a", 3)]
