@@ -24,6 +24,11 @@ def matches(text: Column, pattern: str) -> Column:
     return text.rlike(rf"\A(?:{pattern})\z")
 
 
+def is_whole_record(line: Column) -> Column:
+    """Whether a line that starts a record certainly ends it too, with no quote left open."""
+    return ~line.contains('"') | matches(line, _RECORD)
+
+
 def split_fields(record: Column) -> Column:
     """The fields of one record, still quoted; null if its quoting is broken."""
     quoted_fields = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)

@@ -3,16 +3,45 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from starlane.operators.audit import source_report
+from starlane.operators.audit import REPORT_SCHEMA, source_report
 from starlane.sources.csv_files import DEFAULT_MANIFEST, load_sources
+from starlane.sources.frames import small_frame, stack
+from starlane.sources.schemas import SOURCE_SCHEMAS, TEXT, schema_of
+
+_AS_WRITTEN = {
+    source: schema_of(**dict.fromkeys(schema.names, TEXT)) for source, schema in SOURCE_SCHEMAS.items()
+}
 
 
 def audit_sources(
-    spark: SparkSession, source_dir: str, manifest: Mapping[str, str] = DEFAULT_MANIFEST
+    spark: SparkSession,
+    source_dir: str,
+    manifest: Mapping[str, str] = DEFAULT_MANIFEST,
+    check_types: bool = False,
 ) -> DataFrame:
     """The record and column count of each source, and the statuses and nulls of the orders.
 
-    The audit rejects no record: a value that does not fit its type counts as missing.
+    Values are taken as written: no record is rejected, and only an empty field counts as missing.
+    `check_types` adds the section `unparsable`, with each column that holds values of another type.
     """
-    return source_report(load_sources(spark, source_dir, manifest, mode="PERMISSIVE"))
+    sources = load_sources(spark, source_dir, manifest, _AS_WRITTEN, mode="PERMISSIVE")
+    checked = [name for name in sources if check_types and name in SOURCE_SCHEMAS]
+    return stack([source_report(sources), *[_unparsable(name, sources[name]) for name in checked]])
+
+
+def _unparsable(name: str, source: DataFrame) -> DataFrame:
+    typed = [c for c in SOURCE_SCHEMAS[name] if c.dataType != TEXT and c.name in source.columns]
+    if not typed:
+        return small_frame(source.sparkSession, [], REPORT_SCHEMA)
+    figures = [
+        F.struct(
+            F.lit("unparsable").alias("section"),
+            F.lit(f"{name}.{c.name}").alias("item"),
+            (F.count(c.name) - F.count(F.col(c.name).try_cast(c.dataType))).alias("total"),
+        )
+        for c in typed
+    ]
+    counted = source.agg(F.array(*figures).alias("figures"))
+    return counted.select(F.inline("figures")).where(F.col("total") > 0)

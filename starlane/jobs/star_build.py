@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from starlane.functions.money import MONEY_TOTAL, total
 from starlane.operators.star import STAR_SCHEMAS, Star, build_star
+from starlane.plans.joins import fits_broadcast
 from starlane.plans.parallel import for_each
+from starlane.plans.scratch import workspace
 from starlane.sources import files
 from starlane.sources.csv_files import DEFAULT_MANIFEST, load_sources
 from starlane.sources.frames import stack
@@ -17,6 +19,8 @@ from starlane.sources.schemas import STAR_SOURCES
 _STATE_FILE = "_star_state"
 _WRITING, _COMPLETE = "writing", "complete"
 
+_FACT_SOURCES = ("order_items", "shop_orders", "order_payments")
+
 
 class IncompleteStarError(RuntimeError):
     """The folder holds no star, or one whose last build did not finish."""
@@ -59,7 +63,12 @@ def build_stored_star(
     """
     needed = {name: manifest[name] for name in STAR_SOURCES}
     sources = load_sources(spark, source_dir, needed, mode="PERMISSIVE" if lenient else "FAILFAST")
-    write_star(build_star(sources), model_dir)
+    with workspace(spark) as store:
+        # A join too large to broadcast reads its sides more than once, so parse them first.
+        if not fits_broadcast(stack([sources["shop_orders"], sources["order_payments"]])):
+            parsed = for_each(spark, lambda name: store(sources[name]), _FACT_SOURCES)
+            sources.update(zip(_FACT_SOURCES, parsed, strict=True))
+        write_star(build_star(sources), model_dir)
     return read_star(spark, model_dir)
 
 

@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from starlane.functions.csv_text import is_whole_record
+from starlane.plans.joins import input_bytes
 from starlane.plans.parallel import for_each
 from starlane.sources import files
 from starlane.sources.schemas import SOURCE_SCHEMAS, SOURCES, TEXT, TIME
@@ -13,7 +15,7 @@ from starlane.sources.schemas import SOURCE_SCHEMAS, SOURCES, TEXT, TIME
 # Source name to file or folder, relative to the source folder.
 DEFAULT_MANIFEST = {name: f"{name}.csv" for name in SOURCES}
 
-# A file whose fields may hold line breaks is read by one task, so files are kept moderate.
+# A file whose fields hold line breaks is read by one task, so files are kept moderate.
 RECORDS_PER_FILE = 1_000_000
 
 # Quotes are escaped by doubling alone. Left unset, the last option would swallow NUL characters.
@@ -30,10 +32,13 @@ def read_csv(
 
     With a `schema`, columns get their types by name, in whatever order the header lists them;
     those it does not name are text. Without one, Spark infers the types in an extra pass.
-    A malformed value fails the read unless `mode="PERMISSIVE"` makes it null. Pass
-    `multiLine=False` for a huge file without quoted line breaks, so that tasks can share it.
+    A malformed value fails the read unless `mode="PERMISSIVE"` makes it null. Many tasks share
+    a large file, once a distributed scan has shown that none of its fields holds a line break; pass
+    `multiLine` to skip that scan.
     """
-    options = {**_DIALECT, "multiLine": True, "enforceSchema": False, "mode": "FAILFAST", **options}
+    options = {**_DIALECT, "enforceSchema": False, "mode": "FAILFAST", **options}
+    if "multiLine" not in options:
+        options["multiLine"] = not _splits_at_lines(spark, path)
     if schema is None:
         return spark.read.options(**options).csv(path, inferSchema=True)
     header = spark.read.options(**options).csv(path).columns or schema.names
@@ -41,14 +46,25 @@ def read_csv(
     return spark.read.options(**options).csv(path, schema=StructType(fields))
 
 
+def _splits_at_lines(spark: SparkSession, path: str) -> bool:
+    """Whether the input is larger than one split and each of its lines is a record."""
+    lines, settings = spark.read.text(path), spark._jconf
+    if input_bytes(lines) <= min(settings.filesMaxPartitionBytes(), settings.filesOpenCostInBytes()):
+        return False
+    return lines.agg(F.every(is_whole_record(F.col("value")))).first()[0]
+
+
 def load_sources(
-    spark: SparkSession, source_dir: str, manifest: Mapping[str, str] = DEFAULT_MANIFEST, **options
+    spark: SparkSession,
+    source_dir: str,
+    manifest: Mapping[str, str] = DEFAULT_MANIFEST,
+    schemas: Mapping[str, StructType] = SOURCE_SCHEMAS,
+    **options,
 ) -> dict[str, DataFrame]:
     """Bind every source of a name-to-path manifest, with its declared schema if it has one."""
 
     def load(name: str) -> DataFrame:
-        path = f"{source_dir}/{manifest[name]}"
-        return read_csv(spark, path, SOURCE_SCHEMAS.get(name), **options)
+        return read_csv(spark, f"{source_dir}/{manifest[name]}", schemas.get(name), **options)
 
     return dict(zip(manifest, for_each(spark, load, manifest), strict=True))
 

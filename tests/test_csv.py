@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from starlane.functions import csv_text
 from starlane.jobs.screening import MalformedValueError, load_files
+from starlane.jobs.source_audit import audit_sources
 from starlane.operators.ingest import ORDER_FILES
+from starlane.session import using_settings
 from starlane.sources.csv_files import export_csv, load_sources, read_csv, read_export
 from starlane.sources.schemas import SCHEMAS
 from tests.shops import AWKWARD_TEXTS, table
@@ -132,3 +134,34 @@ def test_a_strict_load_fails_on_a_bad_time_and_leaves_the_last_load(order_record
     with pytest.raises(MalformedValueError, match="record 2 of f.csv"):
         load_files(order_records, ORDER_FILES, str(tmp_path), strict=True)
     assert data_files(tmp_path) == before
+
+
+@pytest.mark.parametrize("name", ["a note.txt", "notes.txt", "zebra.jpg"])
+def test_a_foreign_file_among_a_thousand_parts_is_noticed(spark, tmp_path, name):
+    (tmp_path / "out").mkdir()
+    for entry in [*(f"part-{number:05d}.csv" for number in range(1000)), name]:
+        (tmp_path / "out" / entry).touch()
+    with pytest.raises(FileExistsError):
+        export_csv(spark.range(1), str(tmp_path), "out")
+
+
+@pytest.mark.parametrize("last", ['say "hi", twice', "line\nbreak", "bare\rreturn", '"\n1,x\n"'])
+def test_one_large_file_is_split_unless_that_would_cut_a_record(spark, tmp_path, last):
+    records = [*((str(number), f'a "b", {number}') for number in range(3000)), ("3000", last)]
+    with open(tmp_path / "large.csv", "w", newline="", encoding="utf-8-sig") as file:
+        csv.writer(file).writerows([("seller_id", "seller_city"), *records])
+    with using_settings(spark, {"spark.sql.files.maxPartitionBytes": "8k"}):
+        sellers = read_csv(spark, f"{tmp_path}/large.csv", SCHEMAS["sellers"])
+        assert sellers.columns == ["seller_id", "seller_city"]
+        assert sorted(map(tuple, sellers.collect())) == sorted(records)
+        assert sellers.rdd.getNumPartitions() > 5 or len(last.splitlines()) > 1
+
+
+def test_the_audit_tells_unparsable_values_from_missing_ones(spark, tmp_path):
+    lines = ["order_id,order_status,order_purchase_timestamp", "o1,new,soon", "o2,new,", "o3,,soon"]
+    (tmp_path / "orders.csv").write_text("\n".join(lines))
+    report = audit_sources(spark, str(tmp_path), {"shop_orders": "orders.csv"}, check_types=True)
+    assert rows_of(report.where(F.col("item").endswith("timestamp"))) == [
+        ("nulls", "order_purchase_timestamp", 1),
+        ("unparsable", "shop_orders.order_purchase_timestamp", 2),
+    ]

@@ -1,6 +1,7 @@
 """What the batch jobs leave in storage, and how they behave when run again."""
 
 from collections import Counter
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -109,3 +110,13 @@ def test_segment_feed_names_every_member(spark, sample_shop, tmp_path):
     assert len(members) == profiles.count()
     for row in read_extract(tmp_path / "segment_summary"):
         assert members.count((row["segment"], row["segment_name"])) == int(row["customer_count"])
+
+
+def test_a_large_star_build_parses_each_fact_source_once(spark, sample_shop, source_dir, tmp_path):
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.files.maxPartitionBytes": "256k"}
+    watched = patch("starlane.jobs.star_build.build_star", side_effect=build_star)
+    with using_settings(spark, settings), watched as build:
+        star = build_stored_star(spark, source_dir, str(tmp_path))
+    assert all(path.endswith(".parquet") for path in build.call_args.args[0]["order_items"].inputFiles())
+    assert len(build.call_args.args[0]["order_items"].inputFiles()) > 3
+    assert_same_rows(star.fact_sales, build_star(Shop(spark, sample_shop).tables()).fact_sales)
