@@ -4,6 +4,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from starlane.jobs.star_build import star_summary
 from starlane.operators import ingest
@@ -18,15 +19,18 @@ from starlane.plans.joins import lookup_join
 from starlane.plans.narrowing import narrow_to_keys
 from starlane.plans.parallel import run_together
 from starlane.plans.picks import greatest_row, least_row
-from starlane.plans.scratch import materialize
+from starlane.plans.scratch import Store, staged, workspace
 from starlane.sources.frames import stack
 from starlane.sources.keyed_table import KeyedTable
 from starlane.sources.parquet_files import Screened, read_screened, store_screened
-from starlane.sources.schemas import ORDER_VERSION, TEXT, schema_of
+from starlane.sources.schemas import LONG, ORDER_VERSION, TEXT, schema_of
+
+CHANGED_RECORD = "changed_record"
 
 _RULES = (ingest.ORDER_FILES, ingest.ITEM_FILES, ingest.CUSTOMER_FILES)
 _COLUMNS = {field.name: field.dataType for rules in _RULES for field in rules.schema}
 _LEDGER_SCHEMAS = schema_of(source_name=TEXT, **_COLUMNS), ingest.QUARANTINE_SCHEMA
+_SEEN_SCHEMA = schema_of(ingest.RECORD_KEY, text_hashes=ArrayType(LONG))
 
 
 class IncrementalStar:
@@ -34,7 +38,7 @@ class IncrementalStar:
 
     `sources` are the typed orders, lines, payments and customers that the star starts from. Every
     delivered record is kept in a ledger, because a line may come long before its order does. A
-    load derives the rows of the keys that it touches from sources and ledger, and notes its files
+    load derives the rows of the keys that it touches from sources and ledger, and notes its records
     last. It can therefore be repeated, after a stop or in full, without changing the outcome.
     """
 
@@ -46,9 +50,7 @@ class IncrementalStar:
         self.dim_customer = star_table("dim_customer", "customer_id")
         self.dim_time = star_table("dim_time", "ts")
         self.fact_sales = star_table("fact_sales", "order_id", unique=False)
-        self._loaded_files = KeyedTable(
-            spark, f"{store_dir}/loaded_files", schema_of(file_name=TEXT), ["file_name"]
-        )
+        self._seen = KeyedTable(spark, f"{store_dir}/seen", _SEEN_SCHEMA, ingest.RECORD_KEY.names)
 
     def tables(self) -> dict[str, DataFrame]:
         """The three star tables as they are now; later loads do not alter these frames."""
@@ -70,27 +72,39 @@ class IncrementalStar:
         )
 
     def load(self, records: DataFrame) -> DataFrame:
-        """Add the files that were not loaded before; returns each table's size before and after."""
-        before, number = self.tables(), self._loaded_files.version + 1
-        new = lookup_join(records, self._loaded_files.read(), "file_name", "anti")
-        parsed = stack(ingest.parse_records(new, rules) for rules in _RULES)
-        delivery = store_screened(
-            parsed, ingest.is_loaded(), self._ledger_dir, f"load={number}", *_LEDGER_SCHEMAS
-        )
-        if delivery.accepted.inputFiles():
-            ledger = self._ledger(number).accepted
-            run_together(
-                self.spark,
-                lambda: self._merge_customers(delivery.accepted),
-                lambda: self._merge_times(delivery.accepted, ledger),
-                lambda: self._merge_fact(delivery.accepted, ledger),
+        """Add the records not loaded before; returns each table's size before and after.
+
+        A record is known by its file name and number. If it comes again with another text, the
+        first text stands and the new one is quarantined as a `changed_record`.
+        """
+        before, number = self.tables(), self._seen.version + 1
+        with workspace(self.spark) as store:
+            unseen = store(self._unseen(records))
+            outcomes = _outcomes(unseen, records.where(ingest.is_header()), store)
+            delivery = store_screened(
+                outcomes, ingest.is_loaded(), self._ledger_dir, f"load={number}", *_LEDGER_SCHEMAS
             )
-        self._loaded_files.upsert(stack(delivery).select("file_name").distinct(), version=number)
+            if delivery.accepted.inputFiles():
+                ledger = self._ledger(number).accepted
+                run_together(
+                    self.spark,
+                    lambda: self._merge_customers(delivery.accepted),
+                    lambda: self._merge_times(delivery.accepted, ledger),
+                    lambda: self._merge_fact(delivery.accepted, ledger),
+                )
+            self._seen.upsert(unseen, version=number)
         return _comparison(before, self.tables())
 
     def quarantine(self) -> DataFrame:
         """The rejected records of all finished loads, with their raw text and the reason."""
-        return self._ledger(self._loaded_files.version).quarantine
+        return self._ledger(self._seen.version).quarantine
+
+    def _unseen(self, records: DataFrame) -> DataFrame:
+        """The records with a text that they never had, and all their `text_hashes` so far."""
+        known = records.join(self._seen.read(keys=records), ingest.RECORD_KEY.names, "left")
+        earlier, text_hash = F.coalesce("text_hashes", F.array()), F.xxhash64("record_text")
+        unseen = known.where(~F.array_contains(earlier, text_hash))
+        return unseen.withColumn("text_hashes", F.array_append(earlier, text_hash))
 
     def _ledger(self, last_load: int) -> Screened:
         loads = [f"{self._ledger_dir}/load={number}" for number in range(last_load + 1)]
@@ -106,10 +120,10 @@ class IncrementalStar:
         versions = self._order_versions(ledger).withColumnRenamed("order_purchase_timestamp", "ts")
         incoming = _accepted(delivery, ingest.ORDER_FILES).select("order_id").distinct()
         touched = lookup_join(narrow_to_keys(versions, incoming), incoming, "order_id", "semi")
-        touched = materialize(touched.select("ts").dropna().distinct())
-        holders = _winners(versions, narrow_to_keys(versions, touched).select("order_id"))
-        held = time_dimension(holders, "ts").join(touched, "ts", "semi")
-        self.dim_time.replace_keys(touched, held)
+        with staged(touched.select("ts").dropna().distinct()) as moments:
+            holders = _winners(versions, narrow_to_keys(versions, moments).select("order_id"))
+            held = time_dimension(holders, "ts").join(moments, "ts", "semi")
+            self.dim_time.replace_keys(moments, held)
 
     def _merge_fact(self, delivery: DataFrame, ledger: DataFrame) -> None:
         """Rebuild the lines of every order that the delivery names."""
@@ -125,6 +139,14 @@ class IncrementalStar:
         return versions.select(*ORDER_VERSION.names, *ingest.RECORD_KEY.names)
 
 
+def _outcomes(unseen: DataFrame, headers: DataFrame, store: Store) -> DataFrame:
+    """New records parsed under the headers that came with them, and changed ones rejected."""
+    is_new = F.size("text_hashes") == 1
+    new = stack([unseen.where(is_new & ~ingest.is_header()), headers])
+    changed = unseen.where(~is_new).drop("text_hashes").withColumn("outcome", F.lit(CHANGED_RECORD))
+    return stack([*(ingest.parse_records(new, rules, store) for rules in _RULES), changed])
+
+
 def _winners(versions: DataFrame, wanted: DataFrame) -> DataFrame:
     """The version from the greatest file and record, for the `wanted` orders and a few more."""
     return greatest_row(narrow_to_keys(versions, wanted), ["order_id"], ingest.RECORD_KEY.names)

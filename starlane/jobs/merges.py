@@ -27,7 +27,7 @@ from starlane.operators.star import (
 )
 from starlane.plans.narrowing import narrow_to_keys
 from starlane.plans.parallel import run_together
-from starlane.plans.scratch import materialize
+from starlane.plans.scratch import materialize, staged
 from starlane.sources.frames import stack
 from starlane.sources.keyed_table import KeyedTable
 from starlane.sources.schemas import LONG, ORDER_VERSION, TEXT, TIME, TOTAL, schema_of
@@ -126,11 +126,11 @@ class CurrentFact:
         The order versions are committed last. After a stop in between, the replay finds the same
         orders changed and writes the same lines in place of themselves.
         """
-        changed = materialize(_winning_updates(self.orders.table, updates))
-        ids = changed.select("order_id")
-        lines, payments = narrow_to_keys(self.order_items, ids), narrow_to_keys(self.payments, ids)
-        self.table.replace_keys(ids, sales_fact(lines, changed, payments))
-        self.orders.table.upsert(changed)
+        with staged(_winning_updates(self.orders.table, updates)) as changed:
+            ids = changed.select("order_id")
+            lines, payments = (narrow_to_keys(df, ids) for df in (self.order_items, self.payments))
+            self.table.replace_keys(ids, sales_fact(lines, changed, payments))
+            self.orders.table.upsert(changed)
 
 
 @dataclass(frozen=True)
@@ -146,19 +146,27 @@ class MonthlyTrend:
         schema = schema_of(purchase_month=TEXT, item_count=LONG, revenue=TOTAL)
         return KeyedTable(self.spark, f"{self.store_dir}/monthly_trend", schema, ["purchase_month"])
 
+    @property
+    def changed_orders(self) -> CurrentOrders:
+        """The newest version of each order that has changed since publication."""
+        return CurrentOrders(self.spark, f"{self.store_dir}/monthly_trend_state")
+
     def publish(self, sales: DataFrame) -> None:
         """Store the trend for the first time."""
         months = roll_up(sales, [month_label("purchased_at").alias("purchase_month")])
         self.table.create(months.fillna(0, "revenue"))
 
     def restate(self, orders: DataFrame, updates: DataFrame, order_items: DataFrame) -> DataFrame:
-        """Apply all `updates` since publication; returns each month before and after.
+        """Apply one delivery of `updates`; returns each month as published and as it is now.
 
-        Only the changed orders are looked at, and only the months that moved are written.
+        Earlier deliveries are remembered, so several equal one that holds them all. Only the
+        changed orders are shuffled, and only the months that moved are written.
         """
+        self.changed_orders.merge(updates)
+        movements = monthly_movements(orders, self.changed_orders.table.read(), order_items)
         before = {"item_count": "items_before", "revenue": "revenue_before"}
         published = self.table.read(as_of=0).withColumnsRenamed(before)
-        entries = stack([published, monthly_movements(orders, updates, order_items)]).fillna(0)
+        entries = stack([published, movements]).fillna(0)
         items_after = F.col("items_before") + F.col("items_added") - F.col("items_removed")
         report = materialize(
             entries.groupBy("purchase_month").agg(

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from starlane.functions.dates import month_label
 from starlane.functions.money import total
 from starlane.operators.star import FACT_SCHEMA, sales_fact
+from starlane.plans.narrowing import narrow_to_keys
 from starlane.sources import files
 from starlane.sources.frames import small_frame
 from starlane.sources.parquet_files import read_parquet, write_table
-from starlane.sources.schemas import TEXT, schema_of
+from starlane.sources.schemas import TEXT, TIME, schema_of
 
 MONTH = "purchase_month"
 UNDATED = "unknown"
@@ -22,6 +23,17 @@ def _month_of(column: str) -> Column:
     return F.coalesce(month_label(column), F.lit(UNDATED))
 
 
+def month_fact(
+    month: str, order_items: DataFrame, orders: DataFrame, payments: DataFrame
+) -> DataFrame:
+    """The fact of one month. Its time range reaches the scan, and other months are not shuffled."""
+    bought, start = F.col("order_purchase_timestamp"), F.lit(f"{month}-01").try_cast(TIME)
+    within = (bought >= start) & (bought < start + F.expr("INTERVAL 1 MONTH"))
+    in_month = orders.where(bought.isNull() if month == UNDATED else within)
+    ids = in_month.select("order_id")
+    return sales_fact(narrow_to_keys(order_items, ids), in_month, narrow_to_keys(payments, ids))
+
+
 def _by_month(fact: DataFrame) -> DataFrame:
     """Rebalancing gathers a quiet month into few files and still splits a peak month over tasks."""
     return fact.withColumn(MONTH, _month_of("purchased_at")).hint("rebalance", MONTH)
@@ -59,9 +71,8 @@ class MonthlyFactStore:
         self, month: str, order_items: DataFrame, orders: DataFrame, payments: DataFrame
     ) -> None:
         """Build one month again from the sources and leave the other months' files untouched."""
-        in_month = orders.where(_month_of("order_purchase_timestamp") == month)
         written = Observation()
-        rows = _by_month(sales_fact(order_items, in_month, payments))
+        rows = _by_month(month_fact(month, order_items, orders, payments))
         writer = rows.observe(written, F.count("*").alias("rows")).write.partitionBy(MONTH)
         writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, mode="overwrite")
         # A dynamic overwrite passes over a month without rows, and would keep its old ones.

@@ -14,6 +14,7 @@ from starlane.operators.star import (
     customer_dimension,
     sold_orders,
 )
+from starlane.plans.narrowing import narrow_to_keys, split_by_keys
 from starlane.plans.ordered import OrderedGroups, following, previous, sum_before
 from starlane.plans.picks import greatest_row
 from starlane.sources.frames import stack
@@ -52,9 +53,10 @@ def arrival_batches(updates: DataFrame, count: int = 3) -> list[DataFrame]:
 def customer_history(customers: DataFrame, updates: DataFrame) -> DataFrame:
     """Every distinct version of each account with the period in which it held.
 
-    The first export has no `valid_from` and the current version no `valid_to`.
+    The first export has no `valid_from` and the current version no `valid_to`. Accounts that
+    certainly have no update skip the ordering of versions.
     """
-    first = customer_dimension(customers)
+    first, untouched = map(customer_dimension, split_by_keys(customers, updates.select("customer_id")))
     later = customer_attributes(updates, *VERSION_ORDER)
     later = greatest_row(later, ["customer_id", "updated_at"], ["update_id"]).drop("update_id")
     versions = stack([first, later]).withColumnRenamed("updated_at", "valid_from")
@@ -66,32 +68,40 @@ def customer_history(customers: DataFrame, updates: DataFrame) -> DataFrame:
         .where(~values.eqNullSafe(F.col("before")))
         .with_columns(earlier=sum_before(F.lit(1)), valid_to=following(F.col("valid_from")))
     )
-    return history.rows.select(
+    numbered = history.rows.select(
         "customer_id",
         (F.col("earlier") + 1).cast("int").alias("version_no"),
         *first.columns[1:],
         "valid_from",
         "valid_to",
-        F.isnull("valid_to").alias("is_current"),
     )
+    all_versions = stack([numbered, untouched.withColumn("version_no", F.lit(1))])
+    return all_versions.withColumn("is_current", F.isnull("valid_to"))
 
 
-def order_statuses(updates: DataFrame) -> DataFrame:
-    """The newest status of each order in a feed, at rest or streaming, and its first delivery."""
-    newest = F.max(F.struct(*VERSION_ORDER, "order_status", "customer_id"))
+def order_statuses(updates: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Each order's newest status, number of updates and first delivery.
+
+    Adds distinct new `updates` to `earlier` rows of this same result.
+    """
     delivered_at = F.when(F.col("order_status").isin(*SOLD_STATUSES), F.col("updated_at"))
-    per_order = updates.dropDuplicates(["update_id"]).groupBy("order_id")
-    return per_order.agg(
-        *[newest[name].alias(name) for name in ("order_status", "customer_id", "updated_at")],
-        F.count("*").alias("update_count"),
-        F.min(delivered_at).alias("first_delivered_at"),
+    singles = updates.withColumns({"update_count": F.lit(1), "first_delivered_at": delivered_at})
+    of_newest = (*VERSION_ORDER, "order_status", "customer_id")
+    return stack([singles, earlier]).groupBy("order_id").agg(
+        *[F.max(F.struct(*of_newest))[name].alias(name) for name in of_newest],
+        F.sum("update_count").alias("update_count"),
+        F.min("first_delivered_at").alias("first_delivered_at"),
     )
 
 
-def monthly_movements(orders: DataFrame, updates: DataFrame, order_items: DataFrame) -> DataFrame:
-    """The lines and the revenue that `updates` move into and out of each purchase month."""
-    current = latest_versions(updates, "order_id")
-    replaced = orders.join(updates.select("order_id").distinct(), "order_id", "semi")
+def monthly_movements(orders: DataFrame, current: DataFrame, order_items: DataFrame) -> DataFrame:
+    """The lines and the revenue that the `current` versions of some orders move between months.
+
+    All other orders and their lines are dropped before any shuffle.
+    """
+    changed = current.select("order_id")
+    replaced = narrow_to_keys(orders, changed).join(changed, "order_id", "semi")
+    totals = order_totals(narrow_to_keys(order_items, changed))
     month = month_label("purchased_at").alias("purchase_month")
     signed = stack(
         sold_orders(versions).select("order_id", month, F.lit(sign).alias("sign"))
@@ -100,7 +110,7 @@ def monthly_movements(orders: DataFrame, updates: DataFrame, order_items: DataFr
     # An order that stays sold in the same month cancels out.
     sign = F.col("sign")
     moves = signed.groupBy("order_id", "purchase_month").agg(F.sum(sign).alias("sign"))
-    moved = moves.where(sign != 0).join(order_totals(order_items), "order_id")
+    moved = moves.where(sign != 0).join(totals, "order_id")
     return moved.groupBy("purchase_month").agg(
         F.sum(F.when(sign > 0, F.col("item_count")).otherwise(0)).alias("items_added"),
         F.sum(F.when(sign < 0, F.col("item_count")).otherwise(0)).alias("items_removed"),

@@ -14,7 +14,8 @@ from pyspark.sql.types import StructType
 
 from starlane.functions import csv_text
 from starlane.functions.labels import first_that_applies
-from starlane.plans.joins import lookup_join
+from starlane.plans.joins import fits_broadcast, lookup_join
+from starlane.plans.scratch import Store, materialize
 from starlane.sources.schemas import AMOUNT, INT, LONG, SCHEMAS, TEXT, TIME, schema_of
 
 LOADED, BAD_SHAPE = "loaded", "bad_shape"
@@ -74,8 +75,12 @@ def _headers(records: DataFrame) -> DataFrame:
     return records.where(is_header()).select("file_name", "source_name", names.alias("names"))
 
 
-def _with_fields(records: DataFrame, layouts: DataFrame) -> DataFrame:
-    """The data records with their file's layout and their `fields`."""
+def _with_fields(records: DataFrame, layouts: DataFrame, store: Store = materialize) -> DataFrame:
+    """The data records with their file's layout and their `fields`.
+
+    The layouts of a large delivery are stored first, so that their own size decides on a broadcast.
+    """
+    layouts = layouts if fits_broadcast(layouts) else store(layouts)
     body = lookup_join(records.where(~is_header()), layouts, "file_name")
     return body.withColumn("fields", csv_text.split_fields(F.col("record_text")))
 
@@ -84,7 +89,7 @@ def _fits_header() -> Column:
     return F.coalesce(F.array_size("fields") == F.col("width"), F.lit(False))
 
 
-def parse_records(records: DataFrame, rules: FileRules) -> DataFrame:
+def parse_records(records: DataFrame, rules: FileRules, store: Store = materialize) -> DataFrame:
     """Type the data records of one source by header name and give each an `outcome`.
 
     A loaded record has its values and no raw text; a rejected one has its raw text and no values.
@@ -109,7 +114,7 @@ def parse_records(records: DataFrame, rules: FileRules) -> DataFrame:
             for name, outcome in rules.checked.items()
         ],
     ]
-    typed = _with_fields(records, layouts).withColumns(texts).withColumns(values)
+    typed = _with_fields(records, layouts, store).withColumns(texts).withColumns(values)
     loaded = is_loaded()
     return typed.withColumn("outcome", first_that_applies(faults, LOADED)).select(
         *RECORD_KEY.names,

@@ -173,7 +173,11 @@ def sales_fact(
 
     `order_paid_total` repeats on each line of an order; sum `payments_by_order` instead.
     """
-    paid_orders = with_payments(sold_orders(orders, statuses, lenient), payments)
+    return fact_lines(order_items, with_payments(sold_orders(orders, statuses, lenient), payments))
+
+
+def fact_lines(order_items: DataFrame, paid_orders: DataFrame) -> DataFrame:
+    """The fact rows of the lines of `paid_orders`: sold orders `with_payments`."""
     line_total = (F.col("unit_price") + F.col("freight")).cast(MONEY_TOTAL)
     sales = sale_lines(order_items, paid_orders).withColumn("line_total", line_total)
     return sales.select(*FACT_SCHEMA.names)

@@ -15,7 +15,7 @@ from starlane.operators.ingest import (
 )
 from starlane.plans.joins import lookup_join
 from starlane.plans.parallel import run_together
-from starlane.plans.scratch import staged
+from starlane.plans.scratch import workspace
 from starlane.sources.frames import stack
 from starlane.sources.keyed_table import KeyedTable
 from starlane.sources.parquet_files import append_batch, read_batches
@@ -35,7 +35,8 @@ class ItemFileLoader:
     """Appends sound lines to a table, quarantines the others and keeps a report on each file.
 
     A file may be spread over batches in any way. Headers are kept for its later records, and
-    records that come before their header wait in the quarantine until it arrives.
+    records that come before their header are in the quarantine until it arrives. They are also
+    kept in a small table of their own, so that no batch has to read the quarantine.
     """
 
     def __init__(self, spark: SparkSession, store_dir: str):
@@ -43,6 +44,7 @@ class ItemFileLoader:
         self.quarantine = KeyedTable(
             spark, f"{store_dir}/quarantine", QUARANTINE_SCHEMA, RECORD_KEY.names
         )
+        self._waiting = KeyedTable(spark, f"{store_dir}/waiting", QUARANTINE_SCHEMA, RECORD_KEY.names)
         self._files = KeyedTable(spark, f"{store_dir}/load_report", _FILE_SCHEMA, ["file_name"])
         self._lines_path = f"{store_dir}/order_items"
 
@@ -63,7 +65,7 @@ class ItemFileLoader:
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Load one batch on top of what was stored before it, skipping any part already done."""
         arrived = batch.where(is_header())
-        waiting = self.quarantine.read(as_of=batch_id - 1)
+        waiting = self._waiting.read(as_of=batch_id - 1)
         waiting = lookup_join(waiting, arrived.select("file_name"), "file_name", "semi")
         known = self._files.read(batch.select("file_name").distinct(), as_of=batch_id - 1)
         known_headers = known.where(F.isnotnull("header")).select(
@@ -73,11 +75,16 @@ class ItemFileLoader:
             F.col("header").alias("record_text"),
         )
 
-        with staged(parse_records(stack([batch, known_headers, waiting]), ITEM_FILES)) as parsed:
+        with workspace(self.spark) as store:
+            parsed = store(parse_records(stack([batch, known_headers, waiting]), ITEM_FILES, store))
+            rejected = parsed.where(~is_loaded())
             writes = [lambda: append_batch(_lines(parsed), self._lines_path, batch_id)]
             if sinks.is_due(self.quarantine, batch_id):
-                rejected = parsed.where(~is_loaded())
                 writes.append(lambda: self.quarantine.replace_keys(waiting, rejected, batch_id))
+            if sinks.is_due(self._waiting, batch_id):
+                headed = stack([arrived, known_headers]).select("file_name").distinct()
+                early = lookup_join(rejected, headed, "file_name", "anti")
+                writes.append(lambda: self._waiting.replace_keys(waiting, early, batch_id))
             if sinks.is_due(self._files, batch_id):
                 files = _file_totals(known, arrived, waiting, parsed)
                 writes.append(lambda: self._files.upsert(files, version=batch_id))

@@ -1,8 +1,7 @@
 """Live views of single orders.
 
 Neither job has a watermark: any order may change again, however long after, and no row may be
-dropped. Their state grows with the orders, so run them on the RocksDB state store, as
-`starlane.session.get_session` does, and choose `state_partitions` for the size that it will reach.
+dropped. What they remember therefore grows with the orders.
 """
 
 from dataclasses import dataclass
@@ -13,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starlane.operators.changes import order_statuses
 from starlane.operators.reconciliation import order_balances
+from starlane.plans.scratch import workspace
 from starlane.sources.keyed_table import KeyedTable
 from starlane.sources.schemas import LONG, TEXT, TIME, TOTAL, schema_of
 from starlane.streaming import sinks
@@ -24,6 +24,7 @@ STATUS_SCHEMA = schema_of(
     updated_at=TIME,
     update_count=LONG,
     first_delivered_at=TIME,
+    update_id=LONG,
 )
 BALANCE_SCHEMA = schema_of(
     order_id=TEXT,
@@ -37,30 +38,57 @@ BALANCE_SCHEMA = schema_of(
 
 @dataclass(frozen=True)
 class OrderStatusTracker:
-    """Keeps every order's newest status, from a feed with repeated and late records."""
+    """Keeps every order's newest status, from a feed with repeated and late records.
+
+    The stream itself has no state. One table holds the statuses and another each update id, once.
+    """
 
     spark: SparkSession
     store_dir: str
-    state_partitions: int | None = None
 
     @property
     def table(self) -> KeyedTable:
-        """The stored statuses."""
+        """The stored statuses, each with the id of the update that set it."""
         return KeyedTable(self.spark, f"{self.store_dir}/order_status", STATUS_SCHEMA, ["order_id"])
 
+    @property
+    def seen(self) -> KeyedTable:
+        """The ids of the updates that the statuses include."""
+        path = f"{self.store_dir}/seen_updates"
+        return KeyedTable(self.spark, path, schema_of(update_id=LONG), ["update_id"])
+
+    def read(self) -> DataFrame:
+        """The stored statuses."""
+        return self.table.read().drop("update_id")
+
     def start(self, updates: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume on a stream of order updates."""
-        # Streaming deduplication has no map-side step. A first pass per input task keeps a flood
-        # of copies of one update from reaching a single task.
-        salted = updates.withColumn("salt", F.spark_partition_id())
-        statuses = order_statuses(salted.dropDuplicates(["update_id", "salt"]))
-        write_batch = sinks.upsert_into(self.table)
-        return sinks.start(statuses, write_batch, self.store_dir, every, self.state_partitions)
+        needed = updates.select("update_id", "order_id", "order_status", "customer_id", "updated_at")
+        return sinks.start(needed, self.write_batch, self.store_dir, every)
+
+    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        """Apply the unseen updates of a batch, and note their ids last.
+
+        A flood of copies of one update shrinks to a row per task before it is shuffled.
+        """
+        if not sinks.is_due(self.seen, batch_id):
+            return
+        with workspace(self.spark) as store:
+            arrived = batch.distinct()
+            new = store(arrived.join(self.seen.read(keys=arrived), "update_id", "anti"))
+            if sinks.is_due(self.table, batch_id):
+                earlier = self.table.read(keys=new.select("order_id").distinct())
+                self.table.upsert(order_statuses(new, earlier), version=batch_id)
+            self.seen.upsert(new, version=batch_id)
 
 
 @dataclass(frozen=True)
 class PaymentMatcher:
-    """Keeps the list of orders whose payments differ from their price plus freight."""
+    """Keeps the list of orders whose payments differ from their price plus freight.
+
+    Run it on the RocksDB state store, as `starlane.session.get_session` does, and choose
+    `state_partitions` for the size that the state will reach.
+    """
 
     spark: SparkSession
     store_dir: str

@@ -1,9 +1,9 @@
 """Live sales: the fact, the daily trend, the category ranking and the customers' segments.
 
 Each micro-batch is joined as a plain DataFrame. A stream-static join would shuffle the whole table
-at rest for every batch and send a huge order to one task; here that table is narrowed to the
-batch's orders first, and hot keys are spread. The stored totals are the only state, so there is no
-watermark and a row counts however late it is.
+at rest for every batch and send a huge order to one task; here that table is prepared once per
+start, a batch shuffles only itself, and hot keys stay where they are. The stored totals are the
+only state, so there is no watermark and a row counts however late it is.
 """
 
 from dataclasses import dataclass
@@ -19,12 +19,12 @@ from starlane.operators.measures import (
     MEASURES,
     category_sales,
     order_sales,
+    order_totals,
     roll_up,
     with_average,
 )
 from starlane.operators.sales import rank_categories
-from starlane.operators.star import FACT_SCHEMA, sale_lines, sales_fact, sold_orders
-from starlane.plans.narrowing import narrow_to_batch
+from starlane.operators.star import FACT_SCHEMA, fact_lines, sale_lines, sold_orders, with_payments
 from starlane.plans.scratch import staged
 from starlane.segmentation.model import SegmentModel
 from starlane.sources.frames import stack
@@ -32,6 +32,7 @@ from starlane.sources.keyed_table import KeyedTable
 from starlane.sources.parquet_files import append_batch, read_batches
 from starlane.sources.schemas import DATE, INT, LONG, TEXT, TOTAL, schema_of
 from starlane.streaming import sinks
+from starlane.streaming.lookups import Lookups
 
 
 @dataclass(frozen=True)
@@ -49,12 +50,13 @@ class FactLoader:
         self, lines: DataFrame, orders: DataFrame, payments: DataFrame, every: str | None = None
     ) -> StreamingQuery:
         """Start or resume on a stream of lines."""
+        lookups = Lookups(self.spark)
+        paid_orders = lookups.prepare(with_payments(sold_orders(orders), payments), "order_id")
 
         def write_batch(batch: DataFrame, batch_id: int) -> None:
-            at_rest = [narrow_to_batch(table, batch, "order_id") for table in (orders, payments)]
-            append_batch(sales_fact(batch, *at_rest), f"{self.store_dir}/fact_sales", batch_id)
+            append_batch(fact_lines(batch, paid_orders), f"{self.store_dir}/fact_sales", batch_id)
 
-        return sinks.start(lines, write_batch, self.store_dir, every)
+        return lookups.release_after(sinks.start(lines, write_batch, self.store_dir, every))
 
 
 @dataclass(frozen=True)
@@ -80,16 +82,19 @@ class DailySalesTracker:
         """Start or resume on a stream of orders. A batch writes only the days it touches."""
         table, day = self.table, date_of("purchased_at").alias("purchase_date")
         tallies = F.sum("order_count").alias("order_count"), F.bool_or("moved").alias("moved")
+        lookups = Lookups(self.spark)
+        totals = lookups.prepare(order_totals(order_items), "order_id")
 
         def write_batch(batch: DataFrame, batch_id: int) -> None:
             if sinks.is_due(table, batch_id):
-                added = order_sales(narrow_to_batch(order_items, batch, "order_id"), batch).select(
+                added = batch.join(totals, "order_id").select(
                     day, *MEASURES.names, F.lit(1).alias("order_count"), F.lit(True).alias("moved")
                 )
                 days = roll_up(stack([added, table.read()]), table.keys, *tallies)
                 table.upsert(days.where("moved"), version=batch_id)
 
-        return sinks.start(sold_orders(orders), write_batch, self.store_dir, every)
+        query = sinks.start(sold_orders(orders), write_batch, self.store_dir, every)
+        return lookups.release_after(query)
 
 
 @dataclass(frozen=True)
@@ -115,18 +120,18 @@ class CategoryRanking:
         self, lines: DataFrame, orders: DataFrame, dim_product: DataFrame, every: str | None = None
     ) -> StreamingQuery:
         """Start or resume on a stream of lines."""
-        sold, table = sold_orders(orders).withColumn("year", F.year("purchased_at")), self.table
+        lookups, table, year = Lookups(self.spark), self.table, F.year("purchased_at").alias("year")
+        sold = lookups.prepare(sold_orders(orders).select("order_id", year), "order_id")
+        products = lookups.prepare(dim_product.select("product_id", "category"), "product_id")
 
         def write_batch(batch: DataFrame, batch_id: int) -> None:
             if sinks.is_due(table, batch_id):
-                products = narrow_to_batch(dim_product, batch, "product_id")
-                sales = sale_lines(batch, narrow_to_batch(sold, batch, "order_id"))
-                added = category_sales(sales, products, "year")
+                added = category_sales(sale_lines(batch, sold), products, "year")
                 totals = roll_up(stack([added, table.read()]), table.keys)
                 table.replace(rank_categories(totals, ["year"]), version=batch_id)
 
         needed = lines.select("order_id", "product_id", "price")
-        return sinks.start(needed, write_batch, self.store_dir, every)
+        return lookups.release_after(sinks.start(needed, write_batch, self.store_dir, every))
 
 
 @dataclass(frozen=True)
@@ -152,7 +157,8 @@ class SegmentScorer:
         self, lines: DataFrame, orders: DataFrame, model: SegmentModel, every: str | None = None
     ) -> StreamingQuery:
         """Start or resume on a stream of lines. A batch writes only the customers it touches."""
-        sold, table = sold_orders(orders), self.table
+        lookups, table = Lookups(self.spark), self.table
+        sold = lookups.prepare(sold_orders(orders).select("order_id", "customer_id"), "order_id")
         features = {
             "frequency": F.col("item_count"),
             "total_value": F.col("revenue"),
@@ -161,9 +167,9 @@ class SegmentScorer:
 
         def write_batch(batch: DataFrame, batch_id: int) -> None:
             if sinks.is_due(table, batch_id):
-                sales = order_sales(batch, narrow_to_batch(sold, batch, "order_id"))
-                with staged(roll_up(sales, table.keys)) as added:
+                with staged(roll_up(order_sales(batch, sold), table.keys)) as added:
                     totals = roll_up(stack([added, table.read(keys=added)]), table.keys)
                     table.upsert(model.assign(totals.withColumns(features)), version=batch_id)
 
-        return sinks.start(lines.select("order_id", "price"), write_batch, self.store_dir, every)
+        needed = lines.select("order_id", "price")
+        return lookups.release_after(sinks.start(needed, write_batch, self.store_dir, every))

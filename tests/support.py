@@ -16,6 +16,13 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from starlane.sources.keyed_table import KeyedTable
 from starlane.sources.schemas import SCHEMAS
 
+# Settings under which a plan is that of large tables, is final, and prints in full.
+NO_BROADCASTS = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.enabled": "false",
+    "spark.sql.maxMetadataStringLength": "2000",
+}
+
 
 def arrow_table(name, rows):
     """Rows of a source as dicts; absent columns are null, and amounts and times may be text."""
@@ -81,6 +88,18 @@ def plan_of(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def rows_shuffled(df):
+    """Run `df`, planned without adaptive execution, and count the rows that its shuffles write."""
+    execution = df._jdf.queryExecution()
+    execution.toRdd().count()
+    nodes, written = [execution.executedPlan()], 0
+    for node in nodes:
+        nodes += [node.children().apply(i) for i in range(node.children().size())]
+        if node.nodeName() == "Exchange":
+            written += node.metrics().apply("shuffleRecordsWritten").value()
+    return written
+
+
 @contextmanager
 def failing_commit(table_name, skip=0):
     """Expect the block to die at a commit to one keyed table, after `skip` commits to it."""

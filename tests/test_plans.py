@@ -1,19 +1,25 @@
 """Skew-safe plan shapes give plain results, spread the work, and keep the scans narrow."""
 
 import re
+import tempfile
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from starlane.jobs.monthly_store import month_fact
+from starlane.operators.changes import monthly_movements
+from starlane.operators.ingest import ORDER_FILES, parse_records
+from starlane.operators.star import sales_fact
 from starlane.plans import joins, narrowing, ordered, scratch
 from starlane.plans.joins import key_join, lookup_join
 from starlane.plans.parallel import run_together
 from starlane.queries import catalogue, customers, sales, star
+from starlane.queries.shop import Shop
 from starlane.session import using_settings
 from starlane.sources import files
-from tests.support import assert_same_rows, plan_of, rows_of
+from tests.support import NO_BROADCASTS, assert_same_rows, plan_of, rows_of, rows_shuffled
 
 
 @pytest.fixture
@@ -46,6 +52,43 @@ def test_identical_rows_of_a_hot_key_are_spread(spark, lookup, as_at_scale):
     assert joined.toPandas().task.value_counts().max() < 2000
 
 
+def test_a_hot_order_skips_the_shuffle_and_costs_no_exchange_or_pushdown(spark, tiny_shop, tmp_path):
+    shop = Shop(spark, tiny_shop)
+    copies = F.explode(F.sequence(F.lit(1), F.when(F.col("order_id") == "o2", 50_000).otherwise(1)))
+    shop["order_items"].withColumn("copy", copies).coalesce(1).write.parquet(f"{tmp_path}/lines")
+    lines = spark.read.parquet(f"{tmp_path}/lines")
+    with using_settings(spark, NO_BROADCASTS):
+        fact = sales_fact(lines, shop["shop_orders"], shop["order_payments"]).where("freight > 0")
+        plain_branch = plan_of(fact).partition("BroadcastHashJoin")[0]
+        assert plain_branch.count("Exchange") == 3
+        assert plan_of(fact).count("GreaterThan(freight_value,0.00)") == 2
+        assert rows_shuffled(fact) < 20
+        assert fact.count() == 50_003
+
+
+def test_a_month_is_built_from_its_own_rows_alone(spark, sample_shop):
+    shop = Shop(spark, sample_shop)
+    with using_settings(spark, NO_BROADCASTS):
+        fact = month_fact("2024-02", shop["order_items"], shop["shop_orders"], shop["order_payments"])
+        assert "GreaterThanOrEqual(order_purchase_timestamp,2024-02-01" in plan_of(fact)
+        assert "LessThan(order_purchase_timestamp,2024-03-01" in plan_of(fact)
+        assert rows_shuffled(fact) < 0.1 * shop["order_items"].count()
+
+
+def test_a_restatement_shuffles_only_the_changed_orders(spark, sample_shop):
+    shop = Shop(spark, sample_shop)
+    changed = scratch.materialize(shop["shop_orders"].limit(3))
+    with using_settings(spark, NO_BROADCASTS):
+        assert rows_shuffled(monthly_movements(shop["shop_orders"], changed, shop["order_items"])) < 40
+
+
+def test_raw_records_of_a_large_delivery_are_not_shuffled(spark, sample_shop):
+    records = Shop(spark, sample_shop)["csv_records"]
+    with using_settings(spark, NO_BROADCASTS | {"spark.sql.autoBroadcastJoinThreshold": "20k"}):
+        assert not joins.fits_broadcast(records)
+        assert rows_shuffled(parse_records(records, ORDER_FILES)) == 0
+
+
 def test_only_a_lookup_of_known_small_size_is_broadcast(spark, lookup):
     assert joins.fits_broadcast(lookup.join(lookup.select("key"), "key"))
     assert not joins.fits_broadcast(spark.range(10**9))
@@ -124,9 +167,11 @@ def test_partitioning_by_order_is_reused(spark, sample_shop, query):
 
 
 def test_intermediate_results_lie_in_the_shared_folder(spark):
+    before = spark.sparkContext.getCheckpointDir()
     stored = scratch.materialize(spark.range(5))
-    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    shared = spark.conf.get("spark.checkpoint.dir", None) or before or tempfile.gettempdir()
     assert all(shared.removeprefix("file:") in path for path in stored.inputFiles())
+    assert spark.sparkContext.getCheckpointDir() == before
 
 
 def test_a_cluster_must_name_its_shared_folder():

@@ -8,21 +8,24 @@ from unittest.mock import patch
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from starlane.functions.money import decimals_as_doubles
 from starlane.operators.ingest import ITEM_FILES, QUARANTINE_SCHEMA, is_loaded, parse_records
-from starlane.plans.narrowing import narrow_to_batch
+from starlane.operators.star import fact_lines, sold_orders, with_payments
 from starlane.queries import streams
 from starlane.queries.shop import Shop
 from starlane.segmentation.model import FROZEN_MODEL
+from starlane.session import using_settings
 from starlane.sources.keyed_table import KeyedTable
 from starlane.sources.parquet_files import append_batch
 from starlane.streaming import sinks
 from starlane.streaming.feeds import read_landing, replay
 from starlane.streaming.item_files import ItemFileLoader
+from starlane.streaming.lookups import Lookups
 from starlane.streaming.orders import OrderStatusTracker, PaymentMatcher
 from starlane.streaming.sales import CategoryRanking, DailySalesTracker, FactLoader, SegmentScorer
-from tests.support import assert_same_rows, failing_commit, run_sql
+from tests.support import NO_BROADCASTS, assert_same_rows, failing_commit, rows_shuffled, run_sql
 
 
 class Case(NamedTuple):
@@ -34,7 +37,12 @@ class Case(NamedTuple):
 
 
 CASES = [
-    Case(OrderStatusTracker, ["order_updates"], streams.STREAM_ORDER_STATUS_SQL),
+    Case(
+        OrderStatusTracker,
+        ["order_updates"],
+        streams.STREAM_ORDER_STATUS_SQL,
+        result=OrderStatusTracker.read,
+    ),
     Case(PaymentMatcher, ["order_items", "order_payments"], streams.STREAM_PAYMENT_MATCH_SQL),
     Case(
         DailySalesTracker,
@@ -113,14 +121,16 @@ def test_a_repeated_batch_counts_once(spark, odd_shop, tmp_path, case):
     assert_same_rows(decimals_as_doubles(run(2)), run_sql(odd_shop, case.expected))
 
 
-@pytest.mark.parametrize("dies_at", ["quarantine", "load_report"])
+@pytest.mark.parametrize("dies_at", ["quarantine", "waiting", "load_report"])
 def test_file_load_completes_a_half_stored_batch(spark, odd_shop, tmp_path, dies_at):
     land(odd_shop, "csv_records", tmp_path, 0, 1, 2)
     records = read_landing(spark, f"{tmp_path}/csv_records", "csv_records", 1)
     loader = ItemFileLoader(spark, f"{tmp_path}/store")
     with failing_commit(dies_at, skip=1):
         loader.start(records).awaitTermination()
-    loader.start(records).awaitTermination()
+    with patch.object(KeyedTable, "read", autospec=True, side_effect=KeyedTable.read) as read:
+        loader.start(records).awaitTermination()
+    assert read.called and loader.quarantine not in [call.args[0] for call in read.call_args_list]
 
     parsed = parse_records(Shop(spark, odd_shop)["csv_records"], ITEM_FILES)
     assert_same_rows(loader.lines(), parsed.where(is_loaded()).to(ITEM_FILES.schema))
@@ -140,7 +150,7 @@ def test_a_stream_that_lost_its_checkpoint_fails_and_skips_nothing(spark, tmp_pa
 
 
 def test_a_running_job_is_current_after_each_delivery(spark, odd_shop, tmp_path):
-    tracker = OrderStatusTracker(spark, f"{tmp_path}/store", state_partitions=2)
+    tracker = OrderStatusTracker(spark, f"{tmp_path}/store")
     landing = tmp_path / "order_updates"
     landing.mkdir()
     query = tracker.start(read_landing(spark, str(landing), "order_updates"), "100 milliseconds")
@@ -152,6 +162,22 @@ def test_a_running_job_is_current_after_each_delivery(spark, odd_shop, tmp_path)
             assert {row.order_id for row in tracker.table.read().collect()} == landed
     finally:
         query.stop()
+
+
+def test_each_update_id_is_held_once_also_after_a_stop_between_commits(spark, odd_shop, tmp_path):
+    tracker, updates = OrderStatusTracker(spark, str(tmp_path)), replay(spark, odd_shop, "order_updates")
+    with failing_commit("seen_updates", skip=1):
+        tracker.start(updates).awaitTermination()
+    (query := tracker.start(updates)).awaitTermination()
+    assert not query.lastProgress.stateOperators
+    ids = Shop(spark, odd_shop)["order_updates"].select("update_id").distinct()
+    assert_same_rows(tracker.seen.read(), ids)
+    assert_same_rows(tracker.read(), run_sql(odd_shop, streams.STREAM_ORDER_STATUS_SQL))
+
+
+def test_a_stateful_job_chooses_its_own_partitions(spark, tiny_shop, tmp_path):
+    feeds = [replay(spark, tiny_shop, name, 2) for name in ("order_items", "order_payments")]
+    (query := PaymentMatcher(spark, str(tmp_path), state_partitions=2).start(*feeds)).awaitTermination()
     assert {state.numShufflePartitions for state in query.lastProgress.stateOperators} == {2}
     assert spark.conf.get("spark.sql.shuffle.partitions") == "4"
 
@@ -167,12 +193,19 @@ def test_a_replay_brings_every_row_in_three_batches(spark, odd_shop, tmp_path, f
     assert (len(sizes), sum(sizes)) == (3, lines.count())
 
 
-def test_a_small_batch_narrows_the_table_at_rest(spark, odd_shop, tmp_path, as_at_scale):
-    orders, kept = Shop(spark, odd_shop)["shop_orders"], []
+def test_payments_are_read_once_over_three_batches(spark, odd_shop, tmp_path):
+    shop, reads = Shop(spark, odd_shop), spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda value: reads.add(1) or value, "int")("payment_installments")
+    payments = shop["order_payments"].withColumn("payment_installments", counted)
+    lines = replay(spark, odd_shop, "order_items")
+    query = FactLoader(spark, str(tmp_path)).start(lines, shop["shop_orders"], payments)
+    query.awaitTermination()
+    assert (query.lastProgress.batchId, reads.value) == (2, shop["order_payments"].count())
 
-    def write_batch(batch, _):
-        kept.append(narrow_to_batch(orders, batch, "order_id").count())
 
-    lines = replay(spark, odd_shop, "order_items")
-    sinks.start(lines, write_batch, str(tmp_path), None).awaitTermination()
-    assert 0 < max(kept) < orders.count()
+def test_a_batch_shuffles_only_itself(spark, odd_shop):
+    shop, lookups = Shop(spark, odd_shop), Lookups(spark)
+    batch = shop["order_items"].where("order_item_no = 1")
+    with using_settings(spark, NO_BROADCASTS):
+        paid = with_payments(sold_orders(shop["shop_orders"]), shop["order_payments"])
+        assert 0 < rows_shuffled(fact_lines(batch, lookups.prepare(paid, "order_id"))) <= batch.count()
