@@ -5,7 +5,7 @@ import json
 import logging
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from starlane.jobs import mining
 from starlane.jobs.dashboard import export_wide_sales, publish_sales_feed, publish_segment_feed
@@ -16,6 +16,7 @@ from starlane.jobs.screening import load_files
 from starlane.jobs.source_audit import audit_sources
 from starlane.jobs.star_build import build_stored_star, star_summary
 from starlane.operators.ingest import FILE_RULES
+from starlane.plans.scratch import materialize
 from starlane.queries.directory import all_reports
 from starlane.queries.shop import Shop
 from starlane.segmentation.model import FROZEN_MODEL, SegmentModel
@@ -28,8 +29,6 @@ from starlane.streaming.item_files import ItemFileLoader
 from starlane.streaming.orders import OrderStatusTracker, PaymentMatcher
 from starlane.streaming.sales import CategoryRanking, DailySalesTracker, FactLoader, SegmentScorer
 
-PRINTED_ROWS = 100
-
 MERGE_TARGETS = ("orders", "customers", "fact", "trend", "star")
 
 # Each streaming job, the sources that it streams and the sources that it reads at rest.
@@ -51,22 +50,37 @@ def _manifest(spark: SparkSession, args: Arguments) -> dict[str, str]:
     return DEFAULT_MANIFEST | named
 
 
+def _print(rows: DataFrame) -> None:
+    """Print every row, fetching one partition at a time."""
+    print(*rows.columns, sep="\t")
+    for row in rows.toLocalIterator():
+        print(*row, sep="\t")
+
+
+def _deliver(rows: DataFrame, args: Arguments, name: str) -> None:
+    if args.out_dir is None:
+        _print(rows)
+    else:
+        write = export_csv if args.format == "csv" else write_table
+        write(rows, args.out_dir, name)
+
+
 def audit(spark: SparkSession, args: Arguments) -> None:
-    """Report the sizes of the CSV sources, and the statuses and nulls of the orders."""
-    found = audit_sources(spark, args.source_dir, _manifest(spark, args))
-    found.orderBy("section", "item").show(PRINTED_ROWS, truncate=False)
+    """Report the sizes and unparsable values of the CSV sources, and the orders' statuses and nulls."""
+    found = audit_sources(spark, args.source_dir, _manifest(spark, args), check_types=True)
+    _deliver(materialize(found).orderBy("section", "item"), args, "audit")
 
 
 def build_star(spark: SparkSession, args: Arguments) -> None:
     """Build the star from the CSV sources and store it in place of the earlier one."""
     manifest = _manifest(spark, args)
     star = build_stored_star(spark, args.source_dir, args.model_dir, manifest, args.lenient)
-    star_summary(star.tables()).show(truncate=False)
+    _print(star_summary(star.tables()))
 
 
 def mine(spark: SparkSession, args: Arguments) -> None:
     """Export top categories, the monthly trend and customer segments from the stored star."""
-    mining.mine(spark, args.model_dir, args.extract_dir, args.segments, args.seed)
+    mining.mine(spark, args.model_dir, args.extract_dir, args.segments, args.seed, args.model)
 
 
 def refresh(spark: SparkSession, args: Arguments) -> None:
@@ -74,7 +88,7 @@ def refresh(spark: SparkSession, args: Arguments) -> None:
     job = Refresh(spark, args.source_dir, args.model_dir, args.extract_dir, args.run_dir)
     job.run(_manifest(spark, args), args.stop_after)
     if args.stop_after == PHASES[-1]:
-        job.row_counts().show(PRINTED_ROWS, truncate=False)
+        _print(job.row_counts())
 
 
 def ingest(spark: SparkSession, args: Arguments) -> None:
@@ -88,7 +102,7 @@ def dashboard(spark: SparkSession, args: Arguments) -> None:
     """Write the CSV feeds of the dashboard's sales and segment pages."""
     shop = Shop(spark, args.data_dir)
     publish_sales_feed(shop.order_categories, args.extract_dir)
-    publish_segment_feed(shop.profiles, args.extract_dir).show(truncate=False)
+    _print(publish_segment_feed(shop.profiles, args.extract_dir))
     if args.wide:
         dimensions = shop.dim_customer, shop.dim_product, shop.dim_seller
         export_wide_sales(shop["order_items"], shop.sold, *dimensions, args.extract_dir)
@@ -115,11 +129,11 @@ def merge(spark: SparkSession, args: Arguments) -> None:
             trend.publish(shop.order_sales)
             updates = delivery["order_updates"]
             months = trend.restate(shop["shop_orders"], updates, shop["order_items"])
-            months.orderBy("purchase_month").show(PRINTED_ROWS, truncate=False)
+            _deliver(months.orderBy("purchase_month"), args, "restatement")
         case "star":
             star = IncrementalStar(spark, shop.tables(), f"{args.store_dir}/star")
             star.initialize()
-            star.load(delivery["csv_records"]).show(truncate=False)
+            _deliver(star.load(delivery["csv_records"]), args, "load_summary")
 
 
 def stream(spark: SparkSession, args: Arguments) -> None:
@@ -136,13 +150,9 @@ def stream(spark: SparkSession, args: Arguments) -> None:
 
 
 def report(spark: SparkSession, args: Arguments) -> None:
-    """Run a named report on typed Parquet sources; print its first rows or store all of them."""
+    """Run a named report on typed Parquet sources; print or store its rows."""
     result = all_reports()[args.name](spark, args.data_dir)
-    if args.out_dir is None:
-        result.show(PRINTED_ROWS, truncate=False)
-    else:
-        write = export_csv if args.format == "csv" else write_table
-        write(result, args.out_dir, args.name)
+    _deliver(result if args.head is None else result.limit(args.head), args, args.name)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -158,6 +168,9 @@ def _parser() -> argparse.ArgumentParser:
             options.add_argument(f"--{folder}-dir", required=True)
         if "source" in folders:
             options.add_argument("--manifest", help="JSON file that maps sources to file names")
+        if run in (audit, merge, report):
+            options.add_argument("--out-dir", help="store the report here instead of printing it")
+            options.add_argument("--format", choices=("parquet", "csv"), default="parquet")
         return options
 
     command(audit, "source")
@@ -166,6 +179,7 @@ def _parser() -> argparse.ArgumentParser:
     options = command(mine, "model", "extract")
     options.add_argument("--segments", type=int, default=3)
     options.add_argument("--seed", type=int, default=42)
+    options.add_argument("--model", help="file to store the fitted segment model in")
     options = command(refresh, "source", "model", "extract", "run")
     options.add_argument("--stop-after", choices=PHASES, default=PHASES[-1])
     options = command(ingest, "data", "out")
@@ -174,17 +188,14 @@ def _parser() -> argparse.ArgumentParser:
     options = command(dashboard, "data", "extract")
     options.add_argument("--wide", action="store_true", help="also export every single sale")
     options = command(merge, "data", "delivery", "store")
-    options.add_argument(
-        "target", choices=MERGE_TARGETS, help="trend takes all changes since it was published"
-    )
+    options.add_argument("target", choices=MERGE_TARGETS)
     options = command(stream, "data", "landing", "store")
     options.add_argument("job", choices=STREAMS)
     options.add_argument("--every", help='keep running at an interval such as "1 minute"')
-    options.add_argument("--model", help="stored segment model to score with")
+    options.add_argument("--model", help="segment model to score with, as stored by mine")
     options = command(report, "data")
     options.add_argument("name", choices=all_reports(), metavar="name")
-    options.add_argument("--out-dir")
-    options.add_argument("--format", choices=("parquet", "csv"), default="parquet")
+    options.add_argument("--head", type=int, help="give only this many rows, as a preview")
     return parser
 
 

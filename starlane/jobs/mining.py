@@ -11,7 +11,7 @@ from starlane.operators.customers import PROFILE_FEATURES, customer_profiles
 from starlane.operators.measures import REPORTED_MEASURES
 from starlane.operators.sales import monthly_sales, top_categories
 from starlane.plans.parallel import run_together
-from starlane.plans.scratch import materialize
+from starlane.plans.scratch import staged
 from starlane.segmentation.fitting import fit_segments
 from starlane.segmentation.reports import segment_summary
 from starlane.segmentation.silhouette import silhouette
@@ -38,23 +38,34 @@ class SegmentationReport(NamedTuple):
 
 
 def mine(
-    spark: SparkSession, model_dir: str, extract_dir: str, k: int = 3, seed: int = 42
+    spark: SparkSession,
+    model_dir: str,
+    extract_dir: str,
+    k: int = 3,
+    seed: int = 42,
+    model_path: str | None = None,
 ) -> SegmentationReport:
-    """Write the top categories, the monthly trend and the customer segments as CSV extracts."""
+    """Write the top categories, the monthly trend and the customer segments as CSV extracts.
+
+    With a `model_path`, the fitted segment model is stored there for later scoring.
+    """
     star = read_star(spark, model_dir)
 
     def export(df: DataFrame, name: str, *order) -> None:
         export_csv(df.to(EXTRACT_SCHEMAS[name]), extract_dir, name, order)
 
     def segment_customers() -> SegmentationReport:
-        profiles = materialize(customer_profiles(star.fact_sales))
-        segmented = fit_segments(profiles, k=k, seed=seed).assign(profiles)
-        score, segments, _ = run_together(
-            spark,
-            lambda: silhouette(segmented).first().silhouette,
-            lambda: sorted(segment_summary(segmented).collect()),
-            lambda: export(segmented, "customer_segments"),
-        )
+        with staged(customer_profiles(star.fact_sales)) as profiles:
+            model = fit_segments(profiles, k=k, seed=seed)
+            segmented = model.assign(profiles)
+            score, segments, _ = run_together(
+                spark,
+                lambda: silhouette(segmented).first().silhouette,
+                lambda: sorted(segment_summary(segmented).collect()),
+                lambda: export(segmented, "customer_segments"),
+            )
+        if model_path is not None:
+            model.save(spark, model_path)
         return SegmentationReport(score, segments)
 
     categories = top_categories(star.fact_sales, star.dim_product)

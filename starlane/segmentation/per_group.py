@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from starlane.functions.geometry import nearest_centre, squared_distance
 from starlane.operators.customers import PROFILE_FEATURES
 from starlane.plans.joins import lookup_join
-from starlane.plans.scratch import materialize
+from starlane.plans.scratch import materialize, workspace
 from starlane.segmentation.scaling import deviation_of, mean_of, z_names, z_score
 
 # A group has settled once moving its centres would lower its cost by less than this share.
@@ -82,18 +82,19 @@ def fit_group_centres(
     segment, squared = nearest_centre([F.col(axis) for axis in axes], centre_columns(axes, k))
     tallies = [F.first(name).alias(name) for name in start] + _tallies(axes, k, seed)
     update = _update(axes, k, last_step=k + max_iterations)
-    for _ in range(k + max_iterations + 1):
-        assigned = lookup_join(points, centres, group, nulls_match=True)
-        assigned = assigned.withColumns({"segment": segment, "squared": squared})
-        stepped = assigned.groupBy(group).agg(*tallies)
-        for columns in update:
-            stepped = stepped.withColumns(columns)
-        progress = Observation()
-        stepped = stepped.observe(progress, F.count_if(F.col("action") != "stay").alias("busy"))
-        centres = materialize(stepped.select(group, *start))
-        if not progress.get["busy"]:
-            break
-    return centres.drop("step")
+    with workspace(points.sparkSession) as store:
+        for _ in range(k + max_iterations + 1):
+            assigned = lookup_join(points, centres, group, nulls_match=True)
+            assigned = assigned.withColumns({"segment": segment, "squared": squared})
+            stepped = assigned.groupBy(group).agg(*tallies)
+            for columns in update:
+                stepped = stepped.withColumns(columns)
+            progress = Observation()
+            stepped = stepped.observe(progress, F.count_if(F.col("action") != "stay").alias("busy"))
+            centres = store(stepped.select(group, *start))
+            if not progress.get["busy"]:
+                break
+        return materialize(centres.drop("step"))
 
 
 def _tallies(axes: Sequence[str], k: int, seed: int) -> list[Column]:

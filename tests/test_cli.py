@@ -5,6 +5,7 @@ import shutil
 
 from starlane import cli
 from starlane.jobs.merges import CurrentOrders
+from starlane.segmentation.model import SegmentModel
 from starlane.streaming.sales import SegmentScorer
 from tests.shops import table
 from tests.support import read_extract, rows_of, write_shop
@@ -14,13 +15,27 @@ def test_it_runs_the_phases(spark, source_dir, tmp_path, capsys):
     (tmp_path / "manifest.json").write_text(json.dumps({"shops": "sellers.csv"}))
     cli.main(["audit", "--source-dir", source_dir, "--manifest", f"{tmp_path}/manifest.json"])
     cli.main(["build-star", "--source-dir", source_dir, "--model-dir", f"{tmp_path}/model"])
-    cli.main(["mine", "--model-dir", f"{tmp_path}/model", "--extract-dir", str(tmp_path)])
+    where = ["--model-dir", f"{tmp_path}/model", "--extract-dir", str(tmp_path)]
+    cli.main(["mine", *where, "--model", f"{tmp_path}/segments.json"])
+    assert len(SegmentModel.load(spark, f"{tmp_path}/segments.json").centres) == 3
     printed = capsys.readouterr().out
     assert "shops" in printed
     assert "fact_sales" in printed
     assert len(read_extract(tmp_path / "top_categories")) == 10
 
 
+def test_a_long_audit_is_printed_and_stored_whole(spark, source_dir, tmp_path, capsys):
+    sources = shutil.copytree(source_dir, tmp_path / "sources")
+    statuses = {f"stray{number}" for number in range(200)}
+    (sources / "strays.csv").write_text("\n".join(["order_status", *statuses]))
+    (tmp_path / "manifest.json").write_text(json.dumps({"shop_orders": "strays.csv"}))
+    audit = ["audit", "--source-dir", str(sources), "--manifest", f"{tmp_path}/manifest.json"]
+    cli.main(audit)
+    assert statuses <= set(capsys.readouterr().out.split())
+    cli.main([*audit, "--out-dir", str(tmp_path), "--format", "csv"])
+    assert statuses <= {row["item"] for row in read_extract(tmp_path / "audit")}
+
+
 def test_it_lists_and_stores_reports(spark, tiny_shop, tmp_path, capsys):
     cli.main(["list"])
     assert "sales_kpis" in capsys.readouterr().out
