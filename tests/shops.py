@@ -58,6 +58,47 @@ TINY_TABLES = {
     ),
 }
 
+# A shop whose first customer moves between two purchases. The two areas are 334 km apart.
+MOVING_TABLES = {
+    "shop_orders": table(
+        "order_id customer_id order_status order_purchase_timestamp"
+        " order_estimated_delivery_date order_delivered_customer_date",
+        ("o1", "c1", "delivered", "2024-01-10", "2024-01-15", "2024-01-15 18:00:00"),
+        ("o2", "c1", "delivered", "2024-03-05", "2024-03-10", "2024-03-17 18:00:00"),
+        ("o3", "c2", "delivered", "2024-01-20", "2024-02-01", "2024-02-09 06:00:00"),
+        ("o4", "c3", "delivered", "2024-02-29", None, None),
+    ),
+    "order_items": table(
+        "order_id seller_id price freight_value",
+        ("o1", "s1", "100.00", "10.00"),
+        ("o2", "s1", "50.00", "5.00"),
+        ("o3", "s1", "20.00", "6.00"),
+        ("o4", "s1", "40.00", "2.00"),
+    ),
+    "shop_customers": table(
+        "customer_id customer_unique_id customer_state customer_zip_code_prefix",
+        ("c1", "u1", "AA", "10000"),
+        ("c2", "u2", "BB", "20000"),
+        ("c3", "u3", "BB", "99999"),
+    ),
+    "customer_updates": table(
+        "update_id customer_id customer_unique_id customer_state updated_at",
+        (1, "c1", "u1", "BB", "2024-02-01"),
+        (2, "c1", "u1", "BB", "2024-02-15"),
+        (4, "c4", "u4", "CC", "2024-03-01"),
+        (3, "c4", "u4", "AA", "2024-03-01"),
+    ),
+    "order_reviews": table(
+        "review_id order_id review_score", ("r1", "o1", 5), ("r2", "o2", 3), ("r3", "o3", 1)
+    ),
+    "sellers": table("seller_id seller_zip_code_prefix", ("s1", "10000")),
+    "geolocation": table(
+        "geolocation_zip_code_prefix geolocation_lat geolocation_lng",
+        ("10000", 0.0, 0.0),
+        ("20000", 0.0, 3.0),
+    ),
+}
+
 AWKWARD_TEXTS = [
     "plain",
     "Plain",

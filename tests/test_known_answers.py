@@ -1,5 +1,6 @@
 """Results on a shop small enough to work out by hand."""
 
+from collections import Counter
 from datetime import datetime
 from decimal import Decimal
 
@@ -11,7 +12,8 @@ from starlane.operators import audit, customers, fulfilment, sales, star, trends
 from starlane.queries.directory import all_reports
 from starlane.queries.shop import Shop
 from starlane.sources.schemas import STAR_SOURCES
-from tests.support import assert_same_rows, rows_of
+from tests.shops import MOVING_TABLES
+from tests.support import assert_same_rows, rows_of, write_shop
 
 ANSWERS = {
     "status_distribution": {("delivered", 4), ("canceled", 1), (None, 1)},
@@ -21,6 +23,12 @@ ANSWERS = {
         ("c2", "u1", "alpha", "AA", "01310"),
         ("c3", "u2", "são gama", "BB", "20000"),
     },
+    "dim_product": {
+        ("p1", "toys", 100, None, None, None),
+        ("p2", "sin_categoria", 2000, None, None, None),
+        ("p3", "sin_categoria", None, None, None, None),
+    },
+    "dim_seller": {("s1", "delta", "CC", "00420")},
     "dim_time": {
         (datetime(2017, 1, 1, 10), 2017, 1, 1, 1, 1, "Fin de semana"),
         (datetime(2017, 1, 2, 9, 30), 2017, 1, 2, 1, 2, "Día hábil"),
@@ -48,12 +56,55 @@ ANSWERS = {
     "sales_kpis": {(5, 75.01, 15.0, 4, 3, 18.75)},
 }
 
+MOVING_ANSWERS = {
+    "dim_customer_history": {
+        ("c1", 1, "u1", None, "AA", "10000", None, datetime(2024, 2, 1), False),
+        ("c1", 2, "u1", None, "BB", None, datetime(2024, 2, 1), None, True),
+        ("c2", 1, "u2", None, "BB", "20000", None, None, True),
+        ("c3", 1, "u3", None, "BB", "99999", None, None, True),
+        ("c4", 1, "u4", None, "CC", None, datetime(2024, 3, 1), None, True),
+    },
+    "rfm_scores": {
+        ("u1", 0, 2, 150.0, 4, 4, 4),
+        ("u2", 45, 1, 20.0, 1, 1, 1),
+        ("u3", 5, 1, 40.0, 2, 1, 2),
+    },
+    "cohort_retention": {
+        ("2024-01", 0, 2, 2, 1.0, 120.0),
+        ("2024-01", 2, 1, 2, 0.5, 50.0),
+        ("2024-02", 0, 1, 1, 1.0, 40.0),
+    },
+    "sales_by_state_at_purchase": {("AA", 2024, 1, 100.0, 100.0), ("BB", 2024, 3, 110.0, 36.67)},
+    "freight_by_distance": {(0, 2, 7.5, 0.1), (250, 1, 6.0, 0.3), (None, 1, 2.0, 0.05)},
+    "review_scores_by_delay": {
+        ("on_time", 1, 1, 0, 5.0),
+        ("within_a_week", 1, 1, 0, 3.0),
+        ("over_a_week", 1, 1, 1, 1.0),
+        ("unknown", 1, 0, 0, None),
+    },
+}
+
 
 @pytest.mark.parametrize("name", ANSWERS)
 def test_report(spark, tiny_shop, name):
-    found = rows_of(all_reports()[name](spark, tiny_shop))
-    assert len(found) == len(ANSWERS[name])
-    assert set(found) == ANSWERS[name]
+    assert Counter(rows_of(all_reports()[name](spark, tiny_shop))) == Counter(ANSWERS[name])
+
+
+@pytest.mark.parametrize("name", MOVING_ANSWERS)
+def test_report_on_customers_who_move_and_return(spark, tmp_path, name):
+    found = rows_of(all_reports()[name](spark, write_shop(tmp_path, **MOVING_TABLES)))
+    assert Counter(found) == Counter(MOVING_ANSWERS[name])
+
+
+def test_the_fact_keeps_repeated_lines_and_drops_unsold_and_orphan_ones(spark, tiny_shop):
+    moments = datetime(2017, 1, 1, 10), datetime(2017, 1, 2, 9, 30), datetime(2017, 3, 15, 8)
+    assert rows_of(all_reports()["fact_sales"](spark, tiny_shop)) == [
+        ("o1", "c1", "p1", "s1", moments[0], 10.0, 1.0, 22.0, 3, "delivered", 11.0),
+        ("o1", "c1", "p1", "s1", moments[0], 10.0, 1.0, 22.0, 3, "delivered", 11.0),
+        ("o2", "c2", "p2", "s1", moments[1], 20.01, 2.0, 22.01, 2, "delivered", 22.01),
+        ("o4", "c1", "p3", "s1", moments[2], 30.0, None, None, None, "delivered", None),
+        ("o5", "c3", "p9", "s1", None, 5.0, 0.5, None, None, "delivered", 5.5),
+    ]
 
 
 @pytest.mark.parametrize(
