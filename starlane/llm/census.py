@@ -42,7 +42,8 @@ def with_corpus_counts(
     """
     size = rows.agg(F.sum(F.length("text") + _BYTES_PER_ROW)).first()[0] or 0
     n_blocks = max(math.ceil(size / BLOCK_BYTES), rows.sparkSession.sparkContext.defaultParallelism)
-    blocks = rows.withColumn("block", F.pmod(F.xxhash64(*identity, F.spark_partition_id()), n_blocks))
+    lot = F.xxhash64(*identity, F.spark_partition_id())
+    blocks = rows.withColumn("block", F.pmod(lot, n_blocks))
     tallies = map_groups(
         blocks,
         ["block"],

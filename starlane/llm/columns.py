@@ -65,6 +65,7 @@ def attach(
     """Add the last column of `found` as `name`, null for rows of which nothing was found.
 
     The other columns of `found` are unique together and are matched with `keys`, null with null.
+    The default join leaves a key with very many rows to be split by adaptive execution.
     """
     key_names = [spare_name(docs, f"key{number}") for number in range(len(keys))]
     keyed = docs.withColumns(dict(zip(key_names, keys, strict=True)))

@@ -28,7 +28,7 @@ def component_roots(links: DataFrame, store: Store) -> DataFrame:
 
 
 def _downward(edges: DataFrame) -> DataFrame:
-    ends = edges.select(F.greatest("high", "low").alias("high"), F.least("high", "low").alias("low"))
+    ends = edges.selectExpr("greatest(high, low) AS high", "least(high, low) AS low")
     return ends.where(F.col("high") != F.col("low")).distinct()
 
 

@@ -16,7 +16,7 @@ from starlane.llm.tasks import text_function
 from starlane.llm.words import ALPHANUMERIC, Words, split_words
 from starlane.plans.scratch import materialize, workspace
 
-_FINDINGS = f"struct<n_words: long, n_hit: long, spans: {SPANS}, items: array<string>, rest: binary>"
+_FINDINGS = f"struct<n_words long, n_hit long, spans {SPANS}, items array<string>, rest binary>"
 
 
 def decontaminate(
@@ -112,8 +112,9 @@ class ItemMatcher:
     def scan(self, texts: pa.Array, earlier_spans: pa.Array) -> pa.Array:
         """The findings of each text, with its earlier spans included."""
         words = split_words(texts, ALPHANUMERIC)
-        symbols = pc.index_in(words.vocabulary, self._vocabulary).fill_null(-1).to_numpy()
-        states, lengths = self._automaton.stream(symbols[words.codes], words.offsets, self._shortest)
+        known = pc.index_in(words.vocabulary, self._vocabulary).fill_null(-1).to_numpy()
+        symbols = known[words.codes]
+        states, lengths = self._automaton.stream(symbols, words.offsets, self._shortest)
         last = np.flatnonzero(lengths >= self._shortest)
         windows = self._longest(states[last], lengths[last])
         last, windows = last[windows > 0], windows[windows > 0]

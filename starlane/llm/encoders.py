@@ -1,6 +1,7 @@
 """One interface to the `tokenizers` and `sentencepiece` libraries: counts and boundaries."""
 
 import json
+import os
 import re
 from pathlib import Path
 from typing import NamedTuple
@@ -62,6 +63,8 @@ class JsonEncoder:
         return counts
 
     def _count_each(self, texts: list[str]) -> list[int]:
+        # A task has one core, but the library would start a thread for each of the machine's.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         return list(map(len, self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)))
 
 

@@ -16,7 +16,14 @@ from pyspark.sql import functions as F
 
 from starlane.llm import arrays
 from starlane.llm.census import with_corpus_counts
-from starlane.llm.columns import WHITE_SPACE, attach, spare_name, text_bytes, text_digest, whole_text
+from starlane.llm.columns import (
+    WHITE_SPACE,
+    attach,
+    spare_name,
+    text_bytes,
+    text_digest,
+    whole_text,
+)
 from starlane.llm.components import component_roots
 from starlane.llm.tasks import lean_workspace, text_portions
 from starlane.llm.voronoi import VoronoiJoin
@@ -65,7 +72,9 @@ def drop_near_duplicates(
     return key_join(firsts, outranked, key, "anti").drop(key, rank)
 
 
-def similar_pairs(docs: DataFrame, shingle_words: int = 5, min_similarity: float = 0.8) -> DataFrame:
+def similar_pairs(
+    docs: DataFrame, shingle_words: int = 5, min_similarity: float = 0.8
+) -> DataFrame:
     """Every link between two different texts, as `doc_id_a`, `doc_id_b` and `similarity`.
 
     A text goes by the least `doc_id` of its copies. The result grows with the square of a group
@@ -80,8 +89,8 @@ def similar_pairs(docs: DataFrame, shingle_words: int = 5, min_similarity: float
         for end in "ab":
             names = points.select(F.col("id").alias(end), F.col("doc_id").alias(f"doc_id_{end}"))
             pairs = lookup_join(pairs, names, end, sample_from=links)
-        ordered = F.array_sort(F.array("doc_id_a", "doc_id_b"))
-        named = pairs.select(ordered[0].alias("doc_id_a"), ordered[1].alias("doc_id_b"), "similarity")
+        ids = F.array_sort(F.array("doc_id_a", "doc_id_b"))
+        named = pairs.select(ids[0].alias("doc_id_a"), ids[1].alias("doc_id_b"), "similarity")
         return materialize(named)
 
 
@@ -112,7 +121,8 @@ def _first_of_component(points: DataFrame, similarity: Fraction, store: Store) -
     rooted = points.join(component_roots(links.select("a", "b"), store), "id", "left")
     members = store(rooted.select("digest", "doc_id", F.coalesce("root", "id").alias("root")))
     first = F.min(F.struct(F.isnull("doc_id"), "doc_id", "digest")).alias("first")
-    return lookup_join(members, members.groupBy("root").agg(first), "root").select("digest", "first")
+    firsts = members.groupBy("root").agg(first)
+    return lookup_join(members, firsts, "root").select("digest", "first")
 
 
 def _profiles(docs: DataFrame, shingle_words: int, similarity: Fraction) -> DataFrame:

@@ -38,7 +38,7 @@ class Vocabulary:
         left, right, merged = np.array(sorted(merges), np.int64).reshape(-1, 3).T
         self._pairs = np.append(left * self.size + right, self.size**2)
         self._merged = np.append(merged, _NO_MERGE).astype(np.int32)
-        # A token that is part of one with a lesser rank may call for that merge as soon as it forms.
+        # A token that is part of one with a lesser rank may call for that merge once it forms.
         self._interrupts = np.zeros(self.size, bool)
         self._interrupts[np.concatenate([left[merged < left], right[merged < right]])] = True
 
@@ -110,7 +110,11 @@ def encode_pieces(vocabulary: Vocabulary, pieces: pa.Array) -> pa.Array:
 
 
 def _encode_halves(
-    vocabulary: Vocabulary, data: np.ndarray, starts: np.ndarray, ends: np.ndarray, marks: np.ndarray
+    vocabulary: Vocabulary,
+    data: np.ndarray,
+    starts: np.ndarray,
+    ends: np.ndarray,
+    marks: np.ndarray,
 ) -> None:
     """One level of the trees of all ranges: merge the leaves, and split and join the others."""
     leaf = ends - starts <= LEAF_BYTES

@@ -182,7 +182,7 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def common_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each document loses when lines of 40 characters in five documents or more are dropped."""
+    """What each document loses with the lines of 40 characters that five documents share."""
     deduplicated = drop_common_lines(_documents(spark, data_dir), min_chars=40, min_docs=5)
     return deduplicated.select(
         "doc_id", "n_lines", "n_dropped", F.sha2("kept_text", 256).alias("kept_sha256")

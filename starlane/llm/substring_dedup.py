@@ -47,7 +47,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 100) -> DataFrame:
 
     Earlier means in a document with a smaller `doc_id`, or further left in the same one. Matches
     may overlap but never cross documents, and all are judged on the input. Adds `removed_spans`
-    (maximal ranges of UTF-8 bytes) and `kept_bytes`, which is binary as a cut may split a character.
+    (maximal ranges of UTF-8 bytes) and `kept_bytes`, binary because a cut may split a character.
 
     A null text is empty. A null `doc_id` comes after all others. Rows with the same `doc_id` and
     text are one document; different texts under one `doc_id` are ordered by their hashes.
@@ -85,7 +85,8 @@ def _pieces(docs: DataFrame, row_key: list[Column], window: int) -> DataFrame:
 
     def cut(text: Column) -> Column:
         starts = F.sequence(F.lit(1), F.length(text) - window + 1, F.lit(WINDOWS_PER_PIECE))
-        pieces = F.transform(starts, lambda at: F.substring(text, at, WINDOWS_PER_PIECE + window - 1))
+        size = WINDOWS_PER_PIECE + window - 1
+        pieces = F.transform(starts, lambda at: F.substring(text, at, size))
         return F.when(F.length(text) >= window, pieces)
 
     pieces = docs.select(*row_key, "text").select(
@@ -96,7 +97,8 @@ def _pieces(docs: DataFrame, row_key: list[Column], window: int) -> DataFrame:
 
 def _sort_in_buckets(stretches: DataFrame, window: int) -> DataFrame:
     n_buckets = 1 + stretches.count() // STRETCHES_PER_BUCKET
-    bucketed = stretches.drop("end", "n_stretches").withColumn("bucket", F.pmod("anchor", n_buckets))
+    bucket = F.pmod("anchor", n_buckets)
+    bucketed = stretches.drop("end", "n_stretches").withColumn("bucket", bucket)
     return map_groups(bucketed, ["bucket"], partial(_repeats_in_bucket, window=window), _SPAN_ROWS)
 
 
@@ -142,19 +144,21 @@ class _Stretches:
     """The stretches of a block of excerpts, with their anchors as `hashes`."""
 
     def __init__(self, rows: pa.Table, window: int, anchor: int):
-        self._excerpts = excerpts = _Excerpts(rows)
+        self._excerpts = _Excerpts(rows)
+        data, offsets = self._excerpts.data, self._excerpts.offsets
         found = [
-            _find_stretches(excerpts.data, excerpts.offsets[part.start : part.stop + 1], window, anchor)
-            for part in arrays.portions(np.diff(excerpts.offsets), WINDOWS_PER_PIECE // 2)
+            _find_stretches(data, offsets[part.start : part.stop + 1], window, anchor)
+            for part in arrays.portions(np.diff(offsets), WINDOWS_PER_PIECE // 2)
         ]
         self._at, self._lengths, self.hashes = map(np.concatenate, zip(*found, strict=True))
 
     def conclude(self, counts: np.ndarray) -> pa.Table:
         """The stretches that may repeat: as spans if the block proves it, else with their text."""
-        shared = np.flatnonzero(counts > 1)
-        copies = self._excerpts.have_earlier_twin(self._at[shared], self._lengths[shared])
-        settled = self._excerpts.span_columns(self._at[shared[copies]], self._lengths[shared[copies]])
-        unsettled = shared[~copies]
+        shared, copies = np.flatnonzero(counts > 1), np.zeros(len(counts), bool)
+        for some in np.array_split(shared, 1 + len(shared) // SUFFIXES_PER_SORT):
+            copies[some] = self._excerpts.have_earlier_twin(self._at[some], self._lengths[some])
+        settled = self._excerpts.span_columns(self._at[copies], self._lengths[copies])
+        unsettled = shared[~copies[shared]]
         at, lengths = self._at[unsettled], self._lengths[unsettled]
         content = self._excerpts.data.tobytes()
         texts = [content[i : i + n] for i, n in zip(at.tolist(), lengths.tolist(), strict=True)]

@@ -17,6 +17,8 @@ from starlane.plans.picks import top_rows
 # An example vouches for a term at most this often, so that one stuttering text proves nothing.
 USES_PER_EXAMPLE = 8
 
+_EXAMPLE_ORDER = ("hash", "label", "doc_id")
+
 
 class Terms(NamedTuple):
     """Each occurrence of a term in a batch: the text that `owns` it, and a code for its hash."""
@@ -79,7 +81,8 @@ def term_statistics(examples: DataFrame, terms_of: Callable[[pa.Array], Terms])
         entries = arrays.pack_struct(term=terms.hashes.view(np.int64)[codes], uses=counts)
         return arrays.pack_lists(entries, offsets)
 
-    counted = text_function(examples.sparkSession, count_terms, "array<struct<term: long, uses: long>>")
+    returns = "array<struct<term: long, uses: long>>"
+    counted = text_function(examples.sparkSession, count_terms, returns)
     uses = F.least("uses", F.lit(USES_PER_EXAMPLE))
     return (
         examples.select("label", F.inline(counted("text")))
@@ -119,8 +122,8 @@ class TfIdf:
 
         returns = "array<struct<term: int, weight: double>>"
         vector = text_function(examples.sparkSession, vectorise, returns)("text").alias("vector")
-        table = examples.select("doc_id", "label", F.xxhash64("text").alias("hash"), vector).toArrow()
-        table = table.sort_by([(name, "ascending") for name in ("hash", "label", "doc_id")])
+        fetched = examples.select("doc_id", "label", F.xxhash64("text").alias("hash"), vector)
+        table = fetched.toArrow().sort_by([(name, "ascending") for name in _EXAMPLE_ORDER])
         vectors = table["vector"].combine_chunks()
         columns, weights = (field.to_numpy() for field in vectors.flatten().flatten())
         rows = SparseRows(arrays.offsets_of(vectors.value_lengths().to_numpy()), columns, weights)

@@ -40,7 +40,7 @@ def count_tokens(
         raise ValueError("Chunks and overlaps need at least one character")
     spark = docs.sparkSession
     encoder = spark.sparkContext.broadcast(load_encoder(tokenizer_path))
-    count = text_function(spark, lambda texts: pa.array(encoder.value.count(_decode(texts))), "long")
+    count = text_function(spark, lambda raw: pa.array(encoder.value.count(_decode(raw))), "long")
 
     name, fits = spare_name(docs, "counts"), F.length(whole_text()) <= chunk_chars
     in_place = docs.where(fits).withColumn(name, _counts(count(text_bytes()), F.lit(1)))
@@ -95,7 +95,7 @@ def _encode(chunks: DataFrame, encoder: Broadcast, stride: int, overlap: int) ->
     """Each chunk's token count and its boundaries in both overlaps, by position in the overlap.
 
     A boundary maps to the tokens that a splice there discards: those before it in the `head`, and
-    those after it in the `tail`. Boundaries too close to the chunk's end to be trusted are left out.
+    those after it in the `tail`. Boundaries too near the chunk's end to be trusted are left out.
     """
 
     def describe(chunk: str) -> dict:

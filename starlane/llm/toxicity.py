@@ -57,7 +57,9 @@ class ToxicityModel:
         rows, cosines = self._index.nearest(self._tfidf.vectors(texts), self._neighbours)
         found = rows >= 0
         evidence = arrays.pack_struct(
-            doc_id=self._doc_ids[rows[found]], label=self._labels[rows[found]], cosine=cosines[found]
+            doc_id=self._doc_ids[rows[found]],
+            label=self._labels[rows[found]],
+            cosine=cosines[found],
         )
         return arrays.pack_struct(
             score=_sigmoid(self._slope * self._vote(rows, cosines) + self._intercept),
@@ -127,7 +129,8 @@ def _without_near_copies(examples: DataFrame) -> DataFrame:
 def _telling_terms(statistics: DataFrame) -> DataFrame:
     """The terms that pass a likelihood-ratio test corrected for their number, strongest first."""
     tested, toxic, uses = F.col("n_docs") > 1, F.col("positive"), F.col("uses")
-    n_tested, all_toxic, all_uses = statistics.agg(F.count_if(tested), F.sum(toxic), F.sum(uses)).first()
+    totals = statistics.agg(F.count_if(tested), F.sum(toxic), F.sum(uses))
+    n_tested, all_toxic, all_uses = totals.first()
     toxic_share = ((all_toxic or 0) + 1) / ((all_uses or 0) + 2)
 
     def surprise(count: Column, share: float) -> Column:

@@ -62,7 +62,7 @@ class VoronoiJoin:
         members = stack(measured).select(
             F.col("pivot").cast("string").alias("region"),
             "id",
-            F.greatest(F.least("size", F.lit(MAX_SET_WEIGHT)), F.lit(MIN_SET_WEIGHT)).alias("weight"),
+            F.expr(f"greatest(least(size, {MAX_SET_WEIGHT}), {MIN_SET_WEIGHT}) AS weight"),
             (F.col("close") & F.lit(self._spanning)).alias("tied"),
         )
         leaves = stack(self._divide(members, measured))
@@ -123,16 +123,17 @@ class VoronoiJoin:
             F.col("b.most"), F.col("a.least")
         )
         overlaps = claims.alias("a").join(claims.alias("b"), "element").where(smaller & sizes_fit)
-        neighbours = overlaps.select(F.col("a.pivot").alias("home"), "b.pivot", "b.radius").distinct()
+        neighbours = overlaps.selectExpr("a.pivot AS home", "b.pivot", "b.radius").distinct()
         visits = homes.select("id", F.col("pivot").alias("home")).join(neighbours, "home")
         measured = self._store(self._measure(self._store(visits.drop("home"))))
         return measured.where(F.col("distance") <= F.col("radius") + self._reach).drop("radius")
 
     def _divide(self, members: DataFrame, measured: list[DataFrame]) -> list[DataFrame]:
-        """Regions that fit a task and cover all undecided pairs. Adds its distances to `measured`."""
+        """Regions that fit a task and cover all open pairs. Adds its distances to `measured`."""
         undecided = (F.count("*") > 1) & ~F.every("tied")
-        sizes = members.groupBy("region").agg(F.sum("weight").alias("total"), undecided.alias("open"))
-        members = self._store(lookup_join(members, sizes.where("open").drop("open"), "region", "inner"))
+        total = F.sum("weight").alias("total")
+        sizes = members.groupBy("region").agg(total, undecided.alias("open")).where("open")
+        members = self._store(lookup_join(members, sizes.drop("open"), "region", "inner"))
         leaves = [members.where(F.col("total") <= LEAF_WEIGHT).select("region", "id")]
         large = members.where(F.col("total") > LEAF_WEIGHT)
         if large.isEmpty():
@@ -140,8 +141,9 @@ class VoronoiJoin:
 
         measured.append(self._store(self._measure(self._store(_with_pivots(large)))))
         cells = self._store(self._cells_with_windows(measured[-1]))
-        shares = cells.groupBy("region", "pivot").agg(F.sum(cells.weight / cells.total).alias("share"))
-        outcome = shares.groupBy("region").agg((F.sum(shares.share**2) <= USEFUL_SPLIT).alias("useful"))
+        share = F.sum(F.col("weight") / F.col("total")).alias("share")
+        useful = (F.sum(F.col("share") ** 2) <= USEFUL_SPLIT).alias("useful")
+        outcome = cells.groupBy("region", "pivot").agg(share).groupBy("region").agg(useful)
         cells = lookup_join(cells, outcome, "region", "inner")
         inner = cells.where("useful").select(
             F.concat_ws("/", "region", "pivot").alias("region"), "id", "weight", "tied"
@@ -157,16 +159,15 @@ class VoronoiJoin:
         """
         of_set = Window.partitionBy("region", "id")
         ties = F.max(F.col("close") & F.col("pivot_tied")).over(of_set)
-        ranked = distances.withColumns(
-            {"home": F.min(F.struct("distance", "pivot")).over(of_set), "tied": F.col("tied") | ties}
-        )
+        home = F.min(F.struct("distance", "pivot")).over(of_set)
+        ranked = distances.withColumns({"home": home, "tied": F.col("tied") | ties})
         borders = F.col("distance") - F.col("home.distance") <= 2 * self._reach
         cells = ranked.where(borders & (F.col("pivot") >= F.col("home.pivot")))
         at_home = (F.col("pivot") == F.col("home.pivot")).alias("at_home")
         return cells.select("region", "total", "pivot", "id", "weight", "tied", at_home)
 
     def _measure(self, pairs: DataFrame) -> DataFrame:
-        """Add the `size` of the set `id`, its `distance` from `pivot`, and whether that is `close`."""
+        """Add the `size` of the set `id`, its `distance` from `pivot` and whether it is `close`."""
         sets = pairs.join(self._points.select("id", "size", "elements"), "id")
         pivots = self._points.selectExpr("id AS pivot", "elements AS pivot_elements")
         both = lookup_join(sets, pivots, "pivot", "inner", sample_from=pairs)
@@ -232,7 +233,8 @@ def _intersection_sizes(elements: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     offsets, shared = arrays.offsets_of(holders), np.zeros((len(sizes), len(sizes)), np.int64)
     for part in arrays.portions(np.full(len(holders), len(sizes)), _MATRIX_CELLS):
         incidence = np.zeros((len(sizes), len(holders[part])), np.float32)
-        incidence[rows[offsets[part.start] : offsets[part.stop]], arrays.owners_of(holders[part])] = 1
+        entries = slice(offsets[part.start], offsets[part.stop])
+        incidence[rows[entries], arrays.owners_of(holders[part])] = 1
         shared += (incidence @ incidence.T).astype(np.int32)
     return shared
 

@@ -35,7 +35,8 @@ def frame(spark, rows, ddl="doc_id long, text string", partitions=3):
 def with_odd_rows(texts):
     """Numbered rows, then the odd texts, a repeated row, a reused id and two rows without an id."""
     rows = list(enumerate([*texts, *ODD_TEXTS], start=-2))
-    return [*rows, rows[0], (rows[1][0], "another text under a used id"), (None, texts[2]), (None, None)]
+    reused = (rows[1][0], "another text under a used id")
+    return [*rows, rows[0], reused, (None, texts[2]), (None, None)]
 
 
 def prose(seed, n_words):

@@ -48,7 +48,8 @@ def test_held_out_documents_of_both_classes_are_recognised(spark, sample_shop, q
     held_out = scored.where("held_out").toPandas()
     assert (held_out.predicted == held_out[label]).groupby(held_out[label]).mean().min() >= 0.85
     assert ((held_out.score - held_out[label]) ** 2).mean() < 0.03
-    assert training_labels(spark, sample_shop, label).where(F.col("doc_id").isin(*held_out.doc_id)).isEmpty()
+    learnt_from = training_labels(spark, sample_shop, label)
+    assert learnt_from.where(F.col("doc_id").isin(*held_out.doc_id)).isEmpty()
 
 
 @pytest.fixture(scope="module")
@@ -67,7 +68,8 @@ def test_scores_depend_on_the_text_alone_and_cover_odd_rows(spark, labelled, fit
     docs, reordered = frame(spark, rows), frame(spark, rows[::-1], partitions=1)
     scored = fit(docs, frame(spark, labels, LABELS)).score(docs).collect()
     scores = {row.text: row.score for row in scored}
-    assert len(scored) == len(rows) and all(0 <= row.score == scores[row.text] <= 1 for row in scored)
+    assert len(scored) == len(rows)
+    assert all(0 <= row.score == scores[row.text] <= 1 for row in scored)
     assert all((scores[text] > 0.5) == ("!" in text) for _, text in rows[100:121])
     assert scores[None] == scores[""]
     again = fit(reordered, frame(spark, labels[::-1], LABELS)).score(reordered.drop("doc_id"))

@@ -20,7 +20,8 @@ from tests.llm.corpus import frame, prose, same_rows
 # Names that the operators use for working columns.
 CLASHING = (
     "id key digest row index block anchor label line start entry pivot text_hash a.b "
-    "_record _KEY0 _key1 _counts _ids _findings _latest _block _words _entry _class _repeats _dropped"
+    "_record _KEY0 _key1 _counts _ids _findings _latest _block _words _entry _class _repeats "
+    "_dropped"
 ).split()
 
 

@@ -67,7 +67,8 @@ def test_hits_equal_a_search_for_each_window(items, texts, min_words, coverage):
 @pytest.mark.parametrize("shard_bytes", [150, 2**23])
 def test_odd_documents_and_items_with_one_automaton_or_several(spark, shard_bytes):
     long, other = prose(1, 30), prose(2, 12)
-    items = [(2, long), (10, long), (2, long), (3, "École İstanbul"), (4, None), (5, "?!"), (None, other)]
+    odd_items = [(2, long), (4, None), (5, "?!"), (None, other)]
+    items = [(2, long), (10, long), (3, "École İstanbul"), *odd_items]
     nine = " ".join(long.split()[:9])
     texts = [f"x {long.upper()} y", f"{nine}! {other}", f"{prose(3, 200_000)} {long}", nine]
     rows = with_odd_rows(texts)
@@ -77,7 +78,8 @@ def test_odd_documents_and_items_with_one_automaton_or_several(spark, shard_byte
 
 
 def test_hits_are_cut_out_and_mostly_leaked_texts_are_not_kept(spark):
-    docs = frame(spark, [(1, "Déjà vu, all: Two-Words; over again"), (2, "two words, mostly"), (3, None)])
+    texts = ["Déjà vu, all: Two-Words; over again", "two words, mostly", None]
+    docs = frame(spark, enumerate(texts, start=1))
     found = decontaminate(docs, frame(spark, [(7, "two words")], ITEMS))
     assert "Exchange" not in plan_of(found)
     expected = [(1, "Déjà vu, all: ; over again", True), (2, ", mostly", False), (3, "", True)]

@@ -70,11 +70,12 @@ def test_components_survive_splitting_tiling_and_hot_keys(spark, rows, tiny_task
 def test_no_link_is_lost_in_recursive_regions(spark, rows, tiny_tasks, monkeypatch):
     monkeypatch.setattr(voronoi, "USEFUL_SPLIT", 0.99)
     words = prose(6, 700).split()
-    fan = [f"{prose(7, 300)} {' '.join(words[arm * 70 :][: 68 + n])}" for arm in range(8) for n in range(3)]
+    arms = [words[arm * 70 :][: 68 + n] for arm in range(8) for n in range(3)]
+    fan = [" ".join([prose(7, 300), *arm]) for arm in arms]
     tails = [f"{' '.join(words)} {prose(200 + n, 400)}" for n in range(30)]
     rows = [*rows, *enumerate([*fan, *tails], start=1000)]
     links = all_links({text for _, text in rows}, 2, "0.9")
-    expected = [(*sorted(least_id(rows, {t}) for t in pair), float(share)) for *pair, share in links]
+    expected = [(*sorted(least_id(rows, {t}) for t in pair), float(s)) for *pair, s in links]
     regions, join_leaves = set(), voronoi.map_groups
 
     def note_regions(leaves, *args):
@@ -102,5 +103,6 @@ def test_a_long_path_contracts_in_few_turns(spark):
             return store(df)
 
         links = frame(spark, list(zip(path, path[1:], strict=False)), "a long, b long")
-        same_rows(component_roots(links, counting_store), [(n, min(path)) for n in sorted(path)[1:]])
+        least, *others = sorted(path)
+        same_rows(component_roots(links, counting_store), [(node, least) for node in others])
     assert len(stored) < 60

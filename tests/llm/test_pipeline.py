@@ -54,4 +54,5 @@ def test_a_stage_returns_the_columns_of_its_input(spark, folder, name, stage):
 
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_a_stage_takes_an_empty_table(spark, folder, name, stage):
-    assert stage(spark, read_table(spark, folder, "documents").where("doc_id < 0"), folder).isEmpty()
+    nothing = read_table(spark, folder, "documents").where("doc_id < 0")
+    assert stage(spark, nothing, folder).isEmpty()

@@ -17,7 +17,8 @@ from tests.support import assert_same_rows, plan_of
 
 @pytest.fixture(scope="module")
 def documents(spark, sample_shop):
-    return list(map(tuple, read_table(spark, sample_shop, "documents").select("doc_id", "text").collect()))
+    docs = read_table(spark, sample_shop, "documents")
+    return [(row.doc_id, row.text) for row in docs.collect()]
 
 
 def sha256(data):

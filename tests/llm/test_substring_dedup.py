@@ -70,10 +70,11 @@ def test_of_two_texts_under_one_id_exactly_one_keeps_their_passage(spark):
 
 @settings(deadline=None, max_examples=200, database=None)
 @given(
-    st.lists(st.sampled_from([b"\0", b"\xff", b"a", b"ab" * 9, b"\0" * 25]), max_size=25).map(b"".join),
+    st.lists(st.sampled_from([b"\0", b"\xff", b"a", b"ab" * 9, b"\0" * 25]), max_size=25),
     st.integers(1, 120),
 )
-def test_deep_shallow_sorting_gives_the_suffix_array(data, depth):
+def test_deep_shallow_sorting_gives_the_suffix_array(parts, depth):
+    data = b"".join(parts)
     starts = np.arange(len(data))
     lengths = np.minimum(len(data) - starts, depth)
     order, repeats = sort_suffixes(np.frombuffer(data, np.uint8), starts, lengths)

@@ -19,12 +19,13 @@ from starlane.llm.token_counts import count_tokens
 from tests.llm.corpus import ODD_TEXTS, frame, prose, same_rows, with_odd_rows
 
 RANKS = "byte_bpe_multi_50k.tiktoken"
-TRAPS = ["'", "'re", "ll", " ", "  ", "\n", "\xa0", "\x1c", "a", "é", "1", "!", "😀", "<|endoftext|>"]
+TRAPS = [*"' \n\xa0\x1caé1!😀", "'re", "ll", "  ", "<|endoftext|>"]
 
 
 def hard_texts():
     traps = ["".join(random.Random(seed).choices(TRAPS, k=600)) for seed in range(12)]
-    unbroken = [f"{prose(1, 50)} {run} {prose(2, 50)}" for run in ("a" * 3001, " " * 900, "ab1" * 99)]
+    runs = "a" * 3001, " " * 900, "ab1" * 99
+    unbroken = [f"{prose(1, 50)} {run} {prose(2, 50)}" for run in runs]
     return [*traps, *unbroken, prose(3, 5000), prose(4, 400).replace(" ", ""), "x" * 129, "y " * 64]
 
 

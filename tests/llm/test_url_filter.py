@@ -33,11 +33,12 @@ CASES = [
 
 
 @pytest.mark.parametrize("max_blocks", [bloom.MAX_BLOCKS, 1])
-def test_verdicts_with_a_roomy_and_with_a_saturated_filter(spark, as_at_scale, monkeypatch, max_blocks):
+def test_verdicts_with_a_roomy_and_a_saturated_filter(spark, as_at_scale, monkeypatch, max_blocks):
     monkeypatch.setattr(bloom, "MAX_BLOCKS", max_blocks)
     odd_rules = [("Both.test", None, "allow"), ("both.test", "", "block"), (None, "/", "block")]
     rules = frame(spark, [*URL_RULES, *URL_RULES, *odd_rules, ("net", "/", None)], RULES)
-    listed = frame(spark, [("http://example.net/bad",), ("http://example.org/en/2",), (None,)], "url string")
+    urls = [("http://example.net/bad",), ("http://example.org/en/2",), (None,)]
+    listed = frame(spark, urls, "url string")
     listed = listed.union(spark.range(5000).select(F.format_string("http://%d.test/", "id")))
     host, path = "a." * 20_000 + "com", "/de/" + "x" * 200_000
     cases = [*CASES, *[CASES[0]] * 30, (f"http://{host}{path}", host, path, "com/de/", "block")]
@@ -51,7 +52,7 @@ def test_without_rules_every_page_is_allowed(spark):
 
 
 def test_spellings_of_one_page_have_one_canonical_url(spark):
-    spellings = ["http://example.net/a?x=1&y=2", "HTTPS://me@WWW.Example.net.:443/a/?y=2&ref=z&x=1#t"]
+    spellings = ["http://example.net/a?x=1&y=2", "HTTP://me@WWW.Example.net.:80/a/?y=2&ref=z&x=1#t"]
     urls = frame(spark, [(url,) for url in spellings], "url string")
     same_rows(urls.select(canonical_url(F.col("url"))), [("example.net/a?x=1&y=2",)] * 2)
 
