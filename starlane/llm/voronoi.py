@@ -31,6 +31,10 @@ REGION_RADIUS = 0.5
 CANDIDATE_PIVOTS = 2
 PIVOTS_PER_SPLIT = 12
 
+# A crowd tries again with this many times the pivots, if that leaves it this many sets for each.
+MORE_PIVOTS = 8
+CROWD = 16
+
 # A task joins regions up to this weight. A set weighs its size, within these bounds.
 LEAF_WEIGHT = 2**19
 MIN_SET_WEIGHT, MAX_SET_WEIGHT = 2**8, 2**17
@@ -78,24 +82,21 @@ class VoronoiJoin:
         return stack([joined, to_pivots])
 
     def _assign_homes(self) -> DataFrame:
-        """Each set with its pivot.
+        """Each set with its pivot, which is the set itself if no other covers it.
 
-        The candidates of a set are the least ids that share an element of its prefix. A set with no
-        candidate within the radius is a pivot. The others go to their nearest pivot or, if none of
-        their candidates is one, to the nearest candidate.
+        While many uncovered sets still share an element of their prefixes, their regions would all
+        be neighbours. They then try again among themselves, with more pivots each time.
         """
-        postings = self._points.select("id", F.explode("prefix").alias("element"))
-        leaders = postings.groupBy("element").agg(F.min("id").alias("pivot"))
-        led = lookup_join(postings, leaders, "element", "inner").where("pivot != id")
-        candidates = top_rows(
-            led.select("id", "pivot").distinct(), ["id"], [F.col("pivot")], CANDIDATE_PIVOTS, "rank"
-        )
-        near = self._measure(self._store(candidates.drop("rank")))
-        near = self._store(near).where(F.col("distance") <= REGION_RADIUS)
-        covered = near.select(F.col("id").alias("pivot"), F.lit(True).alias("covered")).distinct()
-        choice = F.min(F.struct("covered", "distance", "pivot", "close")).alias("home")
-        chosen = lookup_join(near, covered, "pivot").groupBy("id").agg(choice)
-        return self._points.join(chosen, "id", "left").select(
+        covered, pending, lots = [], self._points.select("id", "prefix"), 1
+        while True:
+            near = self._near_candidates(pending, lots)
+            covered.append(_nearest_pivots(near))
+            settled = stack([near.select("id"), near.select(F.col("pivot").alias("id"))]).distinct()
+            lots *= MORE_PIVOTS
+            pending = self._store(_in_crowds(pending.join(settled, "id", "anti"), CROWD * lots))
+            if pending.isEmpty():
+                break
+        return self._points.join(stack(covered), "id", "left").select(
             "id",
             "size",
             F.coalesce("home.pivot", "id").alias("pivot"),
@@ -103,6 +104,17 @@ class VoronoiJoin:
             F.coalesce("home.close", F.lit(True)).alias("close"),
         )
 
+    def _near_candidates(self, sets: DataFrame, lots: int) -> DataFrame:
+        """Each element draws `lots` pivots; a set is measured against a few that its own drew."""
+        postings = _postings(sets)
+        drawn = postings.groupBy("element", F.pmod("id", lots)).agg(F.min("id").alias("pivot"))
+        leaders = drawn.groupBy("element").agg(F.collect_list("pivot").alias("pivots"))
+        led = lookup_join(postings, leaders, "element", "inner")
+        offers = led.selectExpr("id", "explode(pivots) AS pivot").where("pivot < id").distinct()
+        candidates = top_rows(offers, ["id"], [F.col("pivot")], CANDIDATE_PIVOTS * lots, "rank")
+        measured = self._store(self._measure(self._store(candidates.drop("rank"))))
+        return measured.where(F.col("distance") <= REGION_RADIUS)
+
     def _replicate_to_neighbours(self, homes: DataFrame) -> DataFrame:
         """Each set with every other pivot whose region may hold a set close to it.
 
@@ -184,6 +196,23 @@ class VoronoiJoin:
         return shared * self._similarity.denominator >= union * self._similarity.numerator
 
 
+def _postings(sets: DataFrame) -> DataFrame:
+    return sets.select("id", F.explode("prefix").alias("element"))
+
+
+def _in_crowds(sets: DataFrame, limit: int) -> DataFrame:
+    """The sets with a prefix element that more than `limit` of them have."""
+    crowded = _postings(sets).groupBy("element").count().where(F.col("count") > limit)
+    return sets.join(_postings(sets).join(crowded, "element").select("id").distinct(), "id")
+
+
+def _nearest_pivots(near: DataFrame) -> DataFrame:
+    """The `home` of each set: its nearest candidate, preferring those that no other covers."""
+    covered = near.selectExpr("id AS pivot", "true AS covered").distinct()
+    choice = F.min(F.struct("covered", "distance", "pivot", "close")).alias("home")
+    return lookup_join(near, covered, "pivot").groupBy("id").agg(choice)
+
+
 def _with_pivots(members: DataFrame) -> DataFrame:
     """Each member once for every pivot that is drawn from its region."""
     lot = F.pmod(F.xxhash64("region", "id"), PIVOTS_PER_SPLIT)

@@ -87,6 +87,25 @@ def test_no_link_is_lost_in_recursive_regions(spark, rows, tiny_tasks, monkeypat
     assert any("/" in name for name in regions) and any(":" in name for name in regions)
 
 
+def test_crowds_that_share_a_passage_get_few_pivots(spark, monkeypatch):
+    """Six distant groups of near copies whose rarest shared shingles are the same."""
+    opening, parts = prose(1, 30), [prose(10 + n, 60) for n in range(6)]
+    texts = [f"{n} {opening} {part}" for part in parts for n in range(40)]
+    texts += [f" {opening[-60:]} ".join([prose(100 + n, 150), *parts]) for n in range(250)]
+    pivots, replicate = set(), voronoi.VoronoiJoin._replicate_to_neighbours
+
+    def note_pivots(join, homes):
+        pivots.update(row.pivot for row in homes.collect())
+        return replicate(join, homes)
+
+    monkeypatch.setattr(voronoi.VoronoiJoin, "_replicate_to_neighbours", note_pivots)
+    monkeypatch.setattr(voronoi, "CROWD", 0.25)
+    rows = list(enumerate(texts))
+    expected = [(n, n - n % 40 if n < 240 else n) for n, _ in rows]
+    same_rows(near_duplicate_classes(frame(spark, rows)).select("doc_id", "component_id"), expected)
+    assert len(pivots) < 30
+
+
 def test_one_row_of_each_component_stays(spark):
     text, other = prose(1, 200), prose(2, 50)
     stay = [(3, edited(text, 1, 1)), (None, other), (8, ""), (9, ""), (10, None), (11, "alone")]
