@@ -6,10 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from starlane.functions.csv_text import is_whole_record
-from starlane.plans.joins import input_bytes
 from starlane.plans.parallel import for_each
 from starlane.sources import files
+from starlane.sources.csv_splitting import splittable_form
 from starlane.sources.schemas import SOURCE_SCHEMAS, SOURCES, TEXT, TIME
 
 # Source name to file or folder, relative to the source folder.
@@ -33,25 +32,17 @@ def read_csv(
     With a `schema`, columns get their types by name, in whatever order the header lists them;
     those it does not name are text. Without one, Spark infers the types in an extra pass.
     A malformed value fails the read unless `mode="PERMISSIVE"` makes it null. Many tasks share
-    a large file, once a distributed scan has shown that none of its fields holds a line break; pass
-    `multiLine` to skip that scan.
+    a large file, after a scan for line breaks inside its fields; pass `multiLine` to skip that.
     """
     options = {**_DIALECT, "enforceSchema": False, "mode": "FAILFAST", **options}
-    if "multiLine" not in options:
-        options["multiLine"] = not _splits_at_lines(spark, path)
+    header = spark.read.options(**{"multiLine": True, **options}).csv(path).columns
+    path, layout = (path, {}) if "multiLine" in options else splittable_form(spark, path)
+    reader = spark.read.options(**options | layout)
     if schema is None:
-        return spark.read.options(**options).csv(path, inferSchema=True)
-    header = spark.read.options(**options).csv(path).columns or schema.names
+        return reader.csv(path, inferSchema=True).toDF(*header)
+    header = header or schema.names
     fields = [schema[name] if name in schema.names else StructField(name, TEXT) for name in header]
-    return spark.read.options(**options).csv(path, schema=StructType(fields))
-
-
-def _splits_at_lines(spark: SparkSession, path: str) -> bool:
-    """Whether the input is larger than one split and each of its lines is a record."""
-    lines, settings = spark.read.text(path), spark._jconf
-    if input_bytes(lines) <= min(settings.filesMaxPartitionBytes(), settings.filesOpenCostInBytes()):
-        return False
-    return lines.agg(F.every(is_whole_record(F.col("value")))).first()[0]
+    return reader.csv(path, schema=StructType(fields))
 
 
 def load_sources(

@@ -145,16 +145,32 @@ def test_a_foreign_file_among_a_thousand_parts_is_noticed(spark, tmp_path, name)
         export_csv(spark.range(1), str(tmp_path), "out")
 
 
-@pytest.mark.parametrize("last", ['say "hi", twice', "line\nbreak", "bare\rreturn", '"\n1,x\n"'])
-def test_one_large_file_is_split_unless_that_would_cut_a_record(spark, tmp_path, last):
-    records = [*((str(number), f'a "b", {number}') for number in range(3000)), ("3000", last)]
-    with open(tmp_path / "large.csv", "w", newline="", encoding="utf-8-sig") as file:
-        csv.writer(file).writerows([("seller_id", "seller_city"), *records])
+def read_large(spark, path):
+    """The file read in small splits, after checking that one task would read the same."""
     with using_settings(spark, {"spark.sql.files.maxPartitionBytes": "8k"}):
-        sellers = read_csv(spark, f"{tmp_path}/large.csv", SCHEMAS["sellers"])
-        assert sellers.columns == ["seller_id", "seller_city"]
-        assert sorted(map(tuple, sellers.collect())) == sorted(records)
-        assert sellers.rdd.getNumPartitions() > 5 or len(last.splitlines()) > 1
+        sellers = read_csv(spark, str(path), SCHEMAS["sellers"])
+        whole = read_csv(spark, str(path), SCHEMAS["sellers"], multiLine=True)
+        assert (sellers.columns, rows_of(sellers)) == (whole.columns, rows_of(whole))
+        return rows_of(sellers), sellers.rdd.getNumPartitions()
+
+
+@pytest.mark.parametrize("ending", ["\n", "\r\n"])
+@pytest.mark.parametrize("signs", ['a ,"é', 'a ,"é\n\r'])
+def test_one_large_file_is_read_by_many_tasks(spark, tmp_path, as_at_scale, signs, ending):
+    draw = random.Random(1)
+    sizes = [*draw.choices(range(1, 9), k=3000), 30_000, 3]
+    records = [(str(n), "".join(draw.choices(signs, k=size))) for n, size in enumerate(sizes)]
+    with open(tmp_path / "large.csv", "w", newline="", encoding="utf-8-sig") as file:
+        csv.writer(file, lineterminator=ending).writerows([("seller_id", "seller_city"), *records])
+    found, tasks = read_large(spark, tmp_path / "large.csv")
+    assert dict(found) == {number: text.replace(ending, "\n") for number, text in records}
+    assert tasks > 5
+
+
+def test_a_large_file_with_a_stray_quote_is_still_read_right(spark, tmp_path):
+    lines = ["seller_id,seller_city", '0,5" disk', *(f'{n},"a\nb"' for n in range(1, 3000))]
+    (tmp_path / "large.csv").write_text("\n".join(lines))
+    assert len(read_large(spark, tmp_path / "large.csv")[0]) == 3000
 
 
 def test_the_audit_tells_unparsable_values_from_missing_ones(spark, tmp_path):
