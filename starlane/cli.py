@@ -66,7 +66,7 @@ def _deliver(rows: DataFrame, args: Arguments, name: str) -> None:
 
 
 def audit(spark: SparkSession, args: Arguments) -> None:
-    """Report the sizes and unparsable values of the CSV sources, and the orders' statuses and nulls."""
+    """Report the sources' sizes and unparsable values, and the statuses and nulls of the orders."""
     found = audit_sources(spark, args.source_dir, _manifest(spark, args), check_types=True)
     _deliver(materialize(found).orderBy("section", "item"), args, "audit")
 

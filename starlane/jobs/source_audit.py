@@ -11,7 +11,7 @@ from starlane.sources.frames import small_frame, stack
 from starlane.sources.schemas import SOURCE_SCHEMAS, TEXT, schema_of
 
 _AS_WRITTEN = {
-    source: schema_of(**dict.fromkeys(schema.names, TEXT)) for source, schema in SOURCE_SCHEMAS.items()
+    name: schema_of(**dict.fromkeys(schema.names, TEXT)) for name, schema in SOURCE_SCHEMAS.items()
 }
 
 

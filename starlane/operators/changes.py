@@ -56,7 +56,8 @@ def customer_history(customers: DataFrame, updates: DataFrame) -> DataFrame:
     The first export has no `valid_from` and the current version no `valid_to`. Accounts that
     certainly have no update skip the ordering of versions.
     """
-    first, untouched = map(customer_dimension, split_by_keys(customers, updates.select("customer_id")))
+    sides = split_by_keys(customers, updates.select("customer_id"))
+    first, untouched = map(customer_dimension, sides)
     later = customer_attributes(updates, *VERSION_ORDER)
     later = greatest_row(later, ["customer_id", "updated_at"], ["update_id"]).drop("update_id")
     versions = stack([first, later]).withColumnRenamed("updated_at", "valid_from")

@@ -2,7 +2,8 @@
 
 A table is a snapshot such as `000000000-snapshot`, which holds all rows, and later change sets such
 as `000000001-changes`, which hold only the rows of the keys that changed. A version counts once it
-is in the log, so a job that dies half-way leaves the table as it was. One writer at a time is assumed.
+is in the log, so a job that dies half-way leaves the table as it was. One writer at a time is
+assumed.
 """
 
 import math

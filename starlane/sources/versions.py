@@ -14,7 +14,7 @@ from starlane.sources import files
 
 
 class Version(NamedTuple):
-    """The `folders` from the newest back to the snapshot, and into how many `buckets` that is cut."""
+    """The `folders` from the newest back to the snapshot, and how many `buckets` that has."""
 
     number: int = -1
     folders: tuple[str, ...] = ()

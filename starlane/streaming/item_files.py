@@ -1,5 +1,7 @@
 """Continuous loading of raw order-line files."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -44,7 +46,7 @@ class ItemFileLoader:
         self.quarantine = KeyedTable(
             spark, f"{store_dir}/quarantine", QUARANTINE_SCHEMA, RECORD_KEY.names
         )
-        self._waiting = KeyedTable(spark, f"{store_dir}/waiting", QUARANTINE_SCHEMA, RECORD_KEY.names)
+        self._waiting = replace(self.quarantine, path=f"{store_dir}/waiting")
         self._files = KeyedTable(spark, f"{store_dir}/load_report", _FILE_SCHEMA, ["file_name"])
         self._lines_path = f"{store_dir}/order_items"
 

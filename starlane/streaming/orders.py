@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from starlane.operators.changes import order_statuses
+from starlane.operators.changes import VERSION_ORDER, order_statuses
 from starlane.operators.reconciliation import order_balances
 from starlane.plans.scratch import workspace
 from starlane.sources.keyed_table import KeyedTable
@@ -63,7 +63,7 @@ class OrderStatusTracker:
 
     def start(self, updates: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume on a stream of order updates."""
-        needed = updates.select("update_id", "order_id", "order_status", "customer_id", "updated_at")
+        needed = updates.select("order_id", "order_status", "customer_id", *VERSION_ORDER)
         return sinks.start(needed, self.write_batch, self.store_dir, every)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:

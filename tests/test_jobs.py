@@ -16,7 +16,14 @@ from starlane.operators.star import build_star, sales_fact
 from starlane.queries.refresh import FULL_REFRESH_JOB_SQL
 from starlane.queries.shop import Shop
 from starlane.session import using_settings
-from tests.support import assert_same_rows, data_files, read_extract, rows_of, run_sql
+from tests.support import (
+    NO_BROADCASTS,
+    assert_same_rows,
+    data_files,
+    read_extract,
+    rows_of,
+    run_sql,
+)
 
 
 def break_star(spark, data_dir, model_dir):
@@ -113,10 +120,11 @@ def test_segment_feed_names_every_member(spark, sample_shop, tmp_path):
 
 
 def test_a_large_star_build_parses_each_fact_source_once(spark, sample_shop, source_dir, tmp_path):
-    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.files.maxPartitionBytes": "256k"}
+    settings = NO_BROADCASTS | {"spark.sql.files.maxPartitionBytes": "256k"}
     watched = patch("starlane.jobs.star_build.build_star", side_effect=build_star)
     with using_settings(spark, settings), watched as build:
         star = build_stored_star(spark, source_dir, str(tmp_path))
-    assert all(path.endswith(".parquet") for path in build.call_args.args[0]["order_items"].inputFiles())
-    assert len(build.call_args.args[0]["order_items"].inputFiles()) > 3
+    parsed_lines = build.call_args.args[0]["order_items"].inputFiles()
+    assert all(path.endswith(".parquet") for path in parsed_lines)
+    assert len(parsed_lines) > 3
     assert_same_rows(star.fact_sales, build_star(Shop(spark, sample_shop).tables()).fact_sales)

@@ -92,7 +92,8 @@ def test_a_read_of_few_keys_skips_most_files(spark, table, rows, monkeypatch):
     monkeypatch.setattr(keyed_table, "BUCKET_BYTES", 100_000)
     table.replace(large_snapshot(spark).union(rows((None, -1))))
     table.upsert(rows(("new", -2)))
-    found = table.read(keys=large_snapshot(spark).where("value = 5").union(rows((None, 0), ("new", 0))))
+    wanted = large_snapshot(spark).where("value = 5").union(rows((None, 0), ("new", 0)))
+    found = table.read(keys=wanted)
     assert sorted(row.value for row in found.collect()) == [-2, -1, 5]
     assert sum("snapshot" in path for path in found.inputFiles()) <= 3
     assert len(table.read().inputFiles()) > 16

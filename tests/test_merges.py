@@ -113,20 +113,24 @@ def test_two_trend_deliveries_equal_one_that_holds_both(spark, odd_shop, tmp_pat
     report = trend.restate(shop["shop_orders"], early, shop["order_items"])
     expected = run_sql(odd_shop, changes.MONTHLY_SALES_RESTATEMENT_SQL)
     assert_same_rows(decimals_as_doubles(report), expected)
-    current = report.where("items_after > 0").select("purchase_month", "items_after", "revenue_after")
+    after = report.select("purchase_month", "items_after", "revenue_after")
+    current = after.where("items_after > 0")
     assert_same_rows(trend.table.read(), current)
 
 
-def test_a_redelivered_file_adds_new_records_once_and_rejects_changed_ones(spark, tiny_shop, tmp_path):
+def test_a_redelivery_adds_new_records_once_and_rejects_changed_ones(spark, tiny_shop, tmp_path):
     star = IncrementalStar(spark, Shop(spark, tiny_shop).tables(), str(tmp_path))
     star.initialize()
 
     def deliver(*lines):
-        records = [("items.csv", n, "order_items", t) for n, t in enumerate(["order_id,price", *lines])]
+        texts = ["order_id,price", *lines]
+        records = [("items.csv", number, "order_items", text) for number, text in enumerate(texts)]
         columns = "file_name record_no source_name record_text"
         star.load(source(spark, "csv_records", table(columns, *records)))
-        return sorted(row.unit_price for row in star.fact_sales.read().where("unit_price < 5").collect())
+        added = star.fact_sales.read().where("unit_price < 5")
+        return sorted(row.unit_price for row in added.collect())
 
     assert deliver("o1,1.00") == [1]
     assert deliver("o1,3.00", "o2,2.00") == deliver("o1,3.00", "o2,2.00") == [1, 2]
-    assert rows_of(star.quarantine()) == [("items.csv", 1, "order_items", "o1,3.00", "changed_record")]
+    changed = ("items.csv", 1, "order_items", "o1,3.00", "changed_record")
+    assert rows_of(star.quarantine()) == [changed]

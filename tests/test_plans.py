@@ -52,7 +52,7 @@ def test_identical_rows_of_a_hot_key_are_spread(spark, lookup, as_at_scale):
     assert joined.toPandas().task.value_counts().max() < 2000
 
 
-def test_a_hot_order_skips_the_shuffle_and_costs_no_exchange_or_pushdown(spark, tiny_shop, tmp_path):
+def test_a_hot_order_skips_the_shuffle_and_keeps_filters_pushed_down(spark, tiny_shop, tmp_path):
     shop = Shop(spark, tiny_shop)
     copies = F.explode(F.sequence(F.lit(1), F.when(F.col("order_id") == "o2", 50_000).otherwise(1)))
     shop["order_items"].withColumn("copy", copies).coalesce(1).write.parquet(f"{tmp_path}/lines")
@@ -69,7 +69,8 @@ def test_a_hot_order_skips_the_shuffle_and_costs_no_exchange_or_pushdown(spark,
 def test_a_month_is_built_from_its_own_rows_alone(spark, sample_shop):
     shop = Shop(spark, sample_shop)
     with using_settings(spark, NO_BROADCASTS):
-        fact = month_fact("2024-02", shop["order_items"], shop["shop_orders"], shop["order_payments"])
+        sources = shop["order_items"], shop["shop_orders"], shop["order_payments"]
+        fact = month_fact("2024-02", *sources)
         assert "GreaterThanOrEqual(order_purchase_timestamp,2024-02-01" in plan_of(fact)
         assert "LessThan(order_purchase_timestamp,2024-03-01" in plan_of(fact)
         assert rows_shuffled(fact) < 0.1 * shop["order_items"].count()
@@ -79,7 +80,8 @@ def test_a_restatement_shuffles_only_the_changed_orders(spark, sample_shop):
     shop = Shop(spark, sample_shop)
     changed = scratch.materialize(shop["shop_orders"].limit(3))
     with using_settings(spark, NO_BROADCASTS):
-        assert rows_shuffled(monthly_movements(shop["shop_orders"], changed, shop["order_items"])) < 40
+        movements = monthly_movements(shop["shop_orders"], changed, shop["order_items"])
+        assert rows_shuffled(movements) < 40
 
 
 def test_raw_records_of_a_large_delivery_are_not_shuffled(spark, sample_shop):

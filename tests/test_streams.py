@@ -165,7 +165,8 @@ def test_a_running_job_is_current_after_each_delivery(spark, odd_shop, tmp_path)
 
 
 def test_each_update_id_is_held_once_also_after_a_stop_between_commits(spark, odd_shop, tmp_path):
-    tracker, updates = OrderStatusTracker(spark, str(tmp_path)), replay(spark, odd_shop, "order_updates")
+    tracker = OrderStatusTracker(spark, str(tmp_path))
+    updates = replay(spark, odd_shop, "order_updates")
     with failing_commit("seen_updates", skip=1):
         tracker.start(updates).awaitTermination()
     (query := tracker.start(updates)).awaitTermination()
@@ -177,7 +178,8 @@ def test_each_update_id_is_held_once_also_after_a_stop_between_commits(spark, od
 
 def test_a_stateful_job_chooses_its_own_partitions(spark, tiny_shop, tmp_path):
     feeds = [replay(spark, tiny_shop, name, 2) for name in ("order_items", "order_payments")]
-    (query := PaymentMatcher(spark, str(tmp_path), state_partitions=2).start(*feeds)).awaitTermination()
+    query = PaymentMatcher(spark, str(tmp_path), state_partitions=2).start(*feeds)
+    query.awaitTermination()
     assert {state.numShufflePartitions for state in query.lastProgress.stateOperators} == {2}
     assert spark.conf.get("spark.sql.shuffle.partitions") == "4"
 
@@ -208,4 +210,5 @@ def test_a_batch_shuffles_only_itself(spark, odd_shop):
     batch = shop["order_items"].where("order_item_no = 1")
     with using_settings(spark, NO_BROADCASTS):
         paid = with_payments(sold_orders(shop["shop_orders"]), shop["order_payments"])
-        assert 0 < rows_shuffled(fact_lines(batch, lookups.prepare(paid, "order_id"))) <= batch.count()
+        fact = fact_lines(batch, lookups.prepare(paid, "order_id"))
+        assert 0 < rows_shuffled(fact) <= batch.count()
