@@ -4,4 +4,4 @@ Raw order exports are audited, modelled as a star schema, kept current from chan
 streams, and mined for rankings, trends and customer segments.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

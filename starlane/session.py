@@ -5,7 +5,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-# These jobs are many short actions with similar plans, and they ship no code to the executors.
+# These jobs are many short actions with similar plans, and they ship no classes to the executors.
 # So keep compiled plans longer, and skip per-session class loaders and Python call-site records.
 STARTUP_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
