@@ -1,6 +1,6 @@
 """Heuristic quality rules: a table of thresholds compiled into one projection."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -52,7 +52,7 @@ BASE_RULES = (
 RULES = (
     Rule("word_length", "word_chars", per="n_words", at_least=250, at_most=1500),
     Rule("symbols", "n_symbols", per="n_words", at_most=25),
-    Rule("few_letters", "n_letterless_words", per="n_words", at_most=30),
+    Rule("few_letters", "n_letterless_words", per="n_words", at_most=30, from_words=20),
     Rule("shouting", "n_upper_case_words", per="n_words", at_most=50),
     Rule("few_stop_words", "n_stop_words", per="n_words", at_least=2, from_words=50),
     Rule("repeated_lines", "n_dup_lines", per="n_lines", at_most=40),
@@ -127,28 +127,36 @@ def _ends_in_ellipsis(line: Column) -> Column:
 
 
 def _count_repeated_words(words: Column) -> Column:
-    starts = F.sequence(F.lit(1), F.size(words) - REPEAT_WINDOW + 1)
-    windows = F.transform(starts, lambda at: F.concat_ws(" ", F.slice(words, at, REPEAT_WINDOW)))
+    """Sorting hashes of the windows leaves few suspects, and only those are compared as text."""
 
-    def count(windows: Column) -> Column:
-        any_repeats = F.size(F.array_distinct(windows)) < F.size(windows)
-        return F.when(any_repeats, let(_repeat_positions(windows), _covered_words)).otherwise(0)
+    def window(at: Column) -> list[Column]:
+        return [words[at + step] for step in range(REPEAT_WINDOW)]
 
-    return F.when(F.size(words) > REPEAT_WINDOW, let(windows, count)).otherwise(0)
+    def hash_and_start(at: Column) -> Column:
+        return F.shiftleft(F.hash(*window(at)).cast("long"), 32) + at
 
+    def text_and_start(packed: Column) -> Column:
+        at = packed.bitwiseAND(2**32 - 1).cast("int")
+        return F.struct(F.concat_ws(" ", *window(at)).alias("text"), at.alias("at"))
 
-def _repeat_positions(values: Column) -> Column:
-    """Where the values that occur twice stand, in order. Sorting makes them neighbours."""
+    hashed = F.transform(F.sequence(F.lit(0), F.size(words) - REPEAT_WINDOW), hash_and_start)
+    suspects = _with_twins(hashed, lambda packed: F.shiftright(packed, 32))
+    repeats = _with_twins(F.transform(suspects, text_and_start), lambda entry: entry["text"])
+    covered = let(F.sort_array(repeats["at"]), _covered_words)
+    return F.when(F.size(words) > REPEAT_WINDOW, covered).otherwise(0)
 
-    def with_twin(ordered: Column) -> Column:
+
+def _with_twins(entries: Column, key: Callable[[Column], Column]) -> Column:
+    """The entries whose `key`, the part that they sort by first, occurs twice or more."""
+
+    def among_neighbours(ordered: Column) -> Column:
         def has_twin(entry: Column, rank: Column) -> Column:
             before, after = F.get(ordered, rank - 1), F.get(ordered, rank + 1)
-            return (entry["value"] == before["value"]) | (entry["value"] == after["value"])
+            return (key(entry) == key(before)) | (key(entry) == key(after))
 
-        return F.filter(ordered, has_twin)["at"]
+        return F.filter(ordered, has_twin)
 
-    entries = F.transform(values, lambda value, at: F.struct(value.alias("value"), at.alias("at")))
-    return F.sort_array(let(F.sort_array(entries), with_twin))
+    return let(F.sort_array(entries), among_neighbours)
 
 
 def _covered_words(starts: Column) -> Column:
