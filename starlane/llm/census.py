@@ -1,13 +1,17 @@
 """Telling every text how often each of its hashes occurs in the whole corpus.
 
 A row for each hash would be several times the size of the corpus. Instead the texts are grouped
-into blocks of a few megabytes. A block adds up its hashes and sends them, packed, to the buckets
-that total them, and each bucket answers in the same order. So a hash travels as about four bytes,
-and a hash that a third of the corpus holds reaches its bucket once per block.
+into blocks of a few megabytes. A block adds up its hashes and sends them, packed by hash range, to
+the groups that total them, and each group answers in the same order. So a hash travels as a few
+bytes, and one that a third of the corpus holds arrives once per sender.
+
+With very many blocks, each range would get too few hashes from a block to be worth packing. The
+tallies then pass through relays, each of which merges one wide range of some blocks and asks on.
 """
 
 import math
 from collections.abc import Callable
+from functools import partial
 from typing import Protocol
 
 import numpy as np
@@ -19,7 +23,13 @@ from starlane.llm import arrays
 from starlane.llm.tasks import map_groups, table_builder
 
 BLOCK_BYTES = 2**22
+
+# A group sends to at most this many others: one hop up to 32 GB of text, and two up to 256 TB.
+MAX_FAN_OUT = 2**13
+
 _BYTES_PER_ROW = 64
+_TALLIES = "group long, sender long, marks binary, counts binary"
+_ANSWERS = "group long, sender long, counts binary"
 
 
 class Block(Protocol):
@@ -31,63 +41,92 @@ class Block(Protocol):
         """The output columns, given the corpus count of each of the `hashes`."""
 
 
+Reader = Callable[[pa.Table], Block]
+
+
 def with_corpus_counts(
-    rows: DataFrame, identity: list[str], read: Callable[[pa.Table], Block], schema: str
+    rows: DataFrame, identity: list[str], read: Reader, schema: str
 ) -> DataFrame:
     """Group `rows`, which have a binary `text`, into blocks and return their conclusions.
 
     Rows of one input partition that agree in `identity` share a block, so `read` can drop copies
     while a large group of them is still split. A count is never too low; it is too high for about
-    one hash in ten thousand, as buckets compare only 32 bits.
+    one hash in ten thousand, as the last hop compares only 32 bits within a range.
     """
     size = rows.agg(F.sum(F.length("text") + _BYTES_PER_ROW)).first()[0] or 0
-    n_blocks = max(math.ceil(size / BLOCK_BYTES), rows.sparkSession.sparkContext.defaultParallelism)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    wanted = max(math.ceil(size / BLOCK_BYTES), cores, 2)
+    hops = math.ceil(math.log(wanted, MAX_FAN_OUT))
+    fan_out = math.ceil(wanted ** (1 / hops))
     lot = F.xxhash64(*identity, F.spark_partition_id())
-    blocks = rows.withColumn("block", F.pmod(lot, n_blocks))
-    tallies = map_groups(
-        blocks,
-        ["block"],
-        lambda block: _tally(block["block"][0].as_py(), read(block).hashes, n_blocks),
-        "bucket long, block long, marks binary, counts binary",
-    )
-    totals = map_groups(tallies, ["bucket"], _total, "block long, bucket long, counts binary")
-    build = table_builder(schema)
+    blocks = rows.withColumn("group", F.pmod(lot, fan_out**hops))
+    return _ask(blocks, read, schema, fan_out, n_ranges=fan_out, per_range=fan_out ** (hops - 1))
+
+
+def _ask(
+    groups: DataFrame, read: Reader, schema: str, fan_out: int, n_ranges: int, per_range: int
+) -> DataFrame:
+    """One hop and back. It leads to `per_range` groups for each of `n_ranges` ranges of hashes."""
+    mark_type = np.uint32 if per_range == 1 else np.uint64
+    receive, build = partial(_Tallies, mark_type=mark_type), table_builder(schema)
+
+    def send(rows: pa.Table) -> dict:
+        own, (hashes, counts) = rows["group"][0].as_py(), _add_up(read(rows))
+        ranges = (hashes >> 32) * n_ranges >> 32
+        offsets = arrays.run_offsets(ranges)
+        return {
+            "group": ranges[offsets[:-1]] * per_range + own % per_range,
+            "sender": np.full(len(offsets) - 1, own),
+            "marks": arrays.pack_bytes(hashes.astype(mark_type), offsets),
+            "counts": _pack_counts(counts, offsets),
+        }
 
     def conclude(rows: pa.Table, answers: pa.Table) -> pa.Table:
         block = read(rows)
         distinct, number = np.unique(block.hashes, return_inverse=True)
-        counts = _unpack(answers.sort_by("bucket")["counts"])[0]
+        counts = _unpack(answers.sort_by("sender")["counts"], np.uint32)[0]
         if len(counts) != len(distinct):
             raise RuntimeError("The documents changed between two readings")
         return build(block.conclude(counts[number]))
 
-    return blocks.groupBy("block").cogroup(totals.groupBy("block")).applyInArrow(conclude, schema)
+    tallies = map_groups(groups, ["group"], send, _TALLIES)
+    if per_range == 1:
+        answers = map_groups(tallies, ["group"], lambda rows: receive(rows).total(), _ANSWERS)
+    else:
+        finer = n_ranges * fan_out
+        answers = _ask(tallies, receive, _ANSWERS, fan_out, finer, per_range // fan_out)
+    return groups.groupBy("group").cogroup(answers.groupBy("group")).applyInArrow(conclude, schema)
+
+
+class _Tallies:
+    """What one group has received. As a relay, it is a `Block` that concludes with its answers."""
+
+    def __init__(self, rows: pa.Table, mark_type: type):
+        self._rows = rows
+        self.hashes, self._offsets = _unpack(rows["marks"], mark_type)
+        self.counts = _unpack(rows["counts"], np.uint32)[0]
+
+    def total(self) -> dict:
+        """The answers of a group that has all tallies of its range."""
+        number = pa.array(self.hashes).dictionary_encode().indices.to_numpy()
+        return self.conclude(np.bincount(number, self.counts)[number])
+
+    def conclude(self, counts: np.ndarray) -> dict:
+        packed = _pack_counts(counts, self._offsets)
+        return {"group": self._rows["sender"], "sender": self._rows["group"], "counts": packed}
 
 
-def _tally(block: int, hashes: np.ndarray, n_buckets: int) -> dict:
-    """The high bits of a hash choose its bucket, in sorted order, and its low bits are sent."""
-    distinct, counts = np.unique(hashes, return_counts=True)
-    buckets = (distinct >> 32) * n_buckets >> 32
-    offsets = arrays.run_offsets(buckets)
-    return {
-        "bucket": buckets[offsets[:-1]],
-        "block": np.full(len(offsets) - 1, block),
-        "marks": arrays.pack_bytes(distinct.astype(np.uint32), offsets),
-        "counts": arrays.pack_bytes(counts.astype(np.uint32), offsets),
-    }
+def _add_up(block: Block) -> tuple[np.ndarray, np.ndarray]:
+    if not isinstance(block, _Tallies):
+        return np.unique(block.hashes, return_counts=True)
+    distinct, number = np.unique(block.hashes, return_inverse=True)
+    return distinct, np.bincount(number, block.counts)
 
 
-def _total(tallies: pa.Table) -> dict:
-    marks, offsets = _unpack(tallies["marks"])
-    number = pa.array(marks).dictionary_encode().indices.to_numpy()
-    totals = np.bincount(number, _unpack(tallies["counts"])[0]).clip(max=2**32 - 1)
-    return {
-        "block": tallies["block"],
-        "bucket": tallies["bucket"],
-        "counts": arrays.pack_bytes(totals.astype(np.uint32)[number], offsets),
-    }
+def _pack_counts(counts: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    return arrays.pack_bytes(counts.clip(max=2**32 - 1).astype(np.uint32), offsets)
 
 
-def _unpack(packed: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+def _unpack(packed: pa.ChunkedArray, item_type: type) -> tuple[np.ndarray, np.ndarray]:
     data, offsets = arrays.unpack_bytes(packed)
-    return data.view(np.uint32), offsets // 4
+    return data.view(item_type), offsets // np.dtype(item_type).itemsize
