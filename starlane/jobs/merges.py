@@ -144,7 +144,8 @@ class MonthlyTrend:
     def table(self) -> KeyedTable:
         """The stored trend. Its version 0 is the trend as first published."""
         schema = schema_of(purchase_month=TEXT, item_count=LONG, revenue=TOTAL)
-        return KeyedTable(self.spark, f"{self.store_dir}/monthly_trend", schema, ["purchase_month"])
+        path = f"{self.store_dir}/monthly_trend"
+        return KeyedTable(self.spark, path, schema, ["purchase_month"], max_buckets=1)
 
     @property
     def changed_orders(self) -> CurrentOrders:

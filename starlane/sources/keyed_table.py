@@ -24,7 +24,6 @@ from starlane.sources.versions import Version, VersionLog
 
 # A snapshot is cut by key into folders of about this size, so that a read of few keys skips most.
 BUCKET_BYTES = 256 * 2**20
-MAX_BUCKETS = 4096
 
 # Set this to true in a session to have folders removed once only reads of the past need them.
 # It applies only to folders that the running application wrote itself.
@@ -39,7 +38,8 @@ class KeyedTable:
 
     Set `unique` to false if a key may have many rows. Beyond `max_changes` folders the newest are
     folded into one, which bounds the work of a read. The snapshot is rewritten only once the
-    changes have grown to half its size.
+    changes have grown to half its size. It is cut by the size of its inputs, so set `max_buckets`
+    to 1 for a small summary of large ones.
     """
 
     spark: SparkSession
@@ -48,6 +48,7 @@ class KeyedTable:
     keys: Sequence[str]
     unique: bool = True
     max_changes: int = 16
+    max_buckets: int = 4096
 
     @property
     def version(self) -> int:
@@ -129,7 +130,8 @@ class KeyedTable:
     def _scan(self, version: Version, keys: DataFrame | None = None) -> DataFrame:
         paths = [f"{self.path}/{name}" for name in version.folders]
         if version.buckets > 1 and paths[-1].endswith("snapshot"):
-            buckets = set(files.list_names(self.spark, snapshot := paths.pop())) - {"_SUCCESS"}
+            names = files.list_names(self.spark, snapshot := paths.pop())
+            buckets = {name for name in names if name.startswith("bucket=")}
             if keys is not None:
                 wanted = keys.select(self._bucket(version.buckets)).distinct().collect()
                 buckets &= {f"bucket={number}" for (number,) in wanted}
@@ -142,6 +144,8 @@ class KeyedTable:
 
     def _next(self, number: int | None) -> Version:
         current = self._log.read()
+        if current.number < 0 and files.exists(self.spark, f"{self.path}/{1:09d}-changes"):
+            raise RuntimeError(f"{self.path} holds changes but no log of its versions")
         if number is not None and number <= current.number:
             raise ValueError(f"{self.path} is at version {current.number}; cannot write {number}")
         return current._replace(number=current.number + 1 if number is None else number)
@@ -160,7 +164,7 @@ class KeyedTable:
 
     def _write_snapshot(self, rows: DataFrame, number: int) -> Version:
         rows, name = rows.to(self.schema), f"{number:09d}-snapshot"
-        buckets = min(math.ceil(input_bytes(rows) / BUCKET_BYTES), MAX_BUCKETS)
+        buckets = min(math.ceil(input_bytes(rows) / BUCKET_BYTES), self.max_buckets)
         if buckets <= 1:
             return Version(number, (self._write(rows, name),))
         by_bucket = rows.withColumn("bucket", self._bucket(buckets)).hint("rebalance", "bucket")

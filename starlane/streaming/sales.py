@@ -110,7 +110,7 @@ class CategoryRanking:
         """The running totals and rank of every category, since any may yet reach the top."""
         schema = schema_of(schema_of(year=INT, revenue_rank=INT, category=TEXT), MEASURES)
         path = f"{self.store_dir}/category_ranking"
-        return KeyedTable(self.spark, path, schema, ["year", "category"])
+        return KeyedTable(self.spark, path, schema, ["year", "category"], max_buckets=1)
 
     def read(self) -> DataFrame:
         """The top of the stored ranking."""

@@ -119,3 +119,9 @@ def test_expiry_removes_only_superseded_folders_of_this_application(
             table.replace(rows(("a", value)))
     assert sorted(int(path.name[:9]) for path in tmp_path.glob("*-snapshot")) == [0, 3, 4]
     assert rows_of(table.read(as_of=3)) == [("a", 3)]
+
+
+def test_a_table_without_its_log_is_not_taken_for_a_new_one(tmp_path, table, rows):
+    (tmp_path / "000000001-changes").mkdir()
+    with pytest.raises(RuntimeError, match="no log"):
+        table.create(rows(("a", 1)))
