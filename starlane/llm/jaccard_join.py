@@ -32,7 +32,10 @@ from starlane.plans.joins import key_join, lookup_join
 from starlane.plans.picks import top_rows
 from starlane.plans.scratch import Store, materialize
 
-_PROFILES = "digest binary, doc_id long, size long, elements array<long>, prefix array<long>"
+_PROFILES = (
+    "digest binary, doc_id long, size long, n_unique long, rarity double, "
+    "elements array<long>, prefix array<long>"
+)
 
 
 def near_duplicate_classes(
@@ -118,7 +121,9 @@ def _classes(docs: DataFrame, shingle_words: int, min_similarity: float) -> Data
 
 def _first_of_component(points: DataFrame, similarity: Fraction, store: Store) -> DataFrame:
     links = VoronoiJoin(points, similarity, spanning=True, store=store).links()
-    rooted = points.join(component_roots(links.select("a", "b"), store), "id", "left")
+    # Contraction wants its ids in random order. This hash of one 64-bit number is one-to-one.
+    roots = component_roots(links.select(F.xxhash64("a"), F.xxhash64("b")), store)
+    rooted = points.withColumn("id", F.xxhash64("id")).join(roots, "id", "left")
     members = store(rooted.select("digest", "doc_id", F.coalesce("root", "id").alias("root")))
     first = F.min(F.struct(F.isnull("doc_id"), "doc_id", "digest")).alias("first")
     firsts = members.groupBy("root").agg(first)
@@ -134,11 +139,14 @@ def _profiles(docs: DataFrame, shingle_words: int, similarity: Fraction) -> Data
 
 
 def _points(profiles: DataFrame) -> DataFrame:
-    """The distinct texts that may have a link, with unique ids in random order."""
+    """The distinct texts that may have a link, with unique ids.
+
+    The more common its shingles, the less a text's id, so that pivots lie amid their near copies.
+    """
     linkable = profiles.where(F.size("prefix") > 0)
     distinct = top_rows(linkable, ["digest"], [F.col("doc_id").asc_nulls_last()], 1, "rank")
-    # This hash of a single 64-bit number is one-to-one.
-    return distinct.drop("rank").withColumn("id", F.xxhash64(F.monotonically_increasing_id()))
+    grade = F.floor(4 * F.log2("rarity")).cast("long")
+    return distinct.withColumn("id", F.shiftleft(grade, 55) + F.monotonically_increasing_id())
 
 
 class _ShingleSets:
@@ -166,13 +174,16 @@ class _ShingleSets:
         n_prefix = (sizes - must_share + 1 - n_unique).clip(0, sizes)
         n_kept = np.where(n_prefix > 0, sizes, 0)
         kept, kept_offsets = arrays.ranges(offsets[:-1], n_kept), arrays.offsets_of(n_kept)
-        rarest_first = np.argsort(arrays.owners_of(n_kept) << 32 | counts[kept], kind="stable")
+        owners = arrays.owners_of(n_kept)
+        rarest_first = np.argsort(owners << 32 | counts[kept], kind="stable")
         elements = self.hashes[kept[rarest_first]].view(np.int64)
         prefixes = elements[arrays.ranges(kept_offsets[:-1] + n_unique, n_prefix)]
         return {
             "digest": self._texts["digest"],
             "doc_id": self._texts["doc_id_min"],
             "size": sizes,
+            "n_unique": n_unique,
+            "rarity": np.bincount(owners, 1 / counts[kept], len(sizes)) / np.maximum(sizes, 1),
             "elements": arrays.pack_lists(elements, kept_offsets),
             "prefix": arrays.pack_lists(prefixes, arrays.offsets_of(n_prefix)),
         }

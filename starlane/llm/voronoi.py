@@ -47,7 +47,8 @@ _MATRIX_CELLS = 2**21
 
 
 class VoronoiJoin:
-    """Joins `points` (`id`, `size`, `elements`, `prefix`), a stored table with ids in random order.
+    """Joins the stored `points`: `id`, `size`, `elements`, `prefix`, and `n_unique` elements that
+    no other set has. Lesser ids are preferred as pivots.
 
     With `spanning`, only enough links are kept to connect what all links connect. A set close to
     its pivot is then `tied` to the region's core, and two tied sets are never compared. That keeps
@@ -151,7 +152,8 @@ class VoronoiJoin:
         if large.isEmpty():
             return leaves
 
-        measured.append(self._store(self._measure(self._store(_with_pivots(large)))))
+        pairs = self._store(_with_pivots(self._store(self._with_a_chance(large))))
+        measured.append(self._store(self._measure(pairs)))
         cells = self._store(self._cells_with_windows(measured[-1]))
         share = F.sum(F.col("weight") / F.col("total")).alias("share")
         useful = (F.sum(F.col("share") ** 2) <= USEFUL_SPLIT).alias("useful")
@@ -163,6 +165,17 @@ class VoronoiJoin:
         too_dense = cells.where(~F.col("useful") & F.col("at_home"))
         return [*leaves, _tiles(too_dense), *self._divide(inner, measured)]
 
+    def _with_a_chance(self, members: DataFrame) -> DataFrame:
+        """Drop the sets whose unique elements rule out a link with any member of their region."""
+        known = members.join(self._points.select("id", "size", "n_unique"), "id")
+        least = known.groupBy("region").agg(
+            F.min("size").alias("least_size"), F.min("n_unique").alias("least_unique")
+        )
+        least_union = F.expr("greatest(size + least_unique, least_size + n_unique)")
+        at_best = self._is_close(F.col("size") - F.col("n_unique"), least_union)
+        bounded = lookup_join(known, least, "region", sample_from=members)
+        return bounded.where(at_best).select(*members.columns)
+
     def _cells_with_windows(self, distances: DataFrame) -> DataFrame:
         """Each set in the cell of its nearest pivot, and in later cells that it borders on.
 

@@ -51,6 +51,19 @@ def rows():
     return with_odd_rows([*texts, prose(5, 50_000), prose(5, 48_000)])
 
 
+@pytest.fixture
+def leaf_regions(monkeypatch):
+    """The region of each set that is sent to a task to be compared."""
+    regions, join_leaves = [], voronoi.map_groups
+
+    def note_regions(leaves, *args):
+        regions.extend(row.region for row in leaves.select("region").collect())
+        return join_leaves(leaves, *args)
+
+    monkeypatch.setattr(voronoi, "map_groups", note_regions)
+    return regions
+
+
 @pytest.fixture
 def tiny_tasks(monkeypatch):
     """Make regions of a dozen texts too large, so that they are split and tiled."""
@@ -67,7 +80,7 @@ def test_components_survive_splitting_tiling_and_hot_keys(spark, rows, tiny_task
     same_rows(near_duplicate_classes(frame(spark, rows)).drop("text"), all_classes(rows, 5, "0.8"))
 
 
-def test_no_link_is_lost_in_recursive_regions(spark, rows, tiny_tasks, monkeypatch):
+def test_no_link_is_lost_in_recursive_regions(spark, rows, tiny_tasks, leaf_regions, monkeypatch):
     monkeypatch.setattr(voronoi, "USEFUL_SPLIT", 0.99)
     words = prose(6, 700).split()
     arms = [words[arm * 70 :][: 68 + n] for arm in range(8) for n in range(3)]
@@ -76,15 +89,15 @@ def test_no_link_is_lost_in_recursive_regions(spark, rows, tiny_tasks, monkeypat
     rows = [*rows, *enumerate([*fan, *tails], start=1000)]
     links = all_links({text for _, text in rows}, 2, "0.9")
     expected = [(*sorted(least_id(rows, {t}) for t in pair), float(s)) for *pair, s in links]
-    regions, join_leaves = set(), voronoi.map_groups
+    same_rows(similar_pairs(frame(spark, rows), 2, 0.9), expected)
+    assert any("/" in name for name in leaf_regions) and any(":" in name for name in leaf_regions)
 
-    def note_regions(leaves, *args):
-        regions.update(row.region for row in leaves.select("region").collect())
-        return join_leaves(leaves, *args)
 
-    monkeypatch.setattr(voronoi, "map_groups", note_regions)
-    same_rows(similar_pairs(frame(spark, rows), 2, 0.9), expected)
-    assert any("/" in name for name in regions) and any(":" in name for name in regions)
+def test_a_large_group_just_short_of_the_threshold_is_not_compared(spark, tiny_tasks, leaf_regions):
+    rows = [(n, f"{prose(1, 100)} {n} {prose(10 + n, 14)}") for n in range(200)]
+    classes = near_duplicate_classes(frame(spark, rows))
+    same_rows(classes.drop("text"), all_classes(rows, 5, "0.8"))
+    assert len(leaf_regions) < len(rows)
 
 
 def test_crowds_that_share_a_passage_get_few_pivots(spark, monkeypatch):
