@@ -28,7 +28,7 @@ def drop_common_lines(docs: DataFrame, min_chars: int = 40, min_docs: int = 5) -
 
     A null or empty text is one empty line. Rows with the same `doc_id` count as one document, and
     so do all rows with a null one, which is the least. Only hashes and positions are grouped; the
-    texts move at most once, to meet the positions to drop. No Python runs on the executors.
+    texts move once, to meet the positions to drop. No Python runs on the executors.
     """
     row_key = [F.col("doc_id"), F.xxhash64(whole_text()).alias("text_hash")]
     with workspace(docs.sparkSession) as store:
@@ -39,7 +39,9 @@ def drop_common_lines(docs: DataFrame, min_chars: int = 40, min_docs: int = 5) -
         )
         dropped = materialize(surplus.groupBy("doc_id", "text_hash").agg(_positions()))
     name = spare_name(docs, "dropped")
-    marked = attach(docs, row_key, dropped, name)
+    # The positions grow with the corpus and pack too well for their file size to justify a
+    # broadcast. A hash join spares the texts a sort.
+    marked = attach(docs, row_key, dropped.hint("shuffle_hash"), name)
     return with_fields(marked, _reassemble(F.col(name))).drop(name)
 
 
