@@ -27,6 +27,11 @@ def text_digest() -> Column:
     return F.substring(F.unhex(F.sha2(whole_text(), 256)), 1, 16)
 
 
+def has_words(text: Column) -> Column:
+    """Whether `text` holds anything but ASCII white space."""
+    return text.rlike(f"[^{WHITE_SPACE}]")
+
+
 def ascii_lower(text: Column) -> Column:
     """`text` with A-Z, and no other letters, in lower case."""
     by_letter = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)

@@ -16,14 +16,7 @@ from pyspark.sql import functions as F
 
 from starlane.llm import arrays
 from starlane.llm.census import with_corpus_counts
-from starlane.llm.columns import (
-    WHITE_SPACE,
-    attach,
-    spare_name,
-    text_bytes,
-    text_digest,
-    whole_text,
-)
+from starlane.llm.columns import attach, has_words, spare_name, text_bytes, text_digest
 from starlane.llm.components import component_roots
 from starlane.llm.tasks import lean_workspace, text_portions
 from starlane.llm.voronoi import VoronoiJoin
@@ -67,8 +60,7 @@ def drop_near_duplicates(
     classes = _classes(docs, shingle_words, min_similarity)
     key, rank = spare_name(docs, "key"), spare_name(docs, "rank")
     own = F.concat(text_digest(), F.concat_ws("", F.lit("#"), "doc_id").cast("binary"))
-    has_words = whole_text().rlike(f"[^{WHITE_SPACE}]")
-    keyed = docs.withColumn(key, F.when(has_words, text_digest()).otherwise(own))
+    keyed = docs.withColumn(key, F.when(has_words(F.col("text")), text_digest()).otherwise(own))
     # Copies are dropped before the shuffle, and the join then finds the rows where it needs them.
     firsts = top_rows(keyed, [key], [F.col("doc_id").asc_nulls_last()], 1, rank)
     outranked = classes.where(~F.col("represents")).select(F.col("digest").alias(key))

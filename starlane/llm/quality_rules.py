@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starlane.llm.columns import WHITE_SPACE, let, whole_text, with_fields
+from starlane.llm.columns import WHITE_SPACE, has_words, let, whole_text, with_fields
 
 REPEAT_WINDOW = 5
 
@@ -114,7 +114,7 @@ def _measure(text: Column, stop_words: Sequence[str]) -> Column:
         return F.struct(*[value.cast("long").alias(name) for name, value in counts.items()])
 
     words = F.regexp_extract_all(text, F.lit(_WORD), 0)
-    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(_WORD))
+    lines = F.filter(F.split(text, "\n"), has_words)
     return let(F.struct(words.alias("words"), lines.alias("lines")), count)
 
 
