@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starlane.llm import bpe
+from starlane.llm.columns import has_words
 from starlane.llm.decontamination import decontaminate
 from starlane.llm.jaccard_join import drop_near_duplicates
 from starlane.llm.line_dedup import drop_common_lines
@@ -26,8 +27,10 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the long lines that five documents or more share. Every row stays, even if emptied."""
-    return _rewritten(drop_common_lines(_wrapped(docs)), F.col("n_dropped") > 0, F.col("kept_text"))
+    """Remove the long lines that five documents or more share, and documents made only of those."""
+    changed, rest = F.col("n_dropped") > 0, F.col("kept_text")
+    deduplicated = drop_common_lines(_wrapped(docs))
+    return _rewritten(deduplicated.where(~changed | has_words(rest)), changed, rest)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
