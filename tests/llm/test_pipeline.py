@@ -13,7 +13,7 @@ ITEM, FOOTER = prose(900, 25), prose(901, 12)
 CLEAN = {n: prose(n, 150) for n in range(60)}
 # The rude words are invented.
 TOXIC = {n: f"{prose(n, 80)} grob snarf" for n in range(100, 120)}
-WITH_FOOTER = {n: f"{prose(n, 40)}\n{FOOTER}" for n in range(200, 205)}
+WITH_FOOTER = {n: f"{prose(n, 40)}\n{FOOTER}" for n in range(200, 205)} | {199: f"{FOOTER}\n"}
 COPIES = {300: CLEAN[1], 301: edited(CLEAN[2], 1, 1)}
 LEAKS = {400: f"{prose(400, 60)} {ITEM}.", 401: ITEM}
 ODD = {500: None, 501: "", 502: prose(502, 30_000), None: "a text without an id"}
