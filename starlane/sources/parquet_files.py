@@ -95,6 +95,10 @@ def append_batch(df: DataFrame, path: str, batch_id: int) -> None:
 
 
 def read_batches(spark: SparkSession, schema: StructType, path: str) -> DataFrame:
-    """The rows of all committed batches of an append-only table."""
-    batches = [f"{path}/{name}" for name in files.list_names(spark, path)]
-    return read_parquet(spark, schema, *[batch for batch in batches if is_committed(spark, batch)])
+    """The rows of the committed batches of an append-only table: all but perhaps the last."""
+    names = [name.partition("=") for name in files.list_names(spark, path)]
+    numbers = sorted(int(number) for kind, _, number in names if kind == "batch")
+    batches = [f"{path}/batch={number}" for number in numbers]
+    if batches and not is_committed(spark, batches[-1]):
+        batches.pop()
+    return read_parquet(spark, schema, *batches)
