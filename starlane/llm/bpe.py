@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from starlane.llm import arrays
 from starlane.llm.columns import attach, spare_name, text_bytes, text_digest, whole_text
 from starlane.llm.merge_tree import Vocabulary, encode_pieces
-from starlane.llm.tasks import ship_package, text_function
+from starlane.llm.tasks import release_memory, ship_package, text_function
 
 # The usual byte-level split: contractions, letters, digits, other signs and white space.
 SPLIT = regex.compile(
@@ -59,7 +59,9 @@ def decode(encoded: DataFrame, ranks_path: str) -> DataFrame:
     )
 
     def spell(ids: pa.Array) -> pa.Array:
-        return _decode(spellings.value, ids.fill_null([])).cast(pa.binary())
+        decoded = _decode(spellings.value, ids).cast(pa.binary())
+        release_memory()
+        return decoded
 
     return encoded.withColumn("decoded", F.arrow_udf(spell, "binary")("token_ids"))
 
@@ -92,7 +94,7 @@ def _encode_in_segments(
 def _decode(spellings: pa.Array, rows: pa.Array) -> pa.Array:
     """The bytes of each list of ids. The last of the `spellings` is that of unknown ids."""
     ids = rows.flatten().fill_null(-1).to_numpy()
-    row_ends = arrays.offsets_of(rows.value_lengths().to_numpy())[1:]
+    row_ends = arrays.offsets_of(rows.value_lengths().fill_null(0).to_numpy())[1:]
     data, byte_ends = _decode_halves(spellings, ids, row_ends)
     return arrays.pack_bytes(data, np.append(0, byte_ends))
 

@@ -49,6 +49,12 @@ def lean_workspace(spark: SparkSession) -> Iterator[Store]:
         yield store
 
 
+def release_memory() -> None:
+    """Return freed memory to the system. Spark keeps idle workers, which would hold on to it."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def text_portions(texts: pa.Array | pa.ChunkedArray) -> Iterator[slice]:
     """Slices of `texts` that hold about `PORTION_BYTES` each."""
     return arrays.portions(pc.binary_length(texts).to_numpy(), PORTION_BYTES)
@@ -63,7 +69,10 @@ def text_function(
 
     def by_portion(*columns: pa.Array) -> pa.Array:
         parts = [compute(*[each[part] for each in columns]) for part in text_portions(columns[0])]
-        return pa.concat_arrays([part.cast(arrow_type) for part in parts])
+        result = pa.concat_arrays([part.cast(arrow_type) for part in parts])
+        parts.clear()
+        release_memory()
+        return result
 
     # The mark stops the optimizer from evaluating the function once more for every filter on it.
     return F.arrow_udf(by_portion, returns).asNondeterministic()
@@ -72,7 +81,12 @@ def text_function(
 def table_builder(schema: str) -> Callable[[dict], pa.Table]:
     """A function that turns columns by name into an Arrow table of the given Spark schema."""
     target = to_arrow_schema(DataType.fromDDL(schema))
-    return lambda columns: pa.table(columns).select(target.names).cast(target)
+
+    def build(columns: dict) -> pa.Table:
+        release_memory()
+        return pa.table(columns).select(target.names).cast(target)
+
+    return build
 
 
 def map_groups(
