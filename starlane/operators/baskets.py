@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starlane.plans.joins import lookup_join
-from starlane.plans.scratch import materialize
+from starlane.plans.scratch import materialize, workspace
 from starlane.sources.frames import small_frame
 from starlane.sources.schemas import DOUBLE, LONG, TEXT, schema_of
 
@@ -29,62 +29,79 @@ def products_bought_together(lines: DataFrame) -> DataFrame:
     giant order thus proposes no pair at all, and a second only pairs that belong in the result.
     The baskets set aside are then looked up for the proposed pairs, so the counts are exact.
     """
-    members = lines.select("order_id", "product_id").where(F.col("product_id").isNotNull())
-    members = materialize(members.distinct())
-    sizes = materialize(members.groupBy("order_id").agg(F.count("*").alias("size")))
-    sized = lookup_join(members, sizes, "order_id", "inner")
+    members, n_baskets = _numbered_baskets(lines)
     products = materialize(
-        sized.groupBy("product_id").agg(
-            F.count("*").alias("baskets"), F.max(F.struct("size", "order_id")).alias("largest")
+        members.groupBy("product_id").agg(
+            F.count("*").alias("baskets"), F.max(F.struct("size", "basket")).alias("largest")
         )
     )
+    shared = lookup_join(members.where(F.col("size") > 1), products, "product_id", "inner")
+    met = _meetings(shared.where(F.col("basket") != F.col("largest.basket")))
 
-    shared = sized.where(F.col("size") > 1)
-    shared = lookup_join(shared, products, "product_id", "inner", sample_from=members)
-    proposed = _count_meetings(shared.where(F.col("order_id") != F.col("largest.order_id")))
-
-    # Of the two baskets that a pair set aside, only the smaller can hold both products. If they
-    # are the same, the rarer product is looked up, so that a best seller makes no hot key.
-    a_first = F.when(
-        F.col("a.largest") == F.col("b.largest"), F.col("a.baskets") >= F.col("b.baskets")
-    ).otherwise(F.col("a.largest") < F.col("b.largest"))
-    probes = proposed.withColumns(
-        {
-            "order_id": F.least("a.largest", "b.largest")["order_id"],
-            "product_id": F.when(a_first, F.col("b.product_id")).otherwise(F.col("a.product_id")),
-        }
-    )
-    found = members.withColumn("set_aside", F.lit(1))
-    pairs = probes.join(found, ["order_id", "product_id"], "left")
+    found = members.select("basket", "product_id", F.lit(1).alias("set_aside"))
+    pairs = _proposed_pairs(met).join(found, ["basket", "product_id"], "left")
     together = F.col("meetings") + F.coalesce("set_aside", F.lit(0))
-    by_chance = F.col("a.baskets").cast("double") * F.col("b.baskets")
+    by_chance = F.col("baskets_a").cast("double") * F.col("baskets_b")
     return pairs.where(together >= 2).select(
-        F.col("a.product_id").alias("product_a"),
-        F.col("b.product_id").alias("product_b"),
+        "product_a",
+        "product_b",
         together.alias("pair_baskets"),
-        F.col("a.baskets").alias("baskets_a"),
-        F.col("b.baskets").alias("baskets_b"),
-        (together * float(sizes.count()) / by_chance).alias("lift"),
+        "baskets_a",
+        "baskets_b",
+        (together * float(n_baskets) / by_chance).alias("lift"),
     )
 
 
-def _count_meetings(members: DataFrame) -> DataFrame:
-    """In how many baskets products `a` and `b` meet, joining each basket block by block."""
+def _numbered_baskets(lines: DataFrame) -> tuple[DataFrame, int]:
+    """Each `product_id` of each `basket` with the basket's `size`, and how many baskets there are.
+
+    A basket goes by a number, which is far cheaper to shuffle and aggregate than its order's id.
+    """
+    known = lines.select("order_id", "product_id").where(F.col("product_id").isNotNull())
+    with workspace(lines.sparkSession) as store:
+        members = store(known.distinct())
+        sizes = members.groupBy("order_id").agg(F.count("*").alias("size"))
+        baskets = store(sizes.withColumn("basket", F.monotonically_increasing_id()))
+        numbered = lookup_join(members, baskets, "order_id", "inner").drop("order_id")
+        return materialize(numbered), baskets.count()
+
+
+def _meetings(members: DataFrame) -> DataFrame:
+    """Products `a` and `b`, once for each basket that holds both, joined block by block."""
     blocks = F.ceil(F.col("size") / BLOCK_PRODUCTS)
     own_block = F.pmod(F.xxhash64("product_id"), blocks)
     every_block = F.explode(F.sequence(F.lit(0), blocks - 1))
 
     def side(name: str, block_a: Column, block_b: Column) -> DataFrame:
         product = F.struct("product_id", "baskets", "largest").alias(name)
-        return members.select(
-            "order_id", block_a.alias("block_a"), block_b.alias("block_b"), product
-        )
+        return members.select("basket", block_a.alias("block_a"), block_b.alias("block_b"), product)
 
     met = side("a", own_block, every_block).join(
-        side("b", every_block, own_block), ["order_id", "block_a", "block_b"]
+        side("b", every_block, own_block), ["basket", "block_a", "block_b"]
+    )
+    return met.where(F.col("a.product_id") < F.col("b.product_id")).select("a", "b")
+
+
+def _proposed_pairs(met: DataFrame) -> DataFrame:
+    """Each pair with its `meetings`, and the `product_id` to look up in a `basket` set aside.
+
+    Of the two baskets that a pair set aside, only the smaller can hold both products. If they are
+    the same, the rarer product is looked up, so that a best seller makes no hot key.
+    """
+    seeks_b = F.when(
+        F.col("a.largest") == F.col("b.largest"), F.col("a.baskets") >= F.col("b.baskets")
+    ).otherwise(F.col("a.largest") < F.col("b.largest"))
+    pairs = met.groupBy(
+        F.col("a.product_id").alias("product_a"), F.col("b.product_id").alias("product_b")
+    ).agg(
+        F.count("*").alias("meetings"),
+        F.max("a.baskets").alias("baskets_a"),
+        F.max("b.baskets").alias("baskets_b"),
+        F.max(F.least("a.largest", "b.largest")["basket"]).alias("basket"),
+        F.max(seeks_b).alias("seeks_b"),
     )
-    met = met.where(F.col("a.product_id") < F.col("b.product_id"))
-    return met.groupBy("a", "b").agg(F.count("*").alias("meetings"))
+    sought = F.when(F.col("seeks_b"), F.col("product_b")).otherwise(F.col("product_a"))
+    return pairs.withColumn("product_id", sought).drop("seeks_b")
 
 
 def category_basket_rules(

@@ -1,13 +1,14 @@
 """Basket mining stays exact, and small, when some baskets are huge."""
 
 import random
+import re
 from collections import Counter
 from itertools import combinations
 
 import pytest
 
 from starlane.operators import baskets
-from tests.support import rows_of
+from tests.support import plan_of, rows_of
 
 
 def lines_of(spark, contents, item="product_id"):
@@ -36,6 +37,12 @@ def test_one_order_of_the_whole_catalogue_is_not_paired_up(spark):
     assert rows_of(baskets.products_bought_together(lines)) == [("p1", "p2", 2, 2, 2, 1.5)]
 
 
+def test_pairs_are_grouped_by_their_two_products_and_carry_no_order_id(spark, as_at_scale):
+    plan = plan_of(baskets.products_bought_together(lines_of(spark, [["p1", "p2"]] * 2)))
+    assert re.search(r"HashAggregate\(keys=\[\w+#\d+, \w+#\d+\]", plan)
+    assert "order_id" not in plan and "SortAggregate" not in plan
+
+
 @pytest.mark.parametrize(("others", "rules"), [(1393, 2), (1394, 0)])
 def test_support_threshold_is_exact(spark, others, rules):
     orders = lines_of(spark, [["a", "b"]] * 7 + [["c"]] * others + [[None]], "category")
