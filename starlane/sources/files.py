@@ -4,8 +4,9 @@ import re
 
 from pyspark.sql import SparkSession
 
-# What Spark puts into an output folder: data files, markers and partition folders.
-_OUTPUT_ENTRY = re.compile(r"part-.*|_.*|\.spark-staging.*|\w+=.*")
+# What Spark puts into an output folder: data files and markers, and partition folders of those.
+_OUTPUT_ENTRY = re.compile(r"part-.*|_.*|\.spark-staging.*")
+_PARTITION = re.compile(r"\w+=.*")
 
 
 def resolve(spark: SparkSession, path: str):
@@ -49,11 +50,22 @@ def output_path(spark: SparkSession, folder: str, name: str) -> str:
     if not re.fullmatch(r"\w[^/]*", name):
         raise ValueError(f"{name!r} is not a plain name for an output")
     path = f"{folder}/{name}"
-    if not all(map(_OUTPUT_ENTRY.fullmatch, list_names(spark, path))):
+    system, location = resolve(spark, path)
+    if system.exists(location) and not _holds_only_output(system, location):
         raise FileExistsError(f"{path} holds something other than an earlier output")
     return path
 
 
+def _holds_only_output(system, folder) -> bool:
+    def is_output(entry) -> bool:
+        name = entry.getPath().getName()
+        if _PARTITION.fullmatch(name) and entry.isDirectory():
+            return _holds_only_output(system, entry.getPath())
+        return bool(_OUTPUT_ENTRY.fullmatch(name))
+
+    return all(map(is_output, system.listStatus(folder)))
+
+
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Write a small file."""
     system, location = resolve(spark, path)
