@@ -13,6 +13,9 @@ from starlane.functions.csv_text import is_whole_record
 from starlane.plans.joins import input_bytes
 from starlane.plans.scratch import session_folder, staged
 
+# Up to this size, a file is parsed by one task rather than scanned first and parsed by several.
+SMALL_FILE_BYTES = 2**24
+
 _UNSPLIT = {"multiLine": True}
 _COPIED = {"multiLine": True, "header": False, "lineSep": "\n"}
 _SPLIT = ["file", "split"]
@@ -24,7 +27,7 @@ def splittable_form(spark: SparkSession, path: str) -> tuple[str, dict]:
     Files whose quoting breaks RFC 4180 have no certain record boundaries and stay unsplit.
     """
     lines, split_bytes = spark.read.text(path), spark._jconf.filesMaxPartitionBytes()
-    if input_bytes(lines) <= min(split_bytes, spark._jconf.filesOpenCostInBytes()):
+    if _each_file_fits_a_task(spark, path, input_bytes(lines), split_bytes):
         return path, _UNSPLIT
     lines_are_records, last_split = lines.agg(
         F.every(is_whole_record(F.col("value"))), F.max("_metadata.file_block_start")
@@ -37,6 +40,15 @@ def splittable_form(spark: SparkSession, path: str) -> tuple[str, dict]:
         return (_copy_records(lines), _COPIED) if _is_sound(lines) else (path, _UNSPLIT)
 
 
+def _each_file_fits_a_task(spark: SparkSession, path: str, total: int, split_bytes: int) -> bool:
+    """Whether no file exceeds a task's share of the `total` bytes. Reads only the files' sizes."""
+    per_core = total / spark.sparkContext.defaultParallelism
+    share = min(split_bytes, max(SMALL_FILE_BYTES, per_core))
+    if total <= share:
+        return True
+    return spark.read.format("binaryFile").load(path).agg(F.max("length")).first()[0] <= share
+
+
 def _lines_with_parity(spark: SparkSession, path: str) -> DataFrame:
     """Each line with whether it is `odd`, and how many odd ones come `before` it in its file."""
     value = F.col("value")

@@ -14,6 +14,7 @@ from starlane.jobs.screening import MalformedValueError, load_files
 from starlane.jobs.source_audit import audit_sources
 from starlane.operators.ingest import ORDER_FILES
 from starlane.session import using_settings
+from starlane.sources import csv_splitting
 from starlane.sources.csv_files import export_csv, load_sources, read_csv, read_export
 from starlane.sources.schemas import SCHEMAS
 from tests.shops import AWKWARD_TEXTS, table
@@ -145,6 +146,25 @@ def test_a_foreign_file_among_a_thousand_parts_is_noticed(spark, tmp_path, name)
         export_csv(spark.range(1), str(tmp_path), "out")
 
 
+@pytest.mark.parametrize("name", ["year=2025/notes.txt", "year=2025/day=1/notes.txt", "e=mc2.txt"])
+def test_a_foreign_file_is_noticed_at_any_depth_of_partitions(spark, tmp_path, name):
+    theirs = tmp_path / "out" / name
+    theirs.parent.mkdir(parents=True)
+    theirs.touch()
+    with pytest.raises(FileExistsError):
+        export_csv(spark.range(1), str(tmp_path), "out")
+    assert theirs.is_file()
+
+
+def test_files_that_each_fit_a_task_are_not_scanned_first(spark, tmp_path, monkeypatch):
+    for number in range(12):
+        records = (f'{number}-{n},"a\nb"' for n in range(300))
+        (tmp_path / f"{number}.csv").write_text("\n".join(["seller_id,seller_city", *records]))
+    monkeypatch.setattr(csv_splitting, "is_whole_record", lambda _: pytest.fail("Scanned"))
+    found, tasks = read_large(spark, tmp_path)
+    assert len(found) == 3600 and tasks > 5
+
+
 def read_large(spark, path):
     """The file read in small splits, after checking that one task would read the same."""
     with using_settings(spark, {"spark.sql.files.maxPartitionBytes": "8k"}):
