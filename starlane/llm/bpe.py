@@ -5,6 +5,7 @@ joined by grouping. They are cut where the split pattern always cuts, so those j
 window. The lower levels, with their boundary windows, are in `merge_tree`.
 """
 
+import re
 from collections.abc import Callable
 from itertools import chain
 
@@ -24,6 +25,23 @@ SPLIT = regex.compile(
     r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 )
 
+# The letters and digits added after Unicode 16.0, the version by which `tiktoken` splits. There
+# they count as other signs.
+_RECENT_RANGES = (
+    r"\u0558\u058B-\u058C\u088F\u0C5C\u0CDC\u208F\u209D-\u209F\uA7CE-\uA7CF\uA7D2\uA7D4\uA7DD"
+    r"\uA7E2\uA7F1\uAB6C-\uAB6D\U000107BB-\U000107BF\U00010940-\U00010959\U00010EC5-\U00010EC7"
+    r"\U00010ED9-\U00010EEE\U00011B0A\U00011DB0-\U00011DDB\U00011DE0-\U00011DE9\U00011DF1"
+    r"\U0001246F\U00012475-\U0001247F\U00012550-\U00012686\U00016EA0-\U00016EB8"
+    r"\U00016EBB-\U00016ED3\U00016FF2-\U00016FF6\U000187F8-\U000187FF\U00018CD6-\U00018CDA"
+    r"\U00018D09-\U00018D20\U00018D80-\U00018DF2\U00018E00-\U00019191\U000191A0-\U000191D2"
+    r"\U0001B123-\U0001B128\U0001B168\U0001D6A6\U0001DF1F-\U0001DF24\U0001DF2B-\U0001DF81"
+    r"\U0001DF90-\U0001DF96\U0001DFCD-\U0001DFFF\U0001E6C0-\U0001E6DE\U0001E6E0-\U0001E6E2"
+    r"\U0001E6E4-\U0001E6E5\U0001E6E7-\U0001E6ED\U0001E6F0-\U0001E6F4\U0001E6FE-\U0001E6FF"
+    r"\U0002B73A-\U0002B73F\U0002B81E\U0002CEA2-\U0002CEAD\U000323B0-\U00033479"
+    r"\U0003D000-\U0003FC3F"
+)
+_RECENT = re.compile(f"[{_RECENT_RANGES}]")
+
 SEGMENTS_PER_JOIN = 64
 DECODE_LEAF_TOKENS = 2**16
 
@@ -66,9 +84,16 @@ def decode(encoded: DataFrame, ranks_path: str) -> DataFrame:
     return encoded.withColumn("decoded", F.arrow_udf(spell, "binary")("token_ids"))
 
 
+def _split(text: str) -> list[str]:
+    """The matches of `SPLIT` as of Unicode 16.0."""
+    if text.isascii() or not _RECENT.search(text):
+        return SPLIT.findall(text)
+    return [text[match.start() : match.end()] for match in SPLIT.finditer(_RECENT.sub("#", text))]
+
+
 def _encode(vocabulary: Vocabulary, texts: pa.Array) -> pa.Array:
     """Encodes each distinct piece of the batch once."""
-    pieces = [SPLIT.findall(text.decode(errors="replace")) for text in texts.to_pylist()]
+    pieces = [_split(text.decode(errors="replace")) for text in texts.to_pylist()]
     distinct = pa.array(list(chain.from_iterable(pieces)), pa.large_binary()).dictionary_encode()
     ids, offsets = arrays.unpack_lists(
         encode_pieces(vocabulary, distinct.dictionary).take(distinct.indices)

@@ -6,6 +6,7 @@ from pathlib import Path
 
 import pyarrow as pa
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -79,6 +80,17 @@ def test_ids_equal_the_librarys_and_decode_to_the_text(spark, library, segment_c
     same_rows(decoded, expected)
 
 
+def test_letters_that_the_library_does_not_know_are_split_as_it_splits_them(spark, library):
+    everything = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
+    alphanumeric = r"[\p{L}\p{N}]"
+    sieve = library_encoding({bytes([value]): value for value in range(256)}, alphanumeric)
+    known = sieve.decode(sieve.encode_ordinary(everything))
+    disputed = sorted(set(regex.findall(alphanumeric, everything)) ^ set(known))
+    text = "é " + "".join(f"a{char}'s {char}1  {char}." for char in disputed)
+    encoded = bpe.encode(frame(spark, [(1, text)]), tokenizer_path(RANKS))
+    assert encoded.first().token_ids == library.encode_ordinary(text)
+
+
 def test_null_and_unknown_ids_decode_to_nothing(spark, library):
     ids = library.encode_ordinary("ok")
     docs = frame(spark, [(None,), ([],), ([-1, *ids, None, 10**6],)], "token_ids array<int>")
