@@ -76,11 +76,8 @@ def similar_pairs(
     of near copies, so prefer `near_duplicate_classes` where the groups are all that matters.
     """
     with lean_workspace(docs.sparkSession) as store:
-        similarity = _as_fraction(min_similarity)
-        points = store(_points(store(_profiles(docs, shingle_words, similarity))))
-        links = store(VoronoiJoin(points, similarity, spanning=False, store=store).links())
-        ends = F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
-        pairs = links.select(*ends, "similarity").distinct()
+        points, links = _every_link(docs, shingle_words, _as_fraction(min_similarity), store)
+        pairs = links
         for end in "ab":
             names = points.select(F.col("id").alias(end), F.col("doc_id").alias(f"doc_id_{end}"))
             pairs = lookup_join(pairs, names, end, sample_from=links)
@@ -89,6 +86,43 @@ def similar_pairs(
         return materialize(named)
 
 
+def count_links(docs: DataFrame, shingle_words: int = 5, min_similarity: float = 0.8) -> DataFrame:
+    """Add `n_links`, the number of other rows linked with each, and the `text_id` of its text.
+
+    `text_id` is the least `doc_id` of the text's copies, by which it goes in `similar_pairs`.
+    Copies and repeated rows count as links but are never paired up; different near copies are, as
+    in `similar_pairs`. A text without words has no links and a null `text_id`.
+    """
+    with lean_workspace(docs.sparkSession) as store:
+        points, links = _every_link(docs, shingle_words, _as_fraction(min_similarity), store)
+        copies = docs.where(has_words(F.col("text"))).groupBy(text_digest().alias("digest"))
+        texts = store(copies.agg(F.count("*").alias("n_rows"), F.min("doc_id").alias("text_id")))
+        ids = points.select("id", "digest")
+        partners = ids.join(texts, "digest").select(F.col("id").alias("partner"), "n_rows")
+        both_ways = links.select("a", "b").union(links.select("b", "a")).toDF("id", "partner")
+        weighted = lookup_join(both_ways, partners, "partner", "inner")
+        near = weighted.groupBy("id").agg(F.sum("n_rows").alias("n_near")).join(ids, "id")
+        n_links = (F.col("n_rows") - 1 + F.coalesce("n_near", F.lit(0))).alias("n_links")
+        counted = texts.join(near, "digest", "left").select("digest", F.struct(n_links, "text_id"))
+        found = materialize(counted)
+    name = spare_name(docs, "links")
+    results = {
+        "n_links": F.coalesce(F.col(name)["n_links"], F.lit(0)),
+        "text_id": F.col(name)["text_id"],
+    }
+    return attach(docs, [text_digest()], found, name, lookup_join).withColumns(results).drop(name)
+
+
+def _every_link(
+    docs: DataFrame, shingle_words: int, similarity: Fraction, store: Store
+) -> tuple[DataFrame, DataFrame]:
+    """The stored points, and each link once as the `similarity` of the ids `a` and `b`."""
+    points = store(_points(store(_profiles(docs, shingle_words, similarity))))
+    links = VoronoiJoin(points, similarity, spanning=False, store=store).links()
+    ends = F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
+    return points, store(links.select(*ends, "similarity").distinct())
+
+
 def _as_fraction(min_similarity: float) -> Fraction:
     if not 0 < min_similarity <= 1:
         raise ValueError("The similarity must be above 0 and at most 1")

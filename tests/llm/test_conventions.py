@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from starlane.llm import bpe
 from starlane.llm.decontamination import decontaminate
-from starlane.llm.jaccard_join import near_duplicate_classes
+from starlane.llm.jaccard_join import count_links, near_duplicate_classes
 from starlane.llm.line_dedup import drop_common_lines
 from starlane.llm.quality_classifier import fit_quality
 from starlane.llm.quality_rules import apply_quality_rules
@@ -21,7 +21,7 @@ from tests.llm.corpus import frame, prose, same_rows
 CLASHING = (
     "id key digest row index block anchor label line start entry pivot text_hash a.b "
     "_record _KEY0 _key1 _counts _ids _findings _latest _block _words _entry _class _repeats "
-    "_dropped"
+    "_dropped _links n_rows"
 ).split()
 
 
@@ -39,6 +39,7 @@ OPERATORS = {
     "n_hit": lambda docs: decontaminate(docs, docs.selectExpr("doc_id AS item_id", "text")),
     "verdict": lambda docs: judge_urls(docs, rules_of(docs), docs),
     "component_id": near_duplicate_classes,
+    "n_links": count_links,
     "kept_bytes": remove_repeats,
     "evidence": lambda docs: fit_toxicity(docs, labels_of(docs)).score(docs),
     "token_ids": lambda docs: bpe.encode(docs, tokenizer_path(ENCODING_RANKS), 200),

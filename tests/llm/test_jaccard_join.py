@@ -1,6 +1,7 @@
 """The metric-space join gives the links and components of a comparison of all pairs."""
 
 import random
+from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 
@@ -8,7 +9,12 @@ import pytest
 
 from starlane.llm import voronoi
 from starlane.llm.components import component_roots
-from starlane.llm.jaccard_join import drop_near_duplicates, near_duplicate_classes, similar_pairs
+from starlane.llm.jaccard_join import (
+    count_links,
+    drop_near_duplicates,
+    near_duplicate_classes,
+    similar_pairs,
+)
 from starlane.plans.scratch import workspace
 from tests.llm.corpus import edited, frame, lower, prose, same_rows, with_odd_rows, words_of
 
@@ -93,6 +99,16 @@ def test_no_link_is_lost_in_recursive_regions(spark, rows, tiny_tasks, leaf_regi
     assert any("/" in name for name in leaf_regions) and any(":" in name for name in leaf_regions)
 
 
+def test_link_counts_equal_those_of_all_pairs_of_rows(spark, rows):
+    rows = [*rows, *((1000 + n, prose(1, 150)) for n in range(200))]
+    copies = Counter(text for _, text in rows if words_of(text))
+    links = Counter({text: count - 1 for text, count in copies.items()})
+    for a, b, _ in all_links(copies, 5, "0.8"):
+        links.update({a: copies[b], b: copies[a]})
+    expected = [(i, links[text], least_id(rows, {text} & copies.keys())) for i, text in rows]
+    same_rows(count_links(frame(spark, rows)).drop("text"), expected)
+
+
 def test_a_large_group_just_short_of_the_threshold_is_not_compared(spark, tiny_tasks, leaf_regions):
     rows = [(n, f"{prose(1, 100)} {n} {prose(10 + n, 14)}") for n in range(200)]
     classes = near_duplicate_classes(frame(spark, rows))
