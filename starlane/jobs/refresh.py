@@ -12,7 +12,7 @@ from starlane.jobs.source_audit import audit_sources
 from starlane.jobs.star_build import build_stored_star, read_star, star_is_complete
 from starlane.operators.audit import REPORT_SCHEMA, table_inventory
 from starlane.sources import files
-from starlane.sources.csv_files import DEFAULT_MANIFEST
+from starlane.sources.csv_files import DEFAULT_MANIFEST, source_layouts
 from starlane.sources.frames import stack
 from starlane.sources.parquet_files import read_parquet, write_table
 
@@ -40,14 +40,20 @@ class Refresh:
     ) -> list[str]:
         """Run the unfinished phases up to `stop_after` and return their names."""
         spark = self.spark
+        due = [p for p in PHASES[: PHASES.index(stop_after) + 1] if not self._is_finished(p)]
+        # Two phases read the same files. They may be mended after a stop, so no layout is stored.
+        layouts = source_layouts(spark, self.source_dir, manifest) if "audit" in due else None
         work = {
             "audit": lambda: write_table(
-                audit_sources(spark, self.source_dir, manifest), self.run_dir, "audit_report"
+                audit_sources(spark, self.source_dir, manifest, layouts=layouts),
+                self.run_dir,
+                "audit_report",
+            ),
+            "star": lambda: build_stored_star(
+                spark, self.source_dir, self.model_dir, manifest, layouts=layouts
             ),
-            "star": lambda: build_stored_star(spark, self.source_dir, self.model_dir, manifest),
             "mining": lambda: mine(spark, self.model_dir, self.extract_dir),
         }
-        due = [p for p in PHASES[: PHASES.index(stop_after) + 1] if not self._is_finished(p)]
         for phase in due:
             log.info("Running phase %s", phase)
             work[phase]()

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starlane.operators.audit import REPORT_SCHEMA, source_report
-from starlane.sources.csv_files import DEFAULT_MANIFEST, load_sources
+from starlane.sources.csv_files import DEFAULT_MANIFEST, CsvLayout, load_sources
 from starlane.sources.frames import small_frame, stack
 from starlane.sources.schemas import SOURCE_SCHEMAS, TEXT, schema_of
 
@@ -20,13 +20,15 @@ def audit_sources(
     source_dir: str,
     manifest: Mapping[str, str] = DEFAULT_MANIFEST,
     check_types: bool = False,
+    layouts: Mapping[str, CsvLayout] | None = None,
 ) -> DataFrame:
     """The record and column count of each source, and the statuses and nulls of the orders.
 
     Values are taken as written: no record is rejected, and only an empty field counts as missing.
     `check_types` adds the section `unparsable`, with each column that holds values of another type.
+    Pass the `source_layouts` if they are already known.
     """
-    sources = load_sources(spark, source_dir, manifest, _AS_WRITTEN, mode="PERMISSIVE")
+    sources = load_sources(spark, source_dir, manifest, _AS_WRITTEN, layouts, mode="PERMISSIVE")
     checked = [name for name in sources if check_types and name in SOURCE_SCHEMAS]
     return stack([source_report(sources), *[_unparsable(name, sources[name]) for name in checked]])
 

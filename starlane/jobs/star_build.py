@@ -11,7 +11,7 @@ from starlane.plans.joins import fits_broadcast
 from starlane.plans.parallel import for_each
 from starlane.plans.scratch import workspace
 from starlane.sources import files
-from starlane.sources.csv_files import DEFAULT_MANIFEST, load_sources
+from starlane.sources.csv_files import DEFAULT_MANIFEST, CsvLayout, load_sources
 from starlane.sources.frames import stack
 from starlane.sources.parquet_files import read_parquet, write_table
 from starlane.sources.schemas import STAR_SOURCES
@@ -56,13 +56,16 @@ def build_stored_star(
     model_dir: str,
     manifest: Mapping[str, str] = DEFAULT_MANIFEST,
     lenient: bool = False,
+    layouts: Mapping[str, CsvLayout] | None = None,
 ) -> Star:
     """Build the star from seven CSV sources, store it, and return it as stored.
 
     A value that does not fit its type fails the build, unless `lenient` makes it null.
+    Pass the `source_layouts` if they are already known.
     """
     needed = {name: manifest[name] for name in STAR_SOURCES}
-    sources = load_sources(spark, source_dir, needed, mode="PERMISSIVE" if lenient else "FAILFAST")
+    mode = "PERMISSIVE" if lenient else "FAILFAST"
+    sources = load_sources(spark, source_dir, needed, layouts=layouts, mode=mode)
     with workspace(spark) as store:
         # A join too large to broadcast reads its sides more than once, so parse them first.
         if not fits_broadcast(stack([sources["shop_orders"], sources["order_payments"]])):

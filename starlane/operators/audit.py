@@ -86,19 +86,28 @@ def null_counts(df: DataFrame, columns: Sequence[str] | None = None) -> DataFram
 
 def source_report(sources: Tables) -> DataFrame:
     """The sizes of all sources, and the statuses and missing values of the orders."""
-    inventory = table_inventory(sources).toDF("item", "rows", "columns")
-    sizes = inventory.unpivot("item", ["rows", "columns"], "section", "total")
-
-    # Nulls are counted per status, so that one aggregation over the orders serves both sections.
+    # Rows and nulls are counted per status, so that one pass over the orders serves all sections.
     orders = sources["shop_orders"]
-    figures = [_figure("status", F.col("order_status"), F.count("*"))] + [
-        _figure("nulls", F.lit(name), _nulls_in(name)) for name in orders.columns
+    figures = [
+        _figure("rows", F.lit("shop_orders"), F.count("*")),
+        _figure("status", F.col("order_status"), F.count("*")),
+        *[_figure("nulls", F.lit(name), _nulls_in(name)) for name in orders.columns],
     ]
     per_status = orders.groupBy("order_status").agg(F.array(*figures).alias("figures"))
-    no_nulls = [("nulls", name, 0) for name in orders.columns]
-    zeros = small_frame(orders.sparkSession, no_nulls, REPORT_SCHEMA)
-    quality = per_status.select(F.inline("figures")).union(zeros).groupBy("section", "item")
-    return stack([quality.agg(F.sum("total").alias("total")), sizes])
+    without_orders = [
+        ("rows", "shop_orders", 0),
+        ("columns", "shop_orders", len(orders.columns)),
+        *[("nulls", name, 0) for name in orders.columns],
+    ]
+    start = small_frame(orders.sparkSession, without_orders, REPORT_SCHEMA)
+    entries = per_status.select(F.inline("figures")).union(start)
+    report = entries.groupBy("section", "item").agg(F.sum("total").alias("total"))
+
+    others = {name: table for name, table in sources.items() if name != "shop_orders"}
+    if not others:
+        return report
+    inventory = table_inventory(others).toDF("item", "rows", "columns")
+    return stack([report, inventory.unpivot("item", ["rows", "columns"], "section", "total")])
 
 
 def _figure(section: str, item: Column, count: Column) -> Column:

@@ -1,6 +1,7 @@
 """Headed UTF-8 CSV in and out, without losing a character, a cent or a leading zero."""
 
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,25 +20,53 @@ RECORDS_PER_FILE = 1_000_000
 
 # Quotes are escaped by doubling alone. Left unset, the last option would swallow NUL characters.
 _DIALECT = {"header": True, "encoding": "UTF-8", "escape": '"', "charToEscapeQuoteEscaping": '"'}
+_STRICT_READ = {**_DIALECT, "enforceSchema": False, "mode": "FAILFAST"}
 
 # Spark reads a quoted empty field as null unless it is told that null is spelt some other way.
 _KEEP_EMPTY_TEXT = {"nullValue": "\0null\0"}
 
 
+class CsvLayout(NamedTuple):
+    """The column names of a CSV source, and the path and reader options that give its records."""
+
+    header: list[str]
+    path: str
+    options: dict
+
+
+def find_layout(spark: SparkSession, path: str, **options) -> CsvLayout:
+    """Work out how to read the CSV at `path`. This scans a large file and may copy its records."""
+    header = spark.read.options(**{**_STRICT_READ, "multiLine": True, **options}).csv(path).columns
+    path, splitting = (path, {}) if "multiLine" in options else splittable_form(spark, path)
+    return CsvLayout(header, path, splitting)
+
+
+def source_layouts(
+    spark: SparkSession, source_dir: str, manifest: Mapping[str, str] = DEFAULT_MANIFEST
+) -> dict[str, CsvLayout]:
+    """The layout of every source of a manifest. It holds for as long as the files do not change."""
+    paths = [f"{source_dir}/{path}" for path in manifest.values()]
+    layouts = for_each(spark, lambda path: find_layout(spark, path), paths)
+    return dict(zip(manifest, layouts, strict=True))
+
+
 def read_csv(
-    spark: SparkSession, path: str, schema: StructType | None = None, **options
+    spark: SparkSession,
+    path: str,
+    schema: StructType | None = None,
+    layout: CsvLayout | None = None,
+    **options,
 ) -> DataFrame:
     """Read a headed CSV file, or a folder of files that share one header.
 
     With a `schema`, columns get their types by name, in whatever order the header lists them;
     those it does not name are text. Without one, Spark infers the types in an extra pass.
     A malformed value fails the read unless `mode="PERMISSIVE"` makes it null. Many tasks share
-    a large file, after a scan for line breaks inside its fields; pass `multiLine` to skip that.
+    a large file, after a scan for line breaks inside its fields; pass `multiLine`, or a `layout`
+    found earlier, to skip that.
     """
-    options = {**_DIALECT, "enforceSchema": False, "mode": "FAILFAST", **options}
-    header = spark.read.options(**{"multiLine": True, **options}).csv(path).columns
-    path, layout = (path, {}) if "multiLine" in options else splittable_form(spark, path)
-    reader = spark.read.options(**options | layout)
+    header, path, splitting = layout or find_layout(spark, path, **options)
+    reader = spark.read.options(**_STRICT_READ | options | splitting)
     if schema is None:
         return reader.csv(path, inferSchema=True).toDF(*header)
     header = header or schema.names
@@ -50,12 +79,14 @@ def load_sources(
     source_dir: str,
     manifest: Mapping[str, str] = DEFAULT_MANIFEST,
     schemas: Mapping[str, StructType] = SOURCE_SCHEMAS,
+    layouts: Mapping[str, CsvLayout] | None = None,
     **options,
 ) -> dict[str, DataFrame]:
     """Bind every source of a name-to-path manifest, with its declared schema if it has one."""
 
     def load(name: str) -> DataFrame:
-        return read_csv(spark, f"{source_dir}/{manifest[name]}", schemas.get(name), **options)
+        path, layout = f"{source_dir}/{manifest[name]}", (layouts or {}).get(name)
+        return read_csv(spark, path, schemas.get(name), layout, **options)
 
     return dict(zip(manifest, for_each(spark, load, manifest), strict=True))
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from starlane.functions.csv_text import is_whole_record
 from starlane.plans.joins import input_bytes
 from starlane.plans.scratch import session_folder, staged
+from starlane.sources import files
 
 # Up to this size, a file is parsed by one task rather than scanned first and parsed by several.
 SMALL_FILE_BYTES = 2**24
@@ -44,9 +45,7 @@ def _each_file_fits_a_task(spark: SparkSession, path: str, total: int, split_byt
     """Whether no file exceeds a task's share of the `total` bytes. Reads only the files' sizes."""
     per_core = total / spark.sparkContext.defaultParallelism
     share = min(split_bytes, max(SMALL_FILE_BYTES, per_core))
-    if total <= share:
-        return True
-    return spark.read.format("binaryFile").load(path).agg(F.max("length")).first()[0] <= share
+    return total <= share or all(size <= share for size in files.file_sizes(spark, path))
 
 
 def _lines_with_parity(spark: SparkSession, path: str) -> DataFrame:

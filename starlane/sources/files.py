@@ -1,6 +1,7 @@
 """Markers and folder listings, on any file system that Spark itself can reach."""
 
 import re
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -27,6 +28,18 @@ def size(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
+def file_sizes(spark: SparkSession, pattern: str) -> Iterator[int]:
+    """The bytes of each file at or below a path, which may hold wildcards."""
+    system, location = resolve(spark, pattern)
+    entries = list(system.globStatus(location) or [])
+    while entries:
+        entry = entries.pop()
+        if entry.isDirectory():
+            entries.extend(system.listStatus(entry.getPath()))
+        else:
+            yield entry.getLen()
+
+
 def remove(spark: SparkSession, folder: str) -> None:
     """Remove a folder that the running application made itself."""
     system, location = resolve(spark, folder)

@@ -14,7 +14,7 @@ from starlane.jobs.screening import MalformedValueError, load_files
 from starlane.jobs.source_audit import audit_sources
 from starlane.operators.ingest import ORDER_FILES
 from starlane.session import using_settings
-from starlane.sources import csv_splitting
+from starlane.sources import csv_splitting, files
 from starlane.sources.csv_files import export_csv, load_sources, read_csv, read_export
 from starlane.sources.schemas import SCHEMAS
 from tests.shops import AWKWARD_TEXTS, table
@@ -187,6 +187,15 @@ def test_one_large_file_is_read_by_many_tasks(spark, tmp_path, as_at_scale, sign
     assert tasks > 5
 
 
+def test_file_sizes_follow_wildcards_and_folders(spark, tmp_path):
+    (tmp_path / "day=1").mkdir()
+    for name, size in {"a.csv": 1, "b.csv": 0, "day=1/c.csv": 3}.items():
+        (tmp_path / name).write_text("x" * size)
+    assert sorted(files.file_sizes(spark, str(tmp_path))) == [0, 1, 3]
+    assert sorted(files.file_sizes(spark, f"{tmp_path}/*.csv")) == [0, 1]
+    assert list(files.file_sizes(spark, f"{tmp_path}/a.csv")) == [1]
+
+
 def test_a_large_file_with_a_stray_quote_is_still_read_right(spark, tmp_path):
     lines = ["seller_id,seller_city", '0,5" disk', *(f'{n},"a\nb"' for n in range(1, 3000))]
     (tmp_path / "large.csv").write_text("\n".join(lines))

@@ -12,17 +12,23 @@ from starlane.jobs.monthly_store import MonthlyFactStore
 from starlane.jobs.refresh import Refresh
 from starlane.jobs.screening import validate_orders
 from starlane.jobs.star_build import IncompleteStarError, build_stored_star, write_star
+from starlane.operators.audit import source_report
 from starlane.operators.star import build_star, sales_fact
 from starlane.queries.refresh import FULL_REFRESH_JOB_SQL
 from starlane.queries.shop import Shop
 from starlane.session import using_settings
+from starlane.sources.csv_files import export_sources
+from starlane.sources.csv_splitting import splittable_form
+from starlane.sources.schemas import SOURCES, STAR_SOURCES
 from tests.support import (
     NO_BROADCASTS,
     assert_same_rows,
     data_files,
+    plan_of,
     read_extract,
     rows_of,
     run_sql,
+    write_shop,
 )
 
 
@@ -76,6 +82,36 @@ def test_refresh_resumes_without_redoing_a_phase(spark, sample_shop, source_dir,
     assert_same_rows(refresh.row_counts(), run_sql(sample_shop, FULL_REFRESH_JOB_SQL))
 
 
+def test_a_refresh_examines_each_source_once_and_anew_after_a_stop(spark, tiny_shop, tmp_path):
+    refresh = Refresh(spark, *[f"{tmp_path}/{name}" for name in ("s", "m", "e", "r")])
+    export_sources(spark, Shop(spark, tiny_shop).tables(), refresh.source_dir)
+    with patch("starlane.sources.csv_files.splittable_form", wraps=splittable_form) as examine:
+        assert refresh.run(stop_after="star") == ["audit", "star"]
+        assert examine.call_count == len(SOURCES)
+        break_star(spark, tiny_shop, refresh.model_dir)
+        assert refresh.run(stop_after="star") == ["star"]
+        assert examine.call_count == len(SOURCES) + len(STAR_SOURCES)
+
+
+@pytest.mark.parametrize("copies", [0, 2])
+@pytest.mark.parametrize("others", [(), ("sellers",)])
+def test_the_audit_counts_all_orders_in_one_scan(spark, tmp_path, copies, others):
+    orders = [{"order_id": "o1", "order_status": "shop_orders"}, {}] * copies
+    tables = Shop(spark, write_shop(tmp_path, shop_orders=orders)).tables(("shop_orders", *others))
+    tables["shop_orders"] = tables["shop_orders"].select("order_id", "order_status")
+    report = source_report(tables)
+    assert plan_of(report).count("FileScan") == len(tables)
+    assert Counter(rows_of(report)) == Counter(
+        [
+            ("rows", "shop_orders", 2 * copies),
+            *[("rows", name, 0) for name in others],
+            *[("columns", name, len(table.columns)) for name, table in tables.items()],
+            *[("nulls", name, copies) for name in ("order_id", "order_status")],
+            *[("status", status, copies) for status in ("shop_orders", None) if copies],
+        ]
+    )
+
+
 def test_one_month_is_rewritten_and_read_alone(spark, tiny_shop, tmp_path):
     shop, store = Shop(spark, tiny_shop), MonthlyFactStore(spark, str(tmp_path))
     lines, orders, payments = shop["order_items"], shop["shop_orders"], shop["order_payments"]
