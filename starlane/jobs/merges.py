@@ -6,6 +6,7 @@ a job that stopped can simply be run again.
 """
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +26,8 @@ from starlane.operators.star import (
     customer_dimension,
     sales_fact,
 )
-from starlane.plans.narrowing import narrow_to_keys
+from starlane.plans.joins import KeySample
+from starlane.plans.narrowing import narrow_sample, narrow_to_keys
 from starlane.plans.parallel import run_together
 from starlane.plans.scratch import materialize, staged
 from starlane.sources.frames import stack
@@ -108,12 +110,23 @@ class CurrentFact:
     @property
     def table(self) -> KeyedTable:
         """The stored fact."""
-        path = f"{self.store_dir}/fact_sales"
-        return KeyedTable(self.orders.spark, path, FACT_SCHEMA, ["order_id"], unique=False)
+        return KeyedTable(
+            self.orders.spark,
+            f"{self.store_dir}/fact_sales",
+            FACT_SCHEMA,
+            ["order_id"],
+            unique=False,
+            key_sample=self._order_sample,
+        )
+
+    @cached_property
+    def _order_sample(self) -> KeySample:
+        """No update changes how many lines an order has, so one sample serves every join."""
+        return KeySample.of(self.order_items, "order_id")
 
     def initialize(self, orders: DataFrame) -> None:
         """Store the fact as built from the first export of the orders."""
-        fact = sales_fact(self.order_items, orders, self.payments)
+        fact = sales_fact(self.order_items, orders, self.payments, order_sample=self._order_sample)
         run_together(
             orders.sparkSession,
             lambda: self.table.create(fact),
@@ -129,7 +142,8 @@ class CurrentFact:
         with staged(_winning_updates(self.orders.table, updates)) as changed:
             ids = changed.select("order_id")
             lines, payments = (narrow_to_keys(df, ids) for df in (self.order_items, self.payments))
-            self.table.replace_keys(ids, sales_fact(lines, changed, payments))
+            sample = narrow_sample(self._order_sample, ids)
+            self.table.replace_keys(ids, sales_fact(lines, changed, payments, order_sample=sample))
             self.orders.table.upsert(changed)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from starlane.functions.dates import DAY_TYPE_LABELS, day_type, wall_clock
 from starlane.functions.money import MONEY_TOTAL, total
-from starlane.plans.joins import lookup_join
+from starlane.plans.joins import KeySample, lookup_join
 from starlane.plans.picks import least_row
 from starlane.sources.schemas import AMOUNT, INT, TEXT, TIME, TOTAL, schema_of
 
@@ -144,14 +144,20 @@ def sold_orders(
     return sold.select("order_id", "customer_id", purchased_at, "order_status")
 
 
-def sale_lines(order_items: DataFrame, sold: DataFrame, **dimensions: DataFrame) -> DataFrame:
+def sale_lines(
+    order_items: DataFrame,
+    sold: DataFrame,
+    order_sample: KeySample | None = None,
+    **dimensions: DataFrame,
+) -> DataFrame:
     """The lines of the `sold` orders, each with all the columns of its order.
 
     Dimensions are passed under the name of their key, such as `product_id=dim_product`. They add
-    their columns and never drop a line.
+    their columns and never drop a line. An `order_sample` of the lines' order ids saves the pass
+    that looks for huge orders.
     """
     lines = order_items.withColumnsRenamed({"price": "unit_price", "freight_value": "freight"})
-    sales = lookup_join(lines, sold, "order_id", "inner")
+    sales = lookup_join(lines, sold, "order_id", "inner", sample=order_sample)
     for key, dimension in dimensions.items():
         sales = lookup_join(sales, dimension, key, sample_from=order_items)
     return sales
@@ -168,16 +174,20 @@ def sales_fact(
     payments: DataFrame,
     statuses: Sequence[str] = SOLD_STATUSES,
     lenient: bool = False,
+    order_sample: KeySample | None = None,
 ) -> DataFrame:
-    """One row per line of a sold order.
+    """One row per line of a sold order. For `order_sample`, see `sale_lines`.
 
     `order_paid_total` repeats on each line of an order; sum `payments_by_order` instead.
     """
-    return fact_lines(order_items, with_payments(sold_orders(orders, statuses, lenient), payments))
+    paid_orders = with_payments(sold_orders(orders, statuses, lenient), payments)
+    return fact_lines(order_items, paid_orders, order_sample)
 
 
-def fact_lines(order_items: DataFrame, paid_orders: DataFrame) -> DataFrame:
+def fact_lines(
+    order_items: DataFrame, paid_orders: DataFrame, order_sample: KeySample | None = None
+) -> DataFrame:
     """The fact rows of the lines of `paid_orders`: sold orders `with_payments`."""
     line_total = (F.col("unit_price") + F.col("freight")).cast(MONEY_TOTAL)
-    sales = sale_lines(order_items, paid_orders).withColumn("line_total", line_total)
+    sales = sale_lines(order_items, paid_orders, order_sample).withColumn("line_total", line_total)
     return sales.select(*FACT_SCHEMA.names)

@@ -1,6 +1,8 @@
 """Many-to-one joins that do not send a hot key to a single task."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +19,24 @@ MAX_HOT_KEYS = 1_000
 Keys = str | Sequence[str]
 
 
+@dataclass(frozen=True)
+class KeySample:
+    """A sample of a table's keys that any number of joins can share. It is drawn on first need.
+
+    `shares()` gives the keys of at least `HOT_KEY_ROWS` rows by their `hash`, each with its share
+    of all rows.
+    """
+
+    hash: Column
+    shares: Callable[[], dict[int, float]]
+
+    @classmethod
+    def of(cls, rows: DataFrame, keys: Keys) -> "KeySample":
+        """The sample of the `keys` of `rows`."""
+        keys = _names(keys)
+        return cls(key_hash(rows, keys), cache(lambda: _shares_of_large_keys(rows, keys)))
+
+
 def input_bytes(df: DataFrame) -> int:
     """The size of all that `df` is derived from. An input of unknown size counts as huge."""
     inputs = df._jdf.queryExecution().analyzed().collectLeaves()
@@ -51,6 +71,7 @@ def lookup_join(
     how: str = "left",
     nulls_match: bool = False,
     sample_from: DataFrame | None = None,
+    sample: KeySample | None = None,
 ) -> DataFrame:
     """Join `rows` to a `lookup` with one row per key, however the rows are spread over the keys.
 
@@ -58,16 +79,17 @@ def lookup_join(
     ones, null included, stay where they were read and meet their few lookup rows by broadcast;
     the others take the plain join. The sample decides only where rows go, never what is joined.
     If `rows` is costly to compute, pass the table that its keys come from as `sample_from`.
+    If that table is joined more than once, pass one `sample` of it to each join instead.
     """
     keys = _names(keys)
     if fits_broadcast(lookup):
         return key_join(rows, F.broadcast(lookup), keys, how, nulls_match)
-    sampled = rows if sample_from is None else sample_from
-    hashes = _hashes_of_hot_keys(sampled, keys)
+    sample = sample or KeySample.of(rows if sample_from is None else sample_from, keys)
+    hashes = _hashes_of_hot_keys(sample, rows.sparkSession._jconf.numShufflePartitions())
     if not hashes:
         return key_join(rows, lookup, keys, how, nulls_match)
 
-    hot = key_hash(sampled, keys).isin(hashes)
+    hot = sample.hash.isin(hashes)
     shuffled = key_join(rows.where(~hot), lookup, keys, how, nulls_match)
     in_place = key_join(rows.where(hot), F.broadcast(lookup.where(hot)), keys, how, nulls_match)
     return shuffled.union(in_place)
@@ -78,13 +100,16 @@ def key_hash(like: DataFrame, keys: Sequence[str]) -> Column:
     return F.xxhash64(*[F.col(key).try_cast(like.schema[key].dataType) for key in keys])
 
 
-def _hashes_of_hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
+def _shares_of_large_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, float]:
     sample = rows.select(*keys).sample(SAMPLE_FRACTION, seed=0)
     counts = sample.select(key_hash(rows, keys).alias("key")).rollup("key").count()
     hottest = dict(counts.orderBy(F.desc("count"), "key").limit(MAX_HOT_KEYS + 1).collect())
-    task_share = hottest.pop(None, 0) / rows.sparkSession._jconf.numShufflePartitions()
-    least = max(HOT_TASK_SHARES * task_share, HOT_KEY_ROWS * SAMPLE_FRACTION)
-    return [key for key, count in hottest.items() if count >= least]
+    total, least = hottest.pop(None, 0), HOT_KEY_ROWS * SAMPLE_FRACTION
+    return {key: count / total for key, count in hottest.items() if count >= least}
+
+
+def _hashes_of_hot_keys(sample: KeySample, tasks: int) -> list[int]:
+    return [key for key, share in sample.shares().items() if share >= HOT_TASK_SHARES / tasks]
 
 
 def _names(keys: Keys) -> list[str]:

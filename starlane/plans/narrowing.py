@@ -7,7 +7,9 @@ can always be broadcast. Too many keys only make it let more rows through, never
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starlane.plans.joins import fits_broadcast, key_hash
+from starlane.plans.joins import KeySample, fits_broadcast, key_hash
+from starlane.sources.frames import small_frame
+from starlane.sources.schemas import LONG, schema_of
 
 # At most 32 MB of bits. Of unwanted rows, 1% pass at ten million keys and 30% at a hundred million.
 FILTER_WORDS = 2**22
@@ -22,10 +24,7 @@ def split_by_keys(rows: DataFrame, wanted: DataFrame) -> tuple[DataFrame, DataFr
     if fits_broadcast(rows):
         return rows, rows.limit(0)
     fingerprint = key_hash(rows, wanted.columns)
-    word = F.pmod(fingerprint, FILTER_WORDS)
-    mask = _bit(fingerprint, 32).bitwiseOR(_bit(fingerprint, 40))
-    words = F.broadcast(wanted.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits")))
-    passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(mask) == mask)
+    words, passes = _words(wanted, fingerprint), _passes(fingerprint)
     return rows.join(words, passes, "semi"), rows.join(words, passes, "anti")
 
 
@@ -34,6 +33,37 @@ def narrow_to_keys(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     return split_by_keys(rows, wanted)[0]
 
 
+def narrow_sample(sample: KeySample, wanted: DataFrame) -> KeySample:
+    """From the sample of a table, one for the rows that `narrow_to_keys` leaves of it.
+
+    The table is not read again. Each large key that is left may hold nearly all of those rows, so
+    it is given the whole share.
+    """
+
+    def shares() -> dict[int, float]:
+        if not sample.shares():
+            return {}
+        large = small_frame(wanted.sparkSession, zip(sample.shares()), schema_of(key=LONG))
+        left = large.join(_words(wanted, sample.hash), _passes(F.col("key")), "semi")
+        return {key: 1.0 for (key,) in left.collect()}
+
+    return KeySample(sample.hash, shares)
+
+
+def _words(wanted: DataFrame, fingerprint: Column) -> DataFrame:
+    word, mask = _word_and_mask(fingerprint)
+    return F.broadcast(wanted.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits")))
+
+
+def _passes(fingerprint: Column) -> Column:
+    word, mask = _word_and_mask(fingerprint)
+    return (word == F.col("_word")) & (F.col("_bits").bitwiseAND(mask) == mask)
+
+
+def _word_and_mask(fingerprint: Column) -> tuple[Column, Column]:
+    return F.pmod(fingerprint, FILTER_WORDS), _bit(fingerprint, 32).bitwiseOR(_bit(fingerprint, 40))
+
+
 def _bit(fingerprint: Column, offset: int) -> Column:
     position = F.shiftright(fingerprint, offset).bitwiseAND(63).cast("int")
     return F.call_function("shiftleft", F.lit(1).cast("long"), position)

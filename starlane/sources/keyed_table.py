@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType
 
-from starlane.plans.joins import fits_broadcast, input_bytes, key_join, lookup_join
-from starlane.plans.narrowing import narrow_to_keys, split_by_keys
+from starlane.plans.joins import KeySample, fits_broadcast, input_bytes, key_join, lookup_join
+from starlane.plans.narrowing import narrow_sample, narrow_to_keys, split_by_keys
 from starlane.sources import files
 from starlane.sources.frames import stack
 from starlane.sources.parquet_files import read_parquet, write_table
@@ -40,6 +40,9 @@ class KeyedTable:
     folded into one, which bounds the work of a read. The snapshot is rewritten only once the
     changes have grown to half its size. It is cut by the size of its inputs, so set `max_buckets`
     to 1 for a small summary of large ones.
+
+    A read of a table that is not `unique` samples it for hot keys. A `key_sample` of the table
+    that its rows come from saves that pass.
     """
 
     spark: SparkSession
@@ -49,6 +52,7 @@ class KeyedTable:
     unique: bool = True
     max_changes: int = 16
     max_buckets: int = 4096
+    key_sample: KeySample | None = None
 
     @property
     def version(self) -> int:
@@ -119,8 +123,10 @@ class KeyedTable:
         return stack([self._survivors(touched, changes), untouched])
 
     def _join(self, rows: DataFrame, lookup: DataFrame, how: str) -> DataFrame:
-        join = key_join if self.unique else lookup_join
-        return join(rows, lookup, self.keys, how, nulls_match=True)
+        if self.unique:
+            return key_join(rows, lookup, self.keys, how, nulls_match=True)
+        sample = self.key_sample and narrow_sample(self.key_sample, lookup)
+        return lookup_join(rows, lookup, self.keys, how, nulls_match=True, sample=sample)
 
     def _survivors(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
         """The rows of a snapshot have a null version."""

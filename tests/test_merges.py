@@ -1,5 +1,7 @@
 """Merges give the same result whatever the order of their batches, and after a stop."""
 
+from unittest.mock import patch
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -62,6 +64,20 @@ def test_fact_merge_recovers_from_a_stop_at_either_commit(spark, odd_shop, tmp_p
     assert_same_rows(decimals_as_doubles(fact.table.read()), expected)
 
 
+@pytest.mark.parametrize("tables", ["odd_shop", "empty_shop"])
+def test_fact_merges_sample_the_lines_once(spark, request, tmp_path, as_at_scale, tables):
+    data_dir = request.getfixturevalue(tables)
+    shop, frame = Shop(spark, data_dir), type(spark.range(0))
+    fact = CurrentFact(shop["order_items"], shop["order_payments"], str(tmp_path))
+    with patch.object(frame, "sample", autospec=True, side_effect=frame.sample) as sample:
+        fact.initialize(shop["shop_orders"])
+        for batch in [*arrival_batches(shop["order_updates"], 2), shop["order_updates"]]:
+            fact.merge(batch)
+        merged = decimals_as_doubles(fact.table.read())
+    assert sample.call_count == 1
+    assert_same_rows(merged, run_sql(data_dir, changes.FACT_MERGE_UPDATES_SQL))
+
+
 def test_restatement_writes_only_moved_months_and_can_move_them_back(spark, tiny_shop, tmp_path):
     shop, trend = Shop(spark, tiny_shop), MonthlyTrend(spark, str(tmp_path))
     trend.publish(shop.order_sales)

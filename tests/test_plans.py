@@ -109,6 +109,25 @@ def test_narrowing_loses_no_row_even_with_a_full_filter(
     assert maybe.count() <= most
 
 
+@pytest.mark.parametrize(
+    ("key", "words", "any_hot"),
+    [("7", 2**22, True), ("NULL", 2**22, True), ("8", 2**22, False), ("id + 8", 1, True)],
+    ids=["hot", "hot null", "cold", "hot by a full filter"],
+)
+def test_a_narrowed_sample_keeps_hot_keys_out_of_the_shuffle(
+    spark, skewed, as_at_scale, monkeypatch, key, words, any_hot
+):
+    monkeypatch.setattr(narrowing, "FILTER_WORDS", words)
+    wanted = scratch.materialize(spark.range(300).selectExpr(f"bigint({key}) AS key").distinct())
+    sample = narrowing.narrow_sample(joins.KeySample.of(skewed, "key"), wanted)
+    with using_settings(spark, NO_BROADCASTS):
+        rows = narrowing.narrow_to_keys(skewed, wanted)
+        joined = lookup_join(rows, wanted, "key", "semi", nulls_match=True, sample=sample)
+        assert ("Union" in plan_of(joined)) == any_hot
+        assert rows_shuffled(joined) < (1400 if words == 1 else 20)
+        assert_same_rows(joined, key_join(skewed, wanted, "key", "semi", nulls_match=True))
+
+
 def test_hot_keys_may_differ_in_type(skewed, lookup, as_at_scale):
     narrow = lookup.withColumn("key", F.col("key").cast("int"))
     assert_same_rows(lookup_join(skewed, narrow, "key"), key_join(skewed, narrow, "key", "left"))
