Count tokens per distinct word instead of per occurrence

Symptom: token_counts spent 574 of its 630 CPU s a GB in Python, most of it on texts of one chunk.
Evidence: A profile shows over half of that counting in encoding unseen words, about 10 microseconds each, with "word," and "word." taken as different words; the rest went into making and looking up a Python string for every occurrence.
Fix: Cut and deduplicate the words of a portion with Arrow, also before punctuation, and give new words of plain letters straight to the tokenizer's model. Counts stay exact.
Effect, together with 5 more commits on this code: at 0.6 GB of input CPU 867 -> 364 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 1.81 -> 1.81 GB, longest task 44 -> 15 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 5101 -> 2134 s, shuffle 0.54 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 18.11 -> 18.11 GB, longest task 97 -> 40 s, peak JVM execution memory of a task 101 -> 101 MB; with hot keys, at 0.6 GB of input CPU 341 -> 220 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 21 -> 12 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -7,6 +7,8 @@ from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
@@ -18,8 +20,17 @@ LONGEST_REMEMBERED_WORD = 40
 _WORDS_PER_CALL = 4096
 
 # Unicode white space. The byte-level split always cuts where it follows anything else.
-_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-_SPACED_WORD = re.compile(f"[{_SPACE}]+[^{_SPACE}]*|[^{_SPACE}]+")
+_SPACE = (
+    " \t\n\x0b\x0c\r\x85\xa0\u1680\u2028\u2029\u202f\u205f\u3000"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+)
+
+# No UTF-8 text holds this byte, so it can mark the places to cut at.
+_CUT = b"\xff"
+
+# Such a word is a single pre-token, which the model spells as it is but for the blank.
+_PLAIN_WORD = re.compile(" ?[A-Za-z]+")
+_MODEL_BLANK = "Ġ"
 
 
 class Boundaries(NamedTuple):
@@ -38,9 +49,12 @@ class JsonEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         settings = json.loads(definition)
+        added = [token["content"] for token in settings["added_tokens"]]
         # How far before the end of a chunk a cut can still change the pre-tokens.
-        self.lookahead = 8 + max((len(t["content"]) for t in settings["added_tokens"]), default=0)
+        self.lookahead = 8 + max(map(len, added), default=0)
         self._word_counts = {} if _encodes_word_by_word(settings) else None
+        self._added_bytes = set("".join(added).encode())
+        self._adds_plain_words = any(map(_PLAIN_WORD.fullmatch, added))
 
     def boundaries(self, text: str) -> Boundaries:
         encoding = self._tokenizer.encode(text, add_special_tokens=False)
@@ -51,16 +65,28 @@ class JsonEncoder:
     def count(self, texts: list[str]) -> list[int]:
         if (known := self._word_counts) is None:
             return [self._count_each([text])[0] for text in texts]
-        words = [_SPACED_WORD.findall(text) for text in texts]
-        new = list(set().union(*words).difference(known))
+        words = _cut_into_words(texts, self._added_bytes)
+        coded = words.flatten().dictionary_encode()
+        distinct = coded.dictionary.cast(pa.large_string()).to_numpy(zero_copy_only=False)
+        counts = np.array([known.get(word, -1) for word in distinct], np.int64)
+        new = np.flatnonzero(counts < 0)
         for start in range(0, len(new), _WORDS_PER_CALL):
             batch = new[start : start + _WORDS_PER_CALL]
-            known.update(zip(batch, self._count_each(batch), strict=True))
-        counts = [sum(map(known.__getitem__, of_text)) for of_text in words]
-        for word in new:
-            if len(known) > REMEMBERED_WORDS or len(word) > LONGEST_REMEMBERED_WORD:
-                del known[word]
-        return counts
+            counts[batch] = self._learn(distinct[batch].tolist())
+        return arrays.sums_between(counts[coded.indices], words.offsets.to_numpy()).tolist()
+
+    def _learn(self, words: list[str]) -> list[int]:
+        """Count the tokens of new words, and remember the short ones while there is room."""
+        # Splitting a word and tracking its offsets cost the library more than its model does.
+        tokenize = self._tokenizer.model.tokenize
+        plain = [] if self._adds_plain_words else filter(_PLAIN_WORD.fullmatch, words)
+        counts = {word: len(tokenize(word.replace(" ", _MODEL_BLANK))) for word in plain}
+        others = [word for word in words if word not in counts]
+        counts.update(zip(others, self._count_each(others), strict=True))
+        short = [word for word in words if len(word) <= LONGEST_REMEMBERED_WORD]
+        room = REMEMBERED_WORDS - len(self._word_counts)
+        self._word_counts.update((word, counts[word]) for word in short[:room])
+        return [counts[word] for word in words]
 
     def _count_each(self, texts: list[str]) -> list[int]:
         # A task has one core, but the library would start a thread for each of the machine's.
@@ -103,6 +129,24 @@ def load_encoder(path: str) -> JsonEncoder | PieceEncoder:
     raise ValueError(f"{path} is neither a .json nor a .model tokenizer")
 
 
+def _cut_into_words(texts: list[str], added_bytes: set[int]) -> pa.ListArray:
+    """Cut each text, in UTF-8, at places where the byte-level split always cuts.
+
+    Those are before a run of white space, and between an ASCII letter or digit and an ASCII sign
+    that is in no added token. So a word is the same whatever punctuation follows it.
+    """
+    added = b"".join(rb"\x%02x" % value for value in added_bytes)
+    before_sign = rb"([A-Za-z0-9])([^\w\s\x80-\xff%b])" % added
+    rare_space = "|".join(_SPACE.replace(" ", "")).encode()
+    marked = pa.array(texts, pa.large_binary())
+    marked = pc.replace_substring_regex(marked, before_sign, rb"\1%b\2" % _CUT)
+    # Blanks are too frequent for a regex, so all white space is marked and runs are then rejoined.
+    marked = pc.replace_substring(marked, b" ", _CUT + b" ")
+    marked = pc.replace_substring_regex(marked, rare_space, _CUT + rb"\0")
+    marked = pc.replace_substring_regex(marked, rb"( |%b)%b" % (rare_space, _CUT), rb"\1")
+    return pc.split_pattern(marked, _CUT)
+
+
 def _encodes_word_by_word(settings: dict) -> bool:
     """Whether a text's tokens are those of its words, each taken with the white space before it."""
     split = settings["pre_tokenizer"] or {}

@@ -3,6 +3,7 @@
 import base64
 import random
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow as pa
 import pytest
@@ -11,7 +12,7 @@ import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
-from tokenizers import Tokenizer
+from tokenizers import AddedToken, Tokenizer
 
 from starlane.llm import bpe, encoders, merge_tree
 from starlane.llm.merge_tree import Vocabulary, encode_pieces
@@ -72,6 +73,45 @@ def test_counts_stay_right_when_the_word_memory_is_full(monkeypatch):
     assert encoder.count(texts) == encoder.count(texts) == list(map(count, texts))
 
 
+def test_punctuation_and_plain_words_cost_no_further_encodings():
+    encoder = encoders.load_encoder(tokenizer_path("byte_bpe_50k.json"))
+    texts = ["Naïve naïve, naïve. naïve words, words.", "Naïve, words naïve."]
+    with patch.object(encoder, "_count_each", wraps=encoder._count_each) as encode:
+        counts = [encoder.count([text])[0] for text in texts]
+    assert counts == list(map(library_counter("byte_bpe_50k.json"), texts))
+    encoded = [word for call in encode.call_args_list for word in call.args[0]]
+    assert sorted(encoded) == [" naïve", ",", ".", "Naïve"]
+
+
+@pytest.fixture(
+    params=[
+        [],
+        ["a.b", "re"],
+        [AddedToken("a1", single_word=True), AddedToken("[a]", lstrip=True, single_word=True)],
+    ],
+    ids=["as it is", "added words", "added whole words"],
+)
+def extended_tokenizer(request):
+    tokenizer = Tokenizer.from_file(tokenizer_path("byte_bpe_50k.json"))
+    tokenizer.add_tokens(request.param)
+    return tokenizer
+
+
+def scrambled_texts():
+    # Made up for the test: letters, digits, signs and every kind of white space, in any order.
+    spaces = [char for char in map(chr, range(0x3001)) if char.isspace()]
+    common = [*TRAPS, "a.b", "a1", "[a]", "_", "à", "ÿ", "Ġ", "中", "\u180e", "\ufffd", " word"]
+    pieces = [*map(chr, range(128)), *spaces, *common * 8]
+    return ["".join(random.Random(seed).choices(pieces, k=seed % 60)) for seed in range(3000)]
+
+
+def test_counts_by_word_equal_whole_text_counts(extended_tokenizer):
+    encoder, texts = encoders.JsonEncoder(extended_tokenizer.to_str()), scrambled_texts()
+    whole = [len(extended_tokenizer.encode(text, add_special_tokens=False)) for text in texts]
+    assert encoder.count(texts) == encoder.count(texts) == whole
+    assert (encoder.count([]), encoder.count([""])) == ([], [0])
+
+
 @pytest.mark.parametrize("segment_chars", [50, 65_536])
 def test_ids_equal_the_librarys_and_decode_to_the_text(spark, library, segment_chars):
     rows, ranks = with_odd_rows([*hard_texts(), prose(5, 60_000)]), tokenizer_path(RANKS)
