Track token offsets only where chunks overlap

Symptom: In token_counts, huge documents cost several times as much CPU per byte as short ones.
Evidence: The stage that encodes their chunks took 100 s for 63 MB. It worked out the offset of every token of a 33,000-character chunk, while a splice looks only at the 256 characters at each end.
Fix: Encode the two ends of a chunk with offsets and count the whole words between them as short texts are counted. Chunks, seams and counts are the same.
Effect, together with 5 more commits on this code: at 0.6 GB of input CPU 867 -> 364 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 1.81 -> 1.81 GB, longest task 44 -> 15 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 5101 -> 2134 s, shuffle 0.54 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 18.11 -> 18.11 GB, longest task 97 -> 40 s, peak JVM execution memory of a task 101 -> 101 MB; with hot keys, at 0.6 GB of input CPU 341 -> 220 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 21 -> 12 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -24,6 +24,7 @@ _SPACE = (
     " \t\n\x0b\x0c\r\x85\xa0\u1680\u2028\u2029\u202f\u205f\u3000"
     "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
 )
+_WHOLE_WORDS = re.compile(f"(?s)(?<=[^{_SPACE}])[{_SPACE}].*[^{_SPACE}](?=[{_SPACE}])")
 
 # No UTF-8 text holds this byte, so it can mark the places to cut at.
 _CUT = b"\xff"
@@ -56,7 +57,19 @@ class JsonEncoder:
         self._added_bytes = set("".join(added).encode())
         self._adds_plain_words = any(map(_PLAIN_WORD.fullmatch, added))
 
-    def boundaries(self, text: str) -> Boundaries:
+    def boundaries(self, text: str, unneeded: range = range(0)) -> Boundaries:
+        """Whole words at `unneeded` positions are only counted, and their boundaries left out."""
+        middle = _WHOLE_WORDS.search(text, unneeded.start, unneeded.stop)
+        if middle is None or self._word_counts is None:
+            return self._all_boundaries(text)
+        start, end = middle.span()
+        n_tokens, starts, tokens_before = self._all_boundaries(text[:start] + text[end:])
+        (skipped,), after = self.count([middle.group()]), starts >= start
+        return Boundaries(
+            n_tokens + skipped, starts + after * (end - start), tokens_before + after * skipped
+        )
+
+    def _all_boundaries(self, text: str) -> Boundaries:
         encoding = self._tokenizer.encode(text, add_special_tokens=False)
         firsts = arrays.run_offsets(np.array(encoding.word_ids))[:-1]
         starts = np.array([start for start, _ in encoding.offsets], np.int64)
@@ -104,7 +117,8 @@ class PieceEncoder:
         pieces = self._model.id_to_piece(list(range(len(self._model))))
         self._splits_at_spaces = not any("▁" in piece.lstrip("▁") for piece in pieces)
 
-    def boundaries(self, text: str) -> Boundaries:
+    def boundaries(self, text: str, unneeded: range = range(0)) -> Boundaries:
+        """The model encodes the whole text anyway, so `unneeded` boundaries are given too."""
         encoding = self._model.encode(text, out_type="offset_mapping")
         pieces = encoding["pieces"]
         firsts = [

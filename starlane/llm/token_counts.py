@@ -99,7 +99,7 @@ def _encode(chunks: DataFrame, encoder: Broadcast, stride: int, overlap: int) ->
     """
 
     def describe(chunk: str) -> dict:
-        n_tokens, starts, tokens_before = encoder.value.boundaries(chunk)
+        n_tokens, starts, tokens_before = encoder.value.boundaries(chunk, range(overlap, stride))
         head = (starts > 0) & (starts < overlap)
         tail = (starts > stride) & (starts < len(chunk) - encoder.value.lookahead)
         return {

@@ -12,7 +12,7 @@ import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
-from tokenizers import AddedToken, Tokenizer
+from tokenizers import AddedToken, Tokenizer, processors
 
 from starlane.llm import bpe, encoders, merge_tree
 from starlane.llm.merge_tree import Vocabulary, encode_pieces
@@ -112,6 +112,22 @@ def test_counts_by_word_equal_whole_text_counts(extended_tokenizer):
     assert (encoder.count([]), encoder.count([""])) == ([], [0])
 
 
+@pytest.mark.parametrize("trim_offsets", [False, True])
+def test_leaving_out_the_middle_keeps_the_other_boundaries(extended_tokenizer, trim_offsets):
+    extended_tokenizer.post_processor = processors.ByteLevel(trim_offsets=trim_offsets)
+    encoder = encoders.JsonEncoder(extended_tokenizer.to_str())
+
+    def outside(found, middle):
+        pairs = zip(found.starts.tolist(), found.tokens_before.tolist(), strict=True)
+        return found.n_tokens, [pair for pair in pairs if pair[0] not in middle]
+
+    for text in [*scrambled_texts(), *hard_texts()]:
+        middle = range(len(text) // 5, len(text) * 4 // 5)
+        whole = encoder.boundaries(text)
+        assert outside(encoder.boundaries(text, middle), middle) == outside(whole, middle)
+    assert len(encoder.boundaries("word " * 1000, range(20, 4980)).starts) < 12
+
+
 @pytest.mark.parametrize("segment_chars", [50, 65_536])
 def test_ids_equal_the_librarys_and_decode_to_the_text(spark, library, segment_chars):
     rows, ranks = with_odd_rows([*hard_texts(), prose(5, 60_000)]), tokenizer_path(RANKS)
