@@ -12,7 +12,7 @@ from starlane.operators.measures import REPORTED_MEASURES
 from starlane.operators.sales import monthly_sales, top_categories
 from starlane.plans.parallel import run_together
 from starlane.plans.scratch import staged
-from starlane.segmentation.fitting import fit_segments
+from starlane.segmentation.fitting import fit_segments, training_set
 from starlane.segmentation.reports import segment_summary
 from starlane.segmentation.silhouette import silhouette
 from starlane.sources.csv_files import export_csv, read_export
@@ -55,14 +55,18 @@ def mine(
         export_csv(df.to(EXTRACT_SCHEMAS[name]), extract_dir, name, order)
 
     def segment_customers() -> SegmentationReport:
-        with staged(customer_profiles(star.fact_sales)) as profiles:
-            model = fit_segments(profiles, k=k, seed=seed)
-            segmented = model.assign(profiles)
+        with (
+            staged(customer_profiles(star.fact_sales)) as profiles,
+            training_set(profiles) as training,
+        ):
+            model = fit_segments(training, k=k, seed=seed)
+            # Only the extract needs each customer; the reports reuse the fit's distinct profiles.
+            points, weight = training.assigned(model), F.col("weight")
             score, segments, _ = run_together(
                 spark,
-                lambda: silhouette(segmented).first().silhouette,
-                lambda: sorted(segment_summary(segmented).collect()),
-                lambda: export(segmented, "customer_segments"),
+                lambda: silhouette(points, weight=weight).first().silhouette,
+                lambda: sorted(segment_summary(points, weight).collect()),
+                lambda: export(model.assign(profiles), "customer_segments"),
             )
         if model_path is not None:
             model.save(spark, model_path)

@@ -104,9 +104,17 @@ def training_set(
 
 
 def fit_segments(
-    profiles: DataFrame, features: Sequence[str] = PROFILE_FEATURES, k: int = 3, seed: int = 42
+    profiles: DataFrame | TrainingSet,
+    features: Sequence[str] = PROFILE_FEATURES,
+    k: int = 3,
+    seed: int = 42,
 ) -> SegmentModel:
-    """Standardise the features and fit `k` segments. Reads `profiles` twice."""
+    """Standardise the features and fit `k` segments.
+
+    Reads `profiles` twice, unless they come as a `training_set`, which has its own features.
+    """
+    if isinstance(profiles, TrainingSet):
+        return profiles.fit(k, seed)
     with training_set(profiles, features) as training:
         return training.fit(k, seed)
 

@@ -1,6 +1,6 @@
 """Reports on segmented profiles. Their windows and broadcasts hold a few rows per segment."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starlane.functions.labels import first_that_applies
@@ -28,14 +28,21 @@ def centre_report(profiles: DataFrame, model: SegmentModel) -> DataFrame:
     return centres.join(fit, "segment", "left").fillna(0, ["customer_count", "cost"])
 
 
-def segment_summary(segmented: DataFrame) -> DataFrame:
-    """Each segment's size and mean features, to two decimals; every customer weighs the same."""
-    size = F.count("*")
+def segment_summary(segmented: DataFrame, weight: Column | None = None) -> DataFrame:
+    """Each segment's size and mean features, to two decimals; every customer weighs the same.
+
+    A row stands for `weight` customers, by default one.
+    """
+    size = F.count("*") if weight is None else F.sum(weight)
+
+    def mean(feature: str) -> Column:
+        return per_unit(F.sum(feature if weight is None else weight * F.col(feature)), size)
+
     return _members(segmented).groupBy("segment").agg(
         size.alias("customer_count"),
-        per_unit(F.sum("frequency"), size).alias("avg_frequency"),
-        per_unit(F.sum("total_value"), size).alias("avg_total_value"),
-        per_unit(F.sum("avg_item_price"), size).alias("avg_item_price"),
+        mean("frequency").alias("avg_frequency"),
+        mean("total_value").alias("avg_total_value"),
+        mean("avg_item_price").alias("avg_item_price"),
     )
 
 

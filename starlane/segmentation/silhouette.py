@@ -74,13 +74,19 @@ def mean_silhouette(
     return F.sum(weight * score) / F.sum(weight)
 
 
-def silhouette(segmented: DataFrame, coordinates: Sequence[str] = COORDINATES) -> DataFrame:
-    """One row: the segmented customers, their segments and the mean squared-distance score."""
-    moments = segment_moments(segmented, coordinates, F.lit(1))
+def silhouette(
+    segmented: DataFrame, coordinates: Sequence[str] = COORDINATES, weight: Column | None = None
+) -> DataFrame:
+    """One row: the segmented customers, their segments and the mean squared-distance score.
+
+    A row stands for `weight` customers, by default one.
+    """
+    weight = F.lit(1) if weight is None else weight
+    moments = segment_moments(segmented, coordinates, weight)
     return segmented.dropna(subset=list(coordinates)).agg(
-        F.count("*").alias("customer_count"),
+        F.coalesce(F.sum(weight), F.lit(0)).alias("customer_count"),
         F.lit(len(moments)).alias("segment_count"),
-        mean_silhouette(moments, coordinates, F.lit(1)).alias("silhouette"),
+        mean_silhouette(moments, coordinates, weight).alias("silhouette"),
     )
 
 

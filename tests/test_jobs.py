@@ -13,9 +13,13 @@ from starlane.jobs.refresh import Refresh
 from starlane.jobs.screening import validate_orders
 from starlane.jobs.star_build import IncompleteStarError, build_stored_star, write_star
 from starlane.operators.audit import source_report
+from starlane.operators.customers import customer_profiles
 from starlane.operators.star import build_star, sales_fact
 from starlane.queries.refresh import FULL_REFRESH_JOB_SQL
 from starlane.queries.shop import Shop
+from starlane.segmentation.model import SegmentModel
+from starlane.segmentation.reports import segment_summary
+from starlane.segmentation.silhouette import silhouette
 from starlane.session import using_settings
 from starlane.sources.csv_files import export_sources
 from starlane.sources.csv_splitting import splittable_form
@@ -63,6 +67,32 @@ def test_mining_writes_ordered_extracts_and_reports_on_the_fit(spark, sample_sho
     assert 0 < report.silhouette <= 1
 
 
+@pytest.mark.parametrize("prices", [["1.00", "1.01", "7.00", "9.50", "40.00", None], [None]])
+def test_mining_reports_on_all_customers_from_their_distinct_profiles(spark, tmp_path, prices):
+    ids = [{"order_id": f"o{n}", "customer_id": f"c{n}" if n else None} for n in range(50)]
+    data_dir = write_shop(
+        tmp_path / "data",
+        shop_orders=[row | {"order_status": "delivered"} for row in ids],
+        order_items=[row | {"price": prices[n % len(prices)]} for n, row in enumerate(ids)] * 2,
+    )
+    star, scored = build_star(Shop(spark, data_dir).tables()), []
+    write_star(star, f"{tmp_path}/model")
+
+    def watched(points, **options):
+        scored.append(points.count())
+        return silhouette(points, **options)
+
+    with patch("starlane.jobs.mining.silhouette", watched):
+        report = mine(spark, f"{tmp_path}/model", str(tmp_path), model_path=f"{tmp_path}/fit.json")
+    assert scored == [len(prices) - 1]
+    model = SegmentModel.load(spark, f"{tmp_path}/fit.json")
+    everyone = model.assign(customer_profiles(star.fact_sales))
+    assert report.segments == sorted(segment_summary(everyone).collect())
+    score = silhouette(everyone).first().silhouette
+    assert report.silhouette == (None if score is None else pytest.approx(score, rel=1e-12))
+    assert len(read_extract(tmp_path / "customer_segments")) == 50
+
+
 def test_a_half_written_star_is_never_mined(spark, tiny_shop, tmp_path):
     write_star(build_star(Shop(spark, tiny_shop).tables()), str(tmp_path))
     break_star(spark, tiny_shop, str(tmp_path))
