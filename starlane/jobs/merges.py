@@ -45,7 +45,7 @@ def _as_first_stored(rows: DataFrame) -> DataFrame:
 
 def _winning_updates(table: KeyedTable, updates: DataFrame) -> DataFrame:
     (key,) = table.keys
-    stored = table.read(keys=updates.select(key).distinct())
+    stored = table.read(keys=updates.select(key).distinct(), exact=False)
     return newer_versions(latest_versions(updates, key), stored, key)
 
 

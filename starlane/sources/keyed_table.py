@@ -10,7 +10,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType
 
@@ -59,12 +59,16 @@ class KeyedTable:
         """The number of the newest committed version, or -1 before the first."""
         return self._log.read().number
 
-    def read(self, keys: DataFrame | None = None, as_of: int | None = None) -> DataFrame:
+    def read(
+        self, keys: DataFrame | None = None, as_of: int | None = None, exact: bool = True
+    ) -> DataFrame:
         """The current rows, or those of version `as_of`.
 
-        `keys`, with one row per key, narrows the read before anything is shuffled.
+        `keys`, with one row per key, narrows the read before anything is shuffled. If a join on
+        the keys follows anyway, set `exact` to false: a `unique` table then saves a join of its
+        own, and may give the current rows of some other keys too.
         """
-        rows = self._newest_rows(self._log.read(as_of), keys)
+        rows = self._newest_rows(self._log.read(as_of), keys, exact)
         return rows.where("_removed IS NOT TRUE").select(*self.schema.names)
 
     def create(self, rows: DataFrame) -> None:
@@ -105,12 +109,20 @@ class KeyedTable:
     def _stored_schema(self) -> StructType:
         return schema_of(self.schema, _version=LONG, _removed=BooleanType())
 
-    def _newest_rows(self, version: Version, keys: DataFrame | None = None) -> DataFrame:
+    def _newest_rows(
+        self, version: Version, keys: DataFrame | None = None, exact: bool = True
+    ) -> DataFrame:
         """The rows and removal marks that no later change replaces."""
         rows = self._scan(version, keys)
         if keys is not None:
             keys = keys.select(*self.keys)
-            rows = self._join(narrow_to_keys(rows, keys), keys, "semi")
+            rows = narrow_to_keys(rows, keys)
+            if self.unique and not exact:
+                # A key has few versions, and the caller's join reuses this shuffle and sort.
+                newest = F.max("_version").over(Window.partitionBy(*self.keys))
+                rows = rows.withColumn("_newest", newest)
+                return rows.where("_version <=> _newest").drop("_newest")
+            rows = self._join(rows, keys, "semi")
         if len(version.folders) < 2:
             return rows
         change_sets = [name for name in version.folders if not name.endswith("snapshot")]

@@ -3,12 +3,13 @@
 import pytest
 from pyspark.sql import functions as F
 
+from starlane.plans import narrowing
 from starlane.session import using_settings
 from starlane.sources import files, keyed_table
 from starlane.sources.frames import small_frame
 from starlane.sources.keyed_table import KeyedTable
 from starlane.sources.schemas import INT, TEXT, schema_of
-from tests.support import data_files, rows_of
+from tests.support import NO_BROADCASTS, data_files, plan_of, rows_of
 
 SCHEMA = schema_of(key=TEXT, value=INT)
 
@@ -35,6 +36,24 @@ def test_changes_replace_remove_and_restore_keys(table, rows):
     assert first_files.items() <= data_files(table.path).items()
 
 
+@pytest.mark.parametrize(("words", "others"), [(2**22, []), (1, [("other", 2)])])
+def test_an_inexact_read_scans_once_and_gives_only_current_rows(
+    spark, table, rows, monkeypatch, words, others
+):
+    monkeypatch.setattr(narrowing, "FILTER_WORDS", words)
+    keys = ["twice", "gone", "back", None, *map(str, range(900))]
+    wanted = rows(*[(key, 0) for key in keys])
+    assert table.read(wanted, exact=False).isEmpty()
+    table.replace(rows(*[(key, 1) for key in ("twice", "twice", "gone", "back", None, "other")]))
+    table.replace_keys(rows(("gone", 0), ("back", 0), (None, 0)), rows((None, 2), ("other", 2)))
+    table.upsert(rows(("back", 3)))
+    with using_settings(spark, NO_BROADCASTS):
+        for version, restored in [(1, []), (2, [("back", 3)])]:
+            found = table.read(wanted, as_of=version, exact=False)
+            assert plan_of(found).count("FileScan") == 1 and "SortMergeJoin" not in plan_of(found)
+            assert rows_of(found) == [*restored, *others, ("twice", 1), ("twice", 1), (None, 2)]
+
+
 def test_many_changes_are_folded_into_a_snapshot(table, rows):
     for value in range(5):
         table.upsert(rows(("same", value), (f"k{value}", value)))
