Tell short texts by their size in bytes before counting characters

Symptom: token_counts used 59 JVM CPU s a GB, although the JVM does little but read the texts and hand them on.
Evidence: Nearly all of it lay in the three scans of the documents, each of which walked every text to count its characters for the chunk limit.
Fix: Check the byte length first, which is known at once and never below the character count. The same texts are chunked as before.
Effect, together with 5 more commits on this code: at 0.6 GB of input CPU 867 -> 364 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 1.81 -> 1.81 GB, longest task 44 -> 15 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 5101 -> 2134 s, shuffle 0.54 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 18.11 -> 18.11 GB, longest task 97 -> 40 s, peak JVM execution memory of a task 101 -> 101 MB; with hot keys, at 0.6 GB of input CPU 341 -> 220 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 21 -> 12 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -42,7 +42,9 @@ def count_tokens(
     encoder = spark.sparkContext.broadcast(load_encoder(tokenizer_path))
     count = text_function(spark, lambda raw: pa.array(encoder.value.count(_decode(raw))), "long")
 
-    name, fits = spare_name(docs, "counts"), F.length(whole_text()) <= chunk_chars
+    # Counting characters walks the whole text, and its size in bytes settles most cases.
+    fits = (F.octet_length(whole_text()) <= chunk_chars) | (F.length(whole_text()) <= chunk_chars)
+    name = spare_name(docs, "counts")
     in_place = docs.where(fits).withColumn(name, _counts(count(text_bytes()), F.lit(1)))
     huge = docs.where(~fits)
     texts = huge.select(text_digest().alias("digest"), "text")

@@ -19,6 +19,7 @@ from starlane.llm.merge_tree import Vocabulary, encode_pieces
 from starlane.llm.tables import tokenizer_path
 from starlane.llm.token_counts import count_tokens
 from tests.llm.corpus import ODD_TEXTS, frame, prose, same_rows, with_odd_rows
+from tests.support import plan_of
 
 RANKS = "byte_bpe_multi_50k.tiktoken"
 TRAPS = [*"' \n\xa0\x1caé1!😀", "'re", "ll", "  ", "<|endoftext|>"]
@@ -66,6 +67,15 @@ def test_only_texts_that_fail_to_align_get_wider_overlaps(spark):
     same_rows(counted.select("doc_id", "n_chunks"), [(1, 10), (2, 1), (3, 1)])
 
 
+def test_bytes_are_checked_first_but_characters_decide_what_is_chunked(spark, tmp_path):
+    rows = [(1, "éé à " * 25), (1, "éé à " * 50), (2, None), (None, "")]
+    frame(spark, rows).write.parquet(path := f"{tmp_path}/docs")
+    docs, tokenizer = spark.read.parquet(path), tokenizer_path("byte_bpe_50k.json")
+    counted = count_tokens(docs, tokenizer, 128, overlap_chars=40)
+    assert "octet_length" in plan_of(counted)
+    same_rows(counted.select("doc_id", "n_chunks"), [(1, 1), (1, 2), (2, 1), (None, 1)])
+
+
 def test_counts_stay_right_when_the_word_memory_is_full(monkeypatch):
     monkeypatch.setattr(encoders, "REMEMBERED_WORDS", 20)
     encoder = encoders.load_encoder(tokenizer_path("byte_bpe_50k.json"))
